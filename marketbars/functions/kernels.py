@@ -1,0 +1,197 @@
+"""NumPy routines that run inside tasks, on Arrow batches that Spark has already partitioned.
+
+This module imports nothing from the package and is pickled by value, so executors need NumPy and
+PyArrow but not the package itself.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Below this share of its sum of squares, a variance found by subtraction has lost too many digits.
+_CANCELLATION = 1e-4
+
+_SERIES_PER_GRID = 1024
+
+Score = Callable[[pa.Table, pa.Table], dict[str, np.ndarray]]
+
+
+def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a list column end to end, and the length of each list."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, one per row."""
+    return flat(lists)[0].reshape(len(lists), -1)
+
+
+def smooth(series: pa.Array, weight: float) -> pa.Array:
+    """The exponential average of each list: each value moves it `weight` of the way to itself.
+
+    The loop runs along time; each of its steps advances all series of the batch at once.
+    """
+    values, lengths = flat(series)
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    averages = values.astype(np.float64)
+    at, ends = offsets[:-1] + 1, offsets[1:]
+    while (running := at < ends).any():
+        at, ends = at[running], ends[running]
+        before = averages[at - 1]
+        averages[at] = before + weight * (averages[at] - before)
+        at += 1
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), averages)
+
+
+def on_days(dates: pa.Array, values: pa.Array, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Series laid out on the sorted `days`: their values, 0 where absent, and where they are."""
+    own_days, lengths = flat(dates)
+    wanted = np.isin(own_days, days)
+    cell = np.repeat(np.arange(len(lengths)), lengths)[wanted], days.searchsorted(own_days[wanted])
+    grid, present = np.zeros((2, len(lengths), len(days)))
+    grid[cell], present[cell] = flat(values)[0][wanted], 1
+    return grid, present
+
+
+def correlations(left: pa.Table, right: pa.Table, min_days: int) -> dict[str, np.ndarray]:
+    """`common_days` and Pearson `correlation` over them, for each left and right return series.
+
+    The correlation is NaN for fewer than `min_days` days and where either side is constant on them.
+    """
+    days = np.intersect1d(flat(left["date"])[0], flat(right["date"])[0])
+    x, has_x = on_days(left["date"], left["daily_return"], days)
+    y, has_y = on_days(right["date"], right["daily_return"], days)
+
+    count = has_x @ has_y.T
+    sum_x, squares_x = x @ has_y.T, (x * x) @ has_y.T
+    sum_y, squares_y = has_x @ y.T, has_x @ (y * y).T
+    judged = (count >= min_days) & (squares_x > 0) & (squares_y > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+        result = (x @ y.T - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
+
+    doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
+    for i, j in np.argwhere(judged & doubtful):
+        shared = (has_x[i] * has_y[j]).astype(bool)
+        a, b = x[i, shared], y[j, shared]
+        result[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+    return {
+        "common_days": count.astype(np.int32),
+        "correlation": np.where(judged, np.clip(result, -1, 1), np.nan),
+    }
+
+
+def cosines(left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
+    """The cosine `similarity` of each left and right `vector`. None may be all zeros."""
+    x, y = matrix(left["vector"]), matrix(right["vector"])
+    norms = np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
+    return {"similarity": np.minimum(x @ y.T / norms, 1)}
+
+
+def hyperplane_codes(vectors: pa.Array, planes: np.ndarray) -> pa.Array:
+    """For each vector a list of codes: per table of `planes`, on which side of each one it lies."""
+    tables, bits, width = planes.shape
+    points = flat(vectors)[0].reshape(len(vectors), width)
+    codes = np.stack([(points @ table.T > 0) @ (1 << np.arange(bits)) for table in planes], axis=1)
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * tables
+    return pa.ListArray.from_arrays(offsets, codes.astype(np.int64).ravel())
+
+
+def pairs_in_tile(
+    tile: pa.Table, across: bool, score: Score, measure: str, threshold: float
+) -> pa.Table:
+    """The pairs of a tile whose `measure`, one of the matrices `score` returns, reaches `threshold`.
+
+    A tile is one block of rows compared with itself or, if `across`, two blocks with each other.
+    """
+    is_left = tile["is_left"].to_numpy()
+    left = tile.filter(is_left)
+    right = tile.filter(~is_left) if across else left
+    if not left.num_rows or not right.num_rows:
+        return pa.table({})
+    scores = score(left, right)
+    reached = scores[measure] >= threshold
+    i, j = np.nonzero(reached if across else np.triu(reached, 1))
+    found = {"left": left["symbol"].take(i), "right": right["symbol"].take(j)}
+    return pa.table({**found, **{name: values[i, j] for name, values in scores.items()}})
+
+
+def spanning_links(pairs: pa.Table) -> pa.Table:
+    """One link per symbol, to the first of its group, that connect the same groups as `pairs`."""
+    if not pairs.num_rows:
+        return pa.table({})
+    ends = np.concatenate([pairs["left"].to_numpy(), pairs["right"].to_numpy()])
+    symbols, numbers = np.unique(ends, return_inverse=True)
+    left, right = numbers.reshape(2, -1)
+    root = np.arange(len(symbols))
+    while (root[left] != root[right]).any() or (root[root] != root).any():
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
+        root = root[root]
+    return pa.table({"left": symbols, "right": symbols[root]}, pairs.select([0, 1]).schema)
+
+
+def factor_fit(
+    series: pa.RecordBatch, days: np.ndarray, factors: np.ndarray, ridge: float
+) -> dict[str, np.ndarray]:
+    """Regress each standardised return series on the `factors` of the days it has.
+
+    Gives the `exposures`, the `explained` share of each series, and the `values` and `present`
+    grids they were fitted on.
+    """
+    values, present = on_days(series["date"], series["value"], days)
+    count = factors.shape[1]
+    grams = (present @ _outer_rows(factors)).reshape(-1, count, count) + ridge * np.eye(count)
+    exposures = np.linalg.solve(grams, (values @ factors)[..., None])[..., 0]
+    unexplained = ((values - present * (exposures @ factors.T)) ** 2).sum(axis=1)
+    explained = 1 - unexplained / (values**2).sum(axis=1)
+    return {"exposures": exposures, "explained": explained, "values": values, "present": present}
+
+
+def factor_equations(
+    batches: Iterable[pa.RecordBatch], days: np.ndarray, factors: np.ndarray, ridge: float
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the normal equations for each day's factors, as `cell` and `value`."""
+    count = factors.shape[1]
+    sums = np.zeros((len(days), count * count + count))
+    for series in _bounded(batches):
+        fit = factor_fit(series, days, factors, ridge)
+        sums[:, :-count] += fit["present"].T @ _outer_rows(fit["exposures"])
+        sums[:, -count:] += fit["values"].T @ fit["exposures"]
+    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+
+def factor_exposures(
+    batches: Iterable[pa.RecordBatch], days: np.ndarray, factors: np.ndarray, ridge: float
+) -> Iterator[pa.RecordBatch]:
+    """Per company: its days, its exposure to each factor in units of return, and the fit."""
+    for series in _bounded(batches):
+        fit = factor_fit(series, days, factors, ridge)
+        scaled = fit["exposures"].T * series["deviation"].to_numpy()
+        yield pa.record_batch(
+            {
+                "company_id": series["company_id"],
+                "return_days": series["date"].value_lengths(),
+                **{f"exposure_{number}": column for number, column in enumerate(scaled, start=1)},
+                "explained_share": fit["explained"],
+            }
+        )
+
+
+def _outer_rows(rows: np.ndarray) -> np.ndarray:
+    return (rows[:, :, None] * rows[:, None, :]).reshape(len(rows), -1)
+
+
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SERIES_PER_GRID):
+            yield batch.slice(start, _SERIES_PER_GRID)
