@@ -1,0 +1,17 @@
+"""Submit independent Spark actions at once, so that one's last tasks do not idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of `actions`. All have ended when this returns or raises the first failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
