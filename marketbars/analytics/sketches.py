@@ -14,9 +14,6 @@ from marketbars.schemas import MONEY
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Sketches from this many scan tasks are merged before all of them meet.
-_MERGE_FAN_IN = 256
-
 
 def distinct_bars(entries: DataFrame) -> DataFrame:
     """Entries, and about how many different symbols and bars they hold, per run and overall.
@@ -63,22 +60,17 @@ def range_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
 def frequent_symbols(entries: DataFrame, share: float = 0.01) -> DataFrame:
     """All symbols with at least `share` of the entries, and none with less than half of that.
 
-    The frequent-items sketch is sized so that a count is off by less than a tenth of `share`.
+    Each scan task keeps a frequent-items sketch and passes on only its leading symbols. The sketch
+    and the cut each lose less than a tenth of `share` of that task's rows from any count.
     """
-    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    task_group = F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN}")
+    leading, tracked = math.ceil(10 / share), math.ceil(40 / share)
     return (
-        entries.withColumn("task_group", task_group)
-        .groupBy("task_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"),
-            F.count("*").alias("entries"),
-        )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(entries) AS total_entries"
-        )
-        .where("total_entries > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_entries")
-        .where(F.col("count") >= 0.75 * share * F.col("total_entries"))
-        .toDF("symbol", "entries", "total_entries")
+        entries.withColumn("task", F.spark_partition_id())
+        .groupBy("task")
+        .agg(F.expr(f"approx_top_k(symbol, {leading}, {tracked}) AS leaders"))
+        .selectExpr("inline(leaders) AS (symbol, entries)")
+        .groupBy("symbol")
+        .agg(F.sum("entries").alias("entries"))
+        .withColumn("total_entries", entries.agg(F.count("*")).scalar())
+        .where(F.col("entries") >= 0.75 * share * F.col("total_entries"))
     )
