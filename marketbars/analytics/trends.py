@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.money import cents, exact_mean
+from marketbars.functions.money import cents, mean_of_cents
 from marketbars.functions.smoothing import exponential_average
-from marketbars.operators.series import by_date, last_bars, pack, priced_bars, so_far, with_return
+from marketbars.operators.series import (
+    by_date,
+    earlier,
+    pack,
+    priced_bars,
+    recent_sum,
+    so_far,
+    with_return,
+    with_totals,
+)
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import MONEY
 
@@ -38,58 +47,51 @@ def daily_returns(star: Star) -> DataFrame:
 
 
 def moving_averages(star: Star, fast: int = 20, slow: int = 50) -> DataFrame:
-    """Two moving averages of the close, and whether the fast one crosses the slow `up` or `down`.
-
-    Each average is the difference of two running totals, so its length costs nothing.
-    """
+    """Two moving averages of the close, and whether the fast one crosses the slow `up` or `down`."""
 
     def average(length: int) -> Column:
-        total = F.col("total") - F.lag("total", length, 0).over(by_date())
-        mean = exact_mean(total.cast("decimal(18,0)"), F.lit(length * 100), 4)
-        return F.when(F.col("place") >= length, mean)
+        mean = mean_of_cents(recent_sum("closes", length), F.lit(length))
+        return F.when(F.expr(f"place >= {length}"), mean)
 
     names = f"avg_{fast}", f"avg_{slow}"
-    lead = F.col("lead")
-    lead_before = F.lag(lead).over(by_date())
-    crossing = F.when((lead > 0) & (lead_before <= 0), "up").when(
-        (lead < 0) & (lead_before >= 0), "down"
-    )
+    crossing = """CASE WHEN ahead > 0 AND was_ahead <= 0 THEN 'up'
+                       WHEN ahead < 0 AND was_ahead >= 0 THEN 'down' END AS crossing"""
     bars = (
-        priced_bars(star)
-        .withColumns(
-            {"total": F.sum("close").over(so_far()), "place": F.row_number().over(by_date())}
-        )
+        with_totals(priced_bars(star), closes="close")
         .withColumns({names[0]: average(fast), names[1]: average(slow)})
-        .withColumn("lead", F.col(names[0]) - F.col(names[1]))
-        .withColumn("crossing", crossing)
+        .withColumn("ahead", F.expr(" - ".join(names)))
+        .withColumn("was_ahead", F.expr(earlier("ahead", 1)))
     )
-    return _by_symbol(star, bars, "date", "close_price", *names, "crossing")
+    return _by_symbol(star, bars, "date", "close_price", *names, crossing)
 
 
 def rolling_volatility(star: Star, length: int = 20) -> DataFrame:
-    """The annualised standard deviation of the last `length` returns, and their mean range."""
-    window = last_bars(length)
-    range_cents = F.sum("range").over(window).cast("decimal(18,0)")
-    deviation = F.stddev_samp("daily_return").over(window)
-    bars = (
-        with_return(priced_bars(star).withColumn("range", cents("daily_range")))
-        .withColumns(
-            {
-                "volatility": deviation * math.sqrt(TRADING_DAYS_PER_YEAR),
-                "avg_range": exact_mean(range_cents, F.count("range").over(window) * 100, 4),
-                "place": F.row_number().over(by_date()),
-            }
-        )
-        .where(F.col("place") > length)
+    """The annualised standard deviation of the last `length` returns, and their mean range.
+
+    Returns are measured from the latest one, so constant returns give exactly 0 and a large mean
+    costs no digits.
+    """
+    gaps = {f"gap_{back}": earlier("daily_return", back) for back in range(1, length)}
+    squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), " + ".join(gaps)
+    variance = f"({squares} - pow({total}, 2) / {length}) / {length - 1}"
+    totals = with_totals(
+        with_return(priced_bars(star).withColumn("range", cents("daily_range"))),
+        ranges="range",
+        ranged="int(range IS NOT NULL)",
     )
-    return _by_symbol(star, bars, "date", "volatility", "avg_range")
+    bars = totals.select(
+        "*",
+        mean_of_cents(recent_sum("ranges", length), recent_sum("ranged", length)).alias("avg_range"),
+        *(F.expr(f"{value} - daily_return AS {gap}") for gap, value in gaps.items()),
+    ).where(f"place > {length}")
+    volatility = f"sqrt({variance} * {TRADING_DAYS_PER_YEAR}) AS volatility"
+    return _by_symbol(star, bars, "date", volatility, "avg_range")
 
 
 def period_bars(star: Star) -> DataFrame:
     """Weekly, monthly and quarterly open, high, low, close and volume. Weeks start on Monday."""
     periods = (
-        star.dated_facts()
-        .repartition("company_id")
+        star.histories()
         .withColumn("period", F.explode(F.lit(["week", "month", "quarter"])))
         .groupBy("company_id", "period", F.expr("trunc(date, period) AS period_start"))
         .agg(
@@ -130,42 +132,60 @@ def max_drawdown(star: Star) -> DataFrame:
 
 
 def yearly_breakouts(star: Star, days: int = 364, min_bars: int = 20) -> DataFrame:
-    """The closes above (`high`) or below (`low`) every close of the `days` days before them."""
-    window = Window.partitionBy("company_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    """The closes above (`high`) or below (`low`) every close of the `days` days before them.
+
+    A sliding frame would scan a year of bars for every bar. Instead time is cut into blocks of
+    `days` days, and each bar leaves an echo one block later. A bar's window is then the bars before
+    it in its block and the echoes from it on: two running aggregates.
+    """
+    block = Window.partitionBy("company_id", "block")
+    before = (Window.unboundedPreceding, -1)
+    forwards = block.orderBy("date", "is_echo").rowsBetween(*before)
+    backwards = block.orderBy(F.desc("date"), F.desc("is_echo")).rowsBetween(*before)
+
+    def halves(aggregate: Callable[[str], Column]) -> tuple[Column, Column]:
+        return aggregate("own").over(forwards), aggregate("echo").over(backwards)
+
     bars = (
         priced_bars(star)
+        .selectExpr(
+            "company_id",
+            f"""stack(2, date, false, close, NULL, date + {days}, true, NULL, close)
+                AS (date, is_echo, own, echo)""",
+        )
+        .withColumn("block", F.expr(f"floor(unix_date(date) / {days})"))
         .withColumns(
             {
-                "highest": F.max("close").over(window),
-                "lowest": F.min("close").over(window),
-                "window_bars": F.count("*").over(window).cast("int"),
+                "highest": F.greatest(*halves(F.max)),
+                "lowest": F.least(*halves(F.min)),
+                "window_bars": sum(halves(F.count)).cast("int"),
             }
         )
-        .where(f"window_bars >= {min_bars} AND close NOT BETWEEN lowest AND highest")
+        .where(f"window_bars >= {min_bars} AND own NOT BETWEEN lowest AND highest")
     )
     return _by_symbol(
         star,
         bars,
         "date",
-        "if(close > highest, 'high', 'low') AS kind",
-        "close_price",
-        f"CAST(if(close > highest, highest, lowest) * 0.01BD AS {MONEY}) AS previous_extreme",
+        "if(own > highest, 'high', 'low') AS kind",
+        f"CAST(own * 0.01BD AS {MONEY}) AS close_price",
+        f"CAST(if(own > highest, highest, lowest) * 0.01BD AS {MONEY}) AS previous_extreme",
         "window_bars",
     )
 
 
 def volume_spikes(star: Star, length: int = 20, factor: int = 3) -> DataFrame:
     """The days with more than `factor` times the median volume of the `length` bars before."""
-    earlier = F.array(*(F.lag("volume", back).over(by_date()) for back in range(1, length + 1)))
+    previous = ", ".join(earlier("volume", back) for back in range(1, length + 1))
     lower, upper = (length - 1) // 2, length // 2
     bars = (
-        star.dated_facts()
+        star.histories()
         .where("volume > 0")
-        .withColumn("earlier", earlier)
+        .withColumn("recent", F.expr(f"array({previous})"))
         # The median is at least the minimum, which spares most rows the sort.
-        .where(f"earlier[{length - 1}] IS NOT NULL AND volume DIV {factor} >= array_min(earlier)")
-        .withColumn("earlier", F.sort_array("earlier"))
-        .withColumn("usual", F.expr(f"(0.5BD * earlier[{lower}] + 0.5BD * earlier[{upper}])"))
+        .where(f"recent[{length - 1}] IS NOT NULL AND volume DIV {factor} >= array_min(recent)")
+        .withColumn("recent", F.sort_array("recent"))
+        .withColumn("usual", F.expr(f"0.5BD * recent[{lower}] + 0.5BD * recent[{upper}]"))
         .where(f"volume > {factor} * usual")
     )
     usual = "CAST(usual AS double)"
@@ -180,7 +200,7 @@ def longest_streaks(star: Star) -> DataFrame:
     turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(by_date()))
     best_first = Window.partitionBy("company_id", "direction").orderBy(F.desc("bars"), "start_date")
     streaks = (
-        star.dated_facts()
+        star.histories()
         .withColumn("direction", direction)
         .withColumn("turn_date", F.when(turns, F.col("date")))
         .withColumn("start_date", F.max("turn_date").over(so_far()))
@@ -202,10 +222,10 @@ def filled_closes(star: Star) -> DataFrame:
 
     Each close expands into the days until the next one, which avoids a range join.
     """
-    closes = star.dated_facts().where("close_price IS NOT NULL")
-    end = closes.agg(F.max("date")).scalar()
+    has_close = "close_price IS NOT NULL"
+    end = star.dated_facts().where(has_close).agg(F.max("date")).scalar()
     weekdays = broadcast_days(star.dates.where("NOT is_weekend").select("date"))
-    spans = closes.withColumn("next_date", F.lead("date").over(by_date()))
+    spans = star.histories().where(has_close).withColumn("next_date", F.lead("date").over(by_date()))
     last_day = F.coalesce(F.date_sub("next_date", 1), end)
     return (
         star.with_company(spans, "symbol")

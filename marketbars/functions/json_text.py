@@ -1,30 +1,28 @@
-"""Strict JSON parsing with built-in expressions only."""
+"""Strict JSON parsing with built-in expressions only.
 
-from __future__ import annotations
+These functions take and return Spark SQL text, so they nest; `pyspark.sql.functions.expr` makes a
+column of the result.
+"""
 
-from collections.abc import Callable, Mapping
+from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'unreadable')"""
 
 
 def struct_type(members: Mapping[str, str]) -> str:
-    """The Spark struct type with the given members, whose names may hold any punctuation."""
+    """The Spark struct type with the given members, whose names may hold spaces and dots."""
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
 
-def object_keys(text: Column) -> Column:
+def object_keys(text: str) -> str:
     """The top-level keys of `text`, or null unless it is exactly one valid JSON object."""
-    return F.when(object_members(text, {}).isNotNull(), F.json_object_keys(text))
+    return f"if({object_members(text, {})} IS NULL, NULL, json_object_keys({text}))"
 
 
-def object_members(text: Column, members: Mapping[str, str]) -> Column:
+def object_members(text: str, members: Mapping[str, str]) -> str:
     """A struct of the named top-level members of `text`, each read as the given Spark type.
 
     It is null unless `text` is exactly one valid JSON object whose members fit their types. Names
@@ -32,44 +30,34 @@ def object_members(text: Column, members: Mapping[str, str]) -> Column:
     string gives its JSON text.
 
     `from_json` alone stops after the first value and would accept anything behind it. The text is
-    therefore parsed inside an array, where its own hash has to turn up as the very next element.
+    therefore parsed inside an array, where its own hash has to turn up as the very next item.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"values":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    seal = f"CAST(xxhash64({text}) AS string)"
+    sealed = f"""concat('{{"items":[', {text}, ',{{"seal":', {seal}, '}}]}}')"""
+    schema = f"items array<{struct_type({**members, 'seal': 'string'})}>, unreadable string"
+    is_whole = f"parsed.unreadable IS NULL AND get(parsed.items, 1).seal = {seal}"
+    return _let(
+        "parsed",
+        f"from_json({sealed}, '{schema}', {_STRICT})",
+        f"if({is_whole}, parsed.items[0], NULL)",
     )
-    element = struct_type({**members, "_seal": "string"})
-    parsed = F.from_json(sealed, f"`values` array<{element}>, unreadable string", _STRICT)
-
-    def first_if_whole(result: Column) -> Column:
-        values = result["values"]
-        whole = result["unreadable"].isNull() & (F.get(values, 1)["_seal"] == seal.cast("string"))
-        return F.when(whole, F.get(values, 0))
 
-    return _let(parsed, first_if_whole)
 
-
-def last_entries(parsed_object: Column) -> Column:
+def last_entries(parsed_object: str) -> str:
     """The entries of a map parsed from JSON, with only the last of each repeated key."""
-
-    def by_key(left: Column, right: Column) -> Column:
-        return (left["key"] > right["key"]).cast("int") - (left["key"] < right["key"]).cast("int")
-
-    def ends_of_runs(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
-        )
-
-    def without_repeats(entries: Column) -> Column:
-        no_repeats = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-        # The sort is stable, so entries with the same key stay in document order.
-        return F.when(no_repeats, entries).otherwise(
-            _let(F.array_sort(entries, by_key), ends_of_runs)
-        )
-
-    return _let(F.map_entries(parsed_object), without_repeats)
+    # The sort is stable, so entries with the same key stay in document order.
+    last_of_each = _let(
+        "sorted",
+        "array_sort(pairs, (a, b) -> CASE WHEN a.key < b.key THEN -1 ELSE int(a.key > b.key) END)",
+        "filter(sorted, (pair, at) -> pair.key IS DISTINCT FROM get(sorted, at + 1).key)",
+    )
+    return _let(
+        "pairs",
+        f"map_entries({parsed_object})",
+        f"if(size(array_distinct(pairs.key)) = size(pairs), pairs, {last_of_each})",
+    )
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for `value`; it is computed once however often it occurs."""
+    return f"transform(array({value}), {name} -> {result})[0]"

@@ -56,6 +56,11 @@ def exact_mean(total: Column, count: Column, places: int) -> Column:
     return F.try_divide(total, count).cast(f"decimal({8 + places},{places})")
 
 
+def mean_of_cents(total: Column, count: Column) -> Column:
+    """`exact_mean` to four places, for a total given in whole cents."""
+    return exact_mean(total.cast("decimal(18,0)"), count * 100, 4)
+
+
 def in_millions(total_volume: Column) -> Column:
     """A volume in millions, to two places."""
     return (total_volume.cast("decimal(27,0)") * F.expr("0.000001BD")).cast("decimal(22,2)")

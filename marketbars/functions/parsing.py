@@ -1,4 +1,4 @@
-"""Typed values from feed text. Text that is not well-formed gives null and never an error.
+"""Typed values from columns of feed text. Ill-formed text gives null and never an error.
 
 Spark's casts accept more than the feed's formats allow (`1.5d`, `0x1p3`, `2026-5-1`), so each cast
 stands behind a pattern.
@@ -10,31 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PRICE = r"\A *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity)) *\z"
-_VOLUME = r"\A *[+-]?\d+ *\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_VOLUME = r"\A *+[+-]?+\d++ *+\z"
+_ISO_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: str) -> Column:
     """A decimal number with optional sign and exponent, or NaN or infinity in any letter case."""
+    # On plain digits and points, nearly all prices, the cast is strict and the pattern is spared.
     # A signed NaN is the only well-formed spelling that the cast does not know.
-    return F.when(text.rlike(_PRICE), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
+    return F.expr(
+        f"""CASE WHEN {text} NOT RLIKE '[^0123456789.]' THEN try_cast({text} AS double)
+                 WHEN {text} RLIKE r'{_PRICE}'
+                 THEN coalesce(try_cast({text} AS double), double('NaN')) END"""
+    )
 
 
-def parse_volume(text: Column) -> Column:
+def parse_volume(text: str) -> Column:
     """A whole number that fits 64 bits."""
-    return F.when(text.rlike(_VOLUME), text.try_cast("bigint"))
+    return F.expr(f"if({text} RLIKE r'{_VOLUME}', try_cast({text} AS bigint), NULL)")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A date that exists, written exactly as yyyy-MM-dd."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
 
 
-def symbol_from_path(path: Column) -> Column:
+def symbol_from_path(path: str) -> Column:
     """The file name with every `.json` removed, so that `BRK.B.json` gives `BRK.B`."""
-    return F.replace(F.substring_index(path, "/", -1), F.lit(".json"))
+    return F.expr(f"replace(substring_index({path}, '/', -1), '.json')")
 
 
-def run_date_from_path(path: Column) -> Column:
+def run_date_from_path(path: str) -> Column:
     """The date in `raw/<run date>/...`, or null if the second segment is no date."""
-    return parse_date(F.split_part(path, F.lit("/"), F.lit(2)))
+    return parse_date(f"split_part({path}, '/', 2)")

@@ -12,27 +12,28 @@ SERIES_KEY = "Time Series (Daily)"
 ENTRY_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
 _ENTRY = struct_type(dict.fromkeys(ENTRY_FIELDS, "string"))
-_QUOTED_OBJECT = r'(?<!\\)("\s*:\s*")(?=(?: |\\[nrt])*+\{)'
+_START_OF_QUOTED_OBJECT = r'"(?<!\\")\s*+:\s*+"(?=(?: |\\[nrt])*+\{)'
 
 
-def series_dates(body: Column) -> Column:
+def series_dates(body: str) -> Column:
     """The date keys of the series, repeats included; null if the body holds no series object."""
-    return F.map_keys(_series(body, "string"))
+    return F.expr(f"map_keys({_series(body, 'string')})")
 
 
-def series_entries(body: Column) -> Column:
+def series_entries(body: str) -> Column:
     """The last entry of each date key, as `key` and a struct `value` of the five field texts.
 
     An entry that is no object has five nulls. It also fails the parse of its whole series, so only
     those few documents are parsed again, entry by entry.
     """
     # Read as text, a string that spells an object would pass for one; a mark in front prevents it.
-    marked = F.regexp_replace(body, _QUOTED_OBJECT, "$1#")
-    entry_by_entry = F.transform_values(
-        _series(marked, "string"), lambda _, entry: F.from_json(entry, _ENTRY)
+    marked = (
+        f"""if(contains({body}, r'\\'),
+               regexp_replace({body}, r'{_START_OF_QUOTED_OBJECT}', '$0#'), {body})"""
     )
-    return last_entries(F.coalesce(_series(body, _ENTRY), entry_by_entry))
+    one_by_one = f"transform_values({_series(marked, 'string')}, (k, v) -> from_json(v, '{_ENTRY}'))"
+    return F.expr(last_entries(f"coalesce({_series(body, _ENTRY)}, {one_by_one})"))
 
 
-def _series(body: Column, entry_type: str) -> Column:
-    return object_members(body, {SERIES_KEY: f"map<string, {entry_type}>"})[SERIES_KEY]
+def _series(body: str, entry_type: str) -> str:
+    return f"{object_members(body, {SERIES_KEY: f'map<string, {entry_type}>'})}.`{SERIES_KEY}`"

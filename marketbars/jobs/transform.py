@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketbars.jobs.together import together
 from marketbars.operators import bars
+from marketbars.operators.rows import spread
 from marketbars.schemas import QUARANTINED_BARS, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def transform(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[Tran
         MissingRunError: One of the runs has no raw documents.
     """
     documents = warehouse.raw.read(run_dates)
-    with cached(bars.judge_documents(documents)) as judged:
+    with cached(bars.judge_documents(spread(documents))) as judged:
         summary = bars.cleaning_summary(documents, judged).collect()
         together(
             warehouse.spark,

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.series import by_date, previous_bars
+from marketbars.operators.series import earlier
 from marketbars.operators.star import Star
 from marketbars.sources.scratch import cached
 
@@ -22,7 +22,7 @@ from marketbars.sources.scratch import cached
 def forecast_ranges(star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """Each bar's swing, its range over its close, against a linear forecast from recent swings."""
     bars = (
-        star.dated_facts()
+        star.histories()
         .where("close_price > 0 AND daily_range BETWEEN 0 AND close_price")
         .withColumn("swing", F.expr("CAST(daily_range AS double) / CAST(close_price AS double)"))
     )
@@ -40,7 +40,7 @@ def forecast_directions(star: Star, cutoff: dt.date, lookbacks: Sequence[int] =
     """
     percent = "100 * CAST(price_change AS double) / CAST(open_price AS double)"
     bars = (
-        star.dated_facts()
+        star.histories()
         .where("open_price > 0 AND price_change IS NOT NULL")
         .selectExpr(
             "company_id",
@@ -60,9 +60,15 @@ def _with_recent_means(
     bars: DataFrame, value: str, lookbacks: Sequence[int]
 ) -> tuple[DataFrame, list[str]]:
     """The bars with enough history, with the mean `value` over each lookback; and those columns."""
-    means = {f"mean_{count}": F.avg(value).over(previous_bars(count)) for count in lookbacks}
-    numbered = bars.withColumns({**means, "place": F.row_number().over(by_date())})
-    return numbered.where(F.col("place") > max(lookbacks)), list(means)
+    previous = {f"back_{back}": earlier(value, back) for back in range(1, max(lookbacks) + 1)}
+    names = list(previous)
+    means = {f"mean_{count}": f"({' + '.join(names[:count])}) / {count}" for count in lookbacks}
+    examples = (
+        bars.selectExpr("*", *(f"{sql} AS {name}" for name, sql in previous.items()))
+        .where(f"{names[-1]} IS NOT NULL")
+        .selectExpr(*bars.columns, *(f"{sql} AS {name}" for name, sql in means.items()))
+    )
+    return examples, list(means)
 
 
 def _least_squares(training: DataFrame, features: Sequence[str], label: str) -> Column:

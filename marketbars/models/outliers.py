@@ -78,7 +78,7 @@ def _binned_signals(star: Star) -> DataFrame:
         for name, size in _SIGNALS.items()
     )
     return (
-        star.dated_facts()
+        star.histories()
         .selectExpr("company_id", "date", *(f"CAST({name} AS double) AS {name}" for name in MEASURES))
         .withColumn("log_close", F.log("close_price"))
         .withColumns(

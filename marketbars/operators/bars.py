@@ -40,9 +40,8 @@ _REASON = """
 
 def as_documents(files: DataFrame) -> DataFrame:
     """Raw files with the `run_date` and `symbol` of their path. The body never names the symbol."""
-    path = F.col("path")
     return files.withColumns(
-        {"run_date": run_date_from_path(path), "symbol": symbol_from_path(path)}
+        {"run_date": run_date_from_path("path"), "symbol": symbol_from_path("path")}
     )
 
 
@@ -51,16 +50,14 @@ def flatten(documents: DataFrame) -> DataFrame:
 
     A document without entries gives a single row instead, whose `file_fault` says why.
     """
-    fault = (
-        F.when(F.size("entries") > 0, None)
-        .when(F.col("entries").isNotNull(), "empty_series")
-        .when(object_keys(F.col("body")).isNotNull(), "no_series")
-        .otherwise("invalid_json")
-    )
+    fault = f"""CASE WHEN size(entries) > 0 THEN NULL
+                     WHEN entries IS NOT NULL THEN 'empty_series'
+                     WHEN {object_keys("body")} IS NOT NULL THEN 'no_series'
+                     ELSE 'invalid_json' END"""
     kept = [name for name in documents.columns if name != "body"]
-    parsed = with_computed(documents, entries=series_entries(F.col("body")))
     return (
-        parsed.withColumn("file_fault", fault)
+        with_computed(documents, entries=series_entries("body"))
+        .withColumn("file_fault", F.expr(fault))
         .selectExpr(*kept, "file_fault", "inline_outer(entries)")
         .selectExpr(
             *kept,
@@ -75,9 +72,9 @@ def type_entries(entries: DataFrame) -> DataFrame:
     """Add `sale_date` and the five values, null where ill-formed, and whether all five `parsed`."""
     typed = with_computed(
         entries,
-        sale_date=parse_date(F.col("date_text")),
-        **{price: parse_price(F.col(text)) for price, text in zip(PRICES, FIELD_TEXTS)},
-        volume=parse_volume(F.col("volume_text")),
+        sale_date=parse_date("date_text"),
+        **{price: parse_price(text) for price, text in zip(PRICES, FIELD_TEXTS)},
+        volume=parse_volume("volume_text"),
     )
     parsed = " AND ".join(f"{name} IS NOT NULL" for name in BAR_VALUES)
     return typed.withColumn("parsed", F.expr(parsed))

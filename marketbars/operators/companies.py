@@ -34,7 +34,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     `is_company` holds for a JSON object with the key `Symbol`, even a null one. `symbol` is the
     body's; the one that was asked for becomes `requested_symbol`.
     """
-    document = object_members(F.col("body"), dict.fromkeys(_COLUMN_OF_KEY, "string"))
+    document = F.expr(object_members("body", dict.fromkeys(_COLUMN_OF_KEY, "string")))
     parsed = with_computed(responses, document=document).selectExpr(
         "run_date",
         *FETCH_ORDER,

@@ -19,15 +19,12 @@ def with_status(responses: DataFrame) -> DataFrame:
     The status is `accepted` for a JSON object with the series key, whatever its value, `no_series`
     for any other JSON object, and `invalid_json` for everything else.
     """
-    keys = F.col("top_keys")
-    has_series = F.array_contains(keys, SERIES_KEY)
-    status = F.when(has_series, "accepted").when(~has_series, "no_series").otherwise("invalid_json")
-    return with_computed(responses, top_keys=object_keys(F.col("body"))).withColumns(
-        {
-            "status": status,
-            "accepted": has_series.eqNullSafe(True),
-            "top_keys": F.when(~has_series, F.sort_array(F.array_distinct(keys))),
-        }
+    has_series = f"array_contains(keys, '{SERIES_KEY}')"
+    return with_computed(responses, keys=F.expr(object_keys("body"))).selectExpr(
+        "* EXCEPT (keys)",
+        f"if(keys IS NULL, 'invalid_json', if({has_series}, 'accepted', 'no_series')) AS status",
+        f"{has_series} IS TRUE AS accepted",
+        f"if({has_series}, NULL, sort_array(array_distinct(keys))) AS top_keys",
     )
 
 
@@ -53,7 +50,7 @@ def extract_summary(responses: DataFrame) -> DataFrame:
 
     Days are counted before the shuffle, so no body leaves the task that read it.
     """
-    days = F.when(F.col("accepted"), F.array_size(F.array_distinct(series_dates(F.col("body")))))
+    days = F.when(F.col("accepted"), F.array_size(F.array_distinct(series_dates("body"))))
     attempts = with_status(responses).select(
         "run_date", "symbol", *FETCH_ORDER, "accepted", days.alias("days")
     )

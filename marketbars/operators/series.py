@@ -24,19 +24,28 @@ def so_far() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, 0)
 
 
-def last_bars(count: int) -> WindowSpec:
-    """The `count` bars that end with the current one."""
-    return by_date().rowsBetween(1 - count, 0)
+def earlier(column: str, bars: int) -> str:
+    """SQL for the value of `column` that many bars before."""
+    return f"lag({column}, {bars}) OVER (PARTITION BY company_id ORDER BY date)"
 
 
-def previous_bars(count: int) -> WindowSpec:
-    """The `count` bars before the current one."""
-    return by_date().rowsBetween(-count, -1)
+def with_totals(bars: DataFrame, **values: str) -> DataFrame:
+    """Add each bar's `place`, from 1, and the running total of each SQL value under its name."""
+    totals = {name: F.sum(F.expr(f"zeroifnull({value})")).over(so_far()) for name, value in values.items()}
+    return bars.withColumns({"place": F.row_number().over(by_date()), **totals})
+
+
+def recent_sum(total: str, bars: int) -> Column:
+    """From a running `total` of whole numbers: the sum over the last `bars` bars, this one included.
+
+    Spark adds a sliding frame up anew for every row; this costs the same for any length.
+    """
+    return F.expr(f"{total} - zeroifnull({earlier(total, bars)})")
 
 
 def priced_bars(star: Star) -> DataFrame:
     """The dated facts with a positive close, which they also carry in whole cents as `close`."""
-    return star.dated_facts().where("close_price > 0").withColumn("close", cents("close_price"))
+    return star.histories().where("close_price > 0").withColumn("close", cents("close_price"))
 
 
 def with_return(bars: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
+from marketbars.operators.rows import spread
 from marketbars.schemas import COMPANY_ATTRIBUTES, DIM_DATE, FACTS, MEASURES
 
 
@@ -58,6 +59,10 @@ class Star:
         days = self.dates.selectExpr("date_id", "date", *calendar_columns)
         return self.facts.join(broadcast_days(days), "date_id")
 
+    def histories(self, *calendar_columns: str) -> DataFrame:
+        """`dated_facts` for work that goes through each company's facts one by one."""
+        return replace(self, facts=spread(self.facts, "company_id")).dated_facts(*calendar_columns)
+
     def with_company(self, rows: DataFrame, *company_columns: str) -> DataFrame:
         """`rows` with columns of their company.
 
@@ -70,7 +75,7 @@ class Star:
         """Every fact with all attributes of its company and its date."""
         company = ("symbol", *COMPANY_ATTRIBUTES)
         day = [name for name in DIM_DATE.columns if name not in ("date_id", "date")]
-        joined = self.with_company(self.dated_facts(*day), *company)
+        joined = self.with_company(self.histories(*day), *company)
         return joined.selectExpr("price_id", *company, "date", *day, *MEASURES)
 
     def trading_days(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.analytics import audits, sketches
 from marketbars.operators import facts
 from marketbars.schemas import FACTS, PENDING_FACTS, PRICE_RESPONSES, RAW_BARS, STAGED_BARS
-from marketbars.sources.inputs import read_input, read_star
+from marketbars.sources.inputs import read_feed, read_input, read_star
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def reconcile_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the feed changed from one fetch to another."""
-    return audits.revised_bars(read_input(spark, data_dir, RAW_BARS))
+    return audits.revised_bars(read_feed(spark, data_dir, RAW_BARS))
 
 
 def trading_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.operators.rows import spread
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, TableSpec, ddl
 
@@ -12,6 +13,11 @@ def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input table of unparsed text, in enough partitions to be parsed on all cores."""
+    return spread(read_input(spark, data_dir, spec))
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The facts and both dimensions found in `data_dir`."""
     return Star(
