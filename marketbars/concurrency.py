@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
+    """Start `action` under the caller's job group and scheduler pool."""
+    return pool.submit(inheritable_thread_target(spark)(action))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of `actions`. All have ended when this returns or raises the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [submit(spark, pool, action) for action in actions]
     return [action.result() for action in running]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators import companies
 from marketbars.schemas import COMPANY_ATTRIBUTES, REJECTED_COMPANIES, TableSpec
 from marketbars.sources.scratch import cached, checkpoint

@@ -6,11 +6,14 @@ import datetime as dt
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.concurrency import submit
 from marketbars.errors import DataError
 from marketbars.jobs.extract import extract
 from marketbars.jobs.load import NewBars, load_run
@@ -59,29 +62,32 @@ def run_day(
     run_date: dt.date,
     rule: NewBars = NewBars.AFTER_MARK,
     retries: Retries = Retries(),
+    before_load: Callable[[], object] | None = None,
 ) -> list[StageOutcome]:
     """Take one run from responses to facts, stopping at the first stage that fails for good.
 
     Each stage starts from the stored output of the one before, so only the failed one is retried,
     and repeating a finished run adds nothing. A failure that lies in the run's data is returned
-    among the outcomes; any other is raised once it is in `stage_log`.
+    among the outcomes; any other is raised once it is in `stage_log`. `before_load` may hold the
+    run back until it is its turn.
     """
+    outcomes: list[StageOutcome] = []
+
+    def stage(name: str, work: Callable[[], int]) -> None:
+        proceeds = all(outcome.status == "ok" for outcome in outcomes)
+        outcomes.append(_attempt(name, work, retries) if proceeds else StageOutcome(name, "skipped"))
+
     fetched = responses.where(F.col("run_date") == run_date)
-    stages = {
-        "extract": lambda: extract(warehouse, fetched).get(run_date, 0),
-        "transform": lambda: transform(warehouse, [run_date])[0].clean_rows,
-        "load": lambda: load_run(warehouse, run_date, rule).loaded,
-    }
-    outcomes = []
-    failure = None
-    for stage, work in stages.items():
-        outcome = StageOutcome(stage, "skipped") if failure else _attempt(stage, work, retries)
-        failure = failure or outcome.error
-        outcomes.append(outcome)
+    stage("extract", lambda: extract(warehouse, fetched).get(run_date, 0))
+    stage("transform", lambda: transform(warehouse, [run_date])[0].clean_rows)
+    if before_load:
+        before_load()
+    stage("load", lambda: load_run(warehouse, run_date, rule).loaded)
 
     _record(warehouse, run_date, outcomes)
-    if failure and not isinstance(failure, DataError):
-        raise failure
+    for outcome in outcomes:
+        if outcome.error and not isinstance(outcome.error, DataError):
+            raise outcome.error
     return outcomes
 
 
@@ -90,12 +96,21 @@ def run_backlog(
     responses: DataFrame,
     rule: NewBars = NewBars.AFTER_MARK,
     retries: Retries = Retries(),
+    runs_at_once: int = 4,
 ) -> dict[dt.date, list[StageOutcome]]:
-    """`run_day` for every run in `responses`, oldest first. Bad data in one stops no other."""
-    return {
-        run_date: run_day(warehouse, responses, run_date, rule, retries)
-        for run_date in distinct_dates(responses, "run_date")
-    }
+    """`run_day` for every run in `responses`. Bad data in one run stops no other.
+
+    Runs are extracted and transformed side by side. Their loads depend on each other through the
+    stored facts, so each waits for the run before it to end.
+    """
+    days: dict[dt.date, Future] = {}
+    await_previous = None
+    with ThreadPoolExecutor(runs_at_once) as pool:
+        for run_date in distinct_dates(responses, "run_date"):
+            day = partial(run_day, warehouse, responses, run_date, rule, retries, await_previous)
+            days[run_date] = submit(warehouse.spark, pool, day)
+            await_previous = days[run_date].result
+    return {run_date: day.result() for run_date, day in days.items()}
 
 
 def _attempt(stage: str, work: Callable[[], int], retries: Retries) -> StageOutcome:

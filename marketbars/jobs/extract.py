@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators.bars import as_documents
 from marketbars.operators.responses import accepted_documents, verdicts, with_status
 from marketbars.operators.rows import distinct_dates

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.concurrency import together
 from marketbars.errors import ConstraintError
 from marketbars.operators import facts
 from marketbars.operators.keys import absent_from
@@ -52,14 +53,23 @@ def load_run(
         MissingRunError: The processed zone does not hold the run.
         ConstraintError: A bar to be added repeats a key or has a value too large to store.
     """
-    bars = warehouse.processed.read([run_date])
+    return load_bars(warehouse, warehouse.processed.read([run_date]), run_date, rule)
+
+
+def load_bars(warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars) -> LoadReport:
+    """`load_run` for clean bars from any source."""
     dates = warehouse.dates.read()
-    marks = warehouse.facts.marks(dates)
     keyed = facts.look_up_keys(bars, dates, warehouse.companies.read())
     if rule is NewBars.AFTER_MARK:
+        marks = warehouse.facts.marks(dates)
         due = keyed.where(facts.is_after(marks.last_date))
     else:
-        due = absent_from(keyed, warehouse.facts.read_around(bars), FACT_KEY)
+        marks, stored = together(
+            warehouse.spark,
+            lambda: warehouse.facts.marks(dates),
+            lambda: warehouse.facts.read_around(bars),
+        )
+        due = absent_from(keyed, stored, FACT_KEY)
 
     with cached(due):
         report = _check(due, run_date, marks.last_date)

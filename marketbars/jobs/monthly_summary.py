@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.calendar import quarter_start
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import MONEY, TableSpec
-from marketbars.sources.table import APPEND, Part
+from marketbars.sources.table import APPEND, Part, Write
 from marketbars.sources.warehouse import Warehouse
 
 MONTHLY_SUMMARY = TableSpec(
@@ -32,8 +32,8 @@ _SUMS = ("bars", "new_bars", "total_change", "total_volume")
 _COVERS = "facts-to-"
 
 
-def refresh_monthly_summary(warehouse: Warehouse) -> None:
-    """Bring `monthly_summary` up to date with the writes to the fact table it has not seen.
+def refresh_monthly_summary(warehouse: Warehouse, up_to: Write | None = None) -> None:
+    """Bring `monthly_summary` up to the latest write to the fact table, or to a given one.
 
     Appended facts are summarised alone and added to their months, where `new_bars` counts them;
     other months stay untouched. Quarters in which facts were corrected are summarised afresh. The
@@ -41,7 +41,7 @@ def refresh_monthly_summary(warehouse: Warehouse) -> None:
     """
     summary = warehouse.table(MONTHLY_SUMMARY)
     seen = max((int(write.label.removeprefix(_COVERS)) for write in summary.writes()), default=0)
-    unseen = [write for write in warehouse.facts.writes() if write.number > seen]
+    unseen = [write for write in warehouse.facts.writes(up_to) if write.number > seen]
     if not unseen:
         return
     label = f"{_COVERS}{unseen[-1].number}"

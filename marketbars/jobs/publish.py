@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.analytics import dashboard, reports
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators.rows import union_all
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MONEY, TableSpec

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.concurrency import together
 from marketbars.functions.calendar import trade_quarter
 from marketbars.jobs.companies import load_companies
-from marketbars.jobs.together import together
 from marketbars.operators.dates import missing_dates
 from marketbars.operators.rows import union_all
 from marketbars.operators.star import Star, broadcast_days

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators import bars
 from marketbars.operators.rows import spread
 from marketbars.schemas import QUARANTINED_BARS, REJECTED_ENTRIES

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators.star import Star
 from marketbars.sources.scratch import cached, checkpoint
 

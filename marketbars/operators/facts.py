@@ -86,7 +86,7 @@ def repeated_keys(pending: DataFrame, stored: DataFrame) -> DataFrame:
 
 def unknown_ids(pending: DataFrame, star: Star) -> DataFrame:
     """The pending rows that point at a date or a company that does not exist."""
-    dimensions = {DIM_DATE.name: star.dates, DIM_COMPANY.name: star.companies}
+    dimensions = {DIM_DATE.name: broadcast_days(star.dates), DIM_COMPANY.name: star.companies}
     return check_foreign_keys(pending, FACTS, dimensions, PENDING_ROW)
 
 

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.concurrency import together
 from marketbars.jobs.setup import import_star
-from marketbars.jobs.together import together
 from marketbars.operators.star import Star
 from marketbars.schemas import MEASURES, STAGED_BARS, TableSpec
 from marketbars.sources.inputs import read_input, read_star

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketbars.concurrency import together
 from marketbars.jobs import daily, drill, load
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.extract import import_files
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
 from marketbars.jobs.setup import import_dimensions
-from marketbars.jobs.together import together
 from marketbars.jobs.transform import transform
 from marketbars.operators.facts import is_oversized
+from marketbars.operators.rows import distinct_dates
 from marketbars.plans.common import (
     SOURCE_RUN,
     appended_bars,
@@ -33,7 +36,6 @@ from marketbars.schemas import (
 )
 from marketbars.sources.inputs import read_input, read_star
 from marketbars.sources.warehouse import Warehouse
-from marketbars.sources.zones import stored_runs
 
 _FACT = ("price_id", *FACT_KEY, *MEASURES)
 
@@ -99,15 +101,17 @@ def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the facts per company and month, then fold in each staged run's new bars."""
-    warehouse, staged = warehouse_copy(spark, data_dir), read_input(spark, data_dir, STAGED_BARS)
-    together(
-        spark,
-        lambda: refresh_monthly_summary(warehouse),
-        lambda: warehouse.processed.write(staged.where(~is_oversized())),
-    )
-    for run_date in stored_runs(warehouse.processed):
-        load.load_run(warehouse, run_date, load.NewBars.MISSING_KEYS)
-        refresh_monthly_summary(warehouse)
+    warehouse = warehouse_copy(spark, data_dir)
+    storable = read_input(spark, data_dir, STAGED_BARS).where(~is_oversized())
+    for run_date in distinct_dates(storable, "run_date"):
+        bars = storable.where(F.col("run_date") == run_date)
+        # The summary takes in what is stored so far while the next run is being loaded.
+        together(
+            spark,
+            partial(refresh_monthly_summary, warehouse, up_to=warehouse.facts.writes()[-1]),
+            partial(load.load_bars, warehouse, bars, run_date, load.NewBars.MISSING_KEYS),
+        )
+    refresh_monthly_summary(warehouse)
     return read_back(warehouse, MONTHLY_SUMMARY)
 
 

@@ -41,7 +41,7 @@ class Database:
         """
         self._create_if_absent(table, rows.dtypes, key)
         for attempt in range(1, attempts + 1):
-            stored = self.query(f'SELECT "{key}" FROM "{table}"', key)
+            stored = self.query(f'SELECT "{key}" FROM "{table}"', table, key)
             missing = absent_from(rows, stored, [key]).repartition(self.connections, key)
             writer = missing.sortWithinPartitions(key).write.option("batchsize", _BATCH_ROWS)
             try:
@@ -51,13 +51,13 @@ class Database:
                     raise
                 log.warning("writing %s failed; sending what is still missing", table)
 
-    def query(self, sql: str, split_on: str) -> DataFrame:
-        """The result of `sql`, read side by side in ranges of its whole-number column `split_on`."""
-        source, column = f"({sql}) answer", f'"{split_on}"'
+    def query(self, sql: str, table: str, split_on: str) -> DataFrame:
+        """The result of `sql`, read side by side in ranges of `split_on`, the key of `table`."""
+        source = f"({sql}) answer"
         options = {"url": self.url, "fetchsize": _BATCH_ROWS, "preferTimestampNTZ": True}
         reader = self.spark.read.format("jdbc").options(**options, **self.properties)
-        bounds = f"(SELECT min({column}) AS low, max({column}) AS high FROM {source}) bounds"
-        low, high = reader.load(dbtable=bounds).first()
+        bounds = f'SELECT min("{split_on}") AS low, max("{split_on}") AS high FROM "{table}"'
+        low, high = reader.load(dbtable=f"({bounds}) bounds").first()
         if low is None:
             return reader.load(dbtable=source)
         return reader.load(

@@ -47,14 +47,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears under its name only once it is whole."""
-        draft = self._child(f"_{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

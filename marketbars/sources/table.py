@@ -6,14 +6,15 @@
 
 Readers take only the folders in which Spark has left its `_SUCCESS` marker, so a write counts
 whole or not at all, also on object stores. No file is ever changed or removed, so a DataFrame keeps
-showing the state it was read from and a job may write to the table it reads. A table has one writer
-at a time.
+showing the state it was read from and a job may write to the table it reads. Only one application
+may write to a table at a time; its threads may do so side by side if they keep to their own rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
 
@@ -27,6 +28,7 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _DEFINITION = "_definition.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NUMBERING = threading.Lock()
 
 
 @dataclass(frozen=True, order=True)
@@ -79,9 +81,10 @@ class Table:
         """The columns and constraints with which the table was created."""
         return json.loads(self.folder.read_text(_DEFINITION))
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return sorted(Write.from_path(path) for path in self.folder.glob("write=*/_SUCCESS"))
+    def writes(self, up_to: Write | None = None) -> list[Write]:
+        """The finished writes, all of them or up to a given one; oldest first."""
+        finished = (Write.from_path(path) for path in self.folder.glob("write=*/_SUCCESS"))
+        return sorted(write for write in finished if up_to is None or write <= up_to)
 
     def has_write(self, label: str) -> bool:
         return any(write.label == label for write in self.writes())
@@ -94,9 +97,7 @@ class Table:
         """The folders that make up the table, now or just after a given write; oldest first."""
         parts: list[Part] = []
         rewritten: set[dt.date | None] = set()
-        for write in reversed(self.writes()):
-            if up_to is not None and write > up_to:
-                continue
+        for write in reversed(self.writes(up_to)):
             own = self._parts_of(write)
             parts[:0] = [part for part in own if part.partition not in rewritten]
             if write.mode == REPLACE:
@@ -144,8 +145,11 @@ class Table:
 
     def _next_write(self, mode: str, label: str) -> Write:
         # Unfinished writes count too: their folders may hold rows and must never be used again.
-        started = (Write.from_path(path).number for path in self.folder.glob("write=*"))
-        return Write(max(started, default=0) + 1, mode, label)
+        with _NUMBERING:
+            started = (Write.from_path(path).number for path in self.folder.glob("write=*"))
+            write = Write(max(started, default=0) + 1, mode, label)
+            self.folder.make_folder(write.name)
+        return write
 
     def _parts_of(self, write: Write) -> list[Part]:
         if self.spec.partition is None:

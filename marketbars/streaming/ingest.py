@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.jobs.together import together
+from marketbars.concurrency import together
 from marketbars.operators import bars, facts
 from marketbars.operators.keys import absent_from
-from marketbars.operators.rows import first_per_key
+from marketbars.operators.rows import first_per_key, union_all
 from marketbars.schemas import FACT_KEY, MEASURES, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
@@ -33,29 +33,38 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = Non
 def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Load one batch of raw files. Doing so again under the same label changes nothing."""
     dates = warehouse.dates.read()
-    judged = bars.with_measures(bars.judge_documents(bars.as_documents(files)))
-    reason = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.isnull("company_id"), "unknown_symbol")
-        .when(F.isnull("date_id"), "unknown_date")
-        .when(facts.is_oversized(), "out_of_range")
+    entries = bars.with_measures(bars.judge_documents(bars.as_documents(files)))
+    entries = entries.withColumn(
+        "reason", F.coalesce("reason", F.when(facts.is_oversized(), "out_of_range"))
     )
-    keyed = facts.look_up_keys(judged, dates, warehouse.companies.read())
-    with cached(keyed.withColumn("reason", reason)) as entries:
-        usable = entries.where("reason IS NULL").selectExpr(
-            *FACT_KEY, "modified_at", "path AS source", "sale_date", *MEASURES
-        )
+    usable = entries.where("reason IS NULL").selectExpr(
+        "symbol", "sale_date", "modified_at", "path", "run_date", *MEASURES
+    )
+    firsts = first_per_key(usable, ["symbol", "sale_date"], ["modified_at", "path"])
+    keyed = facts.look_up_keys(firsts, dates, warehouse.companies.read())
+
+    with cached(entries), cached(keyed):
+        loadable = keyed.where(facts.HAS_KEYS).withColumnRenamed("path", "source")
         stored, marks = together(
             warehouse.spark,
-            lambda: warehouse.facts.read_around(usable),
+            lambda: warehouse.facts.read_around(loadable),
             lambda: warehouse.facts.marks(dates),
         )
-        firsts = first_per_key(usable, FACT_KEY, ["modified_at", "source"])
-        new_facts = facts.as_new_facts(absent_from(firsts, stored, FACT_KEY), F.lit(marks.last_id))
+        new_facts = facts.as_new_facts(absent_from(loadable, stored, FACT_KEY), F.lit(marks.last_id))
+        together(
+            warehouse.spark,
+            lambda: warehouse.facts.append(new_facts, label),
+            lambda: _set_aside(warehouse, entries, keyed, label),
+        )
 
-        def set_aside() -> None:
-            table = warehouse.table(SET_ASIDE_ENTRIES)
-            if not table.has_write(label):
-                table.append(entries.where("reason IS NOT NULL"), label)
 
-        together(warehouse.spark, lambda: warehouse.facts.append(new_facts, label), set_aside)
+def _set_aside(warehouse: Warehouse, entries: DataFrame, keyed: DataFrame, label: str) -> None:
+    unmatched = keyed.where(f"NOT ({facts.HAS_KEYS})").selectExpr(
+        "run_date",
+        "path",
+        "CAST(sale_date AS string) AS date_text",
+        "if(company_id IS NULL, 'unknown_symbol', 'unknown_date') AS reason",
+    )
+    table = warehouse.table(SET_ASIDE_ENTRIES)
+    if not table.has_write(label):
+        table.append(union_all([entries.where("reason IS NOT NULL"), unmatched]), label)

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.operators.rows import spread
 from marketbars.schemas import TableSpec, ddl
+from marketbars.sources.folders import Folder
 from marketbars.sources.scratch import new_folder
 from marketbars.sources.warehouse import Warehouse
 
 
 def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream. No file is too old to be read."""
+    """The Parquet files that arrive in `folder`, which may be a pattern. None is too old."""
     reader = spark.readStream.schema(ddl(spec.columns)).option("maxFileAge", "36500d")
     return reader.parquet(folder)
 
@@ -58,18 +60,22 @@ def replay(
     The rows reach an inbox in deliveries of similar size. After each one the stream is started
     from its saved progress, works the delivery off and stops.
     """
-    inbox = new_folder(rows.sparkSession, f"{spec.name}-inbox")
-    for delivery in _deliveries(rows, arrival, spec.columns[arrival], deliveries):
-        rows.where(delivery).write.mode("append").parquet(inbox)
-        start_stream(read_inbox(rows.sparkSession, inbox, spec)).awaitTermination()
-
-
-def _deliveries(rows: DataFrame, arrival: str, arrival_type: str, count: int) -> list[Column]:
-    """Conditions that divide all rows into consecutive ranges of `arrival`."""
+    spark = rows.sparkSession
+    work = Folder(spark, new_folder(spark, f"{spec.name}-replay"))
+    number = _delivery_number(rows, arrival, spec.columns[arrival], deliveries)
+    waiting = spread(rows).withColumn("delivery", number)
+    waiting.write.partitionBy("delivery").parquet(f"{work.path}/waiting")
+    work.make_folder("inbox")
+    for delivery in range(deliveries):
+        if work.holds(f"waiting/delivery={delivery}"):
+            work.rename(f"waiting/delivery={delivery}", f"inbox/{delivery}")
+            start_stream(read_inbox(spark, f"{work.path}/inbox/*", spec)).awaitTermination()
+
+
+def _delivery_number(rows: DataFrame, arrival: str, arrival_type: str, count: int) -> Column:
+    """Numbers below `count` for consecutive ranges of `arrival`."""
     quantiles = F.percentile_approx(arrival, [step / count for step in range(count)], 100)
     # As text the cuts are not touched by the time zone of Python or of the session.
-    (found,) = rows.agg(quantiles.cast("array<string>")).first()
-    cuts = [F.lit(cut).cast(arrival_type) for cut in list(dict.fromkeys(found or ()))[1:]]
-    starts = [F.lit(True), *(F.col(arrival) >= cut for cut in cuts)]
-    ends = [*(F.col(arrival) < cut for cut in cuts), F.lit(True)]
-    return [after & before for after, before in zip(starts, ends)]
+    (cuts,) = rows.agg(quantiles.cast("array<string>")).first()
+    passed = (f"int({arrival} >= CAST('{cut}' AS {arrival_type}))" for cut in (cuts or [])[1:])
+    return F.expr(" + ".join(["0", *passed]))
