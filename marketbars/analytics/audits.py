@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from marketbars.operators import facts
 from marketbars.operators.bars import BAR_VALUES, judge_entries, valid_bars
 from marketbars.operators.changes import count_changes
+from marketbars.operators.constraints import count_violations
 from marketbars.operators.keys import absent_from
 from marketbars.operators.responses import with_status
-from marketbars.operators.rows import last_per_key
+from marketbars.operators.rows import last_per_key, union_all
 from marketbars.operators.series import by_date
 from marketbars.operators.star import Star, broadcast_days
-from marketbars.schemas import FACT_KEY, MEASURES
+from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MEASURES
 
 # Change and range come from unrounded prices, so they may be a cent off the stored ones.
 _CONSISTENCY_RULES = {
@@ -197,3 +198,24 @@ def inconsistent_bars(star: Star) -> DataFrame:
         .where("rule IS NOT NULL")
     )
     return star.with_company(findings, "symbol").select("symbol", "date", "rule")
+
+
+def integrity(star: Star) -> DataFrame:
+    """Every declared constraint of the three tables, with the number of rows that break it."""
+    tables = {DIM_DATE.name: star.dates, DIM_COMPANY.name: star.companies, FACTS.name: star.facts}
+    return union_all(count_violations(spec, tables) for spec in (DIM_DATE, DIM_COMPANY, FACTS))
+
+
+def control_totals(star: Star) -> DataFrame:
+    """Per trading day: sums to compare, and three counts that differ if anything was doubled."""
+    return (
+        star.dated_facts()
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_distinct("company_id").alias("companies"),
+            F.count_distinct("price_id").alias("price_ids"),
+            F.sum("volume").alias("total_volume"),
+            F.sum("close_price").alias("total_close"),
+        )
+    )

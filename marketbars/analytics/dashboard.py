@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.analytics import reports
-from marketbars.operators.rows import split_groups
+from marketbars.operators.balance import split_groups
 from marketbars.operators.star import Star
 
 _HISTORY = ("date", "symbol", "close_price", "volume", "price_change", "daily_range")
@@ -31,7 +31,7 @@ def default_companies(companies: DataFrame, count: int = 5) -> DataFrame:
 
 def default_view(star: Star) -> DataFrame:
     """The price history of the companies selected on opening."""
-    return _history(replace(star, companies=default_companies(star.companies)))
+    return _history(star.for_few(default_companies(star.companies)))
 
 
 def price_history(star: Star, symbols: Sequence[str]) -> DataFrame:
@@ -39,6 +39,16 @@ def price_history(star: Star, symbols: Sequence[str]) -> DataFrame:
     return _history(star.for_symbols(symbols))
 
 
+def headline_figures(star: Star, symbols: Sequence[str]) -> DataFrame:
+    """One row for a choice of symbols: how many they are, their bars and their latest day."""
+    bars = star.for_symbols(symbols).dated_facts()
+    return bars.agg(
+        F.lit(len(set(symbols))).alias("symbols_selected"),
+        F.count("*").alias("rows_loaded"),
+        F.max("date").alias("latest_trading_day"),
+    )
+
+
 def sector_chart(star: Star, today: dt.date) -> DataFrame:
     """The sector report under the dashboard's column names."""
     sectors = reports.sector_performance(star, today)
@@ -99,7 +109,8 @@ def closing_series(star: Star, selections: DataFrame) -> DataFrame:
 
 
 def _history(star: Star) -> DataFrame:
-    return star.with_company(star.dated_facts(), "symbol").select(*_HISTORY).orderBy("date", "symbol")
+    bars = star.with_company(star.dated_facts(), "symbol")
+    return bars.select(*_HISTORY).orderBy("date", "symbol")
 
 
 def _picks(selections: DataFrame) -> DataFrame:

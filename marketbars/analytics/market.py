@@ -22,6 +22,7 @@ def top_movers(star: Star, count: int = 3) -> DataFrame:
     Spark turns the filter on the rank into a limit before the shuffle, so each task sends at most
     `count` rows per day, sector and side.
     """
+    percent = "try_divide(price_change * 100.0000BD, open_price)"
     moves = (
         star.dated_facts()
         .where("open_price > 0 AND price_change != 0")
@@ -29,7 +30,7 @@ def top_movers(star: Star, count: int = 3) -> DataFrame:
             "company_id",
             "date",
             "if(price_change > 0, 'gainer', 'loser') AS side",
-            "CAST(try_divide(price_change * 100.0000BD, open_price) AS decimal(18,4)) AS change_pct",
+            f"CAST({percent} AS decimal(18,4)) AS change_pct",
         )
         .where("change_pct != 0")
     )

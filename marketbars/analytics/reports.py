@@ -77,18 +77,18 @@ def quarterly_volume(star: Star) -> DataFrame:
 def top_closes(star: Star, count: int = 5) -> DataFrame:
     """The `count` highest closes ever recorded; ties go to the lower symbol, then the earlier date.
 
-    They all belong to the `count` companies with the best single close, so the facts are scanned
-    twice and never shuffled.
+    They all belong to the `count` companies with the best single close. One scan finds those, and
+    a second reads their facts alone.
     """
-    facts = star.dated_facts()
     best_close = F.expr("if(count(close_price) = count(*), max(close_price), NULL) AS best_close")
     leaders = (
-        star.with_company(facts.groupBy("company_id").agg(best_close), "symbol", "company_name")
+        star.with_company(star.dated_facts().groupBy("company_id").agg(best_close), "symbol")
         .orderBy(F.desc_nulls_first("best_close"), "symbol")
         .limit(count)
     )
+    leading = star.for_few(leaders)
     return (
-        facts.join(leaders, "company_id")
+        leading.with_company(leading.dated_facts(), "symbol", "company_name")
         .select("symbol", "company_name", "date", "close_price")
         .orderBy(F.desc_nulls_first("close_price"), "symbol", "date")
         .limit(count)

@@ -47,7 +47,7 @@ def daily_returns(star: Star) -> DataFrame:
 
 
 def moving_averages(star: Star, fast: int = 20, slow: int = 50) -> DataFrame:
-    """Two moving averages of the close, and whether the fast one crosses the slow `up` or `down`."""
+    """Two moving averages of the close, and where the fast one crosses the slow `up` or `down`."""
 
     def average(length: int) -> Column:
         mean = mean_of_cents(recent_sum("closes", length), F.lit(length))
@@ -79,9 +79,10 @@ def rolling_volatility(star: Star, length: int = 20) -> DataFrame:
         ranges="range",
         ranged="int(range IS NOT NULL)",
     )
+    mean_range = mean_of_cents(recent_sum("ranges", length), recent_sum("ranged", length))
     bars = totals.select(
         "*",
-        mean_of_cents(recent_sum("ranges", length), recent_sum("ranged", length)).alias("avg_range"),
+        mean_range.alias("avg_range"),
         *(F.expr(f"{value} - daily_return AS {gap}") for gap, value in gaps.items()),
     ).where(f"place > {length}")
     volatility = f"sqrt({variance} * {TRADING_DAYS_PER_YEAR}) AS volatility"
@@ -112,7 +113,8 @@ def max_drawdown(star: Star) -> DataFrame:
     Falls are compared as decimals of 23 places, enough to tell any two ratios of prices apart.
     """
     peak = F.max(F.expr("struct(close_price AS price, -unix_date(date) AS earliness, date)"))
-    trough = F.min(F.expr("struct(CAST(close_price AS decimal(20,12)) / peak.price AS kept, date, peak)"))
+    kept = "CAST(close_price AS decimal(20,12)) / peak.price"
+    trough = F.min(F.expr(f"struct({kept} AS kept, date, peak)"))
     recovered = "date > trough.date AND close_price >= trough.peak.price"
     worst = (
         priced_bars(star)
@@ -225,16 +227,16 @@ def filled_closes(star: Star) -> DataFrame:
     has_close = "close_price IS NOT NULL"
     end = star.dated_facts().where(has_close).agg(F.max("date")).scalar()
     weekdays = broadcast_days(star.dates.where("NOT is_weekend").select("date"))
-    spans = star.histories().where(has_close).withColumn("next_date", F.lead("date").over(by_date()))
-    last_day = F.coalesce(F.date_sub("next_date", 1), end)
+    closes = star.histories().where(has_close)
+    spans = closes.withColumn("next_date", F.lead("date").over(by_date()))
+    until = F.coalesce(F.date_sub("next_date", 1), end).alias("until")
     return (
         star.with_company(spans, "symbol")
-        .select("symbol", "close_price", F.col("date").alias("source_date"), last_day.alias("until"))
+        .select("symbol", "close_price", F.col("date").alias("source_date"), until)
         .withColumn("date", F.explode(F.sequence("source_date", "until")))
         .join(weekdays, "date", "left_semi")
-        .selectExpr(
-            "symbol", "date", "close_price", "source_date", "datediff(date, source_date) AS age_days"
-        )
+        .select("symbol", "date", "close_price", "source_date")
+        .withColumn("age_days", F.datediff("date", "source_date"))
     )
 
 
@@ -251,13 +253,14 @@ def split_adjusted_closes(star: Star, max_ratio: int = 20, tolerance_percent: in
     )
     is_split = f"""ratio BETWEEN 2 AND {max_ratio}
         AND 100 * abs(larger - ratio * smaller) <= {tolerance_percent} * ratio * smaller"""
-    nearest_ratio = "if(open >= 100 AND before >= 100, (2 * larger + smaller) DIV (2 * smaller), NULL)"
+    ratio = "if(open >= 100 AND before >= 100, (2 * larger + smaller) DIV (2 * smaller), NULL)"
+    factor = f"if({is_split}, if(open < before, ratio, 1 / ratio), 1)"
     bars = (
         priced_bars(star)
         .withColumns({"open": cents("open_price"), "before": F.lag("close").over(by_date())})
         .withColumns({"larger": F.greatest("open", "before"), "smaller": F.least("open", "before")})
-        .withColumn("ratio", F.expr(nearest_ratio))
-        .withColumn("split_factor", F.expr(f"if({is_split}, if(open < before, ratio, 1 / ratio), 1)"))
+        .withColumn("ratio", F.expr(ratio))
+        .withColumn("split_factor", F.expr(factor))
         .withColumn("later_splits", F.product("split_factor").over(later_bars))
     )
     adjusted = "close_price / coalesce(later_splits, 1D) AS adjusted_close"
@@ -271,13 +274,14 @@ def exponential_trend(star: Star, fast: int = 12, slow: int = 26, signal: int =
         return exponential_average(series, 2 / (length + 1))
 
     names = f"ema_{fast}", f"ema_{slow}"
+    closes = pack(priced_bars(star).withColumn("close", F.col("close") / 100), "close")
     series = (
-        pack(priced_bars(star).withColumn("close", F.col("close") / 100), "close")
+        star.with_company(closes, "symbol")
         .withColumns({names[0]: average("close", fast), names[1]: average("close", slow)})
         .withColumn("trend", F.zip_with(*names, lambda above, below: above / below))
         .withColumn("signal", average("trend", signal))
     )
-    return _by_symbol(star, series, f"inline(arrays_zip(date, {', '.join(names)}, trend, signal))")
+    return series.selectExpr("symbol", f"inline(arrays_zip(date, {', '.join(names)}, trend, signal))")
 
 
 def relative_strength(star: Star, length: int = 14) -> DataFrame:
@@ -299,11 +303,11 @@ def relative_strength(star: Star, length: int = 14) -> DataFrame:
         .withColumns({"gain": seeded("gain"), "loss": seeded("loss")})
         .where(F.col("place") > length)
     )
-    series = pack(moves, "gain", "loss").withColumns(
+    series = star.with_company(pack(moves, "gain", "loss"), "symbol").withColumns(
         {f"avg_{move}": exponential_average(move, 1 / length) for move in ("gain", "loss")}
     )
-    averages = _by_symbol(star, series, "inline(arrays_zip(date, avg_gain, avg_loss))")
-    return averages.withColumn("strength", F.expr("100 * try_divide(avg_gain, avg_gain + avg_loss)"))
+    averages = series.selectExpr("symbol", "inline(arrays_zip(date, avg_gain, avg_loss))")
+    return averages.selectExpr("*", "100 * try_divide(avg_gain, avg_gain + avg_loss) AS strength")
 
 
 def _by_symbol(star: Star, rows: DataFrame, *columns: str) -> DataFrame:

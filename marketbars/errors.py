@@ -1,4 +1,8 @@
-"""Failures caused by the data a job was given, as opposed to the cluster it runs on."""
+"""Failures caused by what a job was given, as opposed to the cluster it runs on."""
+
+
+class SettingError(Exception):
+    """The session lacks a setting that the job needs."""
 
 
 class DataError(Exception):

@@ -27,7 +27,7 @@ def object_members(text: str, members: Mapping[str, str]) -> str:
 
     It is null unless `text` is exactly one valid JSON object whose members fit their types. Names
     match exactly and the last of a repeated name counts. A member read as a string that is no
-    string gives its JSON text.
+    string gives its compact JSON text.
 
     `from_json` alone stops after the first value and would accept anything behind it. The text is
     therefore parsed inside an array, where its own hash has to turn up as the very next item.

@@ -12,12 +12,18 @@ SERIES_KEY = "Time Series (Daily)"
 ENTRY_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
 _ENTRY = struct_type(dict.fromkeys(ENTRY_FIELDS, "string"))
+_TEXTS = "map<string, string>"
 _START_OF_QUOTED_OBJECT = r'"(?<!\\")\s*+:\s*+"(?=(?: |\\[nrt])*+\{)'
 
 
+def holds_series(body: str) -> Column:
+    """Whether the body is a valid JSON object whose series is an object too."""
+    return F.expr(f"{_series_as(body, 'struct<unread: string>')} IS NOT NULL")
+
+
 def series_dates(body: str) -> Column:
     """The date keys of the series, repeats included; null if the body holds no series object."""
-    return F.expr(f"map_keys({_series(body, 'string')})")
+    return F.expr(f"map_keys({_series_as(body, _TEXTS)})")
 
 
 def series_entries(body: str) -> Column:
@@ -27,13 +33,13 @@ def series_entries(body: str) -> Column:
     those few documents are parsed again, entry by entry.
     """
     # Read as text, a string that spells an object would pass for one; a mark in front prevents it.
-    marked = (
-        f"""if(contains({body}, r'\\'),
-               regexp_replace({body}, r'{_START_OF_QUOTED_OBJECT}', '$0#'), {body})"""
-    )
-    one_by_one = f"transform_values({_series(marked, 'string')}, (k, v) -> from_json(v, '{_ENTRY}'))"
-    return F.expr(last_entries(f"coalesce({_series(body, _ENTRY)}, {one_by_one})"))
+    marked = f"""if(contains({body}, r'\\'),
+                    regexp_replace({body}, r'{_START_OF_QUOTED_OBJECT}', '$0#'), {body})"""
+    texts = _series_as(marked, _TEXTS)
+    one_by_one = f"transform_values({texts}, (key, text) -> from_json(text, '{_ENTRY}'))"
+    at_once = _series_as(body, f"map<string, {_ENTRY}>")
+    return F.expr(last_entries(f"coalesce({at_once}, {one_by_one})"))
 
 
-def _series(body: str, entry_type: str) -> str:
-    return f"{object_members(body, {SERIES_KEY: f'map<string, {entry_type}>'})}.`{SERIES_KEY}`"
+def _series_as(body: str, data_type: str) -> str:
+    return f"{object_members(body, {SERIES_KEY: data_type})}.`{SERIES_KEY}`"

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketbars.functions.kernels import smooth
+from marketbars.kernels.series import smooth
 
 
 def exponential_average(series: Column | str, weight: float) -> Column:

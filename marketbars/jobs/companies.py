@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketbars.concurrency import together
 from marketbars.operators import companies
 from marketbars.schemas import COMPANY_ATTRIBUTES, REJECTED_COMPANIES, TableSpec
-from marketbars.sources.scratch import cached, checkpoint
+from marketbars.sources.scratch import cached, materialize
 from marketbars.sources.warehouse import Warehouse
 
 COMPANY_HISTORY = TableSpec(
@@ -47,7 +47,7 @@ def refresh_companies(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     with cached(_parse(responses)) as parsed:
         merged, _ = together(
             warehouse.spark,
-            lambda: checkpoint(companies.merge_latest(parsed, warehouse.companies.read())),
+            lambda: materialize(companies.merge_latest(parsed, warehouse.companies.read())),
             lambda: _report_unusable(warehouse, parsed),
         )
     if not merged.where("action != 'keep'").isEmpty():

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from marketbars.concurrency import submit
 from marketbars.errors import DataError
-from marketbars.jobs.extract import extract
+from marketbars.jobs.extract import land_responses
 from marketbars.jobs.load import NewBars, load_run
-from marketbars.jobs.transform import transform
+from marketbars.jobs.transform import transform_runs
 from marketbars.operators.rows import distinct_dates, literal_rows
 from marketbars.schemas import TableSpec
 from marketbars.sources.warehouse import Warehouse
@@ -74,12 +74,14 @@ def run_day(
     outcomes: list[StageOutcome] = []
 
     def stage(name: str, work: Callable[[], int]) -> None:
-        proceeds = all(outcome.status == "ok" for outcome in outcomes)
-        outcomes.append(_attempt(name, work, retries) if proceeds else StageOutcome(name, "skipped"))
+        if all(outcome.status == "ok" for outcome in outcomes):
+            outcomes.append(_attempt(name, work, retries))
+        else:
+            outcomes.append(StageOutcome(name, "skipped"))
 
     fetched = responses.where(F.col("run_date") == run_date)
-    stage("extract", lambda: extract(warehouse, fetched).get(run_date, 0))
-    stage("transform", lambda: transform(warehouse, [run_date])[0].clean_rows)
+    stage("extract", lambda: land_responses(warehouse, fetched).get(run_date, 0))
+    stage("transform", lambda: transform_runs(warehouse, [run_date])[0].clean_rows)
     if before_load:
         before_load()
     stage("load", lambda: load_run(warehouse, run_date, rule).loaded)

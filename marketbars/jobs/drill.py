@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.jobs.load import load_waiting_runs
-from marketbars.operators.star import Star
 from marketbars.sources.fact_table import FactTable
 from marketbars.sources.table import MARK_SUCCESS, Write
 from marketbars.sources.warehouse import Warehouse
@@ -31,21 +30,6 @@ def load_until_stopped(warehouse: Warehouse) -> None:
         load_waiting_runs(_StoppingWarehouse(warehouse.spark, warehouse.root))
 
 
-def control_totals(star: Star) -> DataFrame:
-    """Per trading day: sums to compare, and three counts that differ if anything was doubled."""
-    return (
-        star.dated_facts()
-        .groupBy("date")
-        .agg(
-            F.count("*").alias("facts"),
-            F.count_distinct("company_id").alias("companies"),
-            F.count_distinct("price_id").alias("price_ids"),
-            F.sum("volume").alias("total_volume"),
-            F.sum("close_price").alias("total_close"),
-        )
-    )
-
-
 class _Stopped(Exception):
     pass
 

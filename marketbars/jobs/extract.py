@@ -19,7 +19,7 @@ from marketbars.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def extract(warehouse: Warehouse, responses: DataFrame) -> dict[dt.date, int]:
+def land_responses(warehouse: Warehouse, responses: DataFrame) -> dict[dt.date, int]:
     """Land each run's latest accepted response per symbol; return the symbols saved per run.
 
     A rerun replaces the documents of the symbols it fetched and keeps the run's others. A rejected
@@ -45,7 +45,7 @@ def extract(warehouse: Warehouse, responses: DataFrame) -> dict[dt.date, int]:
     return saved
 
 
-def import_files(warehouse: Warehouse, files: DataFrame) -> list[dt.date]:
+def pack_files(warehouse: Warehouse, files: DataFrame) -> list[dt.date]:
     """Pack loose raw files, usable or not, into the raw zone; return their run dates.
 
     Files whose path names no run are kept in a partition of their own.
@@ -58,16 +58,17 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> list[dt.date]:
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """`files` with the length and the SHA-256 of each body's UTF-8 bytes in place of the body."""
-    digests = {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
-    return files.withColumns(digests).drop("body")
+    size = F.octet_length("body").cast("bigint")
+    return files.withColumns({"body_bytes": size, "body_sha256": F.sha2("body", 256)}).drop("body")
 
 
-def verify_import(warehouse: Warehouse, files: DataFrame) -> None:
+def verify_packed(warehouse: Warehouse, files: DataFrame) -> None:
     """Raise unless the raw zone holds every file exactly once and byte for byte.
 
     Run it before the loose files are retired.
     """
     source = fingerprints(files)
-    copies = fingerprints(warehouse.raw.read()).groupBy(*source.columns).count()
+    packed = warehouse.raw.table.read(distinct_dates(as_documents(files), "run_date"))
+    copies = fingerprints(packed).groupBy(*source.columns).count()
     if differing := source.join(copies.where("count = 1"), source.columns, "left_anti").count():
         raise OSError(f"{differing} files are missing from the raw zone, changed or doubled")

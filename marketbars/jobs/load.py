@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import enum
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketbars.concurrency import together
 from marketbars.errors import ConstraintError
 from marketbars.operators import facts
+from marketbars.operators.balance import join_back
 from marketbars.operators.keys import absent_from
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import FACT_KEY, REFUSED_FACTS
@@ -23,7 +24,7 @@ from marketbars.sources.zones import stored_runs
 log = logging.getLogger(__name__)
 
 
-class NewBars(enum.Enum):
+class NewBars(enum.StrEnum):
     """Which bars of a run count as new. Neither rule changes a stored fact."""
 
     AFTER_MARK = "after-mark"
@@ -56,18 +57,20 @@ def load_run(
     return load_bars(warehouse, warehouse.processed.read([run_date]), run_date, rule)
 
 
-def load_bars(warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars) -> LoadReport:
+def load_bars(
+    warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars
+) -> LoadReport:
     """`load_run` for clean bars from any source."""
     dates = warehouse.dates.read()
     keyed = facts.look_up_keys(bars, dates, warehouse.companies.read())
-    if rule is NewBars.AFTER_MARK:
+    if rule == NewBars.AFTER_MARK:
         marks = warehouse.facts.marks(dates)
         due = keyed.where(facts.is_after(marks.last_date))
     else:
         marks, stored = together(
             warehouse.spark,
             lambda: warehouse.facts.marks(dates),
-            lambda: warehouse.facts.read_around(bars),
+            lambda: warehouse.facts.read_around(bars, dates),
         )
         due = absent_from(keyed, stored, FACT_KEY)
 
@@ -106,16 +109,18 @@ def append_batches(warehouse: Warehouse, pending: DataFrame) -> None:
     The violations of the other batches replace the content of `refused_facts`.
     """
     star = warehouse.star()
+    days = broadcast_days(star.dates.selectExpr("date_id", "date AS sale_date"))
+    dated = pending.join(days, "date_id").withColumn("source", F.col("batch_id").cast("string"))
+    marks, stored = together(
+        warehouse.spark,
+        lambda: warehouse.facts.marks(star.dates),
+        lambda: warehouse.facts.read_around(dated, star.dates),
+    )
     refusals = warehouse.table(REFUSED_FACTS)
-    refusals.replace(facts.all_violations(pending, star), "batches")
+    refusals.replace(facts.all_violations(pending, replace(star, facts=stored)), "batches")
     refused = refusals.read().select("batch_id").distinct()
-    accepted = (
-        pending.join(refused, "batch_id", "left_anti")
-        .join(broadcast_days(star.dates.selectExpr("date_id", "date AS sale_date")), "date_id")
-        .withColumn("source", F.col("batch_id").cast("string"))
-    )
-    last_id = warehouse.facts.marks(star.dates).last_id
-    warehouse.facts.append(facts.as_new_facts(accepted, F.lit(last_id)), "batches")
+    accepted = join_back(dated, refused, ["batch_id"], "left_anti")
+    warehouse.facts.append(facts.as_new_facts(accepted, F.lit(marks.last_id)), "batches")
 
 
 def _label(run_date: dt.date) -> str:

@@ -96,16 +96,17 @@ def publish_reports(warehouse: Warehouse, star: Star, today: dt.date) -> None:
 
 def report_index(warehouse: Warehouse) -> DataFrame:
     """For each stored report: its number of rows and the symbol or sector that leads it."""
-    return union_all(
-        warehouse.table(spec)
-        .read()
-        .selectExpr(
+
+    def summary(spec: TableSpec) -> DataFrame:
+        label = "symbol" if "symbol" in spec.columns else "sector"
+        stored = warehouse.table(spec).read()
+        return stored.selectExpr(
             f"'{spec.name}' AS report",
             "count(*) AS row_count",
-            f"min_by({'symbol' if 'symbol' in spec.columns else 'sector'}, position) AS first_label",
+            f"min_by({label}, position) AS first_label",
         )
-        for spec in REPORTS
-    )
+
+    return union_all(map(summary, REPORTS))
 
 
 def refresh_serving_tables(warehouse: Warehouse, star: Star, today: dt.date) -> None:

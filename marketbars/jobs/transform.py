@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from marketbars.concurrency import together
 from marketbars.operators import bars
-from marketbars.operators.rows import spread
 from marketbars.schemas import QUARANTINED_BARS, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
@@ -27,7 +26,7 @@ class TransformReport:
     clean_rows: int
 
 
-def transform(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[TransformReport]:
+def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[TransformReport]:
     """Clean the given runs and replace their processed CSV; other runs stay as they are.
 
     Where several files hold a valid bar for the same symbol and day, the lowest path wins. Unusable
@@ -37,7 +36,7 @@ def transform(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[Tran
         MissingRunError: One of the runs has no raw documents.
     """
     documents = warehouse.raw.read(run_dates)
-    with cached(bars.judge_documents(spread(documents))) as judged:
+    with cached(bars.judge_documents(documents)) as judged:
         summary = bars.cleaning_summary(documents, judged).collect()
         together(
             warehouse.spark,
@@ -54,5 +53,5 @@ def transform(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[Tran
 
 def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     """Store every archived entry that cleaning drops, with its original texts and the reason."""
-    dropped = bars.dropped_entries(bars.judge_entries(entries))
+    dropped = bars.dropped_entries(entries)
     warehouse.table(QUARANTINED_BARS).replace(dropped, "quarantine")

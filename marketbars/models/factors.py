@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.kernels import factor_equations, factor_exposures
+from marketbars.kernels.factors import factor_equations, factor_exposures
 from marketbars.operators.rows import distinct_dates
 from marketbars.operators.series import pack, returns
 from marketbars.operators.star import Star
-from marketbars.sources.scratch import checkpoint
+from marketbars.sources.scratch import materialize
 
 # Returns beyond this many times a company's mean absolute return, mostly splits, are cut back.
 _EXTREME = 6
@@ -65,7 +65,7 @@ def fit_factors(
 
     It stops when a pass improves the explained variance by less than the share `tolerance`.
     """
-    series = checkpoint(_standardised_series(star, min_returns))
+    series = materialize(_standardised_series(star, min_returns))
     days = np.array(distinct_dates(series, F.explode("date")), dtype="datetime64[D]")
     factors = np.random.default_rng(seed).standard_normal((len(days), count))
     explained = 0.0

@@ -19,7 +19,9 @@ from marketbars.operators.star import Star
 from marketbars.sources.scratch import cached
 
 
-def forecast_ranges(star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1, 5, 20)) -> DataFrame:
+def forecast_ranges(
+    star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1, 5, 20)
+) -> DataFrame:
     """Each bar's swing, its range over its close, against a linear forecast from recent swings."""
     bars = (
         star.histories()
@@ -33,7 +35,9 @@ def forecast_ranges(star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1,
     )
 
 
-def forecast_directions(star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1, 5)) -> DataFrame:
+def forecast_directions(
+    star: Star, cutoff: dt.date, lookbacks: Sequence[int] = (1, 5)
+) -> DataFrame:
     """Whether each bar closed above its open, against a logistic forecast from recent moves.
 
     A move is the change in percent of the open, limited to ten either way.

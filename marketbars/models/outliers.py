@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.series import by_date
 from marketbars.operators.star import Star
 from marketbars.schemas import MEASURES, PRICES
-from marketbars.sources.scratch import checkpoint
+from marketbars.sources.scratch import materialize
 
 _BINS = 64
 _BINS_PER_DOUBLING = 4
@@ -52,7 +52,7 @@ def score_bars(star: Star) -> DataFrame:
 
     A signal adds 3 to the score if one bar in 1,000 is as extreme on it, 6 for one in a million.
     """
-    binned = checkpoint(_binned_signals(star))
+    binned = materialize(_binned_signals(star))
     surprises = [
         f"struct(array({', '.join(f'{value:.6f}D' for value in by_bin)})[{name}] AS surprise,"
         f" '{name}' AS signal)"
@@ -62,7 +62,9 @@ def score_bars(star: Star) -> DataFrame:
     total = " + ".join(f"signals[{at}].surprise" for at in range(len(_SIGNALS)))
     return (
         star.with_company(scored, "symbol")
-        .selectExpr("symbol", "date", f"{total} AS score", "array_max(signals).signal AS main_signal")
+        .selectExpr(
+            "symbol", "date", f"{total} AS score", "array_max(signals).signal AS main_signal"
+        )
         .orderBy(F.desc("score"), "symbol", "date")
     )
 
@@ -79,7 +81,7 @@ def _binned_signals(star: Star) -> DataFrame:
     )
     return (
         star.histories()
-        .selectExpr("company_id", "date", *(f"CAST({name} AS double) AS {name}" for name in MEASURES))
+        .selectExpr("company_id", "date", *(f"double({name}) AS {name}" for name in MEASURES))
         .withColumn("log_close", F.log("close_price"))
         .withColumns(
             {

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.balance import join_back
 from marketbars.operators.companies import parse_responses
 from marketbars.operators.responses import FETCH_ORDER
 from marketbars.operators.rows import last_per_key
-from marketbars.sources.scratch import checkpoint
+from marketbars.sources.scratch import materialize
 
 _ROLE = """CASE WHEN sector IS NULL THEN 'unlabelled'
                 WHEN crc32(CAST(symbol AS binary)) % 5 = 0 THEN 'test'
@@ -43,11 +44,11 @@ def suggest_sectors(responses: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
     A description without any known word gets the most common sector.
     """
-    companies = checkpoint(described_companies(responses))
+    companies = materialize(described_companies(responses))
     words = _word_weights(companies)
     priors = companies.where("role = 'train'").groupBy("sector").agg(F.count("*").alias("members"))
     counts = words.where("role = 'train'").groupBy("sector", "word").agg(F.sum("weight").alias("n"))
-    counts = checkpoint(counts)
+    counts = materialize(counts)
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     sectors = counts.groupBy("sector").agg(F.sum("n").alias("total")).join(priors, "sector")
 
@@ -55,13 +56,15 @@ def suggest_sectors(responses: DataFrame, smoothing: float = 1.0) -> DataFrame:
     # only the pairs of word and sector seen in training have to be joined.
     per_word = F.log(smoothing / (F.col("total") + smoothing * vocabulary))
     texts = words.select("symbol", "word", "weight")
-    known = texts.join(counts.select("word").distinct(), "word")
+    known = join_back(texts, counts.select("word").distinct(), ["word"], "inner")
     lengths = known.groupBy("symbol").agg(F.sum("weight").alias("length"))
-    best = (
+    evidence = (
         texts.join(counts, "word")
         .groupBy("symbol", "sector")
         .agg(F.sum(F.col("weight") * F.log1p(F.col("n") / smoothing)).alias("evidence"))
-        .join(sectors, "sector")
+    )
+    best = (
+        join_back(evidence, sectors, ["sector"], "inner")
         .join(lengths, "symbol")
         .withColumn("score", F.log("members") + F.col("evidence") + F.col("length") * per_word)
         .groupBy("symbol")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from marketbars.concurrency import together
 from marketbars.operators.star import Star
-from marketbars.sources.scratch import cached, checkpoint
+from marketbars.sources.scratch import cached, materialize
 
 FEATURES = ("log_price", "log_volume", "swing")
 
 
 def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
-    """Per company: the logarithms of mean close and mean volume, and the median range over close."""
+    """Per company: the logarithms of mean close and volume, and the median range over close."""
     profiles = (
         star.facts.where("close_price > 0 AND volume > 0 AND daily_range >= 0")
         .withColumn("close", F.col("close_price").cast("double"))
@@ -35,11 +35,12 @@ def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
 
 
 def segment_companies(star: Star, clusters: int = 5, starts: int = 4) -> DataFrame:
-    """The profiles with a `cluster`: k-means on standardised features, the best of several starts."""
-    profiles = checkpoint(company_profiles(star))
-    if profiles.isEmpty():
+    """The profiles with a `cluster`: k-means on standardised features, best of several starts."""
+    profiles = materialize(company_profiles(star))
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    if not any(deviation for _, deviation in moments):
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("point", _standardised(profiles))
+    points = profiles.withColumn("point", _standardised(moments))
     with cached(points.select(array_to_vector("point").alias("features"))) as vectors:
         fits = (KMeans(k=clusters, seed=seed, tol=0.02).fit for seed in range(starts))
         models = together(profiles.sparkSession, *(partial(fit, vectors) for fit in fits))
@@ -48,11 +49,10 @@ def segment_companies(star: Star, clusters: int = 5, starts: int = 4) -> DataFra
     return points.select("symbol", *FEATURES, _nearest(centres)["cluster"].alias("cluster"))
 
 
-def _standardised(profiles: DataFrame) -> Column:
-    moments = profiles.select(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES))
+def _standardised(moments: Sequence[Sequence[float]]) -> Column:
     scaled = (
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments.first())
+        for name, (mean, deviation) in zip(FEATURES, moments)
     )
     return F.array(*scaled)
 
@@ -61,7 +61,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared `distance` from `point` to the closest centre, and that `cluster`."""
 
     def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+        return " + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
 
     options = (
         f"struct({distance(centre)} AS distance, {number} AS cluster)"

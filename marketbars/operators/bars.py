@@ -20,6 +20,7 @@ from marketbars.functions.parsing import (
     symbol_from_path,
 )
 from marketbars.functions.price_document import ENTRY_FIELDS, series_entries
+from marketbars.operators.balance import spread, spread_documents
 from marketbars.operators.rows import first_per_key, with_computed
 from marketbars.schemas import FIELD_TEXTS, PRICES, QUARANTINED_BARS
 
@@ -56,7 +57,7 @@ def flatten(documents: DataFrame) -> DataFrame:
                      ELSE 'invalid_json' END"""
     kept = [name for name in documents.columns if name != "body"]
     return (
-        with_computed(documents, entries=series_entries("body"))
+        with_computed(spread_documents(documents), entries=series_entries("body"))
         .withColumn("file_fault", F.expr(fault))
         .selectExpr(*kept, "file_fault", "inline_outer(entries)")
         .selectExpr(
@@ -82,13 +83,13 @@ def type_entries(entries: DataFrame) -> DataFrame:
 
 def judge_entries(entries: DataFrame) -> DataFrame:
     """Typed entries with the first `reason` to drop each one, null for a valid entry."""
-    return type_entries(entries).withColumn("reason", F.expr(_REASON))
+    return type_entries(spread(entries)).withColumn("reason", F.expr(_REASON))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
     """The judged entries of documents, and a row with a `reason` for each document without any."""
-    judged = judge_entries(flatten(documents))
-    return judged.withColumn("reason", F.coalesce("file_fault", "reason")).drop("file_fault")
+    reason = F.coalesce("file_fault", F.expr(_REASON))
+    return type_entries(flatten(documents)).withColumn("reason", reason).drop("file_fault")
 
 
 def valid_bars(judged: DataFrame, *columns: str) -> DataFrame:
@@ -121,26 +122,33 @@ def typed_series(files: DataFrame) -> DataFrame:
     return entries.select("path", "symbol", "date_text", "sale_date", *prices, "volume", "parsed")
 
 
-def dropped_entries(judged: DataFrame) -> DataFrame:
+def dropped_entries(entries: DataFrame) -> DataFrame:
     """The archived entries that `clean_bars` leaves out, once each, with their texts and reason.
 
-    The survivors are taken away by `entry_id`, not by symbol and date, on which a busy symbol's
-    entries would pile up in one task.
+    Entries are parsed once, into a short verdict on each invalid one and on each survivor; an entry
+    without a verdict is a duplicate. Verdicts meet their texts on `entry_id` rather than on symbol
+    and date, where a busy symbol's entries would pile up in one task.
     """
-    valid = judged.where("reason IS NULL")
-    survivors = valid.groupBy(*RUN_BAR_KEY).agg(F.min("entry_id").alias("entry_id"))
+    invalid_id = F.expr("if(reason IS NULL, NULL, entry_id) AS invalid_id")
+    verdicts = (
+        judge_entries(entries)
+        .groupBy(*RUN_BAR_KEY, "reason", invalid_id)
+        .agg(F.min("entry_id").alias("entry_id"))
+        .selectExpr("entry_id", "reason", "reason IS NULL AS survives")
+    )
     return (
-        judged.join(survivors.select("entry_id"), "entry_id", "left_anti")
+        entries.dropDuplicates(["entry_id"])
+        .join(verdicts, "entry_id", "left")
+        .where("survives IS NOT TRUE")
         .withColumn("reason", F.expr("coalesce(reason, 'duplicate')"))
         .selectExpr(*QUARANTINED_BARS.columns)
-        .distinct()
     )
 
 
 def cleaning_summary(documents: DataFrame, judged: DataFrame) -> DataFrame:
     """Per run: the `files` found, their `parsed_rows` and the `clean_rows` left of those."""
     files = documents.groupBy("run_date").agg(F.count("*").alias("files"))
-    bar = [F.expr(f"if(reason IS NULL, {name}, NULL) AS {name}") for name in ("symbol", "sale_date")]
+    bar = [F.expr(f"if(reason IS NULL, {key}, NULL) AS {key}") for key in ("symbol", "sale_date")]
     rows = (
         judged.groupBy("run_date", *bar)
         .agg(F.count_if("parsed").alias("parsed_rows"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.sources.scratch import checkpoint
+from marketbars.sources.scratch import materialize
 
 
 def count_changes(
@@ -44,7 +44,7 @@ def versions(
     Both bounds come from the leading `order` column. A key's last version has no `valid_to`.
     """
     # The cuts are chosen by sampling, so they are pinned before two branches rely on them.
-    starts = checkpoint(_mark_changes(rows, keys, order, values).where("place = 1 OR changed"))
+    starts = materialize(_mark_changes(rows, keys, order, values).where("place = 1 OR changed"))
 
     across = Window.partitionBy(*keys).orderBy("slice")
     backwards = Window.partitionBy(*keys).orderBy(F.desc("slice"))

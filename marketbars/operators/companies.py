@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.json_text import object_members
+from marketbars.operators.balance import spread_documents
 from marketbars.operators.changes import versions
 from marketbars.operators.constraints import column_faults
 from marketbars.operators.graph import follow_chains
@@ -35,7 +36,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     body's; the one that was asked for becomes `requested_symbol`.
     """
     document = F.expr(object_members("body", dict.fromkeys(_COLUMN_OF_KEY, "string")))
-    parsed = with_computed(responses, document=document).selectExpr(
+    parsed = with_computed(spread_documents(responses), document=document).selectExpr(
         "run_date",
         *FETCH_ORDER,
         "symbol AS requested_symbol",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import trade_quarter
 from marketbars.functions.money import exceeds_money, to_money
+from marketbars.operators.balance import join_back
 from marketbars.operators.constraints import check_columns, check_foreign_keys, check_unique
-from marketbars.operators.keys import assign_ids
+from marketbars.operators.keys import assign_ids, near
 from marketbars.operators.rows import last_per_key, union_all
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MEASURES, MONEY_MEASURES
@@ -77,7 +78,7 @@ def repeated_keys(pending: DataFrame, stored: DataFrame) -> DataFrame:
     """The date and company pairs that pending rows would put into the fact table twice."""
     return check_unique(
         pending,
-        stored,
+        near(stored, pending, "date_id"),
         FACT_KEY,
         F.count_distinct("batch_id").alias("batches"),
         F.min("pending_id").alias("first_pending_id"),
@@ -98,7 +99,7 @@ def bad_values(pending: DataFrame) -> DataFrame:
 def all_violations(pending: DataFrame, star: Star) -> DataFrame:
     """Every broken constraint of every pending row, as `column_name` and `violation`."""
     conflicts = check_unique(pending, star.facts, FACT_KEY)
-    repeated = pending.join(conflicts, list(FACT_KEY), "left_semi").selectExpr(
+    repeated = join_back(pending, conflicts, FACT_KEY, "left_semi").selectExpr(
         *PENDING_ROW, f"'{', '.join(FACT_KEY)}' AS column_name", "'repeated_key' AS violation"
     )
     unknown = unknown_ids(pending, star).selectExpr(

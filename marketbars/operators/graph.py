@@ -1,7 +1,7 @@
 """Iterative graph steps whose number of passes grows with the logarithm of the longest path.
 
 Every pass joins many rows to at most one, so adaptive execution can split a hub's partition, and
-ends in a checkpoint, so neither the plan nor the cost of losing an executor grows.
+is written out, so neither the plan nor the cost of losing an executor grows.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.sources.scratch import checkpoint
+from marketbars.operators.balance import join_back
+from marketbars.sources.scratch import materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     link spans. An open chain always has a node that gets to its end in the next pass, so once a
     pass finishes none, only rings are left.
     """
-    state = checkpoint(links.selectExpr("node", "next", "1L AS hops", "false AS done"))
+    state = materialize(links.selectExpr("node", "next", "1L AS hops", "false AS done"))
     finished = state.where("done")
     unfinished = state.count()
     while unfinished:
@@ -34,7 +35,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "coalesce(onward.done, true) AS done",
             )
         )
-        advanced = checkpoint(advanced)
+        advanced = materialize(advanced)
         state = finished.unionByName(advanced)
         finished = finished.unionByName(advanced.where("done"))
         before, unfinished = unfinished, advanced.where("NOT done").count()
@@ -54,9 +55,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     downward = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
     )
-    downward = checkpoint(downward.distinct())
+    downward = materialize(downward.distinct())
     while not _only_stars(downward):
-        downward = checkpoint(_small_star(_large_star(downward)))
+        downward = materialize(_small_star(_large_star(downward)))
     return downward.selectExpr("high AS node", "low AS root")
 
 
@@ -66,13 +67,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = join_back(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = join_back(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

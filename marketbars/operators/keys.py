@@ -1,13 +1,14 @@
-"""Surrogate keys without a central counter."""
+"""Surrogate keys without a central counter, and lookups by key that scan as little as they can."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LANES = 1 << 16
+_MOST_IDS_IN_A_FILTER = 5000
 
 
 def highest_id(stored: DataFrame, id_column: str) -> Column:
@@ -37,3 +38,19 @@ def assign_ids(
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet."""
     return rows.join(stored.selectExpr(*key), list(key), "left_anti")
+
+
+def has_id(id_column: str, ids: Iterable[int]) -> Column:
+    """A filter that, unlike a join, reaches the scan and lets Parquet skip row groups."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(ids))
+    return F.expr(f"{id_column} IN ({listed})" if listed else "false")
+
+
+def near(stored: DataFrame, offered: DataFrame, id_column: str) -> DataFrame:
+    """At least the stored rows that share their `id_column` with an offered row.
+
+    Offered rows with few different ids narrow the scan to those; with many, all is read.
+    """
+    ids = offered.select(id_column).dropna().distinct().limit(_MOST_IDS_IN_A_FILTER + 1)
+    (found,) = ids.agg(F.collect_list(id_column)).first()
+    return stored if len(found) > _MOST_IDS_IN_A_FILTER else stored.where(has_id(id_column, found))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.json_text import object_keys
-from marketbars.functions.price_document import SERIES_KEY, series_dates
+from marketbars.functions.price_document import SERIES_KEY, holds_series, series_dates
+from marketbars.operators.balance import spread_documents
 from marketbars.operators.rows import last_per_key, with_computed
 
 # Responses are ordered by the time of the fetch; the id settles ties.
@@ -19,8 +20,10 @@ def with_status(responses: DataFrame) -> DataFrame:
     The status is `accepted` for a JSON object with the series key, whatever its value, `no_series`
     for any other JSON object, and `invalid_json` for everything else.
     """
+    # One pass settles a body with a series object; only the others are read again for their keys.
+    keys = F.when(holds_series("body"), F.lit([SERIES_KEY])).otherwise(F.expr(object_keys("body")))
     has_series = f"array_contains(keys, '{SERIES_KEY}')"
-    return with_computed(responses, keys=F.expr(object_keys("body"))).selectExpr(
+    return with_computed(spread_documents(responses), keys=keys).selectExpr(
         "* EXCEPT (keys)",
         f"if(keys IS NULL, 'invalid_json', if({has_series}, 'accepted', 'no_series')) AS status",
         f"{has_series} IS TRUE AS accepted",
@@ -48,7 +51,7 @@ def accepted_documents(checked: DataFrame) -> DataFrame:
 def extract_summary(responses: DataFrame) -> DataFrame:
     """Per run: symbols saved out of symbols requested, and the trading days their documents hold.
 
-    Days are counted before the shuffle, so no body leaves the task that read it.
+    Days are counted before the grouping, so no body leaves the task that parsed it.
     """
     days = F.when(F.col("accepted"), F.array_size(F.array_distinct(series_dates("body"))))
     attempts = with_status(responses).select(

@@ -1,4 +1,4 @@
-"""Small general steps on rows that stay balanced when one key holds much of the data."""
+"""Small general steps on rows."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
-# Spark cuts no scan into pieces below the first size; a task is worth starting from the second on.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 96 << 10
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes first in `order` for each key. Only copies of a row may tie."""
@@ -49,33 +45,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out over the cores, by `keys` if given, when it is too small to occupy them.
-
-    A few megabytes of Parquet are a single task, yet seconds of parsing or windowing. Larger scans
-    are parallel by themselves and are returned as they are.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES // 2:
-        return scan
-    return scan.repartition(tasks, *keys)
-
-
-def split_groups(rows: DataFrame, group: Sequence[str], member: str, size: int) -> DataFrame:
-    """Spread each group over `blocks` blocks of about `size` rows; a row's own is `block`.
-
-    Only groups above that size are joined back, so the joined side is a fraction of `rows`.
-    """
-    sizes = rows.groupBy(*group).agg(F.expr(f"CAST(ceil(count(*) / {size}) AS int) AS blocks"))
-    return (
-        rows.join(sizes.where("blocks > 1"), list(group), "left")
-        .withColumn("blocks", F.expr("coalesce(blocks, 1)"))
-        .withColumn("block", F.expr(f"CAST(pmod(xxhash64({member}), blocks) AS int)"))
-    )
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with null in the columns a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.money import cents
@@ -31,12 +31,14 @@ def earlier(column: str, bars: int) -> str:
 
 def with_totals(bars: DataFrame, **values: str) -> DataFrame:
     """Add each bar's `place`, from 1, and the running total of each SQL value under its name."""
-    totals = {name: F.sum(F.expr(f"zeroifnull({value})")).over(so_far()) for name, value in values.items()}
+    totals = {
+        name: F.expr(f"sum(zeroifnull({value}))").over(so_far()) for name, value in values.items()
+    }
     return bars.withColumns({"place": F.row_number().over(by_date()), **totals})
 
 
 def recent_sum(total: str, bars: int) -> Column:
-    """From a running `total` of whole numbers: the sum over the last `bars` bars, this one included.
+    """From a running `total` of whole numbers: the sum over the last `bars` bars up to this one.
 
     Spark adds a sliding frame up anew for every row; this costs the same for any length.
     """

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
-from marketbars.operators.rows import spread
+from marketbars.operators.balance import partition_by
+from marketbars.operators.keys import has_id
 from marketbars.schemas import COMPANY_ATTRIBUTES, DIM_DATE, FACTS, MEASURES
 
 
@@ -52,7 +53,16 @@ class Star:
 
     def for_symbols(self, symbols: Sequence[str]) -> Star:
         """The star with only the companies that have exactly one of these symbols."""
-        return replace(self, companies=self.companies.where(F.col("symbol").isin(list(symbols))))
+        return self.for_few(self.companies.where(F.col("symbol").isin(list(symbols))))
+
+    def for_few(self, companies: DataFrame) -> Star:
+        """The star with only a handful of `companies`, such as a user's choice or a top five.
+
+        Their ids are fetched at once. Facts are stored sorted by company, so the scan then skips
+        nearly all row groups.
+        """
+        chosen = has_id("company_id", (row[0] for row in companies.select("company_id").collect()))
+        return Star(self.facts.where(chosen), self.companies.where(chosen), self.dates)
 
     def dated_facts(self, *calendar_columns: str) -> DataFrame:
         """The facts with their `date` and any further calendar columns."""
@@ -60,8 +70,9 @@ class Star:
         return self.facts.join(broadcast_days(days), "date_id")
 
     def histories(self, *calendar_columns: str) -> DataFrame:
-        """`dated_facts` for work that goes through each company's facts one by one."""
-        return replace(self, facts=spread(self.facts, "company_id")).dated_facts(*calendar_columns)
+        """`dated_facts` with all facts of a company in one partition."""
+        by_company = replace(self, facts=partition_by(self.facts, "company_id"))
+        return by_company.dated_facts(*calendar_columns)
 
     def with_company(self, rows: DataFrame, *company_columns: str) -> DataFrame:
         """`rows` with columns of their company.

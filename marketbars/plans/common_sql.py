@@ -43,7 +43,8 @@ IN_CENTS = "* REPLACE (" + ", ".join(f"{money(name)} AS {name}" for name in AMOU
 OVERSIZED = " OR ".join(map(too_large, AMOUNTS))
 
 STAR = """star AS (
-    SELECT * FROM fact_stock_prices JOIN dim_company USING (company_id) JOIN dim_date USING (date_id)
+    SELECT * FROM fact_stock_prices
+    JOIN dim_company USING (company_id) JOIN dim_date USING (date_id)
 )"""
 
 BARS = f"""{STAR},

@@ -82,7 +82,9 @@ def resolve_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.resolve_renames(parsed, read_input(spark, data_dir, DIM_COMPANY))
 
 
-def _with_copy_of(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Warehouse, DataFrame]:
+def _with_copy_of(
+    spark: SparkSession, data_dir: str, spec: TableSpec
+) -> tuple[Warehouse, DataFrame]:
     warehouse, rows = empty_warehouse(spark), read_input(spark, data_dir, spec)
     warehouse.table(spec).replace(rows, "import")
     return warehouse, rows

@@ -114,7 +114,8 @@ RESOLVE_RENAMED_SYMBOLS = f"""
 WITH RECURSIVE {_COMPANIES},
 renames AS (
     SELECT requested AS former, symbol AS successor FROM companies WHERE symbol IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY requested ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY requested ORDER BY fetched_at DESC, response_id DESC) = 1
         AND symbol <> requested
 ),
 walks(origin, reached, visited) AS (

@@ -9,63 +9,63 @@ from marketbars.jobs import extract, transform
 from marketbars.operators import bars, responses
 from marketbars.plans.common import empty_warehouse
 from marketbars.schemas import PRICE_RESPONSES, QUARANTINED_BARS, RAW_BARS, RAW_FILES, STAGED_BARS
-from marketbars.sources.inputs import read_feed, read_input
+from marketbars.sources.inputs import read_input
 from marketbars.sources.zones import stored_runs
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price response's status, and the keys that one without a series holds instead."""
-    return responses.verdicts(responses.with_status(read_feed(spark, data_dir, PRICE_RESPONSES)))
+    return responses.verdicts(responses.with_status(read_input(spark, data_dir, PRICE_RESPONSES)))
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: how many of the requested symbols were saved, with how many trading days."""
-    return responses.extract_summary(read_feed(spark, data_dir, PRICE_RESPONSES))
+    return responses.extract_summary(read_input(spark, data_dir, PRICE_RESPONSES))
 
 
 def extract_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on all price responses and show the raw zone it fills."""
     warehouse = empty_warehouse(spark)
-    extract.extract(warehouse, read_feed(spark, data_dir, PRICE_RESPONSES))
+    extract.land_responses(warehouse, read_input(spark, data_dir, PRICE_RESPONSES))
     return warehouse.raw.read().select("run_date", "symbol", "body")
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the raw files into a few large ones per run, verify them and list their fingerprints."""
     warehouse, files = empty_warehouse(spark), read_input(spark, data_dir, RAW_FILES)
-    extract.import_files(warehouse, files)
-    extract.verify_import(warehouse, files)
+    extract.pack_files(warehouse, files)
+    extract.verify_packed(warehouse, files)
     return extract.fingerprints(warehouse.raw.read().drop("symbol"))
 
 
 def flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every raw file, typed but not yet cleaned."""
-    return bars.typed_series(read_feed(spark, data_dir, RAW_FILES))
+    return bars.typed_series(read_input(spark, data_dir, RAW_FILES))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the raw files, the entries that parse and the bars that cleaning leaves."""
-    documents = bars.as_documents(read_feed(spark, data_dir, RAW_FILES))
+    documents = bars.as_documents(read_input(spark, data_dir, RAW_FILES))
     return bars.cleaning_summary(documents, bars.judge_documents(documents))
 
 
 def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job on every run of the raw files and show the processed CSV it writes."""
     warehouse = empty_warehouse(spark)
-    run_dates = extract.import_files(warehouse, read_input(spark, data_dir, RAW_FILES))
-    transform.transform(warehouse, run_dates)
+    run_dates = extract.pack_files(warehouse, read_input(spark, data_dir, RAW_FILES))
+    transform.transform_runs(warehouse, run_dates)
     return warehouse.processed.read()
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid archived entry per run, symbol and day, with its change and range."""
-    return bars.clean_bars(bars.judge_entries(read_feed(spark, data_dir, RAW_BARS)), "entry_id")
+    return bars.clean_bars(bars.judge_entries(read_input(spark, data_dir, RAW_BARS)), "entry_id")
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the archived entries that cleaning drops into quarantine and show why each is there."""
     warehouse = empty_warehouse(spark)
-    transform.quarantine(warehouse, read_feed(spark, data_dir, RAW_BARS))
+    transform.quarantine(warehouse, read_input(spark, data_dir, RAW_BARS))
     stored = warehouse.table(QUARANTINED_BARS).read()
     return stored.select("entry_id", "run_date", "symbol", "date_text", "reason")
 

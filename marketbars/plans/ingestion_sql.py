@@ -26,7 +26,8 @@ FROM price_responses
 EXTRACT_SUMMARY = f"""
 WITH {LANDED},
 saved AS (
-    SELECT run_date, count(*) AS symbols, sum(len(list_distinct(json_keys(body, {SERIES})))) AS days,
+    SELECT run_date, count(*) AS symbols,
+           sum(len(list_distinct(json_keys(body, {SERIES})))) AS days,
            max(len(list_distinct(json_keys(body, {SERIES})))) AS most
     FROM landed GROUP BY run_date
 ),

@@ -8,13 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.analytics import audits
 from marketbars.concurrency import together
 from marketbars.jobs import daily, drill, load
+from marketbars.jobs.compaction import compact_facts
 from marketbars.jobs.corrections import merge_corrections
-from marketbars.jobs.extract import import_files
+from marketbars.jobs.extract import pack_files
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
 from marketbars.jobs.setup import import_dimensions
-from marketbars.jobs.transform import transform
+from marketbars.jobs.transform import transform_runs
 from marketbars.operators.facts import is_oversized
 from marketbars.operators.rows import distinct_dates
 from marketbars.plans.common import (
@@ -56,7 +58,7 @@ def load_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     together(
         spark,
         lambda: import_dimensions(warehouse, read_star(spark, data_dir)),
-        lambda: transform(warehouse, import_files(warehouse, files)),
+        lambda: transform_runs(warehouse, pack_files(warehouse, files)),
     )
     load.load_waiting_runs(warehouse)
     return appended_bars(warehouse, SOURCE_RUN, "symbol", "sale_date")
@@ -68,7 +70,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     drill.load_until_stopped(stopped)
     restarted = Warehouse(spark, stopped.root)
     load.load_waiting_runs(restarted)
-    return drill.control_totals(restarted.star())
+    return audits.control_totals(restarted.star())
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,14 @@ def incremental_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return read_back(warehouse, MONTHLY_SUMMARY)
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged runs, pack the quarters they scatter, and show each day's control totals."""
+    warehouse = warehouse_awaiting_load(spark, data_dir)
+    load.load_waiting_runs(warehouse)
+    compact_facts(warehouse)
+    return audits.control_totals(warehouse.star())
+
+
 def _load_staged(spark: SparkSession, data_dir: str, rule: load.NewBars) -> DataFrame:
     warehouse = warehouse_awaiting_load(spark, data_dir)
     load.load_waiting_runs(warehouse, rule)

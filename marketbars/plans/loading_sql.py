@@ -64,7 +64,7 @@ WITH RECURSIVE fact_stock_prices AS (SELECT date_id FROM dim_date WHERE false),
 SELECT run_date, symbol, sale_date, {MEASURES} FROM added
 """
 
-LOAD_RESTART_AFTER_STOP = f"""
+CONTROL_TOTALS_AFTER_LOAD = f"""
 WITH RECURSIVE {_loaded_after_mark("staged_bars")}
 SELECT date, count(*) AS facts, count(*) AS companies, count(*) AS price_ids,
        CAST(sum(volume) AS BIGINT) AS total_volume,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.analytics import audits, sketches
 from marketbars.operators import facts
 from marketbars.schemas import FACTS, PENDING_FACTS, PRICE_RESPONSES, RAW_BARS, STAGED_BARS
-from marketbars.sources.inputs import read_feed, read_input, read_star
+from marketbars.sources.inputs import read_input, read_star
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def check_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.bad_values(read_input(spark, data_dir, PENDING_FACTS))
 
 
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each constraint of the star schema."""
+    return audits.integrity(read_star(spark, data_dir))
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest trading day stored for any company."""
     return facts.high_water_mark(read_star(spark, data_dir))
@@ -54,7 +59,7 @@ def reconcile_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the feed changed from one fetch to another."""
-    return audits.revised_bars(read_feed(spark, data_dir, RAW_BARS))
+    return audits.revised_bars(read_input(spark, data_dir, RAW_BARS))
 
 
 def trading_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the quality plans return, restated in DuckDB SQL."""
 
+from collections.abc import Iterator
+
 from marketbars.plans.common_sql import (
     AMOUNTS,
     HAS_SERIES,
@@ -10,6 +12,7 @@ from marketbars.plans.common_sql import (
     cleaned,
     too_large,
 )
+from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, TableSpec
 
 _LOOKED_UP = """looked_up AS (
     SELECT run_date, symbol, sale_date, date_id, company_id,
@@ -43,6 +46,27 @@ CHECK_FACT_COLUMNS = " UNION ALL ".join(
     )
 )
 
+
+def _constraints_of(spec: TableSpec) -> Iterator[tuple[str, str, str]]:
+    """Each constraint's rule and columns, and a clause that selects the rows that break it."""
+    for name in spec.required:
+        yield "required", name, f"WHERE {name} IS NULL"
+    for name, longest in spec.max_lengths.items():
+        yield "max_length", name, f"WHERE length({name}) > {longest}"
+    for key in spec.unique:
+        names, filled = ", ".join(key), " AND ".join(f"{name} IS NOT NULL" for name in key)
+        yield "unique", names, f"QUALIFY {filled} AND row_number() OVER (PARTITION BY {names}) > 1"
+    for name, table in spec.foreign_keys.items():
+        yield "foreign_key", name, f"ANTI JOIN {table} USING ({name}) WHERE {name} IS NOT NULL"
+
+
+STAR_INTEGRITY_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, '{rule}' AS rule, '{names}' AS column_names,
+               count(*) AS violations FROM (FROM {spec.name} {offending})"""
+    for spec in (DIM_DATE, DIM_COMPANY, FACTS)
+    for rule, names, offending in _constraints_of(spec)
+)
+
 HIGH_WATER_MARK = """
 SELECT max(date) AS last_date FROM dim_date SEMI JOIN fact_stock_prices USING (date_id)
 """

@@ -12,7 +12,7 @@ from marketbars.plans.common import REPORT_DATE, empty_warehouse, read_back
 from marketbars.schemas import DIM_COMPANY, SYMBOL_SELECTIONS
 from marketbars.sources.database import open_database
 from marketbars.sources.inputs import read_input, read_star
-from marketbars.sources.scratch import checkpoint
+from marketbars.sources.scratch import materialize
 
 
 def best_performers_month(
@@ -27,7 +27,9 @@ def most_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_volatile(read_star(spark, data_dir))
 
 
-def sector_performance(spark: SparkSession, data_dir: str, today: dt.date = REPORT_DATE) -> DataFrame:
+def sector_performance(
+    spark: SparkSession, data_dir: str, today: dt.date = REPORT_DATE
+) -> DataFrame:
     """Sectors by their mean price change this year, with their volume."""
     return reports.sector_performance(read_star(spark, data_dir), today)
 
@@ -116,4 +118,4 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the facts into a relational database and read them back with their dates."""
     with open_database(spark) as database:
         mirror.mirror_facts(database, read_star(spark, data_dir))
-        return checkpoint(mirror.mirrored_facts(database))
+        return materialize(mirror.mirrored_facts(database))

@@ -11,15 +11,19 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.errors import SettingError
 from marketbars.operators.keys import absent_from
 from marketbars.sources.scratch import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.marketbars.jdbc.url"
+_SETTINGS = "spark.marketbars.jdbc"
+URL_SETTING = f"{_SETTINGS}.url"
 
 _BATCH_ROWS = 5000
 _SQL_TYPES = {"timestamp_ntz": "timestamp", "double": "double precision", "string": "varchar(4000)"}
+# Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
+_DERBY_TYPES = {**_SQL_TYPES, "string": "clob"}
 _DERBY_DATABASE_CLOSED = "08006"
 
 
@@ -42,7 +46,7 @@ class Database:
         self._create_if_absent(table, rows.dtypes, key)
         for attempt in range(1, attempts + 1):
             stored = self.query(f'SELECT "{key}" FROM "{table}"', table, key)
-            missing = absent_from(rows, stored, [key]).repartition(self.connections, key)
+            missing = absent_from(rows, stored, [key]).repartitionByRange(self.connections, key)
             writer = missing.sortWithinPartitions(key).write.option("batchsize", _BATCH_ROWS)
             try:
                 return writer.jdbc(self.url, f'"{table}"', "append", dict(self.properties))
@@ -76,25 +80,39 @@ class Database:
         return closing(jvm.java.sql.DriverManager.getConnection(url, properties))
 
     def _create_if_absent(self, table: str, columns: list[tuple[str, str]], key: str) -> None:
-        declared = ", ".join(f'"{name}" {_SQL_TYPES.get(kind, kind)}' for name, kind in columns)
+        types = _DERBY_TYPES if self.url.startswith("jdbc:derby:") else _SQL_TYPES
+        declared = ", ".join(f'"{name}" {types.get(kind, kind)}' for name, kind in columns)
         with self._connect(self.url) as connection:
             if not connection.getMetaData().getTables(None, None, table, None).next():
                 statement = f'CREATE TABLE "{table}" ({declared}, PRIMARY KEY ("{key}"))'
                 connection.createStatement().execute(statement)
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database named by `spark.marketbars.jdbc.url`.
+
+    The settings `user`, `password` and `connections` beside it are optional.
+    """
+    url, connections, user, password = (
+        spark.conf.get(f"{_SETTINGS}.{name}", None)
+        for name in ("url", "connections", "user", "password")
+    )
+    if not url:
+        raise SettingError(f"set {URL_SETTING} to a database that every executor can reach")
+    login = {name: value for name, value in (("user", user), ("password", password)) if value}
+    return Database(spark, url, login, int(connections or Database.connections))
+
+
 @contextmanager
 def open_database(spark: SparkSession) -> Iterator[Database]:
-    """The database named by `spark.marketbars.jdbc.url`, or else a throwaway embedded one.
+    """The configured database, or else a throwaway embedded one.
 
     The embedded one is the Derby that ships with Spark. Only its own process can see it, so it is
     offered to local sessions only, and it is gone after the block.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        yield Database(spark, url)
+    if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark):
+        yield configured_database(spark)
         return
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
 
     name = f"marketbars_{uuid.uuid4().hex}"
     quiet = "java.io.OutputStream.nullOutputStream"

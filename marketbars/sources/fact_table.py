@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions.calendar import trade_quarter
-from marketbars.operators.rows import distinct_dates
+from marketbars.functions.calendar import quarter_start
+from marketbars.operators.keys import has_id
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import FACTS
 from marketbars.sources.table import REWRITE, Table
@@ -43,6 +43,9 @@ class FactTable(Table):
         dated = recent.join(broadcast_days(dates.selectExpr("date_id", "date")), "date_id", "left")
         return Marks(*dated.agg(F.max("date"), F.expr("greatest(max(price_id), 0L)")).first())
 
-    def read_around(self, bars: DataFrame) -> DataFrame:
-        """The stored facts of the partitions into which `bars` fall."""
-        return self.read(distinct_dates(bars, trade_quarter("sale_date")))
+    def read_around(self, bars: DataFrame, dates: DataFrame) -> DataFrame:
+        """The stored facts of the days on which `bars` fall. Other partitions are not read."""
+        offered = bars.selectExpr("sale_date AS date").join(broadcast_days(dates), "date")
+        days = offered.select("date_id", "date").distinct().collect()
+        facts = self.read({quarter_start(day.date) for day in days})
+        return facts.where(has_id("date_id", (day.date_id for day in days)))

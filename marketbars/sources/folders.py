@@ -38,6 +38,9 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators.rows import spread
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, TableSpec, ddl
 
 
-def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
+def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The Parquet file or folder at `path`, with the columns that `spec` declares."""
+    return spark.read.schema(ddl(spec.columns)).parquet(path)
 
 
-def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """An input table of unparsed text, in enough partitions to be parsed on all cores."""
-    return spread(read_input(spark, data_dir, spec))
+def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The table of that name in `data_dir`."""
+    return read_table(spark, f"{data_dir}/{spec.name}.parquet", spec)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

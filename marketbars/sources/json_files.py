@@ -23,11 +23,11 @@ def read_json_files(spark: SparkSession, folder: str, run_date: dt.date | None =
     return _as_raw_files(files, root)
 
 
-def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int = 50_000) -> DataFrame:
     """The same columns as a stream, oldest file first."""
     root = Folder(spark, folder)
     files = spark.readStream.load(
-        root.path,
+        literal_glob(root.path),
         "binaryFile",
         _BINARY_FILE,
         recursiveFileLookup=True,

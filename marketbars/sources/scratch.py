@@ -12,6 +12,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.errors import SettingError
+from marketbars.sources.folders import Folder, literal_glob
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -25,23 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+            raise SettingError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="marketbars-")
         spark.conf.set(_SETTING, folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/marketbars/{purpose}-{uuid.uuid4().hex}"
+    """Make a folder in the shared one that nothing else uses. It goes when the application ends."""
+    parent, name = Folder(spark, shared_folder(spark)), f"marketbars-{purpose}-{uuid.uuid4().hex}"
+    parent.make_folder(name)
+    made = Folder(spark, f"{parent.path}/{name}")
+    made.remove_at_exit()
+    return made.path
+
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, keep them in the shared folder and cut their lineage.
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, keep them in the shared folder and cut their lineage."""
+    Kept as Parquet, they are read back by column and Spark plans their joins by their true size.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    path = f"{new_folder(spark, 'rows')}/data"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_glob(path))
 
 
 @contextmanager

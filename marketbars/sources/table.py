@@ -109,6 +109,18 @@ class Table:
     def partitions(self) -> set[dt.date | None]:
         return {part.partition for part in self.parts()}
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of failed and of wholly superseded writes, oldest first.
+
+        They may be deleted in that order once no reader of an earlier state is left.
+        """
+        finished = self.writes()
+        if not finished:
+            return []
+        in_use = {part.write for part in self.parts(up_to=finished[-1])}
+        earlier = (write for write in self._started_writes() if write < finished[-1])
+        return [self.path_of(write) for write in earlier if write not in in_use]
+
     def read(self, partitions: Collection[dt.date | None] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         return self.read_parts(
@@ -143,11 +155,14 @@ class Table:
             self.folder.make_folder(f"{write.name}/{self.spec.partition}={partition}")
         return self._write(rows, write)
 
+    def _started_writes(self) -> list[Write]:
+        return sorted(Write.from_path(path) for path in self.folder.glob("write=*"))
+
     def _next_write(self, mode: str, label: str) -> Write:
         # Unfinished writes count too: their folders may hold rows and must never be used again.
         with _NUMBERING:
-            started = (Write.from_path(path).number for path in self.folder.glob("write=*"))
-            write = Write(max(started, default=0) + 1, mode, label)
+            last = max((write.number for write in self._started_writes()), default=0)
+            write = Write(last + 1, mode, label)
             self.folder.make_folder(write.name)
         return write
 

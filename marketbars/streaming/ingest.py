@@ -21,7 +21,9 @@ from marketbars.streaming.runner import start
 SET_ASIDE_ENTRIES = replace(REJECTED_ENTRIES, name="set_aside_entries", partition=None)
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Add the first usable bar for each date and company that is not stored, however late it is.
 
     A high-water mark would not do: one day's files may span several batches. Files and entries that
@@ -47,10 +49,11 @@ def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
         loadable = keyed.where(facts.HAS_KEYS).withColumnRenamed("path", "source")
         stored, marks = together(
             warehouse.spark,
-            lambda: warehouse.facts.read_around(loadable),
+            lambda: warehouse.facts.read_around(loadable, dates),
             lambda: warehouse.facts.marks(dates),
         )
-        new_facts = facts.as_new_facts(absent_from(loadable, stored, FACT_KEY), F.lit(marks.last_id))
+        new_bars = absent_from(loadable, stored, FACT_KEY)
+        new_facts = facts.as_new_facts(new_bars, F.lit(marks.last_id))
         together(
             warehouse.spark,
             lambda: warehouse.facts.append(new_facts, label),

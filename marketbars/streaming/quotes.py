@@ -59,7 +59,9 @@ def keep_first_bars(
     return start(warehouse, FIRST_BARS.name, stream, store, every)
 
 
-def keep_quotes(warehouse: Warehouse, entries: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_quotes(
+    warehouse: Warehouse, entries: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each symbol's two latest days in `recent_quotes`, each as it was last fetched.
 
     Entries dated after their own run cannot be real and are ignored.

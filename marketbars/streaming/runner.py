@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.operators.rows import spread
+from marketbars.operators.balance import spread
 from marketbars.schemas import TableSpec, ddl
 from marketbars.sources.folders import Folder
 from marketbars.sources.scratch import new_folder

@@ -24,7 +24,9 @@ SECTOR_TOTALS = TableSpec(
 )
 
 
-def keep_sector_totals(warehouse: Warehouse, star: Star, every: str | None = None) -> StreamingQuery:
+def keep_sector_totals(
+    warehouse: Warehouse, star: Star, every: str | None = None
+) -> StreamingQuery:
     """Keep `sector_totals` current from a star whose facts are a stream.
 
     The state is the exact sums and counts per sector and month, so no fact is read twice and none

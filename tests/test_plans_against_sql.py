@@ -50,7 +50,8 @@ UNORDERED = {
     ingestion.quarantine_bad_bars: ingestion_sql.QUARANTINE_BAD_BARS,
     ingestion.processed_csv_round_trip: ingestion_sql.PROCESSED_CSV_ROUND_TRIP,
     loading.load_full_history: loading_sql.LOAD_FULL_HISTORY,
-    loading.load_restart_after_stop: loading_sql.LOAD_RESTART_AFTER_STOP,
+    loading.load_restart_after_stop: loading_sql.CONTROL_TOTALS_AFTER_LOAD,
+    loading.compact_fact_table: loading_sql.CONTROL_TOTALS_AFTER_LOAD,
     loading.daily_etl_run: loading_sql.DAILY_ETL_RUN,
     loading.daily_etl_stage_log: loading_sql.DAILY_ETL_STAGE_LOG,
     loading.incremental_monthly_summary: loading_sql.INCREMENTAL_MONTHLY_SUMMARY,
@@ -67,6 +68,7 @@ UNORDERED = {
     quality.check_unique_keys: quality_sql.CHECK_UNIQUE_KEYS,
     quality.check_foreign_keys: quality_sql.CHECK_FOREIGN_KEYS,
     quality.check_fact_columns: quality_sql.CHECK_FACT_COLUMNS,
+    quality.star_integrity_audit: quality_sql.STAR_INTEGRITY_AUDIT,
     quality.high_water_mark: quality_sql.HIGH_WATER_MARK,
     quality.load_summary: quality_sql.LOAD_SUMMARY,
     quality.unmatched_key_audit: quality_sql.UNMATCHED_KEY_AUDIT,
