@@ -126,11 +126,11 @@ def _entry(rng: random.Random, run_date: dt.date) -> tuple[str, list[str | None]
 def _document(rng: random.Random, run_date: dt.date) -> str:
     if rng.random() < 0.1:
         return rng.choice(_HOLLOW)
-    odd_entries = ["withheld", None, [entry()], {}, entry(10.5, 12, 9, 11, 1000), json.dumps(entry())]
+    odd = ["withheld", None, [entry()], {}, entry(10.5, 12, 9, 11, 1000), json.dumps(entry())]
     entries = []
     for _ in range(8):
         date_text, texts = _entry(rng, run_date)
-        entries.append((date_text, rng.choice(odd_entries) if rng.random() < 0.1 else entry(*texts)))
+        entries.append((date_text, rng.choice(odd) if rng.random() < 0.1 else entry(*texts)))
     return rng.choice(["{}", " {}\r\n", "\t{}"]).format(document(*entries).replace("}, ", "},\r\n"))
 
 

@@ -8,9 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from marketbars.jobs.setup import import_star
 from marketbars.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import write_inputs
+from tests.support import day, history, make_star, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     """An empty warehouse whose path has characters that need escaping."""
     return Warehouse(spark, str(tmp_path / "ware house [1]"))
+
+
+@pytest.fixture
+def stocked(warehouse: Warehouse) -> Warehouse:
+    """A warehouse with facts of AAA up to Friday 2026-05-22, of BBB to Thursday, none of CCC."""
+    wednesday = day("2026-05-20")
+    bars = {"AAA": history([10, 11, 12], wednesday), "BBB": history([20, 21], wednesday), "CCC": {}}
+    import_star(warehouse, make_star(warehouse.spark, bars))
+    return warehouse

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -62,7 +63,8 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all input tables into `folder`; those not given are empty."""
     for spec in INPUTS:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, ())), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, ()))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -151,7 +153,9 @@ def staged_bar(run_date: str, symbol: str, sale_date: str, **changed) -> dict:
     return {**key, **values, **changed}
 
 
-def entry(open_text="10", high_text="12", low_text="9", close_text="11", volume_text="1000") -> dict:
+def entry(
+    open_text="10", high_text="12", low_text="9", close_text="11", volume_text="1000"
+) -> dict:
     """One entry of a price document."""
     return dict(zip(ENTRY_FIELDS, (open_text, high_text, low_text, close_text, volume_text)))
 
@@ -168,12 +172,42 @@ def response(response_id: int, symbol: str, fetched_at: str, body: str | None) -
     return dict(zip(schemas.PRICE_RESPONSES.columns, fields))
 
 
+def company_response(response_id: int, fetched_at: str, **members: object) -> dict:
+    return response(response_id, str(members.get("Symbol")), fetched_at, json.dumps(members))
+
+
+def raw_file(path: str, body: str, modified_at: str = "2026-06-01 18:00") -> dict:
+    return {"path": path, "modified_at": moment(modified_at), "body": body}
+
+
+def raw_entry(entry_id: int, symbol: str, fetched_at: str, date_text: str, **texts) -> dict:
+    at = moment(fetched_at)
+    fields = (entry_id, at.date(), symbol, at, date_text, *entry(**texts).values())
+    return dict(zip(schemas.RAW_BARS.columns, fields))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a canonical order."""
     chosen = result.selectExpr(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str):
     """`sql` as a DuckDB relation over the input tables in `data_dir`."""
     connection = duckdb.connect()
