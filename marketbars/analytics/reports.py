@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.money import exact_mean, in_millions, volume_sum
+from marketbars.functions.money import amount_sum, exact_mean, in_millions, volume_sum
 from marketbars.operators.star import Star
 
 
 def best_performers(star: Star, today: dt.date) -> DataFrame:
     """Each company's mean and total price change in the calendar month of `today`, best first."""
-    total = F.sum("price_change")
+    total = amount_sum("price_change")
     changes = (
         star.in_month_of(today)
         .dated_facts()
@@ -39,7 +39,7 @@ def best_performers(star: Star, today: dt.date) -> DataFrame:
 def most_volatile(star: Star) -> DataFrame:
     """Each company's mean and largest daily range over all history, widest mean first."""
     ranges = star.facts.groupBy("company_id").agg(
-        exact_mean(F.sum("daily_range"), F.count("daily_range"), 2).alias("avg_daily_range"),
+        exact_mean(amount_sum("daily_range"), F.count("daily_range"), 2).alias("avg_daily_range"),
         F.max("daily_range").alias("max_single_day_range"),
     )
     return (
@@ -99,7 +99,7 @@ def company_totals(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Additive totals per company, from which any group of companies can be summed up exactly."""
     return facts.groupBy("company_id", *per).agg(
         F.count("*").alias("bars"),
-        F.sum("price_change").alias("change_sum"),
+        amount_sum("price_change").alias("change_sum"),
         F.count("price_change").alias("change_count"),
         volume_sum().alias("volume_sum"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.money import cents, mean_of_cents
+from marketbars.functions.money import amount_sum, cents, mean_of_cents
 from marketbars.functions.smoothing import exponential_average
 from marketbars.operators.series import (
     by_date,
@@ -211,7 +211,7 @@ def longest_streaks(star: Star) -> DataFrame:
         .agg(
             F.count("*").cast("int").alias("bars"),
             F.max("date").alias("end_date"),
-            F.sum("price_change").alias("total_change"),
+            amount_sum("price_change").alias("total_change"),
         )
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
@@ -281,7 +281,7 @@ def exponential_trend(star: Star, fast: int = 12, slow: int = 26, signal: int =
         .withColumn("trend", F.zip_with(*names, lambda above, below: above / below))
         .withColumn("signal", average("trend", signal))
     )
-    return series.selectExpr("symbol", f"inline(arrays_zip(date, {', '.join(names)}, trend, signal))")
+    return series.select("symbol", F.inline(F.arrays_zip("date", *names, "trend", "signal")))
 
 
 def relative_strength(star: Star, length: int = 14) -> DataFrame:
@@ -306,7 +306,7 @@ def relative_strength(star: Star, length: int = 14) -> DataFrame:
     series = star.with_company(pack(moves, "gain", "loss"), "symbol").withColumns(
         {f"avg_{move}": exponential_average(move, 1 / length) for move in ("gain", "loss")}
     )
-    averages = series.selectExpr("symbol", "inline(arrays_zip(date, avg_gain, avg_loss))")
+    averages = series.select("symbol", F.inline(F.arrays_zip("date", "avg_gain", "avg_loss")))
     return averages.selectExpr("*", "100 * try_divide(avg_gain, avg_gain + avg_loss) AS strength")
 
 

@@ -17,18 +17,26 @@ from marketbars.jobs.compaction import compact_facts
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.daily import Retries, run_day
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
-from marketbars.jobs.load import NewBars, load_run, load_waiting_runs
+from marketbars.jobs.load import NewBars, append_batches, load_run, load_waiting_runs
 from marketbars.jobs.mirror import database_star, mirror_star
 from marketbars.jobs.monthly_summary import refresh_monthly_summary
 from marketbars.jobs.setup import bootstrap, import_star
 from marketbars.jobs.transform import transform_runs
-from marketbars.schemas import COMPANY_RESPONSES, PRICE_RESPONSES, RAW_BARS
+from marketbars.operators.star import Star
+from marketbars.schemas import (
+    COMPANY_RESPONSES,
+    FACTS,
+    PENDING_FACTS,
+    PRICE_RESPONSES,
+    RAW_BARS,
+    REFUSED_FACTS,
+)
 from marketbars.sources.database import configured_database
 from marketbars.sources.inputs import read_star, read_table
 from marketbars.sources.json_files import read_json_files, stream_json_files
 from marketbars.sources.warehouse import Warehouse
 from marketbars.sources.zones import stored_runs
-from marketbars.streaming import feed_health, ingest, quotes
+from marketbars.streaming import feed_health, ingest, quotes, sector_totals
 from marketbars.streaming.runner import read_inbox
 
 
@@ -94,6 +102,12 @@ def catch_up(warehouse: Warehouse, rule: NewBars) -> None:
     load_waiting_runs(warehouse, rule)
 
 
+def append(warehouse: Warehouse, pending: str) -> None:
+    """Append batches of rows that carry their own keys. A batch with a violation is refused."""
+    append_batches(warehouse, read_table(warehouse.spark, pending, PENDING_FACTS))
+    warehouse.table(REFUSED_FACTS).read().groupBy("violation").count().show()
+
+
 def correct(warehouse: Warehouse, run_date: dt.date) -> None:
     """Let one processed run's revised and late bars replace or join the stored facts."""
     actions = merge_corrections(warehouse, warehouse.processed.read([run_date]))
@@ -140,7 +154,7 @@ def show(
     output: str | None,
 ) -> None:
     """Answer one of the built-in questions. Forecasts are fitted on the days before --today."""
-    _present(open_view(view, warehouse.star(), today, symbols), rows, output)
+    _present(open_view(view, warehouse, today, symbols), rows, output)
 
 
 def sql(warehouse: Warehouse, statement: str, rows: int, output: str | None) -> None:
@@ -185,6 +199,13 @@ def watch_entries(warehouse: Warehouse, inbox: str, every: str | None) -> None:
     )
 
 
+def watch_facts(warehouse: Warehouse, inbox: str, every: str | None) -> None:
+    """Keep monthly sector performance current as files of new facts arrive."""
+    facts = read_inbox(warehouse.spark, inbox, FACTS)
+    star = Star(facts, warehouse.companies.read(), warehouse.dates.read())
+    _wait_for(sector_totals.keep_sector_totals(warehouse, star, every))
+
+
 COMMANDS = (
     setup,
     adopt,
@@ -194,6 +215,7 @@ COMMANDS = (
     transform,
     load,
     catch_up,
+    append,
     correct,
     refresh_companies,
     report,
@@ -207,6 +229,7 @@ COMMANDS = (
     watch_files,
     watch_responses,
     watch_entries,
+    watch_facts,
 )
 
 

@@ -24,6 +24,7 @@ def _option(flag: str, meaning: str, **settings: Any) -> tuple[str, dict[str, An
 _LISTED = (
     _option("--responses", "Parquet table of the feed's responses", required=True),
     _option("--raw-folder", "folder of <run date>/<symbol>.json files", required=True),
+    _option("--pending", "Parquet table of pending facts", required=True),
     _option("--inbox", "folder in which Parquet files arrive", required=True),
     _option("--tables", "folder of <table>.parquet; without it, the configured database"),
     _option("--run-date", "day of the fetch", type=date, default="today"),

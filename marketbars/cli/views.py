@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketbars.analytics import audits, dashboard, market, peers, reports, sketches, trends
 from marketbars.models import factors, forecast, outliers, segments
-from marketbars.operators.star import Star
+from marketbars.sources.warehouse import Warehouse
 
 _AS_OF_A_DAY = {
     "best-performers": reports.best_performers,
@@ -21,6 +21,12 @@ _OF_A_SELECTION = {
     "price-history": dashboard.price_history,
     "headline-figures": dashboard.headline_figures,
 }
+_OF_THE_PROCESSED_RUNS = {
+    "load-preview": audits.load_preview,
+    "unmatched-keys": audits.unmatched_keys,
+    "lost-bars": audits.lost_bars,
+    "reconciliation": audits.reconcile,
+}
 _OF_THE_STAR = {
     "companies": lambda star: dashboard.company_directory(star.companies),
     "most-volatile": reports.most_volatile,
@@ -56,18 +62,24 @@ _OF_THE_STAR = {
     "control-totals": audits.control_totals,
 }
 
-VIEW_NAMES = sorted({*_AS_OF_A_DAY, *_OF_A_SELECTION, *_OF_THE_STAR})
+VIEW_NAMES = sorted({*_AS_OF_A_DAY, *_OF_A_SELECTION, *_OF_THE_PROCESSED_RUNS, *_OF_THE_STAR})
 
 
-def open_view(name: str, star: Star, today: dt.date, symbols: Sequence[str] | None) -> DataFrame:
+def open_view(
+    name: str, warehouse: Warehouse, today: dt.date, symbols: Sequence[str] | None
+) -> DataFrame:
     """The named view, of the given symbols alone if there are any.
 
     Without symbols a view of a selection shows the dashboard's default one.
     """
+    star = warehouse.star()
     if name in _OF_A_SELECTION:
-        if symbols is None:
-            symbols = [row.symbol for row in dashboard.default_companies(star.companies).collect()]
-        return _OF_A_SELECTION[name](star, symbols)
-    if symbols is not None:
+        default = dashboard.default_companies(star.companies)
+        return _OF_A_SELECTION[name](star, symbols or [row.symbol for row in default.collect()])
+    if symbols:
         star = star.for_symbols(symbols)
+    if name in _OF_THE_PROCESSED_RUNS:
+        staged = warehouse.processed.read()
+        chosen = staged.where(staged.symbol.isin(symbols)) if symbols else staged
+        return _OF_THE_PROCESSED_RUNS[name](chosen, star)
     return _AS_OF_A_DAY[name](star, today) if name in _AS_OF_A_DAY else _OF_THE_STAR[name](star)

@@ -43,9 +43,18 @@ def cents(column: str) -> Column:
     return F.expr(f"CAST({column} * 100 AS bigint)")
 
 
-def volume_sum(column: str = "volume") -> Column:
-    """The sum of a volume column as a decimal, since a market's total can exceed 64 bits."""
-    return F.expr(f"sum(CAST({column} AS decimal(20,0)))")
+def amount_sum(column: str) -> Column:
+    """The exact sum of stored amounts, for groups the size of one company's history.
+
+    Whole cents add up about twice as fast as a decimal that is too wide for 64 bits.
+    """
+    return (F.sum(cents(column)) * F.expr("0.01BD")).cast("decimal(20,2)")
+
+
+def volume_sum() -> Column:
+    """The same for `volume`. Its upper and lower 32 bits add up apart, so neither overflows."""
+    upper, lower = "sum(volume >> 32)", f"sum(volume & {2**32 - 1})"
+    return F.expr(f"CAST({upper} AS decimal(20,0)) * {2**32} + {lower}")
 
 
 def exact_mean(total: Column, count: Column, places: int) -> Column:

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from collections import Counter
 
-from marketbars.schemas import FACTS
+from marketbars.sources.fact_table import clustered
 from marketbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -15,13 +15,12 @@ log = logging.getLogger(__name__)
 def compact_facts(warehouse: Warehouse, most_writes: int = 1) -> list[dt.date]:
     """Rewrite the quarters whose facts stem from more than `most_writes` writes; return them.
 
-    Every load adds files that span all companies. Afterwards each file holds a range of companies,
-    so one company's history is read from one file per quarter. No fact changes.
+    Every load adds files that span all companies. Afterwards each file holds a range of companies.
+    No fact changes.
     """
     writes = Counter(part.partition for part in warehouse.facts.parts() if part.partition)
     scattered = sorted(quarter for quarter, count in writes.items() if count > most_writes)
     if scattered:
-        packed = warehouse.facts.read(scattered).repartitionByRange(FACTS.partition, "company_id")
-        warehouse.facts.rewrite(packed, "compaction")
+        warehouse.facts.rewrite(clustered(warehouse.facts.read(scattered)), "compaction")
     log.info("compacted %d of %d quarters", len(scattered), len(writes))
     return scattered

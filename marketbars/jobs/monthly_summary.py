@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
+from marketbars.functions.money import amount_sum
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import MONEY, TableSpec
 from marketbars.sources.table import APPEND, Part, Write
@@ -72,7 +73,7 @@ def _summarise(warehouse: Warehouse, parts: list[Part], are_new: bool = False) -
         .agg(
             F.count("*").alias("bars"),
             F.count_if(F.lit(are_new)).alias("new_bars"),
-            F.sum("price_change").alias("total_change"),
+            amount_sum("price_change").alias("total_change"),
             F.sum("volume").alias("total_volume"),
             F.max("daily_range").alias("max_range"),
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
-from marketbars.operators.balance import partition_by
+from marketbars.operators.balance import partition_by, spread
 from marketbars.operators.keys import has_id
 from marketbars.schemas import COMPANY_ATTRIBUTES, DIM_DATE, FACTS, MEASURES
 
@@ -69,10 +69,9 @@ class Star:
         days = self.dates.selectExpr("date_id", "date", *calendar_columns)
         return self.facts.join(broadcast_days(days), "date_id")
 
-    def histories(self, *calendar_columns: str) -> DataFrame:
+    def histories(self) -> DataFrame:
         """`dated_facts` with all facts of a company in one partition."""
-        by_company = replace(self, facts=partition_by(self.facts, "company_id"))
-        return by_company.dated_facts(*calendar_columns)
+        return replace(self, facts=partition_by(self.facts, "company_id")).dated_facts()
 
     def with_company(self, rows: DataFrame, *company_columns: str) -> DataFrame:
         """`rows` with columns of their company.
@@ -86,7 +85,8 @@ class Star:
         """Every fact with all attributes of its company and its date."""
         company = ("symbol", *COMPANY_ATTRIBUTES)
         day = [name for name in DIM_DATE.columns if name not in ("date_id", "date")]
-        joined = self.with_company(self.histories(*day), *company)
+        dated = replace(self, facts=spread(self.facts)).dated_facts(*day)
+        joined = self.with_company(dated, *company)
         return joined.selectExpr("price_id", *company, "date", *day, *MEASURES)
 
     def trading_days(self) -> DataFrame:

@@ -22,7 +22,18 @@ class Marks(NamedTuple):
     last_id: int
 
 
+def clustered(facts: DataFrame) -> DataFrame:
+    """Facts dealt out so that each written file holds one range of companies in one quarter.
+
+    A company's history is then read from one file per quarter, and a quarter that holds much of
+    the table is written by many tasks.
+    """
+    return facts.repartitionByRange(FACTS.partition, "company_id")
+
+
 class FactTable(Table):
+    """The facts, in one partition per quarter of the trading day."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, FACTS)
 

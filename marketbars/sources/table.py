@@ -112,7 +112,7 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """The folders of failed and of wholly superseded writes, oldest first.
 
-        They may be deleted in that order once no reader of an earlier state is left.
+        They may be deleted, in that order, while nothing writes or reads an earlier state.
         """
         finished = self.writes()
         if not finished:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.functions.money import exact_mean, in_millions, volume_sum
+from marketbars.functions.money import exact_mean, in_millions
 from marketbars.operators.star import Star
 from marketbars.schemas import TableSpec
 from marketbars.sources.warehouse import Warehouse
@@ -32,13 +32,14 @@ def keep_sector_totals(
     The state is the exact sums and counts per sector and month, so no fact is read twice and none
     is too late.
     """
+    volume = F.sum(F.col("volume").cast("decimal(20,0)"))
     totals = (
         star.with_company(star.dated_facts("year", "month"), "sector")
         .groupBy("sector", "year", "month")
         .agg(
             F.count("*").alias("bars"),
             exact_mean(F.sum("price_change"), F.count("price_change"), 4).alias("avg_daily_change"),
-            in_millions(volume_sum()).alias("total_volume_millions"),
+            in_millions(volume).alias("total_volume_millions"),
         )
     )
     store = warehouse.table(SECTOR_TOTALS).replace

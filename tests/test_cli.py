@@ -12,10 +12,12 @@ from marketbars.cli import build_parser, main
 from marketbars.session import open_session
 from marketbars.sources.database import URL_SETTING, open_database
 from marketbars.sources.warehouse import Warehouse
-from marketbars.streaming import feed_health, quotes
+from marketbars.streaming import feed_health, quotes, sector_totals
 from tests.support import (
     arrow_table,
     company_response,
+    date_id,
+    day,
     document,
     entry,
     history,
@@ -68,6 +70,7 @@ def test_from_responses_to_reports(spark, warehouse, run, table, tmp_path):
     run("extract", "--responses", prices, "--run-date", TUESDAY)
     run("load", "--run-date", TUESDAY, status=1)
     run("transform", "--run-date", TUESDAY)
+    assert TUESDAY in run("show", "load-preview", "--symbols", "AAA")
     run("load", "--run-date", TUESDAY, "--rule", "missing-keys")
     assert "update" in run("correct", "--run-date", TUESDAY)
     assert f"append-run-{MONDAY}" in run("compact")
@@ -123,6 +126,15 @@ def test_watching_the_feed_fills_its_tables(warehouse, run, table):
     assert quotes.quote_board(warehouse).count() == 1
 
 
+def test_keyed_rows_are_appended_and_added_up(stocked, run, table):
+    key = {"date_id": date_id(day(MONDAY)), "company_id": stocked.companies.read().first()[0]}
+    sound, unkeyed = {"pending_id": 1, "batch_id": 1, **key}, {"pending_id": 2, "batch_id": 2}
+    assert "null" in run("append", "--pending", table(schemas.PENDING_FACTS, sound, unkeyed))
+    assert stocked.facts.read().count() == 6
+    run("watch-facts", "--inbox", table(schemas.FACTS, {"price_id": 1, **key}))
+    assert rows_of(stocked.table(sector_totals.SECTOR_TOTALS).read(), "month", "bars") == [(6, 1)]
+
+
 def test_a_run_is_todays_unless_it_is_named():
     assert build_parser().parse_args(["--warehouse", "w", "load"]).run_date == dt.date.today()
 

@@ -41,6 +41,7 @@ def test_a_mean_is_rounded_only_once(spark):
 
 
 def test_volumes_add_up_beyond_64_bits_and_round_half_up(spark):
-    volumes = spark.createDataFrame([(9 * 10**18,), (9 * 10**18,), (1_005_000,)], "volume bigint")
+    given = [9 * 10**18, 9 * 10**18, 1_005_007, -7, None]
+    volumes = spark.createDataFrame(list(zip(given)), "volume bigint")
     (total,) = volumes.agg(money.in_millions(money.volume_sum())).first()
     assert total == Decimal("18000000000001.01")
