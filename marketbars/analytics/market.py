@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.analytics.reports import company_totals, mean_change, volume_in_millions
+from marketbars.functions.money import cents, rounded_quotient
 from marketbars.operators.series import returns
 from marketbars.operators.star import Star, broadcast_days
 
@@ -22,26 +23,28 @@ def top_movers(star: Star, count: int = 3) -> DataFrame:
     Spark turns the filter on the rank into a limit before the shuffle, so each task sends at most
     `count` rows per day, sector and side.
     """
-    percent = "try_divide(price_change * 100.0000BD, open_price)"
+    millionths = rounded_quotient("1000000 * change", "open")
     moves = (
         star.dated_facts()
         .where("open_price > 0 AND price_change != 0")
-        .selectExpr(
-            "company_id",
-            "date",
-            "if(price_change > 0, 'gainer', 'loser') AS side",
-            f"CAST({percent} AS decimal(18,4)) AS change_pct",
-        )
-        .where("change_pct != 0")
+        .withColumns({"change": cents("price_change"), "open": cents("open_price")})
+        .selectExpr("company_id", "date", "change > 0 AS rose", f"{millionths} AS millionths")
     )
-    biggest_first = Window.partitionBy("date", "sector", "side").orderBy(
-        F.abs("change_pct").desc(), "symbol"
+    biggest_first = Window.partitionBy("date", "rose", "sector").orderBy(
+        F.abs("millionths").desc(), "symbol"
     )
     return (
         star.with_company(moves, "symbol", "sector")
         .withColumn("place", F.row_number().over(biggest_first))
-        .where(F.col("place") <= count)
-        .select("date", "sector", "side", "place", "symbol", "change_pct")
+        .where(f"place <= {count} AND millionths != 0")
+        .selectExpr(
+            "date",
+            "sector",
+            "if(rose, 'gainer', 'loser') AS side",
+            "place",
+            "symbol",
+            "CAST(millionths * 0.0001BD AS decimal(18,4)) AS change_pct",
+        )
     )
 
 

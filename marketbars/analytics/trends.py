@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +51,7 @@ def moving_averages(star: Star, fast: int = 20, slow: int = 50) -> DataFrame:
     """Two moving averages of the close, and where the fast one crosses the slow `up` or `down`."""
 
     def average(length: int) -> Column:
-        mean = mean_of_cents(recent_sum("closes", length), F.lit(length))
+        mean = mean_of_cents(recent_sum("closes", length), str(length))
         return F.when(F.expr(f"place >= {length}"), mean)
 
     names = f"avg_{fast}", f"avg_{slow}"
@@ -66,27 +67,16 @@ def moving_averages(star: Star, fast: int = 20, slow: int = 50) -> DataFrame:
 
 
 def rolling_volatility(star: Star, length: int = 20) -> DataFrame:
-    """The annualised standard deviation of the last `length` returns, and their mean range.
-
-    Returns are measured from the latest one, so constant returns give exactly 0 and a large mean
-    costs no digits.
-    """
-    gaps = {f"gap_{back}": earlier("daily_return", back) for back in range(1, length)}
-    squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), " + ".join(gaps)
-    variance = f"({squares} - pow({total}, 2) / {length}) / {length - 1}"
-    totals = with_totals(
-        with_return(priced_bars(star).withColumn("range", cents("daily_range"))),
-        ranges="range",
-        ranged="int(range IS NOT NULL)",
-    )
-    mean_range = mean_of_cents(recent_sum("ranges", length), recent_sum("ranged", length))
-    bars = totals.select(
-        "*",
-        mean_range.alias("avg_range"),
-        *(F.expr(f"{value} - daily_return AS {gap}") for gap, value in gaps.items()),
-    ).where(f"place > {length}")
-    volatility = f"sqrt({variance} * {TRADING_DAYS_PER_YEAR}) AS volatility"
-    return _by_symbol(star, bars, "date", volatility, "avg_range")
+    """The annualised standard deviation of the last `length` returns, and their mean range."""
+    deviation = F.stddev_samp("daily_return").over(by_date().rowsBetween(1 - length, 0))
+    figures = {
+        "volatility": deviation * math.sqrt(TRADING_DAYS_PER_YEAR),
+        "avg_range": mean_of_cents(recent_sum("ranges", length), recent_sum("ranged", length)),
+    }
+    bars = with_return(priced_bars(star).withColumn("range", cents("daily_range")))
+    totals = with_totals(bars, ranges="range", ranged="int(range IS NOT NULL)")
+    judged = totals.withColumns(figures).where(f"place > {length}")
+    return _by_symbol(star, judged, "date", *figures)
 
 
 def period_bars(star: Star) -> DataFrame:
@@ -178,14 +168,13 @@ def yearly_breakouts(star: Star, days: int = 364, min_bars: int = 20) -> DataFra
 
 def volume_spikes(star: Star, length: int = 20, factor: int = 3) -> DataFrame:
     """The days with more than `factor` times the median volume of the `length` bars before."""
-    previous = ", ".join(earlier("volume", back) for back in range(1, length + 1))
     lower, upper = (length - 1) // 2, length // 2
     bars = (
         star.histories()
         .where("volume > 0")
-        .withColumn("recent", F.expr(f"array({previous})"))
+        .withColumn("recent", F.collect_list("volume").over(by_date().rowsBetween(-length, -1)))
         # The median is at least the minimum, which spares most rows the sort.
-        .where(f"recent[{length - 1}] IS NOT NULL AND volume DIV {factor} >= array_min(recent)")
+        .where(f"size(recent) = {length} AND volume DIV {factor} >= array_min(recent)")
         .withColumn("recent", F.sort_array("recent"))
         .withColumn("usual", F.expr(f"0.5BD * recent[{lower}] + 0.5BD * recent[{upper}]"))
         .where(f"volume > {factor} * usual")

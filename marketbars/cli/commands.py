@@ -184,10 +184,7 @@ def watch_files(warehouse: Warehouse, raw_folder: str, every: str | None) -> Non
 def watch_responses(warehouse: Warehouse, inbox: str, every: str | None) -> None:
     """Keep the feed's health and its bursts of retries current as price responses arrive."""
     responses = read_inbox(warehouse.spark, inbox, PRICE_RESPONSES)
-    _wait_for(
-        feed_health.keep_fetch_health(warehouse, responses, every),
-        feed_health.keep_retry_sessions(warehouse, responses, every),
-    )
+    _wait_for(feed_health.watch_feed(warehouse, responses, every))
 
 
 def watch_entries(warehouse: Warehouse, inbox: str, every: str | None) -> None:

@@ -65,9 +65,16 @@ def exact_mean(total: Column, count: Column, places: int) -> Column:
     return F.try_divide(total, count).cast(f"decimal({8 + places},{places})")
 
 
-def mean_of_cents(total: Column, count: Column) -> Column:
-    """`exact_mean` to four places, for a total given in whole cents."""
-    return exact_mean(total.cast("decimal(18,0)"), count * 100, 4)
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """SQL for one whole number over a positive one, rounded half away from zero; null over 0."""
+    half = f"if({dividend} < 0, -({divisor}), {divisor})"
+    return f"((2 * ({dividend}) + {half}) DIV nullif(2 * ({divisor}), 0))"
+
+
+def mean_of_cents(total: str, count: str) -> Column:
+    """`exact_mean` to four places for a total in whole cents, without a decimal division."""
+    hundredths_of_a_cent = rounded_quotient(f"100 * ({total})", count)
+    return F.expr(f"CAST({hundredths_of_a_cent} * 0.0001BD AS decimal(12,4))")
 
 
 def in_millions(total_volume: Column) -> Column:

@@ -14,7 +14,6 @@ from marketbars.operators.dates import missing_dates
 from marketbars.operators.rows import union_all
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import FACTS
-from marketbars.sources.fact_table import clustered
 from marketbars.sources.table import Table
 from marketbars.sources.warehouse import Warehouse
 
@@ -60,10 +59,13 @@ def import_dimensions(warehouse: Warehouse, star: Star) -> None:
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:
-    """Create the star schema with a copy of existing dimensions and facts."""
+    """Create the star schema with a copy of existing dimensions and facts.
+
+    The facts are not shuffled. Read in the order of their loads, each task meets few quarters.
+    """
     quarters = star.dates.select("date_id", trade_quarter("date").alias(FACTS.partition))
     rows = star.facts.selectExpr(*FACTS.columns, "CAST(NULL AS string) AS source")
-    facts = clustered(rows.join(broadcast_days(quarters), "date_id", "left"))
+    facts = rows.join(broadcast_days(quarters), "date_id", "left")
     together(
         warehouse.spark,
         lambda: import_dimensions(warehouse, star),

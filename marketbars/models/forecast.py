@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.series import earlier
+from marketbars.operators.series import by_date
 from marketbars.operators.star import Star
 from marketbars.sources.scratch import cached
 
@@ -64,15 +64,11 @@ def _with_recent_means(
     bars: DataFrame, value: str, lookbacks: Sequence[int]
 ) -> tuple[DataFrame, list[str]]:
     """The bars with enough history, with the mean `value` over each lookback; and those columns."""
-    previous = {f"back_{back}": earlier(value, back) for back in range(1, max(lookbacks) + 1)}
-    names = list(previous)
-    means = {f"mean_{count}": f"({' + '.join(names[:count])}) / {count}" for count in lookbacks}
-    examples = (
-        bars.selectExpr("*", *(f"{sql} AS {name}" for name, sql in previous.items()))
-        .where(f"{names[-1]} IS NOT NULL")
-        .selectExpr(*bars.columns, *(f"{sql} AS {name}" for name, sql in means.items()))
-    )
-    return examples, list(means)
+    means = {
+        f"mean_{count}": F.avg(value).over(by_date().rowsBetween(-count, -1)) for count in lookbacks
+    }
+    placed = bars.withColumns({"place": F.row_number().over(by_date()), **means})
+    return placed.where(F.col("place") > max(lookbacks)), list(means)
 
 
 def _least_squares(training: DataFrame, features: Sequence[str], label: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.money import cents
@@ -37,12 +37,12 @@ def with_totals(bars: DataFrame, **values: str) -> DataFrame:
     return bars.withColumns({"place": F.row_number().over(by_date()), **totals})
 
 
-def recent_sum(total: str, bars: int) -> Column:
-    """From a running `total` of whole numbers: the sum over the last `bars` bars up to this one.
+def recent_sum(total: str, bars: int) -> str:
+    """SQL for the sum over the last `bars` bars up to this one, from a running `total`.
 
     Spark adds a sliding frame up anew for every row; this costs the same for any length.
     """
-    return F.expr(f"{total} - zeroifnull({earlier(total, bars)})")
+    return f"{total} - zeroifnull({earlier(total, bars)})"
 
 
 def priced_bars(star: Star) -> DataFrame:

@@ -44,14 +44,14 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's good and bad responses per quarter of an hour."""
-    job = feed_health.keep_fetch_health
+    job = partial(feed_health.watch_feed, monitors=[feed_health.HEALTH])
     warehouse = _replay(empty_warehouse(spark), data_dir, PRICE_RESPONSES, job)
     return read_back(warehouse, feed_health.FETCH_HEALTH)
 
 
 def stream_retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bursts of fetch attempts, and whether they ended well."""
-    job = feed_health.keep_retry_sessions
+    job = partial(feed_health.watch_feed, monitors=[feed_health.SESSIONS])
     warehouse = _replay(empty_warehouse(spark), data_dir, PRICE_RESPONSES, job)
     return read_back(warehouse, feed_health.RETRY_SESSIONS)
 

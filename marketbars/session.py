@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 _DEFAULTS = {
     # Load times and file times are stored without a zone, so all applications must agree on one.
     "spark.sql.session.timeZone": "UTC",
     # Split a busy key's partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The feed monitors remember every response id, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -6,13 +6,12 @@ import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
 from marketbars.operators.keys import has_id
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import FACTS
-from marketbars.sources.table import REWRITE, Table
+from marketbars.sources.table import APPEND, Table
 
 
 class Marks(NamedTuple):
@@ -22,15 +21,6 @@ class Marks(NamedTuple):
     last_id: int
 
 
-def clustered(facts: DataFrame) -> DataFrame:
-    """Facts dealt out so that each written file holds one range of companies in one quarter.
-
-    A company's history is then read from one file per quarter, and a quarter that holds much of
-    the table is written by many tasks.
-    """
-    return facts.repartitionByRange(FACTS.partition, "company_id")
-
-
 class FactTable(Table):
     """The facts, in one partition per quarter of the trading day."""
 
@@ -40,19 +30,23 @@ class FactTable(Table):
     def marks(self, dates: DataFrame) -> Marks:
         """Read both marks from the stored facts.
 
-        The latest day lies in the latest partition. New ids always exceed the stored ones, so the
-        highest lies in the last write that added rows or in a rewrite after it.
+        The latest day lies in the latest partition, and an append holds the highest id so far.
+        After any other write that id may lie anywhere, but the search for it passes over every row
+        group whose statistics show no id above the best one known.
         """
         parts = self.parts()
         if not parts:
             return Marks(None, 0)
         latest = max(part.partition or dt.date.min for part in parts)
-        added = max((part.write.number for part in parts if part.write.mode != REWRITE), default=0)
-        recent = self.read_parts(
-            part for part in parts if part.partition == latest or part.write.number >= added
-        )
-        dated = recent.join(broadcast_days(dates.selectExpr("date_id", "date")), "date_id", "left")
-        return Marks(*dated.agg(F.max("date"), F.expr("greatest(max(price_id), 0L)")).first())
+        append = parts[-1].write if parts[-1].write.mode == APPEND else None
+        likely = [part for part in parts if part.partition == latest or part.write == append]
+        days = broadcast_days(dates.selectExpr("date_id", "date"))
+        dated = self.read_parts(likely).join(days, "date_id", "left")
+        last_date, last_id = dated.selectExpr("max(date)", "greatest(max(price_id), 0L)").first()
+        if not append and likely != parts:
+            higher = self.read_parts(parts).where(f"price_id > {last_id}")
+            last_id = higher.selectExpr("max(price_id)").first()[0] or last_id
+        return Marks(last_date, last_id)
 
     def read_around(self, bars: DataFrame, dates: DataFrame) -> DataFrame:
         """The stored facts of the days on which `bars` fall. Other partitions are not read."""

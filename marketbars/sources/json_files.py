@@ -1,4 +1,7 @@
-"""Loose price documents, one file each, laid out as `<folder>/<run date>/<symbol>.json`."""
+"""Loose price documents, one file each, laid out as `<folder>/<run date>/<symbol>.json`.
+
+Spark passes over files without content and files whose name starts with a dot or an underscore.
+"""
 
 from __future__ import annotations
 
@@ -16,11 +19,13 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_json_files(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """`path`, `modified_at` and whole `body` of every file of one run, or of all runs."""
     root = Folder(spark, folder)
-    if not root.glob(f"{run_date or '*'}/*"):
-        raise MissingRunError(f"{folder} holds no files for {run_date or 'any run'}")
-    path = root.path if run_date is None else f"{root.path}/{run_date}"
-    files = spark.read.load(literal_glob(path), "binaryFile", recursiveFileLookup=True)
-    return _as_raw_files(files, root)
+    below = str(run_date or ".")
+    if root.holds(below):
+        path = literal_glob(f"{root.path}/{below}")
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        if not files.isEmpty():
+            return _as_raw_files(files, root)
+    raise MissingRunError(f"{folder} holds no files for {run_date or 'any run'}")
 
 
 def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int = 50_000) -> DataFrame:

@@ -1,28 +1,52 @@
 """Watching the feed as price responses arrive.
 
-Each response counts once, however late or often it comes. The ids seen are therefore kept in
-Spark's state store for good; on a cluster that should be the RocksDB store.
+Each response counts once, however late or often it comes, so no watermark could ever let its id go.
+The ids are therefore kept in the table `fetch_log` rather than in a state store. A copy has the
+fetch time of its original, which means that a batch is only compared with the days it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.concurrency import together
+from marketbars.operators.keys import absent_from
 from marketbars.operators.responses import with_status
+from marketbars.operators.rows import distinct_dates
 from marketbars.schemas import TableSpec
 from marketbars.sources.scratch import cached
+from marketbars.sources.table import Table
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
 
 _STATUSES = ("accepted", "no_series", "invalid_json")
+_COUNTS = ("responses", *_STATUSES)
+_HEALTH_WINDOW = "15 minutes"
+_LONGEST_PAUSE = "5 minutes"
 
+FETCH_LOG = TableSpec(
+    "fetch_log",
+    {
+        "response_id": "bigint",
+        "symbol": "string",
+        "fetched_at": "timestamp_ntz",
+        "status": "string",
+    },
+    bookkeeping={"day": "date"},
+    partition="day",
+)
 FETCH_HEALTH = TableSpec(
     "fetch_health",
-    {"window_start": "timestamp_ntz", **dict.fromkeys(("responses", *_STATUSES), "bigint")},
+    {"window_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")},
+    bookkeeping={"day": "date"},
+    partition="day",
 )
 RETRY_SESSIONS = TableSpec(
     "retry_sessions",
@@ -38,62 +62,84 @@ RETRY_SESSIONS = TableSpec(
     partition="last_day",
 )
 
-_LONGEST_PAUSE = "5 minutes"
-
 
-def keep_fetch_health(
-    warehouse: Warehouse, responses: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the responses per quarter of an hour and status in `fetch_health`."""
-    counts = (
-        with_status(responses)
-        .select("response_id", "fetched_at", "status")
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", "15 minutes")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            *(F.expr(f"count_if(status = '{status}') AS {status}") for status in _STATUSES),
-        )
+def update_fetch_health(table: Table, new: DataFrame, days: set[dt.date], label: str) -> None:
+    """Add new responses of the given days to the counts per quarter of an hour and status."""
+    added = new.select(
+        F.window("fetched_at", _HEALTH_WINDOW)["start"].alias("window_start"),
+        F.lit(1).alias("responses"),
+        *(F.expr(f"int(status = '{status}') AS {status}") for status in _STATUSES),
+        "day",
     )
-    store = warehouse.table(FETCH_HEALTH).replace
-    return start(warehouse, FETCH_HEALTH.name, counts, store, every, output_mode="complete")
+    windows = added.unionByName(table.read(days)).groupBy("day", "window_start")
+    table.rewrite(windows.agg(*(F.sum(name).alias(name) for name in _COUNTS)), label)
 
 
-def keep_retry_sessions(
-    warehouse: Warehouse, responses: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep each symbol's bursts of attempts in `retry_sessions`.
+def update_retry_sessions(table: Table, new: DataFrame, days: set[dt.date], label: str) -> None:
+    """Add new responses of the given days to each symbol's bursts of attempts.
 
     A pause of more than five minutes ends a burst, and a late response may join two. Attempts are
     first added up per five minutes of the clock, so even the busiest symbol brings at most 288 rows
-    a day to its task. Only the days that a batch can affect are read and written.
+    a day to its task. Bursts that ended before the eve of the first day are not touched.
     """
-    table = warehouse.table(RETRY_SESSIONS)
-
-    def store(attempts: DataFrame, label: str) -> None:
-        slots = _combine(attempts.withColumn("burst", F.window("first_at", _LONGEST_PAUSE)))
-        with cached(slots):
-            # This also reads a replayed batch to its end, without which its state is not saved.
-            (first_day,) = slots.selectExpr("CAST(min(first_at) AS date)").first()
-            if first_day is None or table.has_write(label):
-                return
-            days = [day for day in table.partitions() if day >= first_day - dt.timedelta(days=1)]
-            table.rewrite(_join_bursts(slots.unionByName(table.read(days))), label, days)
-
-    attempts = (
-        with_status(responses)
-        .selectExpr(
-            "symbol",
-            "fetched_at AS first_at",
-            "fetched_at AS last_at",
-            "1L AS attempts",
-            "CAST(accepted AS bigint) AS accepted",
-            "accepted AS ended_ok",
-            "response_id AS last_id",
-        )
-        .dropDuplicates(["last_id"])
+    attempts = new.selectExpr(
+        "symbol",
+        "fetched_at AS first_at",
+        "fetched_at AS last_at",
+        "1L AS attempts",
+        "bigint(status = 'accepted') AS accepted",
+        "status = 'accepted' AS ended_ok",
+        "response_id AS last_id",
     )
-    return start(warehouse, RETRY_SESSIONS.name, attempts, store, every)
+    slots = _combine(attempts.withColumn("burst", F.window("first_at", _LONGEST_PAUSE)))
+    open_days = [day for day in table.partitions() if (min(days) - day).days <= 1]
+    table.rewrite(_join_bursts(slots.unionByName(table.read(open_days))), label, open_days)
+
+
+class Monitor(NamedTuple):
+    """A table that follows `fetch_log`, and how it takes in a batch."""
+
+    spec: TableSpec
+    update: Callable[[Table, DataFrame, set[dt.date], str], None]
+
+
+HEALTH = Monitor(FETCH_HEALTH, update_fetch_health)
+SESSIONS = Monitor(RETRY_SESSIONS, update_retry_sessions)
+
+
+def watch_feed(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    every: str | None = None,
+    monitors: Collection[Monitor] = (HEALTH, SESSIONS),
+) -> StreamingQuery:
+    """Log each response once with its status, and keep the tables of the `monitors` current.
+
+    Every table notes the batches it has taken, so a replay only completes what is missing.
+    """
+    fetch_log = warehouse.table(FETCH_LOG)
+
+    def store(batch: DataFrame, label: str) -> None:
+        if not fetch_log.has_write(label):
+            _log_new_responses(fetch_log, batch, label)
+        logged = [part for part in fetch_log.parts() if part.write.label == label]
+        new, days = fetch_log.read_parts(logged), {part.partition for part in logged}
+
+        def follow(monitor: Monitor) -> None:
+            table = warehouse.table(monitor.spec)
+            if days and not table.has_write(label):
+                monitor.update(table, new, days, label)
+
+        together(warehouse.spark, *(partial(follow, monitor) for monitor in monitors))
+
+    return start(warehouse, FETCH_LOG.name, responses, store, every)
+
+
+def _log_new_responses(fetch_log: Table, responses: DataFrame, label: str) -> None:
+    checked = with_status(responses).selectExpr(*FETCH_LOG.columns, "date(fetched_at) AS day")
+    with cached(checked.distinct()) as offered:
+        known = fetch_log.read(distinct_dates(offered, "day"))
+        fetch_log.append(absent_from(offered, known, ["response_id"]), label)
 
 
 def _join_bursts(bursts: DataFrame) -> DataFrame:

@@ -92,8 +92,11 @@ def test_a_run_that_was_not_transformed_cannot_be_loaded(warehouse):
         load_run(warehouse, day(MONDAY))
 
 
-def test_ids_stay_unique_when_the_highest_lies_in_an_old_quarter(stocked):
+@pytest.mark.parametrize("by_correction", [False, True])
+def test_new_ids_exceed_a_highest_one_that_lies_in_an_old_quarter(stocked, by_correction):
     stage(stocked, staged_bar(MONDAY, "AAA", "2025-02-03"), staged_bar(TUESDAY, "AAA", TUESDAY))
+    if by_correction:
+        merge_corrections(stocked, stocked.processed.read([day(MONDAY)]))
     load_waiting_runs(stocked, NewBars.MISSING_KEYS)
     (*_, earlier_id), (*_, later_id) = loaded(stocked, "price_id")
     assert earlier_id < later_id

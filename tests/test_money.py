@@ -40,6 +40,13 @@ def test_a_mean_is_rounded_only_once(spark):
     assert changes.where("change > 1").agg(mean).first()[0] is None
 
 
+def test_a_quotient_of_whole_numbers_rounds_half_away_from_zero(spark):
+    quotients = {(5, 2): 3, (-5, 2): -3, (4, 3): 1, (-5, 3): -2, (0, 7): 0, (1, 0): None}
+    rows = spark.createDataFrame(list(quotients), "a bigint, b bigint")
+    found = rows.selectExpr("a", "b", money.rounded_quotient("a", "b")).collect()
+    assert {(a, b): quotient for a, b, quotient in found} == quotients
+
+
 def test_volumes_add_up_beyond_64_bits_and_round_half_up(spark):
     given = [9 * 10**18, 9 * 10**18, 1_005_007, -7, None]
     volumes = spark.createDataFrame(list(zip(given)), "volume bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.schemas import PRICE_RESPONSES, RAW_BARS, RAW_FILES, TableSpec
@@ -38,9 +39,10 @@ def deliver(request, tmp_path, monkeypatch):
         pq.write_table(arrow_table(spec, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = read_inbox(warehouse.spark, str(inbox), spec)
         if request.param == "replayed":
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            with monkeypatch.context() as patch:
                 patch.setattr(DataStreamWriter, "foreachBatch", _dying_after_the_batch)
-                job(warehouse, stream).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="power cut"):
+                    job(warehouse, stream).awaitTermination()
         job(warehouse, stream).awaitTermination()
 
     return run
@@ -106,7 +108,7 @@ def test_the_board_takes_in_revisions_but_no_stale_or_future_entry(warehouse, de
 
 def test_a_response_counts_once_in_its_own_window(warehouse, deliver):
     first = response(1, "A", "2026-06-03 18:15", GOOD)
-    job = (feed_health.keep_fetch_health, warehouse, PRICE_RESPONSES)
+    job = (feed_health.watch_feed, warehouse, PRICE_RESPONSES)
     deliver(*job, first, response(2, "B", "2026-06-03 18:30", "{}"))
     deliver(
         *job,
@@ -122,9 +124,24 @@ def test_a_response_counts_once_in_its_own_window(warehouse, deliver):
     ]
 
 
+def test_a_batch_that_was_logged_but_not_yet_counted_is_completed(spark, warehouse, tmp_path):
+    def fail(*arguments) -> None:
+        raise OSError("power cut")
+
+    rows = [response(1, "A", "2026-06-03 18:15", GOOD)]
+    pq.write_table(arrow_table(PRICE_RESPONSES, rows), tmp_path / "responses.parquet")
+    stream = read_inbox(spark, f"{tmp_path}/*.parquet", PRICE_RESPONSES)
+    half_working = [feed_health.SESSIONS, feed_health.HEALTH._replace(update=fail)]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feed_health.watch_feed(warehouse, stream, monitors=half_working).awaitTermination()
+    feed_health.watch_feed(warehouse, stream).awaitTermination()
+    assert rows_of(warehouse.table(feed_health.FETCH_HEALTH).read(), "responses") == [(1,)]
+    assert rows_of(warehouse.table(feed_health.RETRY_SESSIONS).read(), "attempts") == [(1,)]
+
+
 def test_a_late_response_joins_two_sessions_across_midnight(warehouse, deliver):
     opening = response(1, "A", "2026-06-03 23:56", None)
-    job = (feed_health.keep_retry_sessions, warehouse, PRICE_RESPONSES)
+    job = (feed_health.watch_feed, warehouse, PRICE_RESPONSES)
     deliver(*job, opening, response(2, "A", "2026-06-04 00:06", GOOD))
     deliver(
         *job,
