@@ -1,0 +1,28 @@
+"""Fetch: ask the feed about a set of symbols and keep every answer, good or bad."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketbars.operators.keys import assign_ids, highest_id
+from marketbars.schemas import PRICE_RESPONSES
+from marketbars.sources.feed import Feed
+from marketbars.sources.folders import Folder
+from marketbars.sources.inputs import read_table
+
+
+def fetch_responses(feed: Feed, symbols: DataFrame, run_date: dt.date, path: str) -> None:
+    """Append one response per `symbol` to the Parquet table at `path`, partitioned by run.
+
+    Price and company responses have the same columns. Fetching a run again adds newer responses,
+    which the later stages prefer where they are usable.
+    """
+    spark = symbols.sparkSession
+    Folder(spark, path).make()
+    last_id = highest_id(read_table(spark, path, PRICE_RESPONSES), "response_id")
+    requests = assign_ids(symbols.select("symbol").distinct(), "response_id", ["symbol"], last_id)
+    responses = feed.answer(requests).withColumn("run_date", F.lit(run_date))
+    responses.write.mode("append").partitionBy("run_date").parquet(path)

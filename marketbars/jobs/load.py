@@ -44,6 +44,13 @@ class LoadReport:
     loaded: int
     loaded_up_to: dt.date | None
 
+    def __str__(self) -> str:
+        added = f"{self.loaded} facts up to {self.loaded_up_to}" if self.loaded else "nothing new"
+        return (
+            f"load {self.run_date}: the mark was {self.mark or 'unset'}, {added},"
+            f" {self.dropped} bars dropped for an unknown symbol or date"
+        )
+
 
 def load_run(
     warehouse: Warehouse, run_date: dt.date, rule: NewBars = NewBars.AFTER_MARK

@@ -20,11 +20,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TransformReport:
+    """A run's raw files, their entries with five well-formed fields, and the bars left of those."""
+
     run_date: dt.date
     files: int
     parsed_rows: int
     clean_rows: int
 
+    def __str__(self) -> str:
+        return (
+            f"transform {self.run_date}: {self.files} files, {self.parsed_rows} entries parsed,"
+            f" {self.clean_rows} clean bars"
+        )
+
 
 def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list[TransformReport]:
     """Clean the given runs and replace their processed CSV; other runs stay as they are.

@@ -1,0 +1,78 @@
+"""The market data feed, asked about each symbol by a fixed number of paced tasks."""
+
+from __future__ import annotations
+
+import datetime as dt
+import time
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.parse import quote
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from marketbars.errors import SettingError
+
+_SETTINGS = "spark.marketbars.feed"
+_PLACEHOLDER = "{symbol}"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One endpoint of the feed and the pace that its allowance permits.
+
+    Attributes:
+        url: The address, with `{symbol}` where the symbol goes. It may hold an access key.
+        workers: How many tasks ask at the same time.
+        pause: Seconds that a task waits after each request.
+        timeout: Seconds after which a silent request is given up.
+    """
+
+    url: str = field(repr=False)
+    workers: int = 1
+    pause: float = 15.0
+    timeout: float = 30.0
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Each `response_id` and `symbol` with the answer's `body` and `fetched_at` in UTC.
+
+        The body is null if the request failed. Every action on the result asks the feed anew.
+        """
+        # Only plain values travel to the tasks, so that executors do not need the library.
+        url, pause, timeout = self.url, self.pause, self.timeout
+
+        def body_for(symbol: str) -> str | None:
+            try:
+                with urlopen(url.replace(_PLACEHOLDER, quote(symbol, "")), None, timeout) as reply:
+                    return reply.read().decode(errors="replace")
+            except (OSError, HTTPException):
+                return None
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at, symbol in enumerate(batch["symbol"].to_pylist()):
+                    body = pa.array([body_for(symbol)], pa.string())
+                    now = pa.array([dt.datetime.now(dt.UTC)], pa.timestamp("us"))
+                    request = batch.slice(at, 1)
+                    yield request.append_column("fetched_at", now).append_column("body", body)
+                    time.sleep(pause)
+
+        columns = "response_id bigint, symbol string, fetched_at timestamp_ntz, body string"
+        shares = requests.select("response_id", "symbol").repartition(self.workers)
+        return shares.mapInArrow(ask, columns)
+
+
+def configured_feed(spark: SparkSession, endpoint: str) -> Feed:
+    """The feed at `spark.marketbars.feed.<endpoint>.url`.
+
+    The settings `spark.marketbars.feed.workers` and `.pause` are optional.
+    """
+    setting = f"{_SETTINGS}.{endpoint}.url"
+    url = spark.conf.get(setting, "")
+    if _PLACEHOLDER not in url:
+        raise SettingError(f"set {setting} to the feed's address, with {_PLACEHOLDER} in it")
+    workers = spark.conf.get(f"{_SETTINGS}.workers", str(Feed.workers))
+    pause = spark.conf.get(f"{_SETTINGS}.pause", str(Feed.pause))
+    return Feed(url, int(workers), float(pause))

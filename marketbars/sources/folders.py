@@ -32,13 +32,16 @@ class Folder:
         paths = (status.getPath().toString() for status in found or ())
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def holds(self, name: str) -> bool:
+    def exists(self, name: str = ".") -> bool:
+        """Whether this folder exists, or the given name inside it."""
         return self._files.exists(self._child(name))
 
-    def make_folder(self, name: str) -> None:
+    def make(self, name: str = ".") -> None:
+        """Make this folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._child(name))
 
     def remove_at_exit(self) -> None:
+        """Have a working folder that this application has made removed when it ends."""
         self._files.deleteOnExit(self._hadoop_path(self.path))
 
     def read_text(self, name: str) -> str:
@@ -60,7 +63,8 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
-        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+        old, new = self._child(name), self._child(new_name)
+        if self._files.exists(new) or not self._files.rename(old, new):
             raise OSError(f"could not create {self.path}/{new_name}")
 
     def _child(self, name: str):

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.errors import DataError
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, TableSpec, ddl
+from marketbars.sources.folders import Folder, literal_glob
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The Parquet file or folder at `path`, with the columns that `spec` declares."""
-    return spark.read.schema(ddl(spec.columns)).parquet(path)
+    if not Folder(spark, path).exists():
+        raise DataError(f"there is no table of {spec.name} at {path}")
+    return spark.read.schema(ddl(spec.columns)).parquet(literal_glob(path))
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -20,7 +20,7 @@ def read_json_files(spark: SparkSession, folder: str, run_date: dt.date | None =
     """`path`, `modified_at` and whole `body` of every file of one run, or of all runs."""
     root = Folder(spark, folder)
     below = str(run_date or ".")
-    if root.holds(below):
+    if root.exists(below):
         path = literal_glob(f"{root.path}/{below}")
         files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         if not files.isEmpty():

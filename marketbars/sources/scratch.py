@@ -36,11 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder in the shared one that nothing else uses. It goes when the application ends."""
-    parent, name = Folder(spark, shared_folder(spark)), f"marketbars-{purpose}-{uuid.uuid4().hex}"
-    parent.make_folder(name)
-    made = Folder(spark, f"{parent.path}/{name}")
-    made.remove_at_exit()
-    return made.path
+    folder = Folder(spark, f"{shared_folder(spark)}/marketbars-{purpose}-{uuid.uuid4().hex}")
+    folder.make()
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ class Table:
 
     def create(self) -> None:
         """Record the table's columns and constraints, unless the table exists already."""
-        if not self.folder.holds(_DEFINITION):
+        if not self.folder.exists(_DEFINITION):
             self.folder.create_text(_DEFINITION, json.dumps(asdict(self.spec), indent=2))
 
     def definition(self) -> dict:
@@ -152,7 +152,7 @@ class Table:
         """
         write = self._next_write(REWRITE, label)
         for partition in partitions:
-            self.folder.make_folder(f"{write.name}/{self.spec.partition}={partition}")
+            self.folder.make(f"{write.name}/{self.spec.partition}={partition}")
         return self._write(rows, write)
 
     def _started_writes(self) -> list[Write]:
@@ -163,7 +163,7 @@ class Table:
         with _NUMBERING:
             last = max((write.number for write in self._started_writes()), default=0)
             write = Write(last + 1, mode, label)
-            self.folder.make_folder(write.name)
+            self.folder.make(write.name)
         return write
 
     def _parts_of(self, write: Write) -> list[Part]:

@@ -65,9 +65,9 @@ def replay(
     number = _delivery_number(rows, arrival, spec.columns[arrival], deliveries)
     waiting = spread(rows).withColumn("delivery", number)
     waiting.write.partitionBy("delivery").parquet(f"{work.path}/waiting")
-    work.make_folder("inbox")
+    work.make("inbox")
     for delivery in range(deliveries):
-        if work.holds(f"waiting/delivery={delivery}"):
+        if work.exists(f"waiting/delivery={delivery}"):
             work.rename(f"waiting/delivery={delivery}", f"inbox/{delivery}")
             start_stream(read_inbox(spark, f"{work.path}/inbox/*", spec)).awaitTermination()
 
