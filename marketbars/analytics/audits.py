@@ -115,23 +115,27 @@ def revised_bars(entries: DataFrame) -> DataFrame:
 def reconcile(staged: DataFrame, star: Star) -> DataFrame:
     """Per day: the symbols whose latest staged bar equals the stored one, differs, or is alone."""
     latest = last_per_key(staged, ["symbol", "sale_date"], ["run_date"])
-    offered = facts.in_cents(latest.withColumn("oversized", facts.is_oversized())).selectExpr(
-        "symbol", "sale_date AS date", "oversized", f"{facts.MEASURES_STRUCT} AS offered"
-    )
-    stored = star.with_company(star.dated_facts(), "symbol").selectExpr(
-        "symbol", "date", f"{facts.MEASURES_STRUCT} AS stored"
+    keyed = facts.look_up_keys(latest, star.dates, star.companies)
+    offered = facts.in_cents(keyed.withColumn("oversized", facts.is_oversized())).selectExpr(
+        # Null ids would send all of a day's unknown symbols to one task.
+        "coalesce(company_id, xxhash64(symbol)) AS join_id",
+        "company_id IS NOT NULL AS is_known",
+        "sale_date",
+        "oversized",
+        f"{facts.MEASURES_STRUCT} AS offered",
     )
+    stored = star.dated_facts().withColumn("stored", F.expr(facts.MEASURES_STRUCT))
+    same_bar = F.expr("join_id = company_id AND sale_date = date AND is_known")
+    outcome = """CASE WHEN stored IS NULL THEN 'staged_only'
+                      WHEN offered IS NULL THEN 'stored_only'
+                      WHEN oversized OR offered != stored THEN 'different_bars'
+                      ELSE 'equal_bars' END AS outcome"""
+    outcomes = ("equal_bars", "different_bars", "staged_only", "stored_only")
     return (
-        offered.join(stored, ["symbol", "date"], "full")
+        offered.join(stored, same_bar, "full")
+        .selectExpr("coalesce(date, sale_date) AS date", outcome)
         .groupBy("date")
-        .agg(
-            F.expr("count_if(offered = stored AND NOT oversized) AS equal_bars"),
-            F.expr("count_if(offered != stored OR offered = stored AND oversized)").alias(
-                "different_bars"
-            ),
-            F.expr("count_if(stored IS NULL) AS staged_only"),
-            F.expr("count_if(offered IS NULL) AS stored_only"),
-        )
+        .agg(*(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes))
     )
 
 
@@ -143,19 +147,55 @@ def trading_day_gaps(star: Star) -> DataFrame:
         return broadcast_days(days.toDF(position, name))
 
     gaps = (
-        star.dated_facts()
-        .join(broadcast_days(days), "date")
-        .select(
-            "company_id",
-            (F.col("days_after") - 1).alias("first_missing"),
-            (F.lead("days_after").over(by_date()) + 1).alias("last_missing"),
-        )
-        .where("first_missing >= last_missing")
+        _holes(star, days)
+        .where("missing_days > 0 AND last_missing > 0")
         .join(day_at("first_missing", "gap_start"), "first_missing")
         .join(day_at("last_missing", "gap_end"), "last_missing")
     )
-    return star.with_company(gaps, "symbol").selectExpr(
-        "symbol", "gap_start", "gap_end", "first_missing - last_missing + 1 AS missing_days"
+    named = star.with_company(gaps, "symbol")
+    return named.select("symbol", "gap_start", "gap_end", "missing_days")
+
+
+def backfill_requests(star: Star, recent_days: int = 100) -> DataFrame:
+    """The companies to fetch again, because they lack a trading day since their first, or all.
+
+    `history` is `recent` if the feed's short document of the latest `recent_days` trading days
+    covers everything from `missing_since` on, and otherwise `full`.
+    """
+    days = star.trading_days()
+    lacking = (
+        _holes(star, days)
+        .groupBy("company_id")
+        .agg(
+            F.sum("missing_days").cast("int").alias("missing_days"),
+            F.expr("max(first_missing) FILTER (WHERE missing_days > 0) AS days_after"),
+        )
+        .join(broadcast_days(days), "days_after", "left")
+    )
+    return (
+        star.companies.join(lacking, "company_id", "left")
+        .where("missing_days IS DISTINCT FROM 0")
+        .selectExpr(
+            "symbol",
+            "missing_days",
+            "date AS missing_since",
+            f"if(days_after < {recent_days}, 'recent', 'full') AS history",
+        )
+    )
+
+
+def _holes(star: Star, trading_days: DataFrame) -> DataFrame:
+    """For each fact: the `missing_days` up to its company's next one or to the market's last day.
+
+    `first_missing` and `last_missing` are counted back from that last day, which is 0.
+    """
+    following = F.lead("days_after", default=-1).over(by_date())
+    return (
+        star.dated_facts()
+        .join(broadcast_days(trading_days), "date")
+        .withColumns({"first_missing": F.col("days_after") - 1, "last_missing": following + 1})
+        .select("company_id", "first_missing", "last_missing")
+        .withColumn("missing_days", F.expr("first_missing - last_missing + 1"))
     )
 
 

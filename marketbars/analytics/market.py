@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from marketbars.analytics.reports import company_totals, mean_change, volume_in_millions
 from marketbars.functions.money import cents, rounded_quotient
-from marketbars.operators.series import returns
+from marketbars.operators.rows import last_per_key
+from marketbars.operators.series import returns, with_latest
 from marketbars.operators.star import Star, broadcast_days
 
 _WEEKDAYS = {1: "monday", 2: "tuesday", 3: "wednesday", 4: "thursday", 5: "friday"}
@@ -88,6 +89,33 @@ def industry_rollup(star: Star) -> DataFrame:
     )
 
 
+def performance_as_classified(star: Star, history: DataFrame) -> DataFrame:
+    """Monthly sector performance with each bar in the sector its company was in on that day.
+
+    `history` is the versioned company dimension. A bar from before its company's first version
+    takes today's sector; `reclassified_bars` counts those whose sector is not today's.
+    """
+    versions = history.selectExpr(
+        "symbol", "date(valid_from) AS date", "version", "struct(sector) AS former"
+    )
+    changes = last_per_key(versions, ["symbol", "date"], ["version"]).join(star.companies, "symbol")
+    bars = with_latest(
+        star.dated_facts("year", "month"), changes.select("company_id", "date", "former"), "former"
+    )
+    totals = company_totals(bars, per=["year", "month", "former"])
+    return (
+        star.with_company(totals, "sector AS current")
+        .withColumn("sector", F.expr("nvl2(former, former.sector, current)"))
+        .groupBy("year", "month", "sector")
+        .agg(
+            F.sum("bars").alias("bars"),
+            F.expr("sum(if(sector <=> current, 0, bars)) AS reclassified_bars"),
+            mean_change().alias("avg_daily_change"),
+            volume_in_millions(),
+        )
+    )
+
+
 def weekday_seasonality(star: Star) -> DataFrame:
     """Each sector's mean price change with one column per weekday."""
     weekday_facts = star.dated_facts("day_of_week").where("day_of_week BETWEEN 1 AND 5")

@@ -58,6 +58,7 @@ _OF_THE_STAR = {
     "unusual-bars": outliers.score_bars,
     "factor-exposures": lambda star: factors.fit_factors(star).exposures(),
     "trading-day-gaps": audits.trading_day_gaps,
+    "backfill-requests": audits.backfill_requests,
     "inconsistent-bars": audits.inconsistent_bars,
     "control-totals": audits.control_totals,
 }

@@ -12,6 +12,7 @@ _NAME_WIDTH = 9
 
 
 def is_weekend(date: Column | str) -> Column:
+    """Whether the date is a Saturday or a Sunday."""
     return F.weekday(date) >= 5
 
 

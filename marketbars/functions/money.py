@@ -24,6 +24,7 @@ def rounded_difference(minuend: str, subtrahend: str) -> Column:
 
 
 def nan_to_null(value: Column | str) -> Column:
+    """A double with NaN as null, which is how a missing value is stored."""
     return F.nanvl(value, F.expr("CAST(NULL AS double)"))
 
 

@@ -44,7 +44,7 @@ def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list
         MissingRunError: One of the runs has no raw documents.
     """
     documents = warehouse.raw.read(run_dates)
-    with cached(bars.judge_documents(documents)) as judged:
+    with cached(bars.without_valid_texts(bars.judge_documents(documents))) as judged:
         summary = bars.cleaning_summary(documents, judged).collect()
         together(
             warehouse.spark,

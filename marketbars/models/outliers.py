@@ -1,8 +1,9 @@
 """Ranking stored bars by how likely they are to be feed errors.
 
 Each bar is measured on a few signals, in units of what is usual for its own company. The model is
-the market-wide histogram of each signal; a bar's score adds up how rare its values are (Goldstein
-and Dengel, "Histogram-based Outlier Score", 2012). No labels are needed.
+the histogram of each signal over all bars that are possible at all; a bar's score adds up how rare
+its values are there (Goldstein and Dengel, "Histogram-based Outlier Score", 2012). An impossible
+value is thus as rare as anything can be, and no labels are needed.
 """
 
 from __future__ import annotations
@@ -28,22 +29,19 @@ def _beyond(value: str, one: str, other: str) -> str:
     return f"greatest({value} - greatest({one}, {other}), least({one}, {other}) - {value})"
 
 
-_UNUSABLE = " OR ".join(
-    [f"{name} IS NULL" for name in MEASURES] + [f"{name} <= 0" for name in (*PRICES, "volume")]
-)
-_CONTRADICTION = """greatest(
-    greatest(open_price, close_price, low_price) - high_price,
-    low_price - least(open_price, close_price),
-    abs(price_change - (close_price - open_price)) - 0.015,
-    abs(daily_range - (high_price - low_price)) - 0.015
-)"""
+_MISSING = " OR ".join(f"{name} IS NULL" for name in MEASURES)
+_IMPOSSIBLE = f"""least({", ".join(PRICES)}, volume) <= 0
+    OR high_price < greatest(open_price, close_price, low_price)
+    OR low_price > least(open_price, close_price)
+    OR abs(price_change - (close_price - open_price)) > 0.015
+    OR abs(daily_range - (high_price - low_price)) > 0.015"""
 _SIGNALS = {
     "close_spike": f"{_beyond('log_close', 'log_before', 'log_after')} / usual_step",
     "open_spike": f"{_beyond('ln(open_price)', 'log_before', 'log_close')} / usual_step",
     "wide_range": "(ln(high_price) - ln(low_price)) / usual_step",
     "odd_volume": "4 * abs(ln(volume) - usual_log_volume)",
-    "contradiction": f"try_divide({_CONTRADICTION}, close_price) * 100 / usual_step",
-    "unusable_value": f"if({_UNUSABLE}, 1, 0)",
+    "missing_value": f"if({_MISSING}, 1, 0)",
+    "impossible_value": f"if({_IMPOSSIBLE}, 1, 0)",
 }
 
 
@@ -102,7 +100,8 @@ def _binned_signals(star: Star) -> DataFrame:
 def _learn_surprises(binned: DataFrame) -> np.ndarray:
     """Per signal and bin: minus the decimal logarithm of the share of bars in it or above."""
     counts = np.zeros((len(_SIGNALS), _BINS))
-    histogram = binned.select(F.posexplode(F.array(*_SIGNALS))).groupBy("pos", "col").count()
+    possible = binned.where("impossible_value = 0")
+    histogram = possible.select(F.posexplode(F.array(*_SIGNALS))).groupBy("pos", "col").count()
     for signal, number, bars in histogram.collect():
         counts[signal, number] = bars
     at_least = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)

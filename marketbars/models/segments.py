@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.concurrency import together
 from marketbars.operators.star import Star
-from marketbars.sources.scratch import cached, materialize
+from marketbars.sources.scratch import materialize
 
 FEATURES = ("log_price", "log_volume", "swing")
 
+_CELLS = 100
+_CELL_PASSES = 3
 
 def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
     """Per company: the logarithms of mean close and volume, and the median range over close."""
@@ -34,19 +35,47 @@ def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
     return star.with_company(profiles, "symbol").select("symbol", *FEATURES)
 
 
-def segment_companies(star: Star, clusters: int = 5, starts: int = 4) -> DataFrame:
-    """The profiles with a `cluster`: k-means on standardised features, best of several starts."""
+def segment_companies(star: Star, clusters: int = 5, starts: int = 50, seed: int = 0) -> DataFrame:
+    """The profiles with a `cluster`, by k-means on the standardised features.
+
+    One start of k-means may settle far from the best division, and each start is many passes over
+    the companies. So Spark condenses them once into a hundred small cells, the starts are tried on
+    those, and every company joins the nearest centre of the best one.
+    """
     profiles = materialize(company_profiles(star))
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     if not any(deviation for _, deviation in moments):
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("point", _standardised(moments))
-    with cached(points.select(array_to_vector("point").alias("features"))) as vectors:
-        fits = (KMeans(k=clusters, seed=seed, tol=0.02).fit for seed in range(starts))
-        models = together(profiles.sparkSession, *(partial(fit, vectors) for fit in fits))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = _all_in_use(points, [centre.tolist() for centre in best.clusterCenters()], clusters)
-    return points.select("symbol", *FEATURES, _nearest(centres)["cluster"].alias("cluster"))
+    places, sizes = _condense(points, seed)
+    rng = np.random.default_rng(seed)
+    _, centres = min(_divide(places, sizes, clusters, rng) for _ in range(starts))
+    nearest = _nearest(_all_in_use(points, centres, clusters))
+    return points.select("symbol", *FEATURES, nearest["cluster"].alias("cluster"))
+
+
+def _condense(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centre and the number of companies of each cell that has any."""
+    vectors = points.select(array_to_vector("point").alias("features"))
+    cells = KMeans(k=_CELLS, maxIter=_CELL_PASSES, seed=seed).fit(vectors)
+    sizes = np.array(cells.summary.clusterSizes)
+    filled = np.flatnonzero(sizes)
+    return np.array(cells.clusterCenters())[filled], sizes[filled]
+
+
+def _divide(
+    places: np.ndarray, sizes: np.ndarray, clusters: int, rng: np.random.Generator
+) -> tuple[float, list[list[float]]]:
+    """One start of k-means on weighted cells: the sum of squared distances, and the centres."""
+    centres, cost = rng.permutation(places)[:clusters], np.inf
+    while True:
+        distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+        before, cost = cost, distances.min(axis=1) @ sizes
+        if cost >= before:
+            return cost, centres.tolist()
+        nearest = distances.argmin(axis=1)
+        weights = sizes * (nearest == np.unique(nearest)[:, None])
+        centres = weights @ places / weights.sum(axis=1, keepdims=True)
 
 
 def _standardised(moments: Sequence[Sequence[float]]) -> Column:

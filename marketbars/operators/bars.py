@@ -92,6 +92,12 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     return type_entries(flatten(documents)).withColumn("reason", reason).drop("file_fault")
 
 
+def without_valid_texts(judged: DataFrame) -> DataFrame:
+    """Judged entries of which only the invalid keep their texts. They take far less room."""
+    texts = ("date_text", *FIELD_TEXTS)
+    return judged.withColumns({text: F.expr(f"nvl2(reason, {text}, NULL)") for text in texts})
+
+
 def valid_bars(judged: DataFrame, *columns: str) -> DataFrame:
     """The symbol, date and five values of the valid entries, with any further columns."""
     return judged.where("reason IS NULL").selectExpr("symbol", "sale_date", *columns, *BAR_VALUES)

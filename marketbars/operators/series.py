@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.money import cents
+from marketbars.operators.rows import union_all
 from marketbars.operators.star import Star
 
 
 def by_date() -> WindowSpec:
+    """Each company's rows in date order."""
     return Window.partitionBy("company_id").orderBy("date")
 
 
@@ -64,6 +66,17 @@ def returns(star: Star) -> DataFrame:
     return known.select("company_id", "date", "daily_return")
 
 
+def with_latest(bars: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """`bars` with the `column` of their company's latest change on or before their `date`.
+
+    `changes` has at most one row per company and date, and no null in `column`. Both inputs go
+    through one window, where a range join would pair every bar with every change.
+    """
+    timeline = union_all([bars.withColumn("is_bar", F.lit(True)), changes])
+    carried = timeline.withColumn(column, F.last(column, ignorenulls=True).over(by_date()))
+    return carried.where("is_bar").select(*bars.columns, column)
+
+
 def pack(rows: DataFrame, *columns: str, per_company: Sequence[str] = ()) -> DataFrame:
     """One row per company, in which `date` and each of `columns` is an array in date order."""
     points = F.sort_array(F.collect_list(F.struct("date", *columns))).alias("points")

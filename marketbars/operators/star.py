@@ -45,10 +45,12 @@ class Star:
         return Star(facts, self.companies, self.dates.where(F.col("date").between(first, last)))
 
     def in_month_of(self, day: dt.date) -> Star:
+        """The whole calendar month of `day`, later days included."""
         _, days = calendar.monthrange(day.year, day.month)
         return self.between(day.replace(day=1), day.replace(day=days))
 
     def in_year_of(self, day: dt.date) -> Star:
+        """The whole calendar year of `day`, later days included."""
         return self.between(dt.date(day.year, 1, 1), dt.date(day.year, 12, 31))
 
     def for_symbols(self, symbols: Sequence[str]) -> Star:
@@ -71,7 +73,9 @@ class Star:
 
     def histories(self) -> DataFrame:
         """`dated_facts` with all facts of a company in one partition."""
-        return replace(self, facts=partition_by(self.facts, "company_id")).dated_facts()
+        # Joins imply this filter. Stated here, it lets all branches of a query share one shuffle.
+        facts = self.facts.where("company_id IS NOT NULL")
+        return replace(self, facts=partition_by(facts, "company_id")).dated_facts()
 
     def with_company(self, rows: DataFrame, *company_columns: str) -> DataFrame:
         """`rows` with columns of their company.

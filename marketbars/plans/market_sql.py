@@ -1,6 +1,7 @@
 """What the market plans return, restated in DuckDB SQL. Pairs are found by brute force."""
 
 from marketbars.plans.common_sql import BARS, MILLIONS, STAR, mean
+from marketbars.plans.dimensions_sql import COMPANY_ATTRIBUTE_HISTORY
 
 _PEERS = f"""{BARS},
 peers AS (
@@ -51,6 +52,20 @@ SELECT year, ['industry', 'sector', NULL, 'market'][1 + grouping(sector, industr
 FROM star GROUP BY year, ROLLUP (sector, industry)
 """
 
+SECTOR_PERFORMANCE_AS_CLASSIFIED = f"""
+WITH {STAR}, versions AS ({COMPANY_ATTRIBUTE_HISTORY}),
+classified AS (
+    SELECT s.* REPLACE (CASE WHEN version IS NULL THEN s.sector ELSE v.sector END AS sector),
+           s.sector AS todays
+    FROM star s LEFT JOIN versions v ON v.symbol = s.symbol AND CAST(valid_from AS DATE) <= date
+                                    AND (is_current OR CAST(valid_to AS DATE) > date)
+)
+SELECT year, month, sector, count(*) AS bars,
+       count(*) FILTER (sector IS DISTINCT FROM todays) AS reclassified_bars,
+       {mean("price_change", 4)} AS avg_daily_change, {MILLIONS} AS total_volume_millions
+FROM classified GROUP BY ALL
+"""
+
 WEEKDAY_SEASONALITY = f"""
 WITH {STAR}
 SELECT sector, count(*) AS bars,

@@ -67,6 +67,11 @@ def trading_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.trading_day_gaps(read_star(spark, data_dir))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols to fetch again, and whether their recent or their full history is needed."""
+    return audits.backfill_requests(read_star(spark, data_dir))
+
+
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each company lags the market, and whether its fetches keep failing."""
     responses = read_input(spark, data_dir, PRICE_RESPONSES)

@@ -147,6 +147,16 @@ FROM steps JOIN (SELECT DISTINCT date FROM star) ON date > before AND date < aft
 GROUP BY symbol, before
 """
 
+BACKFILL_REQUESTS = f"""
+WITH {STAR},
+days AS (SELECT date, row_number() OVER (ORDER BY date DESC) AS age FROM star GROUP BY date),
+starts AS (SELECT symbol, min(date) AS first_day FROM star GROUP BY symbol)
+SELECT symbol, CAST(count(*) AS INTEGER) AS missing_days, min(date) AS missing_since,
+       CASE WHEN max(age) <= 100 THEN 'recent' ELSE 'full' END AS history
+FROM (FROM starts JOIN days ON date > first_day) ANTI JOIN star USING (symbol, date) GROUP BY symbol
+UNION ALL SELECT symbol, NULL, NULL, 'full' FROM dim_company ANTI JOIN starts USING (symbol)
+"""
+
 SYMBOL_FRESHNESS = f"""
 WITH {STAR},
 latest AS (

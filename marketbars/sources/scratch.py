@@ -19,6 +19,7 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks share a machine and a JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 

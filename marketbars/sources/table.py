@@ -87,6 +87,7 @@ class Table:
         return sorted(write for write in finished if up_to is None or write <= up_to)
 
     def has_write(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return any(write.label == label for write in self.writes())
 
     def path_of(self, write: Write) -> str:
@@ -107,6 +108,7 @@ class Table:
         return parts
 
     def partitions(self) -> set[dt.date | None]:
+        """The partitions that exist, found without reading any rows."""
         return {part.partition for part in self.parts()}
 
     def obsolete_folders(self) -> list[str]:
@@ -128,6 +130,7 @@ class Table:
         )
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows in the given folders; an empty frame with all columns if there are none."""
         columns = self.spec.stored_columns
         paths = [literal_glob(f"{self.folder.path}/{part.path}") for part in parts]
         if not paths:

@@ -139,7 +139,8 @@ def _log_new_responses(fetch_log: Table, responses: DataFrame, label: str) -> No
     checked = with_status(responses).selectExpr(*FETCH_LOG.columns, "date(fetched_at) AS day")
     with cached(checked.distinct()) as offered:
         known = fetch_log.read(distinct_dates(offered, "day"))
-        fetch_log.append(absent_from(offered, known, ["response_id"]), label)
+        new = absent_from(offered, known, ["response_id"])
+        fetch_log.append(new.hint("rebalance", "day"), label)
 
 
 def _join_bursts(bursts: DataFrame) -> DataFrame:

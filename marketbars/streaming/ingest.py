@@ -35,10 +35,9 @@ def ingest_files(
 def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Load one batch of raw files. Doing so again under the same label changes nothing."""
     dates = warehouse.dates.read()
-    entries = bars.with_measures(bars.judge_documents(bars.as_documents(files)))
-    entries = entries.withColumn(
-        "reason", F.coalesce("reason", F.when(facts.is_oversized(), "out_of_range"))
-    )
+    judged = bars.with_measures(bars.judge_documents(bars.as_documents(files)))
+    reason = F.coalesce("reason", F.when(facts.is_oversized(), "out_of_range"))
+    entries = bars.without_valid_texts(judged.withColumn("reason", reason))
     usable = entries.where("reason IS NULL").selectExpr(
         "symbol", "sale_date", "modified_at", "path", "run_date", *MEASURES
     )
@@ -70,4 +69,5 @@ def _set_aside(warehouse: Warehouse, entries: DataFrame, keyed: DataFrame, label
     )
     table = warehouse.table(SET_ASIDE_ENTRIES)
     if not table.has_write(label):
-        table.append(union_all([entries.where("reason IS NOT NULL"), unmatched]), label)
+        rejected = union_all([entries.where("reason IS NOT NULL"), unmatched])
+        table.append(rejected.hint("rebalance"), label)

@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.functions.money import exact_mean, in_millions
 from marketbars.operators.star import Star
 from marketbars.schemas import TableSpec
+from marketbars.session import settings
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SECTOR_TOTALS = TableSpec(
     "sector_totals",
     {
@@ -43,4 +46,9 @@ def keep_sector_totals(
         )
     )
     store = warehouse.table(SECTOR_TOTALS).replace
-    return start(warehouse, SECTOR_TOTALS.name, totals, store, every, output_mode="complete")
+
+    # A stream keeps the partitions it started with, and each saves its state in every batch.
+    spark = star.facts.sparkSession
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    with settings(spark, {_PARTITIONS: str(partitions)}):
+        return start(warehouse, SECTOR_TOTALS.name, totals, store, every, output_mode="complete")

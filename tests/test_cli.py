@@ -9,7 +9,7 @@ import pytest
 
 from marketbars import schemas
 from marketbars.cli import build_parser, main
-from marketbars.session import open_session
+from marketbars.session import open_session, settings
 from marketbars.sources.database import URL_SETTING, open_database
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming import feed_health, quotes, sector_totals
@@ -24,7 +24,6 @@ from tests.support import (
     raw_entry,
     response,
     rows_of,
-    settings,
     star_rows,
     write_inputs,
 )

@@ -88,7 +88,7 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, data_dir
     points = table[list(segments.FEATURES)].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(table.cluster) == set(range(5))
-    assert scatter(points, table.cluster.to_numpy()) <= 1.15 * least_scatter(points)
+    assert scatter(points, table.cluster.to_numpy()) <= 1.05 * least_scatter(points)
 
 
 @pytest.mark.parametrize("prices", [[], [5], [5, 5, 9], [5] * 30 + [6, 7, 8, 9]])
@@ -144,7 +144,7 @@ def test_planted_feed_errors_outrank_sound_bars(spark):
     assert all(one.score >= other.score for one, other in itertools.pairwise(ranked))
     suspects = {row.symbol: row.main_signal for row in ranked[:24] if row.date == date}
     assert suspects.pop("S00") in ("close_spike", "wide_range")
-    assert suspects == {"S01": "odd_volume", "S02": "contradiction", "S03": "unusable_value"}
+    assert suspects == {"S01": "odd_volume", "S02": "impossible_value", "S03": "missing_value"}
 
 
 def test_planted_factors_are_recovered_from_histories_of_different_lengths(spark):

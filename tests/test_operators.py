@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import balance, changes, graph, keys, rows
-from tests.support import rows_of, settings
+from marketbars.session import settings
+from tests.support import rows_of
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

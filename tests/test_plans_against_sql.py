@@ -76,6 +76,7 @@ UNORDERED = {
     quality.reconcile_staged_bars: quality_sql.RECONCILE_STAGED_BARS,
     quality.bar_revisions: quality_sql.BAR_REVISIONS,
     quality.trading_day_gaps: quality_sql.TRADING_DAY_GAPS,
+    quality.backfill_requests: quality_sql.BACKFILL_REQUESTS,
     quality.symbol_freshness: quality_sql.SYMBOL_FRESHNESS,
     quality.bar_consistency_audit: quality_sql.BAR_CONSISTENCY_AUDIT,
     trends.daily_returns: trends_sql.DAILY_RETURNS,
@@ -93,6 +94,7 @@ UNORDERED = {
     market.sector_top_movers: market_sql.SECTOR_TOP_MOVERS,
     market.market_breadth: market_sql.MARKET_BREADTH,
     market.sector_industry_rollup: market_sql.SECTOR_INDUSTRY_ROLLUP,
+    market.sector_performance_as_classified: market_sql.SECTOR_PERFORMANCE_AS_CLASSIFIED,
     market.weekday_seasonality: market_sql.WEEKDAY_SEASONALITY,
     market.sector_index: market_sql.SECTOR_INDEX,
     market.market_beta: market_sql.MARKET_BETA,

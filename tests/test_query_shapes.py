@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from marketbars.analytics import dashboard, reports, trends
 from marketbars.operators import balance, bars, facts
 from marketbars.schemas import RAW_FILES, STAGED_BARS
+from marketbars.session import settings
 from marketbars.sources.inputs import read_input, read_star
-from tests.support import day, frame, settings, staged_bar
+from tests.support import day, frame, staged_bar
 
 
 @pytest.fixture(autouse=True)

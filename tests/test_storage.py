@@ -13,11 +13,12 @@ from pyspark.sql import DataFrameWriter
 from marketbars.errors import MissingRunError, SettingError
 from marketbars.jobs import mirror
 from marketbars.schemas import STAGED_BARS, TableSpec
+from marketbars.session import settings
 from marketbars.sources import database, scratch
 from marketbars.sources.inputs import read_star
 from marketbars.sources.json_files import read_json_files
 from marketbars.sources.table import Table
-from tests.support import day, frame, rows_of, settings, staged_bar
+from tests.support import day, frame, rows_of, staged_bar
 
 NOTES = TableSpec("notes", {"day": "date", "text": "string"}, partition="day")
 FIRST, SECOND = day("2026-06-01"), day("2026-06-02")

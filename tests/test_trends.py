@@ -6,9 +6,20 @@ import numpy as np
 import pytest
 
 from marketbars.analytics import market, peers, trends
+from marketbars.jobs.companies import COMPANY_HISTORY
 from marketbars.plans import market_sql
 from marketbars.sources.inputs import read_star
-from tests.support import assert_matches_sql, day, history, make_star, rows_of, stored_bar, weekdays
+from tests.support import (
+    assert_matches_sql,
+    day,
+    frame,
+    history,
+    make_star,
+    moment,
+    rows_of,
+    stored_bar,
+    weekdays,
+)
 
 
 def test_constant_closes_show_no_movement_at_all(spark):
@@ -43,6 +54,18 @@ def test_closes_are_restated_for_later_splits_and_reverse_splits(spark):
     assert [row.adjusted_close for row in adjusted] == pytest.approx([75, 90, 103, 207, 100])
 
 
+def test_a_bar_counts_for_the_sector_in_force_at_the_end_of_its_day(spark):
+    star = make_star(spark, {"A": history([10] * 5)}, {"A": {"sector": "Today"}})
+    changes = [("2025-01-07 09:00", "Brief"), ("2025-01-07 23:00", "Food"), ("2025-01-10", None)]
+    versions = [
+        {"symbol": "A", "version": number, "valid_from": moment(at), "sector": sector}
+        for number, (at, sector) in enumerate(changes, start=1)
+    ]
+    months = market.performance_as_classified(star, frame(spark, COMPANY_HISTORY, versions))
+    counts = rows_of(months, "sector", "bars", "reclassified_bars")
+    assert counts == [(None, 1, 1), ("Food", 3, 3), ("Today", 1, 0)]
+
+
 def test_peers_do_not_depend_on_how_a_group_is_cut_into_blocks(spark, awkward_dir):
     star = read_star(spark, awkward_dir)
     pairs = peers.correlated_peers(star, block_size=2)
