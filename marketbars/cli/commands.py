@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from marketbars.analytics import audits
 from marketbars.cli.views import open_view
 from marketbars.errors import ConstraintError
 from marketbars.jobs import companies, publish
-from marketbars.jobs.compaction import compact_facts
+from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.daily import Retries, run_day
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
@@ -178,7 +179,7 @@ def show(
 
 def sql(warehouse: Warehouse, statement: str, rows: int, output: str | None) -> None:
     """Answer a question of your own."""
-    warehouse.register_views()
+    warehouse.register_views(re.findall(r"\w+", statement.lower()))
     _present(warehouse.spark.sql(statement), rows, output)
 
 
@@ -188,9 +189,9 @@ def verify(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Pack the fact table's small files, and print the folders that are no longer needed."""
-    compact_facts(warehouse)
-    for table in (warehouse.raw.table, warehouse.processed.table, *warehouse.star_tables):
+    """Pack every table's small files, and print the folders that are no longer needed."""
+    for table in warehouse.tables().values():
+        compact_table(table)
         for folder in table.obsolete_folders():
             print(folder)
 

@@ -40,7 +40,7 @@ _LISTED = (
     _option("--output", "write the whole result to this new Parquet folder instead of printing"),
     _option("endpoint", "what to ask for", choices=("prices", "companies")),
     _option("view", "one of: %(choices)s", choices=VIEW_NAMES, metavar="view"),
-    _option("statement", "Spark SQL over dim_date, dim_company and fact_stock_prices"),
+    _option("statement", "Spark SQL over any of the warehouse's tables"),
 )
 
 OPTIONS = {flag.lstrip("-").replace("-", "_"): (flag, settings) for flag, settings in _LISTED}

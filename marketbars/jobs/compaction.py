@@ -1,4 +1,4 @@
-"""Packing the small files that daily loads leave in the fact table."""
+"""Packing the small files that daily loads and streams leave behind."""
 
 from __future__ import annotations
 
@@ -6,22 +6,26 @@ import datetime as dt
 import logging
 from collections import Counter
 
-from marketbars.schemas import FACTS
-from marketbars.sources.warehouse import Warehouse
+from marketbars.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def compact_facts(warehouse: Warehouse, most_writes: int = 1) -> list[dt.date]:
-    """Rewrite the quarters whose facts stem from more than `most_writes` writes; return them.
+def compact_table(table: Table, most_writes: int = 1) -> set[dt.date | None]:
+    """Rewrite the partitions whose rows stem from more than `most_writes` writes; return them.
 
-    Every load adds files that span all companies. Afterwards each file holds a range of companies,
-    so one company's history is read from one file per quarter. No fact changes.
+    No row changes. Each file of a sorted table then holds one range of its order, so that, for
+    instance, a company's history is read from one file per quarter instead of one per load.
     """
-    writes = Counter(part.partition for part in warehouse.facts.parts() if part.partition)
-    scattered = sorted(quarter for quarter, count in writes.items() if count > most_writes)
+    spec = table.spec
+    writes = Counter(part.partition for part in table.parts())
+    scattered = {partition for partition, count in writes.items() if count > most_writes}
     if scattered:
-        packed = warehouse.facts.read(scattered).repartitionByRange(FACTS.partition, "company_id")
-        warehouse.facts.rewrite(packed, "compaction")
-    log.info("compacted %d of %d quarters", len(scattered), len(writes))
+        rows = table.read(scattered)
+        if spec.sort_by:
+            packed = rows.repartitionByRange(*spec.partition_columns, *spec.sort_by)
+        else:
+            packed = rows.hint("rebalance", *spec.partition_columns)
+        table.rewrite(packed, "compaction")
+        log.info("compacted %d of %d partitions of %s", len(scattered), len(writes), spec.name)
     return scattered

@@ -75,16 +75,17 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
 
 def describe_star(warehouse: Warehouse) -> DataFrame:
     """One row per column of the star schema: its place, whether it is required, and its nulls."""
-    return union_all(_describe(table) for table in warehouse.star_tables)
+    stored = warehouse.tables()
+    return union_all(_describe(stored[table.spec.name]) for table in warehouse.star_tables)
 
 
 def _describe(table: Table) -> DataFrame:
-    definition = table.definition()
+    spec = table.spec
     columns = (
-        f"""struct('{definition["name"]}' AS table_name, '{name}' AS column_name,
-                   {position} AS position, {name in definition["required"]} AS required,
+        f"""struct('{spec.name}' AS table_name, '{name}' AS column_name,
+                   {position} AS position, {name in spec.required} AS required,
                    count(*) AS row_count, count(*) - count({name}) AS null_count)"""
-        for position, name in enumerate(definition["columns"], start=1)
+        for position, name in enumerate(spec.columns, start=1)
     )
     counted = table.read().agg(F.expr(f"array({', '.join(columns)}) AS described"))
     return counted.select(F.inline("described"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketbars.analytics import audits
 from marketbars.concurrency import together
 from marketbars.jobs import daily, drill, load
-from marketbars.jobs.compaction import compact_facts
+from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.extract import pack_files
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
@@ -121,7 +121,7 @@ def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged runs, pack the quarters they scatter, and show each day's control totals."""
     warehouse = warehouse_awaiting_load(spark, data_dir)
     load.load_waiting_runs(warehouse)
-    compact_facts(warehouse)
+    compact_table(warehouse.facts)
     return audits.control_totals(warehouse.star())
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,20 @@ class TableSpec:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return (self.partition,) if self.partition else ()
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        def frozen(value: object) -> object:
+            return tuple(map(frozen, value)) if isinstance(value, list) else value
+
+        return cls(**{name: frozen(value) for name, value in json.loads(text).items()})
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping from column name to Spark type."""

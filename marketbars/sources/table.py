@@ -2,7 +2,7 @@
 
     fact_stock_prices/
         write=000001-replace-import/trade_quarter=2026-04-01/part-...parquet
-        write=000002-append-2026-05-25/trade_quarter=2026-04-01/part-...parquet
+        write=000002-append-run-2026-05-25/trade_quarter=2026-04-01/part-...parquet
 
 Readers take only the folders in which Spark has left its `_SUCCESS` marker, so a write counts
 whole or not at all, also on object stores. No file is ever changed or removed, so a DataFrame keeps
@@ -13,10 +13,10 @@ may write to a table at a time; its threads may do so side by side if they keep
 from __future__ import annotations
 
 import datetime as dt
-import json
 import threading
+from collections import defaultdict
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -75,11 +75,7 @@ class Table:
     def create(self) -> None:
         """Record the table's columns and constraints, unless the table exists already."""
         if not self.folder.exists(_DEFINITION):
-            self.folder.create_text(_DEFINITION, json.dumps(asdict(self.spec), indent=2))
-
-    def definition(self) -> dict:
-        """The columns and constraints with which the table was created."""
-        return json.loads(self.folder.read_text(_DEFINITION))
+            self.folder.create_text(_DEFINITION, self.spec.to_json())
 
     def writes(self, up_to: Write | None = None) -> list[Write]:
         """The finished writes, all of them or up to a given one; oldest first."""
@@ -96,10 +92,11 @@ class Table:
 
     def parts(self, up_to: Write | None = None) -> list[Part]:
         """The folders that make up the table, now or just after a given write; oldest first."""
+        finished, written = self.writes(up_to), self._parts_by_write()
         parts: list[Part] = []
         rewritten: set[dt.date | None] = set()
-        for write in reversed(self.writes(up_to)):
-            own = self._parts_of(write)
+        for write in reversed(finished):
+            own = written[write]
             parts[:0] = [part for part in own if part.partition not in rewritten]
             if write.mode == REPLACE:
                 break
@@ -164,28 +161,36 @@ class Table:
     def _next_write(self, mode: str, label: str) -> Write:
         # Unfinished writes count too: their folders may hold rows and must never be used again.
         with _NUMBERING:
+            self.create()
             last = max((write.number for write in self._started_writes()), default=0)
             write = Write(last + 1, mode, label)
             self.folder.make(write.name)
         return write
 
-    def _parts_of(self, write: Write) -> list[Part]:
-        if self.spec.partition is None:
-            return [Part.from_path(write.name)]
-        pattern = f"{literal_glob(write.name)}/{self.spec.partition}=*"
-        return [Part.from_path(path) for path in self.folder.glob(pattern)]
+    def _parts_by_write(self) -> dict[Write, list[Part]]:
+        pattern = "/".join(f"{name}=*" for name in ("write", *self.spec.partition_columns))
+        written = defaultdict(list)
+        for part in map(Part.from_path, self.folder.glob(pattern)):
+            written[part.write].append(part)
+        return written
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         spec = self.spec
-        partition = [spec.partition] if spec.partition else []
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.stored_columns.items())
         )
         if spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *spec.sort_by)
+            rows = rows.sortWithinPartitions(*spec.partition_columns, *spec.sort_by)
         writer = rows.write.mode("append").format(spec.file_format).options(**spec.options)
-        return writer.option(MARK_SUCCESS, "true").partitionBy(*partition)
+        return writer.option(MARK_SUCCESS, "true").partitionBy(*spec.partition_columns)
 
     def _write(self, rows: DataFrame, write: Write) -> Write:
         self._writer(rows).save(self.path_of(write))
         return write
+
+
+def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+    """The tables that exist under `root` by name, each as it was defined when it was created."""
+    folder = Folder(spark, root)
+    definitions = map(folder.read_text, folder.glob(f"*/{_DEFINITION}"))
+    return {spec.name: Table(spark, root, spec) for spec in map(TableSpec.from_json, definitions)}

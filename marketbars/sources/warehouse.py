@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, TableSpec
 from marketbars.sources.fact_table import FactTable
-from marketbars.sources.table import Table
+from marketbars.sources.table import Table, stored_tables
 from marketbars.sources.zones import ProcessedZone, RawZone
 
 
@@ -21,8 +22,13 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
+        """The table that `spec` describes. It reads as empty until it is first written."""
         return Table(self.spark, self.root, spec)
 
+    def tables(self) -> dict[str, Table]:
+        """All tables that exist, by name."""
+        return stored_tables(self.spark, self.root)
+
     @cached_property
     def raw(self) -> RawZone:
         return RawZone(self.spark, self.root)
@@ -53,7 +59,9 @@ class Warehouse:
         facts = self.facts.read()
         return Star(facts, companies=self.companies.read(), dates=self.dates.read())
 
-    def register_views(self) -> None:
-        """Make the star schema, as it is now, available to `spark.sql` under its table names."""
-        for table in reversed(self.star_tables):
-            table.read().createOrReplaceTempView(table.spec.name)
+    def register_views(self, names: Container[str] | None = None) -> None:
+        """Make all tables, or the named ones, available to `spark.sql` as they are now."""
+        # In this order the facts are read before their dimensions, as in `star`.
+        for name, table in sorted(self.tables().items(), reverse=True):
+            if names is None or name in names:
+                table.read().createOrReplaceTempView(name)

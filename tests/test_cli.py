@@ -79,6 +79,7 @@ def test_from_responses_to_reports(spark, warehouse, run, table, tmp_path):
 
     assert "|1.75 " in run("report", "--today", TUESDAY)
     assert "23.50" in run("sql", "SELECT sum(close_price) FROM fact_stock_prices")
+    assert "transform" in run("sql", "SELECT stage FROM stage_log WHERE status = 'failed'")
     assert TUESDAY in run("show", "headline-figures")
     assert "AAA" not in run("show", "best-performers", "--today", TUESDAY, "--symbols", "BBB")
     run("show", "daily-returns", "--output", tmp_path / "returns")

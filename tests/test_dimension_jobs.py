@@ -5,7 +5,7 @@ from __future__ import annotations
 from marketbars.analytics import audits
 from marketbars.jobs import companies, setup
 from marketbars.operators.star import Star
-from marketbars.schemas import COMPANY_RESPONSES, REJECTED_COMPANIES
+from marketbars.schemas import COMPANY_RESPONSES, DIM_COMPANY, DIM_DATE, FACTS, REJECTED_COMPANIES
 from tests.support import company_response, day, frame, moment, rows_of
 
 
@@ -22,10 +22,12 @@ def test_a_second_setup_changes_nothing(spark, warehouse):
     assert [rows_of(table.read()) for table in warehouse.star_tables] == before
     assert list(map(len, before)) == [4018, 2, 0]
 
-    definition = warehouse.facts.definition()
-    assert definition["unique"] == [["price_id"], ["date_id", "company_id"]]
-    assert definition["foreign_keys"] == {"date_id": "dim_date", "company_id": "dim_company"}
-    assert warehouse.companies.definition()["max_lengths"]["symbol"] == 10
+    declared = {name: table.spec for name, table in warehouse.tables().items()}
+    specs = (DIM_DATE, DIM_COMPANY, FACTS, REJECTED_COMPANIES)
+    assert declared == {spec.name: spec for spec in specs}
+    assert declared[FACTS.name].unique == (("price_id",), ("date_id", "company_id"))
+    assert declared[FACTS.name].foreign_keys == {"date_id": "dim_date", "company_id": "dim_company"}
+    assert declared[DIM_COMPANY.name].max_lengths["symbol"] == 10
 
 
 def test_the_calendar_grows_at_both_ends_without_renumbering(warehouse):

@@ -12,7 +12,7 @@ import pytest
 from marketbars.analytics import audits
 from marketbars.errors import ConstraintError, MissingRunError
 from marketbars.jobs import drill
-from marketbars.jobs.compaction import compact_facts
+from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.load import (
     LoadReport,
@@ -171,11 +171,11 @@ def test_compaction_packs_scattered_quarters_and_changes_no_fact(stocked):
     load_waiting_runs(stocked, NewBars.MISSING_KEYS)
     before, marks = rows_of(stocked.facts.read()), stocked.facts.marks(stocked.dates.read())
 
-    assert compact_facts(stocked) == [day("2026-04-01")]
+    assert compact_table(stocked.facts) == {day("2026-04-01")}
     assert rows_of(stocked.facts.read()) == before
     assert stocked.facts.marks(stocked.dates.read()) == marks
     assert len(stocked.facts.parts()) == len(stocked.facts.obsolete_folders()) == 2
-    assert compact_facts(stocked) == []
+    assert not compact_table(stocked.facts)
 
 
 def test_the_summary_follows_loads_and_corrections_and_leaves_other_months_alone(spark, stocked):

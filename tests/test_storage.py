@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 
 from marketbars.errors import MissingRunError, SettingError
 from marketbars.jobs import mirror
+from marketbars.jobs.compaction import compact_table
 from marketbars.schemas import STAGED_BARS, TableSpec
 from marketbars.session import settings
 from marketbars.sources import database, scratch
@@ -67,6 +70,18 @@ def test_a_failed_write_changes_nothing_and_becomes_obsolete(spark, table):
     assert obsolete == [superseded.name, "write=000003-rewrite-failed"]
 
 
+@pytest.mark.parametrize("spec", [NOTES, replace(NOTES, partition=None)])
+def test_after_compaction_the_rows_outlive_the_obsolete_folders(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.append(notes(spark, (FIRST, "a"), (None, "b")), "one")
+    table.append(notes(spark, (FIRST, "c"), (None, "d"), (SECOND, "e")), "two")
+    before = rows_of(table.read())
+    assert compact_table(table) and table.obsolete_folders()
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder)
+    assert rows_of(table.read()) == before
+
+
 def test_processed_csv_keeps_symbols_and_doubles_exactly(spark, warehouse):
     symbols = ["0700", "NULL", " pad ", "A,B", 'Q"T', "L\nF", "#1", "A\\", ""]
     values = {"open_price": 0.1 + 0.2, "high_price": math.inf, "low_price": None}
