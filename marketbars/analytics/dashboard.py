@@ -68,10 +68,12 @@ def selection_histories(star: Star, selections: DataFrame) -> DataFrame:
     """
     picks = split_groups(_picks(selections), ["symbol"], "selection_id", _SELECTIONS_PER_BLOCK)
     chosen = star.companies.join(picks.select("symbol", "blocks").distinct(), "symbol")
-    copies = replace(star, companies=chosen).with_company(star.dated_facts(), "symbol", "blocks")
-    copies = copies.select(*_HISTORY, F.expr("explode(sequence(0, blocks - 1)) AS block"))
+    histories = replace(star, companies=chosen).with_company(star.dated_facts(), "symbol", "blocks")
     return (
-        copies.join(picks, ["symbol", "block"])
+        histories.select(*_HISTORY, F.expr("explode(sequence(0, blocks - 1)) AS block"))
+        # Should Spark broadcast the picks, nothing else would move the copies apart.
+        .repartition("symbol", "block")
+        .join(picks, ["symbol", "block"])
         .select("selection_id", *_HISTORY)
         .orderBy("selection_id", "date", "symbol")
     )

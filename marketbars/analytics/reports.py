@@ -1,8 +1,8 @@
 """The five standing reports.
 
-Facts are reduced per company before the company dimension is joined, so what is shuffled grows with
-the number of companies and not with the length of their histories. Descending orders put nulls
-first, and ties are settled by the report's key.
+Each task adds its facts up per company before anything is shuffled, and the company dimension is
+joined to those totals alone. Descending orders put nulls first, and ties are settled by the
+report's key.
 """
 
 from __future__ import annotations

@@ -218,8 +218,8 @@ def watch_entries(warehouse: Warehouse, inbox: str, every: str | None) -> None:
 
 def watch_facts(warehouse: Warehouse, inbox: str, every: str | None) -> None:
     """Keep monthly sector performance current as files of new facts arrive."""
-    facts = read_inbox(warehouse.spark, inbox, FACTS)
-    star = Star(facts, warehouse.companies.read(), warehouse.dates.read())
+    dates, listed = warehouse.dimensions()
+    star = Star(read_inbox(warehouse.spark, inbox, FACTS), listed, dates)
     _wait_for(sector_totals.keep_sector_totals(warehouse, star, every))
 
 

@@ -68,8 +68,8 @@ def load_bars(
     warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars
 ) -> LoadReport:
     """`load_run` for clean bars from any source."""
-    dates = warehouse.dates.read()
-    keyed = facts.look_up_keys(bars, dates, warehouse.companies.read())
+    dates, companies = warehouse.dimensions()
+    keyed = facts.look_up_keys(bars, dates, companies)
     if rule == NewBars.AFTER_MARK:
         marks = warehouse.facts.marks(dates)
         due = keyed.where(facts.is_after(marks.last_date))

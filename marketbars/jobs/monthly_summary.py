@@ -65,8 +65,8 @@ def refresh_monthly_summary(warehouse: Warehouse, up_to: Write | None = None) ->
 
 
 def _summarise(warehouse: Warehouse, parts: list[Part], are_new: bool = False) -> DataFrame:
-    facts = warehouse.facts.read_parts(parts)
-    star = Star(facts, warehouse.companies.read(), warehouse.dates.read())
+    dates, companies = warehouse.dimensions()
+    star = Star(warehouse.facts.read_parts(parts), companies, dates)
     months = (
         star.dated_facts("year", "month", "trunc(date, 'month') AS month_start")
         .groupBy("company_id", *_MONTH)

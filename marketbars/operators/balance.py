@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.sources.scratch import materialize
+
 # All sizes are compressed bytes on storage.
 _WORTH_A_TASK = 96 << 10
 _ROW_GROUP_OF_NUMBERS = 4 << 20
@@ -60,11 +62,12 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
 def split_groups(rows: DataFrame, group: Sequence[str], member: str, size: int) -> DataFrame:
     """Spread each group over `blocks` blocks of about `size` rows; a row's own is `block`.
 
-    Only groups above that size are joined back, so the joined side is a fraction of `rows`.
+    Only groups above that size are joined back. They are counted at once, so that Spark can see
+    how few they are before it decides whether to shuffle `rows`.
     """
     sizes = rows.groupBy(*group).agg(F.expr(f"CAST(ceil(count(*) / {size}) AS int) AS blocks"))
     return (
-        join_back(rows, sizes.where("blocks > 1"), group, "left")
+        rows.join(materialize(sizes.where("blocks > 1")), list(group), "left")
         .withColumn("blocks", F.expr("coalesce(blocks, 1)"))
         .withColumn("block", F.expr(f"CAST(pmod(xxhash64({member}), blocks) AS int)"))
     )

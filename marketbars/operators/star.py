@@ -7,7 +7,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import quarter_start
@@ -38,11 +38,16 @@ class Star:
     dates: DataFrame
 
     def between(self, first: dt.date, last: dt.date) -> Star:
-        """The star with only the dates from `first` to `last`. Other partitions are not read."""
-        facts = self.facts
+        """The star with only the dates from `first` to `last`.
+
+        Other partitions are not read. The ids of these dates are fetched at once, so that the scan
+        also skips the row groups of other days where facts lie in the order of their loads.
+        """
+        dates = self.dates.where(F.col("date").between(first, last))
+        facts = self.facts.where(_has_id_of(dates, "date_id"))
         if FACTS.partition in facts.columns:
             facts = facts.where(F.col(FACTS.partition).between(quarter_start(first), last))
-        return Star(facts, self.companies, self.dates.where(F.col("date").between(first, last)))
+        return Star(facts, self.companies, dates)
 
     def in_month_of(self, day: dt.date) -> Star:
         """The whole calendar month of `day`, later days included."""
@@ -63,7 +68,7 @@ class Star:
         Their ids are fetched at once. Facts are stored sorted by company, so the scan then skips
         nearly all row groups.
         """
-        chosen = has_id("company_id", (row[0] for row in companies.select("company_id").collect()))
+        chosen = _has_id_of(companies, "company_id")
         return Star(self.facts.where(chosen), self.companies.where(chosen), self.dates)
 
     def dated_facts(self, *calendar_columns: str) -> DataFrame:
@@ -98,3 +103,7 @@ class Star:
         traded = replace(self, facts=self.facts.select("date_id").distinct()).dated_facts()
         latest_first = F.sort_array(F.collect_list("date"), asc=False)
         return traded.select(F.posexplode(latest_first).alias("days_after", "date"))
+
+
+def _has_id_of(few_rows: DataFrame, id_column: str) -> Column:
+    return has_id(id_column, (number for (number,) in few_rows.select(id_column).collect()))

@@ -72,9 +72,13 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
 
+    def exists(self) -> bool:
+        """Whether the table has been created, which its first write also does."""
+        return self.folder.exists(_DEFINITION)
+
     def create(self) -> None:
         """Record the table's columns and constraints, unless the table exists already."""
-        if not self.folder.exists(_DEFINITION):
+        if not self.exists():
             self.folder.create_text(_DEFINITION, self.spec.to_json())
 
     def writes(self, up_to: Write | None = None) -> list[Write]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Container
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.errors import DataError
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, TableSpec
 from marketbars.sources.fact_table import FactTable
@@ -53,11 +54,22 @@ class Warehouse:
     def star_tables(self) -> tuple[Table, Table, Table]:
         return self.dates, self.companies, self.facts
 
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The dates and the companies as they are now.
+
+        Raises:
+            DataError: The warehouse has not been set up, so a load would drop every bar.
+        """
+        if not self.facts.exists():
+            raise DataError(f"{self.root} holds no star schema; set it up first")
+        return self.dates.read(), self.companies.read()
+
     def star(self) -> Star:
         """The star schema as it is now. Later writes do not show in it."""
         # Facts come first: dimensions only gain keys, so every fact read finds its own.
         facts = self.facts.read()
-        return Star(facts, companies=self.companies.read(), dates=self.dates.read())
+        dates, companies = self.dimensions()
+        return Star(facts, companies, dates)
 
     def register_views(self, names: Container[str] | None = None) -> None:
         """Make all tables, or the named ones, available to `spark.sql` as they are now."""

@@ -34,7 +34,7 @@ def ingest_files(
 
 def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Load one batch of raw files. Doing so again under the same label changes nothing."""
-    dates = warehouse.dates.read()
+    dates, companies = warehouse.dimensions()
     judged = bars.with_measures(bars.judge_documents(bars.as_documents(files)))
     reason = F.coalesce("reason", F.when(facts.is_oversized(), "out_of_range"))
     entries = bars.without_valid_texts(judged.withColumn("reason", reason))
@@ -42,7 +42,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
         "symbol", "sale_date", "modified_at", "path", "run_date", *MEASURES
     )
     firsts = first_per_key(usable, ["symbol", "sale_date"], ["modified_at", "path"])
-    keyed = facts.look_up_keys(firsts, dates, warehouse.companies.read())
+    keyed = facts.look_up_keys(firsts, dates, companies)
 
     with cached(entries), cached(keyed):
         loadable = keyed.where(facts.HAS_KEYS).withColumnRenamed("path", "source")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketbars.analytics import audits
-from marketbars.errors import ConstraintError, MissingRunError
+from marketbars.errors import ConstraintError, DataError, MissingRunError
 from marketbars.jobs import drill
 from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
@@ -22,8 +22,11 @@ from marketbars.jobs.load import (
     load_waiting_runs,
 )
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
+from marketbars.jobs.setup import import_star
 from marketbars.schemas import OVERSIZED_BARS, PENDING_FACTS, REFUSED_FACTS, STAGED_BARS
+from marketbars.sources.inputs import read_input, read_star
 from marketbars.sources.warehouse import Warehouse
+from marketbars.sources.zones import stored_runs
 from tests.support import date_id, day, frame, rows_of, staged_bar
 
 FRIDAY, MONDAY, TUESDAY = "2026-05-22", "2026-05-25", "2026-05-26"
@@ -92,6 +95,12 @@ def test_a_run_that_was_not_transformed_cannot_be_loaded(warehouse):
         load_run(warehouse, day(MONDAY))
 
 
+def test_a_warehouse_that_was_not_set_up_refuses_a_load(warehouse):
+    stage(warehouse, staged_bar(MONDAY, "AAA", MONDAY))
+    with pytest.raises(DataError, match="no star schema"):
+        load_run(warehouse, day(MONDAY))
+
+
 @pytest.mark.parametrize("by_correction", [False, True])
 def test_new_ids_exceed_a_highest_one_that_lies_in_an_old_quarter(stocked, by_correction):
     stage(stocked, staged_bar(MONDAY, "AAA", "2025-02-03"), staged_bar(TUESDAY, "AAA", TUESDAY))
@@ -178,6 +187,18 @@ def test_compaction_packs_scattered_quarters_and_changes_no_fact(stocked):
     assert not compact_table(stocked.facts)
 
 
+def test_every_job_writes_its_files_in_company_order(spark, warehouse, sample_dir):
+    import_star(warehouse, read_star(spark, sample_dir))
+    warehouse.processed.write(read_input(spark, sample_dir, STAGED_BARS))
+    load_run(warehouse, stored_runs(warehouse.processed)[-1])
+    compact_table(warehouse.facts)
+    merge_corrections(warehouse, warehouse.processed.read())
+    assert len(warehouse.facts.writes()) == 4
+    for path in Path(warehouse.facts.folder.path).rglob("*.parquet"):
+        ids = pq.ParquetFile(path).read(["company_id"])[0].to_pylist()
+        assert ids == sorted(ids)
+
+
 def test_the_summary_follows_loads_and_corrections_and_leaves_other_months_alone(spark, stocked):
     summary = stocked.table(MONTHLY_SUMMARY)
 

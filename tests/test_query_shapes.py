@@ -62,9 +62,10 @@ def test_a_trend_view_shuffles_the_facts_and_the_companies_once_each(stocked, vi
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
-def test_a_report_reads_only_its_partitions_and_columns(stocked):
+def test_a_report_reads_only_its_partitions_days_and_columns(stocked):
     scan = fact_scan(reports.best_performers(stocked.star(), day("2026-05-15")))
     assert re.search(r"PartitionFilters: \[.*trade_quarter#\d+ >= 2026-04-01", scan)
+    assert re.search(r"PushedFilters: \[.*In\(date_id", scan)
     assert scan.endswith("struct<date_id:bigint,company_id:bigint,price_change:decimal(10,2)>")
 
 
@@ -86,6 +87,14 @@ def test_documents_of_one_row_group_are_parsed_in_many_tasks_and_only_once(spark
     assert plan_of(valid).count("from_json") == plan_of(judged).count("from_json")
 
 
+def test_copies_of_a_popular_history_move_apart_even_if_selections_are_broadcast(spark, stocked):
+    selections = spark.range(1000).selectExpr("id AS selection_id", "array('AAA') AS symbols")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        histories = dashboard.selection_histories(stocked.star(), selections)
+        assert re.search(r"hashpartitioning\(symbol#\d+, block#.*REPARTITION", plan_of(histories))
+        assert histories.count() == 3000
+
+
 def test_the_partition_of_a_busy_key_is_split_when_its_total_is_joined_back(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id)", "if(id % 9 > 0, 0, id) AS key")
     joined = balance.join_back(rows, rows.groupBy("key").count(), ["key"], "left")
