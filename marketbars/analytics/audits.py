@@ -9,12 +9,12 @@ from marketbars.operators import facts
 from marketbars.operators.bars import BAR_VALUES, judge_entries, valid_bars
 from marketbars.operators.changes import count_changes
 from marketbars.operators.constraints import count_violations
-from marketbars.operators.keys import absent_from
+from marketbars.operators.keys import unstored_bars
 from marketbars.operators.responses import with_status
 from marketbars.operators.rows import last_per_key, union_all
 from marketbars.operators.series import by_date
 from marketbars.operators.star import Star, broadcast_days
-from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MEASURES
+from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, MEASURES
 
 # Change and range come from unrounded prices, so they may be a cent off the stored ones.
 _CONSISTENCY_RULES = {
@@ -85,7 +85,7 @@ def lost_bars(staged: DataFrame, star: Star) -> DataFrame:
                    WHEN sale_date > last_day THEN 'after_history'
                    ELSE 'gap' END AS kind"""
     return (
-        absent_from(keyed, star.facts, FACT_KEY)
+        unstored_bars(keyed, star.dated_facts("date AS sale_date"), "company_id")
         .join(spans, "company_id", "left")
         .selectExpr("symbol", "sale_date", "runs", "first_run_date", kind)
     )
@@ -113,7 +113,10 @@ def revised_bars(entries: DataFrame) -> DataFrame:
 
 
 def reconcile(staged: DataFrame, star: Star) -> DataFrame:
-    """Per day: the symbols whose latest staged bar equals the stored one, differs, or is alone."""
+    """Per day: the symbols whose latest staged bar equals the stored one, differs, or is alone.
+
+    Only the facts of days with a staged bar are compared; those of other days are just counted.
+    """
     latest = last_per_key(staged, ["symbol", "sale_date"], ["run_date"])
     keyed = facts.look_up_keys(latest, star.dates, star.companies)
     offered = facts.in_cents(keyed.withColumn("oversized", facts.is_oversized())).selectExpr(
@@ -124,18 +127,27 @@ def reconcile(staged: DataFrame, star: Star) -> DataFrame:
         "oversized",
         f"{facts.MEASURES_STRUCT} AS offered",
     )
-    stored = star.dated_facts().withColumn("stored", F.expr(facts.MEASURES_STRUCT))
+    staged_days = broadcast_days(staged.selectExpr("sale_date AS date").distinct())
+    stored = star.dated_facts().join(staged_days, "date")
     same_bar = F.expr("join_id = company_id AND sale_date = date AND is_known")
-    outcome = """CASE WHEN stored IS NULL THEN 'staged_only'
-                      WHEN offered IS NULL THEN 'stored_only'
-                      WHEN oversized OR offered != stored THEN 'different_bars'
-                      ELSE 'equal_bars' END AS outcome"""
-    outcomes = ("equal_bars", "different_bars", "staged_only", "stored_only")
-    return (
-        offered.join(stored, same_bar, "full")
-        .selectExpr("coalesce(date, sale_date) AS date", outcome)
-        .groupBy("date")
-        .agg(*(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes))
+    differs = f"oversized OR offered != {facts.MEASURES_STRUCT}"
+    compared = (
+        offered.join(stored, same_bar, "left")
+        .groupBy(F.col("sale_date").alias("date"))
+        .agg(
+            F.count("*").alias("staged"),
+            F.count("company_id").alias("on_both"),
+            F.expr(f"count(company_id) FILTER (WHERE {differs}) AS different"),
+        )
+    )
+    counted = star.dated_facts().groupBy("date").agg(F.count("*").alias("stored"))
+    days = compared.join(counted, "date", "full").fillna(0)
+    return days.selectExpr(
+        "date",
+        "on_both - different AS equal_bars",
+        "different AS different_bars",
+        "staged - on_both AS staged_only",
+        "stored - on_both AS stored_only",
     )
 
 

@@ -14,9 +14,9 @@ from marketbars.concurrency import together
 from marketbars.errors import ConstraintError
 from marketbars.operators import facts
 from marketbars.operators.balance import join_back
-from marketbars.operators.keys import absent_from
+from marketbars.operators.keys import unstored_bars
 from marketbars.operators.star import broadcast_days
-from marketbars.schemas import FACT_KEY, REFUSED_FACTS
+from marketbars.schemas import REFUSED_FACTS
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
 from marketbars.sources.zones import stored_runs
@@ -79,7 +79,7 @@ def load_bars(
             lambda: warehouse.facts.marks(dates),
             lambda: warehouse.facts.read_around(bars, dates),
         )
-        due = absent_from(keyed, stored, FACT_KEY)
+        due = unstored_bars(keyed, stored, "company_id")
 
     with cached(due):
         report = _check(due, run_date, marks.last_date)
@@ -88,6 +88,12 @@ def load_bars(
             new_facts = facts.as_new_facts(loadable, F.lit(marks.last_id))
             warehouse.facts.append(new_facts, _label(run_date))
     log.log(logging.WARNING if report.dropped else logging.INFO, "%s", report)
+    if report.loaded and report.loaded_up_to > run_date:
+        log.warning(
+            "run %s stored a bar of a later day; loads by mark now skip all up to %s",
+            run_date,
+            report.loaded_up_to,
+        )
     return report
 
 

@@ -18,6 +18,7 @@ FEATURES = ("log_price", "log_volume", "swing")
 _CELLS = 100
 _CELL_PASSES = 3
 
+
 def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
     """Per company: the logarithms of mean close and volume, and the median range over close."""
     profiles = (

@@ -40,6 +40,26 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.selectExpr(*key), list(key), "left_anti")
 
 
+def unstored_bars(bars: DataFrame, stored: DataFrame, owner: str) -> DataFrame:
+    """The bars whose `owner`, a company id or a symbol, has no stored row on their `sale_date`.
+
+    Runs overlap, so there are many stored days per owner to compare with. Each task packs them into
+    one bit each, 64 days to a row, and only those rows are shuffled or broadcast.
+    """
+    day = "unix_date(sale_date)"
+    days = stored.groupBy(owner, F.expr(f"bigint({day} >> 6) AS stretch")).agg(
+        F.expr(f"bit_or(1L << ({day} & 63)) AS stored_days")
+    )
+    # Bars without an owner match nothing, so they may as well spread over all tasks.
+    stretch = F.expr(f"nvl2({owner}, {day} >> 6, xxhash64(symbol))")
+    return (
+        bars.withColumn("stretch", stretch)
+        .join(days, [owner, "stretch"], "left")
+        .where(f"bit_get(stored_days, {day} & 63) IS DISTINCT FROM 1")
+        .selectExpr(*bars.columns)
+    )
+
+
 def has_id(id_column: str, ids: Iterable[int]) -> Column:
     """A filter that, unlike a join, reaches the scan and lets Parquet skip row groups."""
     listed = ", ".join(f"{number:d}L" for number in sorted(ids))

@@ -129,7 +129,8 @@ PROCESSED_ZONE = TableSpec(
         "mode": "FAILFAST",
         "dateFormat": "yyyy-MM-dd",
         "escape": '"',
-        "multiLine": "true",
+        # Pruning would hide a line with too few or too many fields.
+        "columnPruning": "false",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -49,8 +49,12 @@ class FactTable(Table):
         return Marks(last_date, last_id)
 
     def read_around(self, bars: DataFrame, dates: DataFrame) -> DataFrame:
-        """The stored facts of the days on which `bars` fall. Other partitions are not read."""
-        offered = bars.selectExpr("sale_date AS date").join(broadcast_days(dates), "date")
-        days = offered.select("date_id", "date").distinct().collect()
-        facts = self.read({quarter_start(day.date) for day in days})
-        return facts.where(has_id("date_id", (day.date_id for day in days)))
+        """The stored facts of the days on which `bars` fall, each with its `sale_date`.
+
+        Other partitions are not read.
+        """
+        calendar = broadcast_days(dates.selectExpr("date_id", "date AS sale_date"))
+        days = bars.select("sale_date").distinct().join(calendar, "sale_date").collect()
+        facts = self.read({quarter_start(day.sale_date) for day in days})
+        offered = has_id("date_id", (day.date_id for day in days))
+        return facts.where(offered).join(calendar, "date_id")

@@ -13,6 +13,9 @@ from marketbars.functions.money import nan_to_null
 from marketbars.schemas import MONEY_MEASURES, PROCESSED_ZONE, RAW_ZONE
 from marketbars.sources.table import Table
 
+# How a symbol's line breaks are written in CSV. The escape character itself comes first.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+
 
 class RawZone:
     """Price documents exactly as fetched.
@@ -38,7 +41,10 @@ class RawZone:
 
 
 class ProcessedZone:
-    """Clean bars that wait for the load, as CSV with a header."""
+    """Clean bars that wait for the load, as CSV with a header.
+
+    Each bar takes exactly one line, whatever its symbol holds, so that many tasks can share a file.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = Table(spark, root, PROCESSED_ZONE)
@@ -50,12 +56,17 @@ class ProcessedZone:
         """
         # CSV cannot tell empty text from null, and a bar always has a symbol.
         symbol = F.expr("coalesce(symbol, '')")
+        for character, escape in reversed(_ESCAPES.items()):
+            symbol = F.replace(symbol, F.lit(escape), F.lit(character))
         return _read_runs(self.table, run_dates).withColumn("symbol", symbol)
 
     def write(self, bars: DataFrame, run_dates: Collection[dt.date] = ()) -> None:
         """Replace the runs that `bars` belong to. The given runs exist even if they have no bar."""
-        plain = bars.withColumns({name: nan_to_null(name) for name in MONEY_MEASURES})
-        self.table.rewrite(plain, "bars", run_dates)
+        symbol = F.col("symbol")
+        for character, escape in _ESCAPES.items():
+            symbol = F.replace(symbol, F.lit(character), F.lit(escape))
+        measures = {name: nan_to_null(name) for name in MONEY_MEASURES}
+        self.table.rewrite(bars.withColumns({"symbol": symbol, **measures}), "bars", run_dates)
 
 
 def stored_runs(zone: RawZone | ProcessedZone) -> list[dt.date]:

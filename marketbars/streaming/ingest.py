@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.concurrency import together
 from marketbars.operators import bars, facts
-from marketbars.operators.keys import absent_from
+from marketbars.operators.keys import unstored_bars
 from marketbars.operators.rows import first_per_key, union_all
-from marketbars.schemas import FACT_KEY, MEASURES, REJECTED_ENTRIES
+from marketbars.schemas import MEASURES, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
@@ -51,7 +51,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
             lambda: warehouse.facts.read_around(loadable, dates),
             lambda: warehouse.facts.marks(dates),
         )
-        new_bars = absent_from(loadable, stored, FACT_KEY)
+        new_bars = unstored_bars(loadable, stored, "company_id")
         new_facts = facts.as_new_facts(new_bars, F.lit(marks.last_id))
         together(
             warehouse.spark,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions.calendar import trade_quarter
 from marketbars.operators.bars import judge_entries, valid_bars, with_measures
-from marketbars.operators.keys import absent_from
+from marketbars.operators.keys import unstored_bars
 from marketbars.operators.rows import distinct_dates, first_per_key, last_per_key
 from marketbars.schemas import MEASURES, STAGED_BARS, TableSpec
 from marketbars.sources.scratch import cached
@@ -52,7 +52,7 @@ def keep_first_bars(
         firsts = first_per_key(bars, list(_BAR), ["entry_id"])
         with cached(firsts.withColumn("trade_quarter", trade_quarter("sale_date"))) as offered:
             passed_on = table.read(distinct_dates(offered, "trade_quarter"))
-            new_bars = with_measures(absent_from(offered, passed_on, list(_BAR)))
+            new_bars = with_measures(unstored_bars(offered, passed_on, "symbol"))
             table.append(new_bars.hint("rebalance", "trade_quarter"), label)
 
     stream = valid_bars(judge_entries(entries), "entry_id")

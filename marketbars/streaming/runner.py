@@ -14,6 +14,8 @@ from marketbars.sources.folders import Folder
 from marketbars.sources.scratch import new_folder
 from marketbars.sources.warehouse import Warehouse
 
+_WORTH_A_FILE = 50_000
+
 
 def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The Parquet files that arrive in `folder`, which may be a pattern. None is too old."""
@@ -62,9 +64,13 @@ def replay(
     """
     spark = rows.sparkSession
     work = Folder(spark, new_folder(spark, f"{spec.name}-replay"))
-    number = _delivery_number(rows, arrival, spec.columns[arrival], deliveries)
-    waiting = spread(rows).withColumn("delivery", number)
-    waiting.write.partitionBy("delivery").parquet(f"{work.path}/waiting")
+    total, number = _cut_deliveries(rows, arrival, spec.columns[arrival], deliveries)
+    waiting = spread(rows).withColumn("delivery", number).write.partitionBy("delivery")
+    # Only a few tasks write each delivery, yet all cores are to read it.
+    rows_per_file = total // (deliveries * spark.sparkContext.defaultParallelism)
+    waiting.save(
+        f"{work.path}/waiting", "parquet", maxRecordsPerFile=max(rows_per_file, _WORTH_A_FILE)
+    )
     work.make("inbox")
     for delivery in range(deliveries):
         if work.exists(f"waiting/delivery={delivery}"):
@@ -72,10 +78,12 @@ def replay(
             start_stream(read_inbox(spark, f"{work.path}/inbox/*", spec)).awaitTermination()
 
 
-def _delivery_number(rows: DataFrame, arrival: str, arrival_type: str, count: int) -> Column:
-    """Numbers below `count` for consecutive ranges of `arrival`."""
+def _cut_deliveries(
+    rows: DataFrame, arrival: str, arrival_type: str, count: int
+) -> tuple[int, Column]:
+    """The number of rows, and numbers below `count` for consecutive ranges of `arrival`."""
     quantiles = F.percentile_approx(arrival, [step / count for step in range(count)], 100)
     # As text the cuts are not touched by the time zone of Python or of the session.
-    (cuts,) = rows.agg(quantiles.cast("array<string>")).first()
+    total, cuts = rows.agg(F.count("*"), quantiles.cast("array<string>")).first()
     passed = (f"int({arrival} >= CAST('{cut}' AS {arrival_type}))" for cut in (cuts or [])[1:])
-    return F.expr(" + ".join(["0", *passed]))
+    return total, F.expr(" + ".join(["0", *passed]))

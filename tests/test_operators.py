@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 
@@ -37,6 +38,17 @@ def test_new_ids_are_distinct_and_do_not_depend_on_the_partitioning(spark):
     assert len(set(assigned.values())) == 20_000 and min(assigned.values()) > 2**40
 
 
+def test_a_bar_is_unstored_exactly_if_its_company_lacks_that_day(spark):
+    # The days lie on both sides of 1970, where day numbers change their sign.
+    days = [dt.date(1970, 1, 1) + dt.timedelta(offset) for offset in range(-130, 130)]
+    offered = [(str(owner), owner, date) for owner in (1, 2**40, None) for date in days]
+    stored = random.Random(3).sample(offered[: 2 * len(days)], 300)
+    columns = "symbol string, company_id bigint, sale_date date"
+    bars, known = (spark.createDataFrame(table, columns) for table in (offered, stored))
+    unstored = keys.unstored_bars(bars, known, "company_id")
+    assert rows_of(unstored) == [bar for bar in offered if bar not in stored]
+
+
 @pytest.mark.parametrize(("offered", "read"), [(0, 0), (3, 3), (6000, 9000)])
 def test_a_scan_is_narrowed_to_few_ids_and_left_whole_for_many(spark, offered, read):
     ids = spark.range(-1, offered).selectExpr("nullif(id, -1) AS id")

@@ -83,7 +83,7 @@ def test_after_compaction_the_rows_outlive_the_obsolete_folders(spark, warehouse
 
 
 def test_processed_csv_keeps_symbols_and_doubles_exactly(spark, warehouse):
-    symbols = ["0700", "NULL", " pad ", "A,B", 'Q"T', "L\nF", "#1", "A\\", ""]
+    symbols = ["0700", "NULL", " pad ", "A,B", 'Q"T', "L\nF", "C\rR", "%0A%25", "#1", "A\\", ""]
     values = {"open_price": 0.1 + 0.2, "high_price": math.inf, "low_price": None}
     bars = [staged_bar("2026-06-01", symbol, "2026-05-29", **values) for symbol in symbols]
     warehouse.processed.write(frame(spark, STAGED_BARS, bars))
@@ -92,6 +92,15 @@ def test_processed_csv_keeps_symbols_and_doubles_exactly(spark, warehouse):
     assert header.split(",") == list(STAGED_BARS.columns)[1:]
 
 
+def test_one_processed_file_is_read_by_many_tasks(spark, warehouse):
+    bars = [staged_bar("2026-06-01", f"S\n{number}", "2026-05-29") for number in range(1000)]
+    warehouse.processed.write(frame(spark, STAGED_BARS, bars).coalesce(1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        stored = warehouse.processed.read()
+        assert stored.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert rows_of(stored) == rows_of(frame(spark, STAGED_BARS, bars))
+
+
 def test_a_missing_run_or_an_unreadable_line_fails_the_read(spark, warehouse):
     warehouse.processed.write(frame(spark, STAGED_BARS, []), [FIRST])
     assert warehouse.processed.read([FIRST]).isEmpty()
