@@ -22,6 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Each command becomes a subcommand, and each of its parameters the option of that name."""
     parser = argparse.ArgumentParser("marketbars", description="A daily share-price warehouse.")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page meanwhile")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         about = inspect.getdoc(command)
@@ -38,11 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if its data or its settings stopped it."""
     options = vars(build_parser().parse_args(arguments))
-    command, root = options.pop("command"), options.pop("warehouse")
+    command, root, web_ui = (options.pop(name) for name in ("command", "warehouse", "web_ui"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or open_session(f"marketbars {command.__name__}", web_ui)
     try:
-        command(Warehouse(spark or open_session(f"marketbars {command.__name__}"), root), **options)
+        command(Warehouse(spark, root), **options)
     except (DataError, SettingError) as error:
         log.error("%s", error)
         return 1
