@@ -7,7 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketbars.analytics import audits, dashboard, market, peers, reports, sketches, trends
+from marketbars.analytics import (
+    audits,
+    dashboard,
+    load_health,
+    market,
+    peers,
+    reports,
+    sketches,
+    trends,
+)
 from marketbars.models import factors, forecast, outliers, segments
 from marketbars.sources.warehouse import Warehouse
 
@@ -25,6 +34,7 @@ _OF_THE_PROCESSED_RUNS = {
     "load-preview": audits.load_preview,
     "unmatched-keys": audits.unmatched_keys,
     "lost-bars": audits.lost_bars,
+    "future-bars": load_health.future_bars,
     "reconciliation": audits.reconcile,
 }
 _OF_THE_STAR = {
@@ -60,6 +70,9 @@ _OF_THE_STAR = {
     "trading-day-gaps": audits.trading_day_gaps,
     "backfill-requests": audits.backfill_requests,
     "inconsistent-bars": audits.inconsistent_bars,
+    "frozen-prices": load_health.frozen_prices,
+    "daily-coverage": load_health.daily_coverage,
+    "load-timeliness": load_health.timeliness,
     "control-totals": audits.control_totals,
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.analytics import audits, sketches
+from marketbars.analytics import audits, load_health, sketches
 from marketbars.operators import facts
 from marketbars.schemas import FACTS, PENDING_FACTS, PRICE_RESPONSES, RAW_BARS, STAGED_BARS
 from marketbars.sources.inputs import read_input, read_star
@@ -83,6 +83,27 @@ def bar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inconsistent_bars(read_star(spark, data_dir))
 
 
+def daily_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each exchange's listed companies have a bar on each of its trading days."""
+    return load_health.daily_coverage(read_star(spark, data_dir))
+
+
+def load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each trading day's facts were loaded by the next day, and when the last was."""
+    return load_health.timeliness(read_star(spark, data_dir))
+
+
+def future_dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged bars dated after their own run, and whether they would stall later loads."""
+    staged = read_input(spark, data_dir, STAGED_BARS)
+    return load_health.future_bars(staged, read_star(spark, data_dir))
+
+
+def frozen_price_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a company's stored prices repeat unchanged from day to day."""
+    return load_health.frozen_prices(read_star(spark, data_dir))
+
+
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different symbols and bars the archive of entries holds."""
     return sketches.distinct_bars(read_input(spark, data_dir, RAW_BARS))

@@ -189,6 +189,45 @@ BAR_CONSISTENCY_AUDIT = f"WITH {STAR} " + " UNION ALL ".join(
     }.items()
 )
 
+DAILY_LOAD_COVERAGE = f"""
+WITH {STAR},
+days AS (SELECT exchange, date, count(*) AS stored FROM star GROUP BY ALL),
+spans AS (SELECT symbol, exchange, min(date) AS since, max(date) AS until FROM star GROUP BY ALL)
+SELECT d.exchange, date, count(*) AS expected, stored, count(*) - stored AS missing
+FROM days d
+JOIN spans s ON s.exchange IS NOT DISTINCT FROM d.exchange AND date BETWEEN since AND until
+GROUP BY d.exchange, date, stored
+"""
+
+LOAD_TIMELINESS = """
+SELECT date, count(*) FILTER (loaded_at < date + 2) AS on_time,
+       count(*) FILTER (loaded_at >= date + 2) AS late, count(*) - count(loaded_at) AS unstamped,
+       CAST(CAST(max(loaded_at) AS DATE) - date AS INTEGER) AS longest_delay_days,
+       max(loaded_at) AS completed_at
+FROM fact_stock_prices JOIN dim_date USING (date_id) GROUP BY date
+"""
+
+FUTURE_DATED_BARS = f"""
+WITH {_LOOKED_UP}
+SELECT run_date, symbol, sale_date, CAST(sale_date - run_date AS INTEGER) AS days_ahead,
+       matched AND coalesce(sale_date > last_date, true) AS moves_mark
+FROM looked_up WHERE sale_date > run_date
+"""
+
+FROZEN_PRICE_STRETCHES = f"""
+WITH {STAR},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) - row_number() OVER (
+               PARTITION BY symbol, open_price, high_price, low_price, close_price ORDER BY date
+           ) AS stretch
+    FROM star
+)
+SELECT symbol, min(date) AS start_date, max(date) AS end_date,
+       CAST(count(*) AS INTEGER) AS bars, close_price
+FROM numbered WHERE close_price IS NOT NULL
+GROUP BY symbol, stretch, open_price, high_price, low_price, close_price HAVING count(*) >= 3
+"""
+
 EXACT_DISTINCT_BARS = """
 SELECT run_date, count(*) AS entries, count(DISTINCT symbol) AS symbols,
        count(DISTINCT (symbol, date_text)) AS bars

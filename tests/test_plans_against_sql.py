@@ -79,6 +79,10 @@ UNORDERED = {
     quality.backfill_requests: quality_sql.BACKFILL_REQUESTS,
     quality.symbol_freshness: quality_sql.SYMBOL_FRESHNESS,
     quality.bar_consistency_audit: quality_sql.BAR_CONSISTENCY_AUDIT,
+    quality.daily_load_coverage: quality_sql.DAILY_LOAD_COVERAGE,
+    quality.load_timeliness: quality_sql.LOAD_TIMELINESS,
+    quality.future_dated_bars: quality_sql.FUTURE_DATED_BARS,
+    quality.frozen_price_stretches: quality_sql.FROZEN_PRICE_STRETCHES,
     trends.daily_returns: trends_sql.DAILY_RETURNS,
     trends.moving_average_trend: trends_sql.MOVING_AVERAGE_TREND,
     trends.rolling_volatility: trends_sql.ROLLING_VOLATILITY,
