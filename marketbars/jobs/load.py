@@ -98,21 +98,17 @@ def load_bars(
 
 
 def load_waiting_runs(warehouse: Warehouse, rule: NewBars = NewBars.AFTER_MARK) -> list[LoadReport]:
-    """Load, in order, the processed runs that follow the last one the fact table has taken.
+    """Load, in order, the processed runs that the fact table has not taken.
 
     Progress is read from storage alone, so this is also how a stopped load is resumed. A run that
     breaks a constraint is logged and passed over.
     """
-    labels = {write.label for write in warehouse.facts.writes()}
-    runs = stored_runs(warehouse.processed)
-    taken = max((run for run in runs if _label(run) in labels), default=None)
     reports = []
-    for run_date in runs:
-        if taken is None or run_date > taken:
-            try:
-                reports.append(load_run(warehouse, run_date, rule))
-            except ConstraintError as refusal:
-                log.error("%s", refusal)
+    for run_date in _waiting_runs(warehouse, rule):
+        try:
+            reports.append(load_run(warehouse, run_date, rule))
+        except ConstraintError as refusal:
+            log.error("%s", refusal)
     return reports
 
 
@@ -140,6 +136,18 @@ def _label(run_date: dt.date) -> str:
     return f"run-{run_date}"
 
 
+def _waiting_runs(warehouse: Warehouse, rule: NewBars) -> list[dt.date]:
+    """The runs that have added no facts. The mark has passed those that a later run overtook."""
+    labels = {write.label for write in warehouse.facts.writes()}
+    waiting = []
+    for run_date in stored_runs(warehouse.processed):
+        if _label(run_date) not in labels:
+            waiting.append(run_date)
+        elif rule == NewBars.AFTER_MARK:
+            waiting.clear()
+    return waiting
+
+
 def _check(due: DataFrame, run_date: dt.date, mark: dt.date | None) -> LoadReport:
     """Count the due bars and refuse them if they cannot all be stored.
 

@@ -90,6 +90,15 @@ def test_one_bad_bar_refuses_its_whole_run_but_not_the_next(stocked, spoiler):
     assert loaded(stocked) == [("CCC", MONDAY)]
 
 
+@pytest.mark.parametrize(("rule", "added"), [(NewBars.AFTER_MARK, []), (NewBars.MISSING_KEYS, [1])])
+def test_a_run_that_arrives_after_a_later_one_is_caught_up_by_its_keys(stocked, rule, added):
+    stage(stocked, staged_bar(TUESDAY, "AAA", TUESDAY))
+    load_waiting_runs(stocked, rule)
+    stage(stocked, staged_bar(MONDAY, "BBB", MONDAY))
+    assert [report.loaded for report in load_waiting_runs(stocked, rule)] == added
+    assert load_waiting_runs(stocked, rule) == []
+
+
 def test_a_run_that_was_not_transformed_cannot_be_loaded(warehouse):
     with pytest.raises(MissingRunError):
         load_run(warehouse, day(MONDAY))
