@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.analytics import audits
-from marketbars.cli.views import open_view
-from marketbars.errors import ConstraintError
+from marketbars.cli.views import examine_input, open_view
+from marketbars.errors import ConstraintError, DataError
 from marketbars.jobs import companies, publish
 from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
-from marketbars.jobs.daily import Retries, run_day
+from marketbars.jobs.daily import Retries, run_backlog, run_day
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
 from marketbars.jobs.fetch import fetch_responses
 from marketbars.jobs.load import NewBars, append_batches, load_run, load_waiting_runs
@@ -92,6 +92,22 @@ def daily(
             raise outcome.error
 
 
+def backlog(
+    warehouse: Warehouse, responses: str, rule: NewBars, retries: int, pause: float
+) -> None:
+    """Run the daily job for every run in the responses, oldest first. A bad run stops no other."""
+    fetched = read_table(warehouse.spark, responses, PRICE_RESPONSES)
+    runs = run_backlog(warehouse, fetched, rule, Retries(retries, dt.timedelta(seconds=pause)))
+    failures = [
+        f"{outcome.stage} of {run_date} failed: {outcome.error}"
+        for run_date, outcomes in runs.items()
+        for outcome in outcomes
+        if outcome.error
+    ]
+    if failures:
+        raise DataError("; ".join(failures))
+
+
 def extract(warehouse: Warehouse, responses: str, run_date: dt.date) -> None:
     """Land one run's accepted price responses in the raw zone."""
     fetched = read_table(warehouse.spark, responses, PRICE_RESPONSES)
@@ -177,6 +193,11 @@ def show(
     _present(open_view(view, warehouse, today, symbols), rows, output)
 
 
+def examine(warehouse: Warehouse, question: str, table: str, rows: int, output: str | None) -> None:
+    """Answer a built-in question about responses, entries, pending facts or selections."""
+    _present(examine_input(question, warehouse, table), rows, output)
+
+
 def sql(warehouse: Warehouse, statement: str, rows: int, output: str | None) -> None:
     """Answer a question of your own."""
     warehouse.register_views(re.findall(r"\w+", statement.lower()))
@@ -228,6 +249,7 @@ COMMANDS = (
     setup,
     adopt,
     daily,
+    backlog,
     extract,
     pack,
     transform,
@@ -241,6 +263,7 @@ COMMANDS = (
     export,
     mirror,
     show,
+    examine,
     sql,
     verify,
     compact,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Any
 
-from marketbars.cli.views import VIEW_NAMES
+from marketbars.cli.views import INPUT_OF_QUESTION, VIEW_NAMES
 from marketbars.jobs.daily import Retries
 from marketbars.jobs.load import NewBars
 from marketbars.jobs.setup import FIRST_DAY, LAST_DAY
@@ -21,6 +21,8 @@ def _option(flag: str, meaning: str, **settings: Any) -> tuple[str, dict[str, An
     return flag, {"help": meaning + default, **settings}
 
 
+_QUESTIONS = ", ".join(f"{name} (of {spec.name})" for name, spec in INPUT_OF_QUESTION.items())
+
 _LISTED = (
     _option("--responses", "Parquet table of the feed's responses", required=True),
     _option("--raw-folder", "folder of <run date>/<symbol>.json files", required=True),
@@ -40,6 +42,8 @@ _LISTED = (
     _option("--output", "write the whole result to this new Parquet folder instead of printing"),
     _option("endpoint", "what to ask for", choices=("prices", "companies")),
     _option("view", "one of: %(choices)s", choices=VIEW_NAMES, metavar="view"),
+    _option("question", f"one of: {_QUESTIONS}", choices=INPUT_OF_QUESTION, metavar="question"),
+    _option("table", "Parquet table that the question is about"),
     _option("statement", "Spark SQL over any of the warehouse's tables"),
 )
 

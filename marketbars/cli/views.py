@@ -1,4 +1,4 @@
-"""The questions that the `show` command can put to a warehouse, by what else they need."""
+"""The questions of the `show` and `examine` commands, by what they need besides a warehouse."""
 
 from __future__ import annotations
 
@@ -17,7 +17,16 @@ from marketbars.analytics import (
     sketches,
     trends,
 )
-from marketbars.models import factors, forecast, outliers, segments
+from marketbars.models import factors, forecast, outliers, sectors, segments
+from marketbars.operators import bars, companies, facts, responses
+from marketbars.schemas import (
+    COMPANY_RESPONSES,
+    PENDING_FACTS,
+    PRICE_RESPONSES,
+    RAW_BARS,
+    SYMBOL_SELECTIONS,
+)
+from marketbars.sources.inputs import read_table
 from marketbars.sources.warehouse import Warehouse
 
 _AS_OF_A_DAY = {
@@ -25,6 +34,7 @@ _AS_OF_A_DAY = {
     "sector-performance": reports.sector_performance,
     "range-forecast": forecast.forecast_ranges,
     "direction-forecast": forecast.forecast_directions,
+    "forecast-scorecard": forecast.scorecard,
 }
 _OF_A_SELECTION = {
     "price-history": dashboard.price_history,
@@ -76,7 +86,45 @@ _OF_THE_STAR = {
     "control-totals": audits.control_totals,
 }
 
+_OF_AN_INPUT = {
+    "response-statuses": (
+        PRICE_RESPONSES,
+        lambda fetched: responses.verdicts(responses.with_status(fetched)),
+    ),
+    "extract-summary": (PRICE_RESPONSES, responses.extract_summary),
+    "company-overviews": (
+        COMPANY_RESPONSES,
+        lambda fetched: companies.overviews(companies.parse_responses(fetched)),
+    ),
+    "sector-suggestions": (COMPANY_RESPONSES, sectors.suggest_sectors),
+    "dropped-entries": (RAW_BARS, bars.dropped_entries),
+    "revised-bars": (RAW_BARS, audits.revised_bars),
+    "distinct-bars": (RAW_BARS, sketches.distinct_bars),
+    "frequent-symbols": (RAW_BARS, sketches.frequent_symbols),
+}
+_OF_AN_INPUT_AND_THE_STAR = {
+    "freshness": (PRICE_RESPONSES, audits.freshness),
+    "renamed-symbols": (
+        COMPANY_RESPONSES,
+        lambda fetched, star: companies.resolve_renames(
+            companies.parse_responses(fetched), star.companies
+        ),
+    ),
+    "violations": (PENDING_FACTS, facts.all_violations),
+    "selection-figures": (
+        SYMBOL_SELECTIONS,
+        lambda selections, star: dashboard.selection_kpis(star, selections),
+    ),
+    "selection-histories": (
+        SYMBOL_SELECTIONS,
+        lambda selections, star: dashboard.selection_histories(star, selections),
+    ),
+}
+
 VIEW_NAMES = sorted({*_AS_OF_A_DAY, *_OF_A_SELECTION, *_OF_THE_PROCESSED_RUNS, *_OF_THE_STAR})
+INPUT_OF_QUESTION = {
+    name: spec for name, (spec, _) in {**_OF_AN_INPUT, **_OF_AN_INPUT_AND_THE_STAR}.items()
+}
 
 
 def open_view(
@@ -97,3 +145,13 @@ def open_view(
         chosen = staged.where(staged.symbol.isin(symbols)) if symbols else staged
         return _OF_THE_PROCESSED_RUNS[name](chosen, star)
     return _AS_OF_A_DAY[name](star, today) if name in _AS_OF_A_DAY else _OF_THE_STAR[name](star)
+
+
+def examine_input(question: str, warehouse: Warehouse, path: str) -> DataFrame:
+    """The answer to the named question about the input table at `path`."""
+    rows = read_table(warehouse.spark, path, INPUT_OF_QUESTION[question])
+    if question in _OF_AN_INPUT:
+        _, answer = _OF_AN_INPUT[question]
+        return answer(rows)
+    _, answer = _OF_AN_INPUT_AND_THE_STAR[question]
+    return answer(rows, warehouse.star())

@@ -33,7 +33,7 @@ STAGE_LOG = TableSpec(
         "attempts": "int",
         "row_count": "bigint",
     },
-    bookkeeping={"error": "string", "logged_at": "timestamp_ntz"},
+    bookkeeping={"error": "string", "seconds": "double", "logged_at": "timestamp_ntz"},
 )
 
 
@@ -47,13 +47,17 @@ class Retries:
 
 @dataclass(frozen=True)
 class StageOutcome:
-    """`status` is `ok`, `failed`, or `skipped` because an earlier stage failed."""
+    """`status` is `ok`, `failed`, or `skipped` because an earlier stage failed.
+
+    `seconds` is how long the last attempt took.
+    """
 
     stage: str
     status: str
     attempts: int = 0
     row_count: int | None = None
     error: Exception | None = None
+    seconds: float | None = None
 
 
 def run_day(
@@ -118,22 +122,26 @@ def run_backlog(
 def _attempt(stage: str, work: Callable[[], int], retries: Retries) -> StageOutcome:
     attempts = 1
     while True:
+        started = time.monotonic()
         try:
-            return StageOutcome(stage, "ok", attempts, work())
+            row_count = work()
+            return StageOutcome(stage, "ok", attempts, row_count, None, time.monotonic() - started)
         except Exception as error:
             log.warning("%s failed on attempt %d: %s", stage, attempts, error)
             if attempts > retries.count:
-                return StageOutcome(stage, "failed", attempts, error=error)
+                seconds = time.monotonic() - started
+                return StageOutcome(stage, "failed", attempts, None, error, seconds)
         time.sleep(retries.pause.total_seconds())
         attempts += 1
 
 
 def _record(warehouse: Warehouse, run_date: dt.date, outcomes: list[StageOutcome]) -> None:
-    rows = [
-        (run_date, done.stage, done.status, done.attempts, done.row_count, _message(done.error))
-        for done in outcomes
-    ]
-    entries = literal_rows(warehouse.spark, rows, {**STAGE_LOG.columns, "error": "string"})
+    def row(done: StageOutcome) -> tuple:
+        ending = (done.status, done.attempts, done.row_count, _message(done.error), done.seconds)
+        return (run_date, done.stage, *ending)
+
+    columns = {name: kind for name, kind in STAGE_LOG.stored_columns.items() if name != "logged_at"}
+    entries = literal_rows(warehouse.spark, map(row, outcomes), columns)
     stamped = entries.withColumn("logged_at", F.localtimestamp())
     warehouse.table(STAGE_LOG).append(stamped, f"run-{run_date}")
 

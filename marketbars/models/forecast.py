@@ -60,6 +60,31 @@ def forecast_directions(
     )
 
 
+def scorecard(star: Star, cutoff: dt.date) -> DataFrame:
+    """How both forecasts fare in each month from the cut-off on, which shows when to fit anew.
+
+    `skill` is 1 minus their mean squared error over that of the month's own mean outcome. It is 1
+    for a perfect forecast, and 0 or less for one that is no better than the best constant.
+    """
+    ranges = forecast_ranges(star, cutoff).selectExpr(
+        "'range' AS forecast", "date", "actual_swing AS outcome", "predicted_swing AS predicted"
+    )
+    directions = forecast_directions(star, cutoff).selectExpr(
+        "'direction'", "date", "double(went_up)", "up_probability"
+    )
+    error = F.avg(F.expr("pow(predicted - outcome, 2)"))
+    return (
+        ranges.union(directions)
+        .groupBy("forecast", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.expr("avg(predicted - outcome) AS bias"),
+            F.sqrt(error).alias("root_mean_squared_error"),
+            (1 - F.try_divide(error, F.var_pop("outcome"))).alias("skill"),
+        )
+    )
+
+
 def _with_recent_means(
     bars: DataFrame, value: str, lookbacks: Sequence[int]
 ) -> tuple[DataFrame, list[str]]:

@@ -26,6 +26,13 @@ def direction_forecast(
     return forecast.forecast_directions(read_star(spark, data_dir), cutoff)
 
 
+def forecast_scorecard(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_CUTOFF
+) -> DataFrame:
+    """The bias, error and skill of both forecasts in each month that they were not fitted on."""
+    return forecast.scorecard(read_star(spark, data_dir), cutoff)
+
+
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of companies by price, volume and volatility."""
     return segments.segment_companies(read_star(spark, data_dir))

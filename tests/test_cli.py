@@ -9,6 +9,7 @@ import pytest
 
 from marketbars import schemas
 from marketbars.cli import build_parser, main
+from marketbars.cli.views import INPUT_OF_QUESTION
 from marketbars.session import open_session, settings
 from marketbars.sources.database import URL_SETTING, open_database
 from marketbars.sources.warehouse import Warehouse
@@ -80,6 +81,7 @@ def test_from_responses_to_reports(spark, warehouse, run, table, tmp_path):
     assert "|1.75 " in run("report", "--today", TUESDAY)
     assert "23.50" in run("sql", "SELECT sum(close_price) FROM fact_stock_prices")
     assert "transform" in run("sql", "SELECT stage FROM stage_log WHERE status = 'failed'")
+    assert "extract" in run("sql", "SELECT stage FROM stage_log WHERE seconds > 0")
     assert TUESDAY in run("show", "headline-figures")
     assert "AAA" not in run("show", "best-performers", "--today", TUESDAY, "--symbols", "BBB")
     run("show", "daily-returns", "--output", tmp_path / "returns")
@@ -166,6 +168,26 @@ def test_keyed_rows_are_appended_and_added_up(stocked, run, table):
     assert rows_of(stocked.table(sector_totals.SECTOR_TOTALS).read(), "month", "bars") == [(6, 1)]
 
 
+def test_a_backlog_reports_its_bad_run_and_loads_the_next(stocked, run, table, caplog):
+    prices = table(
+        schemas.PRICE_RESPONSES,
+        response(1, "AAA", MONDAY, None),
+        response(2, "AAA", TUESDAY, document((TUESDAY, entry()))),
+    )
+    run("backlog", "--responses", prices, "--retries", 0, status=1)
+    assert f"transform of {MONDAY} failed" in caplog.text
+    assert rows_of(stocked.facts.read().where("loaded_at IS NOT NULL"), "source") == [(TUESDAY,)]
+
+
+@pytest.mark.parametrize("question", INPUT_OF_QUESTION)
+def test_each_question_finds_something_in_its_input(stocked, run, sample_dir, tmp_path, question):
+    spec, answer = INPUT_OF_QUESTION[question], tmp_path / "answer"
+    if spec is schemas.SYMBOL_SELECTIONS:
+        sample_dir = write_inputs(tmp_path, {spec.name: [{"selection_id": 1, "symbols": ["AAA"]}]})
+    run("examine", question, f"{sample_dir}/{spec.name}.parquet", "--output", answer)
+    assert pq.read_table(answer).num_rows > 0
+
+
 def test_a_run_is_todays_unless_it_is_named():
     assert build_parser().parse_args(["--warehouse", "w", "load"]).run_date == dt.date.today()
 

@@ -15,6 +15,7 @@ from marketbars.plans.common import FORECAST_CUTOFF
 from marketbars.schemas import COMPANY_RESPONSES
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     company_response,
     day,
     frame,
@@ -64,6 +65,20 @@ def test_forecasts_without_anything_to_learn_from_are_neutral(spark):
     assert rows_of(forecast.forecast_directions(star, cutoff), "up_probability") == [(0.5,)] * 20
 
 
+def test_the_scorecard_sums_up_each_held_out_month_of_both_forecasts(spark, sample_dir):
+    forecasts = {"direction": learning.direction_forecast, "range": learning.range_forecast}
+    expected = []
+    for name, plan in forecasts.items():
+        scored = plan(spark, sample_dir).toDF(*BAR, "outcome", "predicted").toPandas()
+        for month, bars in scored.groupby([date.replace(day=1) for date in scored.date]):
+            outcome = bars.outcome.to_numpy(float)
+            misses = bars.predicted.to_numpy() - outcome
+            error = np.mean(misses**2)
+            figures = (len(bars), misses.mean(), np.sqrt(error), 1 - error / outcome.var())
+            expected.append((name, month, *figures))
+    assert_same_rows(rows_of(learning.forecast_scorecard(spark, sample_dir)), expected)
+
+
 def scatter(points: np.ndarray, clusters: np.ndarray) -> float:
     groups = (points[clusters == cluster] for cluster in set(clusters))
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
