@@ -50,7 +50,7 @@ def unstored_bars(bars: DataFrame, stored: DataFrame, owner: str) -> DataFrame:
     days = stored.groupBy(owner, F.expr(f"bigint({day} >> 6) AS stretch")).agg(
         F.expr(f"bit_or(1L << ({day} & 63)) AS stored_days")
     )
-    # Bars without an owner match nothing, so they may as well spread over all tasks.
+    # Bars without an owner match nothing, so their symbols may as well spread them over all tasks.
     stretch = F.expr(f"nvl2({owner}, {day} >> 6, xxhash64(symbol))")
     return (
         bars.withColumn("stretch", stretch)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marketbars.analytics import dashboard, reports, trends
-from marketbars.operators import balance, bars, facts
+from marketbars.operators import balance, bars, facts, keys
 from marketbars.schemas import RAW_FILES, STAGED_BARS
 from marketbars.session import settings
 from marketbars.sources.inputs import read_input, read_star
@@ -79,6 +79,16 @@ def test_a_load_opens_no_file_of_another_quarter(spark, stocked):
     assert stocked.facts.read_around(late_bar, stocked.dates.read()).inputFiles() == []
 
 
+def test_stored_days_are_packed_before_their_only_shuffle(spark, stocked):
+    offered = frame(spark, STAGED_BARS, [staged_bar("2026-05-25", "AAA", "2026-05-22")])
+    dates, companies = stocked.dimensions()
+    keyed = facts.look_up_keys(offered, dates, companies)
+    stored = stocked.facts.read_around(offered, dates)
+    plan = plan_of(keys.unstored_bars(keyed, stored, "company_id"))
+    assert plan.count("Exchange hashpartitioning(company_id") == 2
+    assert re.search(r"Exchange hashpartitioning\(company_id.*\n.*partial_bit_or", plan)
+
+
 def test_documents_of_one_row_group_are_parsed_in_many_tasks_and_only_once(spark, large_sample_dir):
     judged = bars.judge_documents(read_input(spark, large_sample_dir, RAW_FILES))
     tasks = judged.selectExpr("spark_partition_id()").distinct().count()
