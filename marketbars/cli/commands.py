@@ -18,13 +18,11 @@ from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.daily import Retries, run_backlog, run_day
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
-from marketbars.jobs.fetch import fetch_responses
 from marketbars.jobs.load import NewBars, append_batches, load_run, load_waiting_runs
 from marketbars.jobs.mirror import database_star, mirror_star
 from marketbars.jobs.monthly_summary import refresh_monthly_summary
 from marketbars.jobs.setup import bootstrap, import_star
 from marketbars.jobs.transform import transform_runs
-from marketbars.operators.rows import literal_rows
 from marketbars.operators.star import Star
 from marketbars.schemas import (
     COMPANY_RESPONSES,
@@ -35,7 +33,6 @@ from marketbars.schemas import (
     REFUSED_FACTS,
 )
 from marketbars.sources.database import configured_database
-from marketbars.sources.feed import configured_feed
 from marketbars.sources.inputs import read_star, read_table
 from marketbars.sources.json_files import read_json_files, stream_json_files
 from marketbars.sources.warehouse import Warehouse
@@ -44,22 +41,6 @@ from marketbars.streaming import feed_health, ingest, quotes, sector_totals
 from marketbars.streaming.runner import read_inbox
 
 
-def fetch(
-    warehouse: Warehouse,
-    endpoint: str,
-    responses: str,
-    run_date: dt.date,
-    symbols: Sequence[str] | None,
-) -> None:
-    """Ask the feed about the given symbols, or all stored companies, and keep its responses."""
-    spark = warehouse.spark
-    if symbols:
-        wanted = literal_rows(spark, zip(symbols), {"symbol": "string"})
-    else:
-        wanted = warehouse.companies.read()
-    fetch_responses(configured_feed(spark, endpoint), wanted, run_date, responses)
-
-
 def setup(warehouse: Warehouse, responses: str, first_day: dt.date, last_day: dt.date) -> None:
     """Create the star schema, and add the days and the companies that it lacks."""
     answers = read_table(warehouse.spark, responses, COMPANY_RESPONSES)
@@ -245,7 +226,6 @@ def watch_facts(warehouse: Warehouse, inbox: str, every: str | None) -> None:
 
 
 COMMANDS = (
-    fetch,
     setup,
     adopt,
     daily,

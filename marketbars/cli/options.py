@@ -40,7 +40,6 @@ _LISTED = (
     _option("--symbols", "only these symbols", nargs="+"),
     _option("--rows", "rows to print", type=int, default=20),
     _option("--output", "write the whole result to this new Parquet folder instead of printing"),
-    _option("endpoint", "what to ask for", choices=("prices", "companies")),
     _option("view", "one of: %(choices)s", choices=VIEW_NAMES, metavar="view"),
     _option("question", f"one of: {_QUESTIONS}", choices=INPUT_OF_QUESTION, metavar="question"),
     _option("table", "Parquet table that the question is about"),

@@ -21,7 +21,7 @@ _DEFAULTS = {
 def open_session(app_name: str, web_ui: bool = False) -> SparkSession:
     """A session with the library's defaults for whatever the deployment has left unset.
 
-    Spark's web page shows the settings, the feed's address among them, so it is off unless wanted.
+    Spark's web page shows the settings, the database's address among them, so it is off by default.
     """
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
     for name, value in _DEFAULTS.items():

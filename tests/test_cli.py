@@ -89,37 +89,6 @@ def test_from_responses_to_reports(spark, warehouse, run, table, tmp_path):
     assert pq.read_table(run("export").strip()).num_rows == 2
 
 
-def test_from_the_feed_to_facts_with_a_second_try_for_a_failed_symbol(warehouse, run, tmp_path):
-    # Local files stand in for the feed, and a missing one for a failed request.
-    feed = {
-        "spark.marketbars.feed.prices.url": f"{tmp_path.as_uri()}/{{symbol}}.prices",
-        "spark.marketbars.feed.companies.url": f"{tmp_path.as_uri()}/{{symbol}}.company",
-        "spark.marketbars.feed.workers": "2",
-        "spark.marketbars.feed.pause": "0",
-    }
-    for symbol in ("A#1", "BBB"):
-        (tmp_path / f"{symbol}.company").write_text(f'{{"Symbol": "{symbol}"}}')
-    (tmp_path / "A#1.prices").write_text(document((MONDAY, entry())))
-    companies = ("--responses", tmp_path / "companies")
-    prices = ("--responses", tmp_path / "prices", "--run-date", MONDAY)
-
-    run("fetch", "prices", *prices, status=1)
-    run("daily", *prices, status=1)
-    with settings(warehouse.spark, feed):
-        run("fetch", "companies", *companies, "--symbols", "A#1", "BBB")
-        run("setup", *companies)
-        run("fetch", "prices", *prices)
-        (tmp_path / "BBB.prices").write_text(document((MONDAY, entry())))
-        run("fetch", "prices", *prices, "--symbols", "BBB")
-    run("daily", *prices)
-
-    fetched = warehouse.spark.read.parquet(str(tmp_path / "prices"))
-    good, failed, retried = rows_of(fetched, "symbol", "body IS NOT NULL", "response_id")
-    assert (good[:2], failed[:2], retried[:2]) == (("A#1", True), ("BBB", False), ("BBB", True))
-    assert good[2] != failed[2] and max(good[2], failed[2]) < retried[2]
-    assert warehouse.facts.read().count() == 2
-
-
 def test_from_an_existing_star_schema_and_loose_files(warehouse, run, tmp_path):
     def drop_file(date: str) -> None:
         (tmp_path / "raw" / date).mkdir(parents=True)
