@@ -6,10 +6,21 @@ column of the result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                 'columnNameOfCorruptRecord', 'unreadable')"""
+# Without the limits a long number or string, or deep nesting, would make a valid document invalid.
+PARSER_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unreadable', 'maxNumLen', '{2**31 - 1}',
+    'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"""
+
+_MAY_HOLD_NUMBER = r"[:,\[]\s*+[-\d]"
+# Each match runs from the end of the one before, over whole strings, to a number that is no key.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+# Sets a quoted number apart from the strings of a document, in which it does not occur by chance.
+_NUMBER_MARK = "number-5f0c9e7a41d8b362:"
 
 
 def struct_type(members: Mapping[str, str]) -> str:
@@ -19,7 +30,27 @@ def struct_type(members: Mapping[str, str]) -> str:
 
 def object_keys(text: str) -> str:
     """The top-level keys of `text`, or null unless it is exactly one valid JSON object."""
-    return f"if({object_members(text, {})} IS NULL, NULL, json_object_keys({text}))"
+    members = f"from_json({text}, 'map<string, string>', {PARSER_OPTIONS})"
+    return f"if({object_members(text, {})} IS NULL, NULL, map_keys({members}))"
+
+
+def quote_numbers(text: str, mark: str = "") -> str:
+    """`text` with every number as a string, which the parser cannot respell."""
+    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{mark}$2"')"""
+    return f"if({text} RLIKE r'{_MAY_HOLD_NUMBER}', {quoted}, {text})"
+
+
+def member_texts(text: str, names: Collection[str]) -> str:
+    """`object_members` read as strings, with every number spelled as in `text`."""
+
+    def unmarked(name: str) -> str:
+        value, marked = f"members.`{name}`", f'^{_NUMBER_MARK}(.*)|"{_NUMBER_MARK}([^"]*)"'
+        bare = f"regexp_replace({value}, r'{marked}', '$1$2')"
+        return f"if(contains({value}, '{_NUMBER_MARK}'), {bare}, {value}) AS `{name}`"
+
+    members = object_members("quoted", dict.fromkeys(names, "string"))
+    texts = f"if(members IS NULL, NULL, struct({', '.join(map(unmarked, names))}))"
+    return let("members", let("quoted", quote_numbers(text, _NUMBER_MARK), members), texts)
 
 
 def object_members(text: str, members: Mapping[str, str]) -> str:
@@ -36,9 +67,9 @@ def object_members(text: str, members: Mapping[str, str]) -> str:
     sealed = f"""concat('{{"items":[', {text}, ',{{"seal":', {seal}, '}}]}}')"""
     schema = f"items array<{struct_type({**members, 'seal': 'string'})}>, unreadable string"
     is_whole = f"parsed.unreadable IS NULL AND get(parsed.items, 1).seal = {seal}"
-    return _let(
+    return let(
         "parsed",
-        f"from_json({sealed}, '{schema}', {_STRICT})",
+        f"from_json({sealed}, '{schema}', {PARSER_OPTIONS})",
         f"if({is_whole}, parsed.items[0], NULL)",
     )
 
@@ -46,18 +77,18 @@ def object_members(text: str, members: Mapping[str, str]) -> str:
 def last_entries(parsed_object: str) -> str:
     """The entries of a map parsed from JSON, with only the last of each repeated key."""
     # The sort is stable, so entries with the same key stay in document order.
-    last_of_each = _let(
+    last_of_each = let(
         "sorted",
         "array_sort(pairs, (a, b) -> CASE WHEN a.key < b.key THEN -1 ELSE int(a.key > b.key) END)",
         "filter(sorted, (pair, at) -> pair.key IS DISTINCT FROM get(sorted, at + 1).key)",
     )
-    return _let(
+    return let(
         "pairs",
         f"map_entries({parsed_object})",
         f"if(size(array_distinct(pairs.key)) = size(pairs), pairs, {last_of_each})",
     )
 
 
-def _let(name: str, value: str, result: str) -> str:
+def let(name: str, value: str, result: str) -> str:
     """`result`, in which `name` stands for `value`; it is computed once however often it occurs."""
     return f"transform(array({value}), {name} -> {result})[0]"

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketbars.functions.json_text import last_entries, object_members, struct_type
+from marketbars.functions.json_text import (
+    PARSER_OPTIONS,
+    last_entries,
+    let,
+    object_members,
+    quote_numbers,
+    struct_type,
+)
 
 # The feed's names for the series and for the five fields of an entry.
 SERIES_KEY = "Time Series (Daily)"
@@ -29,15 +36,22 @@ def series_dates(body: str) -> Column:
 def series_entries(body: str) -> Column:
     """The last entry of each date key, as `key` and a struct `value` of the five field texts.
 
-    An entry that is no object has five nulls. It also fails the parse of its whole series, so only
-    those few documents are parsed again, entry by entry.
+    An entry that is no object has five nulls. It also fails the parse of its whole series, and a
+    number too large for a double loses its digits in it. Only those few documents are parsed again,
+    entry by entry and with their numbers quoted.
     """
     # Read as text, a string that spells an object would pass for one; a mark in front prevents it.
-    marked = f"""if(contains({body}, r'\\'),
-                    regexp_replace({body}, r'{_START_OF_QUOTED_OBJECT}', '$0#'), {body})"""
-    texts = _series_as(marked, _TEXTS)
-    one_by_one = f"transform_values({texts}, (key, text) -> from_json(text, '{_ENTRY}'))"
-    at_once = _series_as(body, f"map<string, {_ENTRY}>")
+    marked = f"regexp_replace({quote_numbers(body)}, r'{_START_OF_QUOTED_OBJECT}', '$0#')"
+    texts = let("marked", marked, _series_as("marked", _TEXTS))
+    entry = f"from_json(text, '{_ENTRY}', {PARSER_OPTIONS})"
+    one_by_one = f"transform_values({texts}, (key, text) -> {entry})"
+    # The parser spells such a number as Infinity inside a pair of quotes.
+    overflows = " OR ".join(f"""endswith(entry.`{field}`, '"')""" for field in ENTRY_FIELDS)
+    at_once = let(
+        "series",
+        _series_as(body, f"map<string, {_ENTRY}>"),
+        f"if(exists(map_values(series), entry -> {overflows}), NULL, series)",
+    )
     return F.expr(last_entries(f"coalesce({at_once}, {one_by_one})"))
 
 

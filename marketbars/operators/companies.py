@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.json_text import object_members
+from marketbars.functions.json_text import member_texts, object_keys
 from marketbars.operators.balance import spread_documents
 from marketbars.operators.changes import versions
 from marketbars.operators.constraints import column_faults
@@ -35,13 +35,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     `is_company` holds for a JSON object with the key `Symbol`, even a null one. `symbol` is the
     body's; the one that was asked for becomes `requested_symbol`.
     """
-    document = F.expr(object_members("body", dict.fromkeys(_COLUMN_OF_KEY, "string")))
+    document = F.expr(member_texts("body", _COLUMN_OF_KEY))
     parsed = with_computed(spread_documents(responses), document=document).selectExpr(
         "run_date",
         *FETCH_ORDER,
         "symbol AS requested_symbol",
-        """document IS NOT NULL AND (
-               document.Symbol IS NOT NULL OR array_contains(json_object_keys(body), 'Symbol')
+        f"""document IS NOT NULL AND (
+               document.Symbol IS NOT NULL OR array_contains({object_keys("body")}, 'Symbol')
            ) AS is_company""",
         *(f"document.{key} AS {column}" for key, column in _COLUMN_OF_KEY.items()),
     )

@@ -156,6 +156,28 @@ def test_the_last_entry_of_a_date_counts_and_a_bad_one_spares_its_siblings(spark
     ]
 
 
+def test_a_number_parses_alike_quoted_or_not_and_spares_its_siblings(spark):
+    highs = {"1e999": math.inf, "-1E+999": -math.inf, "1." + "0" * 1200: 1, "9" * 1200: math.inf}
+    rows, expected = [], []
+    for text, value in highs.items():
+        quoted = document((MONDAY, entry(high_text=text)), ("2026-06-02", entry()))
+        for body in (quoted, quoted.replace(f'"{text}"', text)):
+            rows.append(raw_file(str(len(rows)), body))
+            expected += [(rows[-1]["path"], MONDAY, value), (rows[-1]["path"], "2026-06-02", 12)]
+    series = bars.typed_series(frame(spark, RAW_FILES, rows)).where("parsed")
+    assert rows_of(series, "path", "date_text", "high_price") == expected
+
+
+def test_long_numbers_long_strings_and_deep_nesting_leave_a_document_valid(spark):
+    notes = ["1" * 1200, f'"{"x" * 21_000_000}"', "[" * 900 + "]" * 900]
+    bodies = [f'{{"Note": {note}, "Other": 1}}' for note in notes]
+    bodies.append(f'{{"Note": {"[" * 3000 + "]" * 3000}, {document((MONDAY, entry()))[1:]}')
+    rows = [response(number, "A", FETCHED, body) for number, body in enumerate(bodies)]
+    checked = responses.with_status(frame(spark, PRICE_RESPONSES, rows))
+    expected = [("accepted", None), *[("no_series", ["Note", "Other"])] * 3]
+    assert rows_of(checked, "status", "top_keys") == expected
+
+
 def test_a_long_document_is_read_to_its_end(spark):
     dates = [str(day("2000-01-01").fromordinal(730_000 + offset)) for offset in range(9000)]
     files = frame(spark, RAW_FILES, [raw_file("A.json", document(*((d, entry()) for d in dates)))])
@@ -164,15 +186,19 @@ def test_a_long_document_is_read_to_its_end(spark):
 
 def test_company_values_become_compact_json_text_and_are_measured_in_code_points(spark):
     bodies = [
-        '{"Symbol": 700, "Name": {"en": "A"}, "Sector": 1.50, "symbol": "other"}',
+        '{"Symbol": 700, "Name": {"en": "A", "n": [1e3]}, "Sector": 1.50, "symbol": "other"}',
         json.dumps({"Symbol": "😀" * 10, "Name": " None ", "Sector": "x" * 101}),
         '{"Symbol": null}',
         '{"Name": "No symbol"}',
+        '{"Symbol": 1e999, "Name": 12345678.90, "Sector": "say \\": 1.0, 2"}',
+        '{"Symbol": 1, 2: 3}',
+        '{"Symbol": 01}',
     ]
     rows = [response(number, "A", FETCHED, body) for number, body in enumerate(bodies)]
     found = companies.overviews(companies.parse_responses(frame(spark, COMPANY_RESPONSES, rows)))
     assert rows_of(found, "response_id", "symbol", "company_name", "sector", "violations") == [
-        (0, "700", '{"en":"A"}', "1.5", []),
+        (0, "700", '{"en":"A","n":[1e3]}', "1.50", []),
         (1, "😀" * 10, " None ", "x" * 101, ["sector"]),
         (2, None, None, None, ["symbol"]),
+        (4, "1e999", "12345678.90", 'say ": 1.0, 2', []),
     ]
