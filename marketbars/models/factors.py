@@ -54,26 +54,21 @@ class FactorModel:
 
 
 def fit_factors(
-    star: Star,
-    count: int = 3,
-    min_returns: int = 30,
-    max_passes: int = 20,
-    tolerance: float = 0.005,
-    seed: int = 0,
+    star: Star, count: int = 3, min_returns: int = 30, tolerance: float = 0.005, seed: int = 0
 ) -> FactorModel:
     """Learn `count` factors from every company with `min_returns` returns that are not constant.
 
-    It stops when a pass improves the explained variance by less than the share `tolerance`.
+    It runs until a pass improves the explained variance by no more than the share `tolerance`,
+    which must happen because that variance has a limit.
     """
     series = materialize(_standardised_series(star, min_returns))
     days = np.array(distinct_dates(series, F.explode("date")), dtype="datetime64[D]")
     factors = np.random.default_rng(seed).standard_normal((len(days), count))
-    explained = 0.0
-    for _ in range(max_passes if len(days) else 0):
+    explained, improving = 0.0, len(days) > 0
+    while improving:
         before = explained
         factors, explained = _improve(series, days, factors)
-        if explained - before < tolerance * explained:
-            break
+        improving = explained - before > tolerance * explained
     return FactorModel(star, series, days, _oriented(series, factors))
 
 

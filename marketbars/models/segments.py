@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,9 @@ FEATURES = ("log_price", "log_volume", "swing")
 
 _CELLS = 100
 _CELL_PASSES = 3
+# Less than this share of the cost, or this squared distance, is rounding noise.
+_SETTLED = 1e-9
+_ROUNDING = 1e-20
 
 
 def company_profiles(star: Star, min_bars: int = 20) -> DataFrame:
@@ -40,8 +44,8 @@ def segment_companies(star: Star, clusters: int = 5, starts: int = 50, seed: int
     """The profiles with a `cluster`, by k-means on the standardised features.
 
     One start of k-means may settle far from the best division, and each start is many passes over
-    the companies. So Spark condenses them once into a hundred small cells, the starts are tried on
-    those, and every company joins the nearest centre of the best one.
+    the companies. So Spark condenses them roughly into a hundred small cells, and the starts are
+    tried on those. The centres of the best one are then refined on all companies until they settle.
     """
     profiles = materialize(company_profiles(star))
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
@@ -51,7 +55,7 @@ def segment_companies(star: Star, clusters: int = 5, starts: int = 50, seed: int
     places, sizes = _condense(points, seed)
     rng = np.random.default_rng(seed)
     _, centres = min(_divide(places, sizes, clusters, rng) for _ in range(starts))
-    nearest = _nearest(_all_in_use(points, centres, clusters))
+    nearest = _nearest(_settled(points, centres, clusters))
     return points.select("symbol", *FEATURES, nearest["cluster"].alias("cluster"))
 
 
@@ -100,18 +104,28 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _all_in_use(points: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
-    """Centres that each attract a point, in ascending order.
+def _settled(points: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
+    """Centres that are each the mean of the points nearest to them, in ascending order.
 
     K-means can end with fewer than it was asked for. The worst-served point then becomes a centre,
     until there are enough or every point is one.
     """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+    cost = math.inf
     while True:
-        assigned = points.select("point", _nearest(centres).alias("nearest"))
-        farthest = F.max(F.struct("nearest.distance", "point"))
-        worst = dict(assigned.groupBy("nearest.cluster").agg(farthest).collect())
-        centres = [centres[cluster] for cluster in sorted(worst)]
-        distance, point = max(worst.values())
-        if len(centres) == wanted or distance == 0:
-            return sorted(centres)
-        centres.append(point)
+        clusters = (
+            points.select("point", _nearest(centres).alias("nearest"))
+            .groupBy("nearest.cluster")
+            .agg(
+                mean.alias("mean"),
+                F.sum("nearest.distance").alias("cost"),
+                F.max(F.struct("nearest.distance", "point")).alias("farthest"),
+            )
+            .collect()
+        )
+        before, cost = cost, sum(cluster.cost for cluster in clusters)
+        distance, point = max(cluster.farthest for cluster in clusters)
+        lacking = len(clusters) < wanted and distance > _ROUNDING
+        if not lacking and before - cost <= _SETTLED * cost + _ROUNDING:
+            return sorted(centres[cluster.cluster] for cluster in clusters)
+        centres = sorted(cluster.mean for cluster in clusters) + [point] * lacking

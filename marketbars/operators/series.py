@@ -83,3 +83,18 @@ def pack(rows: DataFrame, *columns: str, per_company: Sequence[str] = ()) -> Dat
     arrays = (f"points.{name} AS {name}" for name in ("date", *columns))
     company = ("company_id", *per_company)
     return rows.groupBy(*company).agg(points).selectExpr(*company, *arrays)
+
+
+def pack_with_bitmaps(rows: DataFrame, column: str) -> DataFrame:
+    """`pack` with a bit instead of a date for each value: arrays of `stretch` and `bitmap`.
+
+    A stretch is 64 days, counted from 1970, and its bitmap marks those that have a value.
+    """
+    values = f"sort_array(collect_list(struct(date, {column}))).{column} AS own"
+    return (
+        rows.groupBy("company_id", F.expr("unix_date(date) >> 6 AS stretch"))
+        .agg(F.expr("bit_or(1L << (unix_date(date) & 63)) AS bitmap"), F.expr(values))
+        .groupBy("company_id")
+        .agg(F.expr("sort_array(collect_list(struct(stretch, bitmap, own))) AS span"))
+        .selectExpr("company_id", "span.stretch", "span.bitmap", f"flatten(span.own) AS {column}")
+    )

@@ -106,6 +106,21 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, data_dir
     assert scatter(points, table.cluster.to_numpy()) <= 1.05 * least_scatter(points)
 
 
+def test_segments_settle_on_all_companies_despite_far_outliers(spark, monkeypatch):
+    points = np.random.default_rng(0).standard_normal((3000, 3))
+    points[:1500, 0] += 6
+    points[:3] = [[300, 0, 0], [0, -400, 0], [0, 0, 500]]
+    profiles = pd.DataFrame(points, columns=segments.FEATURES).assign(symbol=range(3000))
+    monkeypatch.setattr(segments, "company_profiles", lambda star: spark.createDataFrame(profiles))
+    clusters = segments.segment_companies(None).orderBy("symbol").toPandas().cluster.to_numpy()
+
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == clusters).all()
+    planted = np.array([2, 3, 4] + [0] * 1497 + [1] * 1500)
+    assert scatter(points, clusters) <= scatter(points, planted)
+
+
 @pytest.mark.parametrize("prices", [[], [5], [5, 5, 9], [5] * 30 + [6, 7, 8, 9]])
 def test_as_many_segments_are_used_as_there_are_different_companies(spark, prices):
     star = make_star(spark, {f"S{at}": history([price] * 20) for at, price in enumerate(prices)})

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketbars.analytics import market, peers, trends
 from marketbars.jobs.companies import COMPANY_HISTORY
+from marketbars.operators.star import Star
 from marketbars.plans import market_sql
 from marketbars.sources.inputs import read_star
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
+    date_id,
     day,
     frame,
     history,
@@ -84,3 +88,25 @@ def test_companies_far_apart_share_a_group_through_their_neighbours(spark):
     assert ("A", "E") not in rows_of(peers.correlated_peers(star), "symbol_a", "symbol_b")
     expected = [(symbol, "A", 5) for symbol in "ABCDE"] + [("F", "F", 1)]
     assert rows_of(peers.comovement_groups(star)) == expected
+
+
+def test_every_pair_is_found_in_an_industry_of_thousands(spark):
+    rng, days = np.random.default_rng(0), weekdays(day("2025-01-06"), 41)
+    moves = rng.normal(0, 0.01, (3000, 40)) + np.tile(rng.normal(0, 0.016, (1500, 40)), (2, 1))
+    # Nearly constant returns, whose variance a one-pass formula would lose.
+    moves[::10] = 0.05 + moves[::10] / 100
+    cents = np.rint(1e7 * np.cumprod(np.insert(1 + moves, 0, 1, axis=1), axis=1))
+    company, at = np.divmod(np.arange(cents.size), 41)
+    columns = {"company_id": company, "date_id": np.array(list(map(date_id, days)))[at]}
+    facts = spark.createDataFrame(pa.table({**columns, "close": cents.ravel() / 100}))
+    named = ("id AS company_id", "lpad(id, 4, '0') AS symbol", "'' AS industry", "'' AS exchange")
+    star = Star(
+        facts.withColumn("close_price", facts.close.cast("decimal(10,2)")),
+        spark.range(3000).selectExpr(*named),
+        make_star(spark, {}).dates,
+    )
+    exact = np.triu(np.corrcoef(cents[:, 1:] / cents[:, :-1] - 1), 1)
+    expected = [(one, other, exact[one, other]) for one, other in np.argwhere(exact >= 0.7)]
+    found = rows_of(peers.correlated_peers(star), "int(symbol_a)", "int(symbol_b)", "correlation")
+    assert len(expected) > 500
+    assert_same_rows(found, expected)
