@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.analytics import reports
-from marketbars.operators.balance import split_groups
 from marketbars.operators.star import Star
+from marketbars.sources.scratch import materialize
 
 _HISTORY = ("date", "symbol", "close_price", "volume", "price_change", "daily_range")
 
-# A task repeats one company's history for about this many selections at most.
-_SELECTIONS_PER_BLOCK = 100
-
 
 def company_directory(companies: DataFrame) -> DataFrame:
     """All companies by symbol, with or without prices: the content of the symbol selector."""
@@ -63,19 +60,30 @@ def volatility_table(star: Star) -> DataFrame:
 def selection_histories(star: Star, selections: DataFrame) -> DataFrame:
     """The price history behind every selection, by selection, date and symbol.
 
-    A popular symbol's history is repeated for a large share of all selections. Those are split
-    into blocks, each of which gets its own copy of the history and so its own task.
+    The selections are cut into ranges of their ids, one per task. Each selected history is packed
+    into one row, sent once to every range that wants it and unpacked only there, so a popular
+    symbol burdens all tasks alike and the result is never shuffled.
     """
-    picks = split_groups(_picks(selections), ["symbol"], "selection_id", _SELECTIONS_PER_BLOCK)
-    chosen = star.companies.join(picks.select("symbol", "blocks").distinct(), "symbol")
-    histories = replace(star, companies=chosen).with_company(star.dated_facts(), "symbol", "blocks")
+    ranges = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The ranges are chosen by sampling, so they are pinned. Spark then also knows whether the
+    # selected companies are few enough to filter the facts before their shuffle.
+    wanted = materialize(
+        _picks(selections)
+        .repartitionByRange(ranges, "selection_id")
+        .withColumn("range", F.spark_partition_id())
+        .groupBy("symbol", "range")
+        .agg(F.collect_list("selection_id").alias("selection_ids"))
+        .join(star.companies.select("symbol", "company_id"), "symbol")
+    )
+    selected = replace(star, facts=star.facts.join(wanted, "company_id", "left_semi"))
+    bar = F.struct(*(name for name in _HISTORY if name != "symbol"))
+    histories = selected.dated_facts().groupBy("company_id").agg(F.collect_list(bar).alias("bars"))
     return (
-        histories.select(*_HISTORY, F.expr("explode(sequence(0, blocks - 1)) AS block"))
-        # Should Spark broadcast the picks, nothing else would move the copies apart.
-        .repartition("symbol", "block")
-        .join(picks, ["symbol", "block"])
-        .select("selection_id", *_HISTORY)
-        .orderBy("selection_id", "date", "symbol")
+        wanted.join(histories, "company_id")
+        .repartitionById(ranges, "range")
+        .selectExpr("selection_ids", "symbol", "inline(bars)")
+        .selectExpr("explode(selection_ids) AS selection_id", *_HISTORY)
+        .sortWithinPartitions("selection_id", "date", "symbol")
     )
 
 

@@ -8,70 +8,36 @@ report's key.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.money import amount_sum, exact_mean, in_millions, volume_sum
-from marketbars.operators.star import Star
+from marketbars.operators.star import Star, broadcast_days
+
+_NAMES = ("symbol", "company_name", "sector")
+_QUARTER = ("year", "quarter_name")
 
 
 def best_performers(star: Star, today: dt.date) -> DataFrame:
     """Each company's mean and total price change in the calendar month of `today`, best first."""
-    total = amount_sum("price_change")
-    changes = (
-        star.in_month_of(today)
-        .dated_facts()
-        .groupBy("company_id")
-        .agg(
-            exact_mean(total, F.count("price_change"), 2).alias("avg_daily_change"),
-            total.alias("total_month_change"),
-        )
-    )
-    return (
-        star.with_company(changes, "symbol", "company_name", "sector")
-        .select("symbol", "company_name", "sector", "avg_daily_change", "total_month_change")
-        .orderBy(F.desc_nulls_first("total_month_change"), "symbol")
-    )
+    return _best_performers(_named_totals(star, star.in_month_of(today).dated_facts()))
 
 
 def most_volatile(star: Star) -> DataFrame:
     """Each company's mean and largest daily range over all history, widest mean first."""
-    ranges = star.facts.groupBy("company_id").agg(
-        exact_mean(amount_sum("daily_range"), F.count("daily_range"), 2).alias("avg_daily_range"),
-        F.max("daily_range").alias("max_single_day_range"),
-    )
-    return (
-        star.with_company(ranges, "symbol", "sector")
-        .select("symbol", "sector", "avg_daily_range", "max_single_day_range")
-        .orderBy(F.desc_nulls_first("avg_daily_range"), "symbol")
-    )
+    return _most_volatile(_named_totals(star, star.facts))
 
 
 def sector_performance(star: Star, today: dt.date) -> DataFrame:
     """Each sector's mean price change and volume in the calendar year of `today`, best first."""
-    totals = company_totals(star.in_year_of(today).dated_facts())
-    return (
-        star.with_company(totals, "sector")
-        .groupBy("sector")
-        .agg(mean_change().alias("avg_daily_price_change"), volume_in_millions())
-        .orderBy(F.desc_nulls_first("avg_daily_price_change"), F.asc_nulls_last("sector"))
-    )
+    return _sector_performance(_named_totals(star, star.in_year_of(today).dated_facts()))
 
 
 def quarterly_volume(star: Star) -> DataFrame:
     """Volume in millions per year, quarter and symbol, in that order."""
-    volumes = (
-        star.dated_facts("year", "quarter_name")
-        .groupBy("company_id", "year", "quarter_name")
-        .agg(in_millions(volume_sum()).alias("total_volume_millions"))
-    )
-    return (
-        star.with_company(volumes, "symbol")
-        .select("year", "quarter_name", "symbol", "total_volume_millions")
-        .orderBy("year", "quarter_name", "symbol")
-    )
+    return _quarterly_volume(_named_totals(star, star.dated_facts(*_QUARTER), _QUARTER))
 
 
 def top_closes(star: Star, count: int = 5) -> DataFrame:
@@ -80,28 +46,45 @@ def top_closes(star: Star, count: int = 5) -> DataFrame:
     They all belong to the `count` companies with the best single close. One scan finds those, and
     a second reads their facts alone.
     """
-    best_close = F.expr("if(count(close_price) = count(*), max(close_price), NULL) AS best_close")
-    leaders = (
-        star.with_company(star.dated_facts().groupBy("company_id").agg(best_close), "symbol")
-        .orderBy(F.desc_nulls_first("best_close"), "symbol")
-        .limit(count)
-    )
-    leading = star.for_few(leaders)
-    return (
-        leading.with_company(leading.dated_facts(), "symbol", "company_name")
-        .select("symbol", "company_name", "date", "close_price")
-        .orderBy(F.desc_nulls_first("close_price"), "symbol", "date")
-        .limit(count)
-    )
+    return _top_closes(star, _named_totals(star, star.dated_facts()), count)
+
+
+def monthly_totals(star: Star) -> DataFrame:
+    """The totals per company and month, from one scan. Facts without a date have a null month."""
+    months = broadcast_days(star.dates.select("date_id", *_QUARTER, "month"))
+    return _named_totals(star, star.facts.join(months, "date_id", "left"), (*_QUARTER, "month"))
+
+
+def from_monthly_totals(
+    star: Star, months: DataFrame, today: dt.date
+) -> list[Callable[[], DataFrame]]:
+    """What makes each of the five reports from `monthly_totals`, with no further full scan."""
+    this_year = months.where(F.col("year") == today.year)
+    dated = months.where("year IS NOT NULL")
+    return [
+        lambda: _best_performers(this_year.where(F.col("month") == today.month)),
+        lambda: _most_volatile(_added_up(months)),
+        lambda: _sector_performance(this_year),
+        lambda: _quarterly_volume(_added_up(dated, _QUARTER)),
+        lambda: _top_closes(star, _added_up(dated), 5),
+    ]
 
 
 def company_totals(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Additive totals per company, from which any group of companies can be summed up exactly."""
+    """Additive totals per company, from which any group of companies can be summed up exactly.
+
+    Spark computes only those that a query goes on to use, and reads only their columns.
+    """
     return facts.groupBy("company_id", *per).agg(
         F.count("*").alias("bars"),
         amount_sum("price_change").alias("change_sum"),
         F.count("price_change").alias("change_count"),
         volume_sum().alias("volume_sum"),
+        amount_sum("daily_range").alias("range_sum"),
+        F.count("daily_range").alias("range_count"),
+        F.max("daily_range").alias("max_range"),
+        F.count("close_price").alias("close_count"),
+        F.max("close_price").alias("max_close"),
     )
 
 
@@ -113,3 +96,53 @@ def mean_change() -> Column:
 def volume_in_millions() -> Column:
     """Over rows of `company_totals`: their `total_volume_millions`."""
     return in_millions(F.sum("volume_sum")).alias("total_volume_millions")
+
+
+def _named_totals(star: Star, facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return star.with_company(company_totals(facts, per), *_NAMES)
+
+
+def _added_up(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    counts = ("bars", "volume_sum", "range_count", "close_count")
+    return totals.groupBy("company_id", *_NAMES, *per).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.max(name).alias(name) for name in ("max_range", "max_close")),
+        F.sum("range_sum").cast("decimal(20,2)").alias("range_sum"),
+    )
+
+
+def _best_performers(totals: DataFrame) -> DataFrame:
+    mean = exact_mean(F.col("change_sum"), F.col("change_count"), 2).alias("avg_daily_change")
+    changes = totals.select(*_NAMES, mean, F.col("change_sum").alias("total_month_change"))
+    return changes.orderBy(F.desc_nulls_first("total_month_change"), "symbol")
+
+
+def _most_volatile(totals: DataFrame) -> DataFrame:
+    mean = exact_mean(F.col("range_sum"), F.col("range_count"), 2).alias("avg_daily_range")
+    widest = F.col("max_range").alias("max_single_day_range")
+    ranges = totals.select("symbol", "sector", mean, widest)
+    return ranges.orderBy(F.desc_nulls_first("avg_daily_range"), "symbol")
+
+
+def _sector_performance(totals: DataFrame) -> DataFrame:
+    return (
+        totals.groupBy("sector")
+        .agg(mean_change().alias("avg_daily_price_change"), volume_in_millions())
+        .orderBy(F.desc_nulls_first("avg_daily_price_change"), F.asc_nulls_last("sector"))
+    )
+
+
+def _quarterly_volume(totals: DataFrame) -> DataFrame:
+    millions = in_millions(F.col("volume_sum")).alias("total_volume_millions")
+    return totals.select(*_QUARTER, "symbol", millions).orderBy(*_QUARTER, "symbol")
+
+
+def _top_closes(star: Star, totals: DataFrame, count: int) -> DataFrame:
+    best_close = F.expr("if(close_count = bars, max_close, NULL)")
+    leading = star.for_few(totals.orderBy(best_close.desc_nulls_first(), "symbol").limit(count))
+    return (
+        leading.with_company(leading.dated_facts(), "symbol", "company_name")
+        .select("symbol", "company_name", "date", "close_price")
+        .orderBy(F.desc_nulls_first("close_price"), "symbol", "date")
+        .limit(count)
+    )

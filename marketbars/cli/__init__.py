@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from marketbars.cli.commands import COMMANDS
 from marketbars.cli.options import OPTIONS
 from marketbars.errors import DataError, SettingError
+from marketbars.functions.calendar import Period
 from marketbars.session import open_session
 from marketbars.sources.warehouse import Warehouse
 
@@ -23,6 +24,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marketbars", description="A daily share-price warehouse.")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page meanwhile")
+    parser.add_argument(
+        "--period",
+        type=Period,
+        choices=Period,
+        default=Period.QUARTER,
+        help="by what a new warehouse partitions its facts (default: %(default)s)",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         about = inspect.getdoc(command)
@@ -44,7 +52,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     spark = spark or open_session(f"marketbars {command.__name__}", web_ui)
     try:
-        command(Warehouse(spark, root), **options)
+        warehouse = Warehouse(spark, root, options.pop("period"))
+        command(warehouse, **options)
     except (DataError, SettingError) as error:
         log.error("%s", error)
         return 1

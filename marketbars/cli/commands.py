@@ -7,20 +7,20 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.analytics import audits
 from marketbars.cli.views import examine_input, open_view
 from marketbars.errors import ConstraintError, DataError
-from marketbars.jobs import companies, publish
+from marketbars.jobs import companies, publish, rollback
 from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.daily import Retries, run_backlog, run_day
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
 from marketbars.jobs.load import NewBars, append_batches, load_run, load_waiting_runs
-from marketbars.jobs.mirror import database_star, mirror_star
+from marketbars.jobs.mirror import check_enforcement, database_star, sync_mirror
 from marketbars.jobs.monthly_summary import refresh_monthly_summary
+from marketbars.jobs.salvage import outcomes, salvage_star
 from marketbars.jobs.setup import bootstrap, import_star
 from marketbars.jobs.transform import transform_runs
 from marketbars.operators.star import Star
@@ -33,10 +33,9 @@ from marketbars.schemas import (
     REFUSED_FACTS,
 )
 from marketbars.sources.database import configured_database
-from marketbars.sources.inputs import read_star, read_table
-from marketbars.sources.json_files import read_json_files, stream_json_files
+from marketbars.sources.inputs import read_star, read_table, read_unchecked_star
+from marketbars.sources.json_files import LooseFiles
 from marketbars.sources.warehouse import Warehouse
-from marketbars.sources.zones import stored_runs
 from marketbars.streaming import feed_health, ingest, quotes, sector_totals
 from marketbars.streaming.runner import read_inbox
 
@@ -57,6 +56,13 @@ def adopt(warehouse: Warehouse, tables: str | None) -> None:
     import_star(warehouse, star)
 
 
+def salvage(warehouse: Warehouse, unchecked: str) -> None:
+    """Fill a new warehouse from a star schema without constraints; quarantine what breaks one."""
+    star = read_unchecked_star(warehouse.spark, unchecked)
+    salvage_star(warehouse, star)
+    outcomes(warehouse, star).groupBy("table_name", "outcome").count().show()
+
+
 def daily(
     warehouse: Warehouse,
     responses: str,
@@ -92,14 +98,15 @@ def backlog(
 def extract(warehouse: Warehouse, responses: str, run_date: dt.date) -> None:
     """Land one run's accepted price responses in the raw zone."""
     fetched = read_table(warehouse.spark, responses, PRICE_RESPONSES)
-    land_responses(warehouse, fetched.where(F.col("run_date") == run_date))
+    land_responses(warehouse, fetched, run_date)
 
 
 def pack(warehouse: Warehouse, raw_folder: str, run_date: dt.date) -> None:
     """Land one run of loose JSON files in the raw zone, and verify the copy."""
-    files = read_json_files(warehouse.spark, raw_folder, run_date)
+    loose = LooseFiles(warehouse.spark, raw_folder, run_date)
+    files = loose.read()
     pack_files(warehouse, files)
-    verify_packed(warehouse, files)
+    verify_packed(warehouse, files, loose)
 
 
 def transform(warehouse: Warehouse, run_date: dt.date) -> None:
@@ -113,9 +120,8 @@ def load(warehouse: Warehouse, run_date: dt.date, rule: NewBars) -> None:
 
 
 def catch_up(warehouse: Warehouse, rule: NewBars) -> None:
-    """Transform and load every landed run that is still waiting, as after an outage."""
-    if waiting := set(stored_runs(warehouse.raw)) - set(stored_runs(warehouse.processed)):
-        transform_runs(warehouse, waiting)
+    """Transform and load every run that has landed or changed since, as after an outage."""
+    transform_runs(warehouse, warehouse.processed.outdated_runs(warehouse.raw))
     load_waiting_runs(warehouse, rule)
 
 
@@ -131,6 +137,11 @@ def correct(warehouse: Warehouse, run_date: dt.date) -> None:
     actions.groupBy("action").count().show()
 
 
+def roll_back(warehouse: Warehouse, cutoff: dt.datetime) -> None:
+    """Move the facts loaded since a moment to `removed_facts`, so that they can be loaded again."""
+    rollback.roll_back(warehouse, cutoff)
+
+
 def refresh_companies(warehouse: Warehouse, responses: str) -> None:
     """Update the companies' attributes and rebuild their history from all company responses."""
     answers = read_table(warehouse.spark, responses, COMPANY_RESPONSES)
@@ -157,9 +168,16 @@ def export(warehouse: Warehouse) -> None:
     print(publish.export_wide(warehouse, warehouse.star()))
 
 
-def mirror(warehouse: Warehouse) -> None:
-    """Append the rows of the star schema that the configured database lacks."""
-    mirror_star(configured_database(warehouse.spark), warehouse.star())
+def register(warehouse: Warehouse, namespace: str) -> None:
+    """Show the star schema by name in Spark's catalog, and keep it current from now on."""
+    warehouse.publish(namespace)
+
+
+def mirror(warehouse: Warehouse, since: dt.date | None) -> None:
+    """Bring the configured database's copy of the star schema up to date."""
+    database = configured_database(warehouse.spark)
+    sync_mirror(database, warehouse, since)
+    check_enforcement(database)
 
 
 def show(
@@ -200,7 +218,7 @@ def compact(warehouse: Warehouse) -> None:
 
 def watch_files(warehouse: Warehouse, raw_folder: str, every: str | None) -> None:
     """Load loose JSON files into the fact table as they arrive."""
-    _wait_for(ingest.ingest_files(warehouse, stream_json_files(warehouse.spark, raw_folder), every))
+    _wait_for(ingest.ingest_folder(warehouse, LooseFiles(warehouse.spark, raw_folder), every))
 
 
 def watch_responses(warehouse: Warehouse, inbox: str, every: str | None) -> None:
@@ -228,6 +246,7 @@ def watch_facts(warehouse: Warehouse, inbox: str, every: str | None) -> None:
 COMMANDS = (
     setup,
     adopt,
+    salvage,
     daily,
     backlog,
     extract,
@@ -237,10 +256,12 @@ COMMANDS = (
     catch_up,
     append,
     correct,
+    roll_back,
     refresh_companies,
     report,
     refresh_tables,
     export,
+    register,
     mirror,
     show,
     examine,

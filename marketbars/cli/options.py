@@ -29,6 +29,10 @@ _LISTED = (
     _option("--pending", "Parquet table of pending facts", required=True),
     _option("--inbox", "folder in which Parquet files arrive", required=True),
     _option("--tables", "folder of <table>.parquet; without it, the configured database"),
+    _option("--unchecked", "folder of the three unchecked_<table>.parquet", required=True),
+    _option("--namespace", "name under which other sessions find the tables", required=True),
+    _option("--cutoff", "first load time to undo", type=dt.datetime.fromisoformat, required=True),
+    _option("--since", "compare only the facts from this trading day on", type=date),
     _option("--run-date", "day of the fetch", type=date, default="today"),
     _option("--today", "day as of which to report", type=date, default="today"),
     _option("--first-day", "start of the calendar", type=date, default=FIRST_DAY),

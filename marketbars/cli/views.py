@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketbars.analytics import (
     audits,
+    backtest,
     dashboard,
     load_health,
     market,
@@ -70,6 +71,7 @@ _OF_THE_STAR = {
     "weekday-seasonality": market.weekday_seasonality,
     "sector-index": market.sector_index,
     "beta": market.beta,
+    "momentum-backtest": backtest.momentum_portfolios,
     "range-quantiles": sketches.range_quantiles,
     "correlated-peers": peers.correlated_peers,
     "comovement-groups": peers.comovement_groups,

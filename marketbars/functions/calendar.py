@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +31,25 @@ def calendar_attributes(date: Column | str) -> dict[str, Column]:
     }
 
 
-def trade_quarter(date: Column | str) -> Column:
-    """The partition of the fact table that holds a trading day: the first day of its quarter."""
-    return F.trunc(date, "quarter")
+class Period(enum.StrEnum):
+    """The stretch of trading days that one partition holds."""
 
+    DAY = "day"
+    MONTH = "month"
+    QUARTER = "quarter"
 
-def quarter_start(day: dt.date) -> dt.date:
-    """`trade_quarter` for a Python date."""
-    return dt.date(day.year, day.month - (day.month - 1) % 3, 1)
+    @property
+    def column(self) -> str:
+        """The name of the partition column."""
+        return f"trade_{self}"
+
+    def of(self, date: str) -> Column:
+        """The partition of a date column: the first day of its period."""
+        return F.col(date) if self == Period.DAY else F.trunc(date, self.value)
+
+    def start(self, day: dt.date) -> dt.date:
+        """The same for a Python date."""
+        if self == Period.DAY:
+            return day
+        months_in = (day.month - 1) % 3 if self == Period.QUARTER else 0
+        return dt.date(day.year, day.month - months_in, 1)

@@ -15,7 +15,7 @@ def compact_table(table: Table, most_writes: int = 1) -> set[dt.date | None]:
     """Rewrite the partitions whose rows stem from more than `most_writes` writes; return them.
 
     No row changes. Each file of a sorted table then holds one range of its order, so that, for
-    instance, a company's history is read from one file per quarter instead of one per load.
+    instance, a company's history is read from one file per partition instead of one per load.
     """
     spec = table.spec
     writes = Counter(part.partition for part in table.parts())

@@ -83,8 +83,7 @@ def run_day(
         else:
             outcomes.append(StageOutcome(name, "skipped"))
 
-    fetched = responses.where(F.col("run_date") == run_date)
-    stage("extract", lambda: land_responses(warehouse, fetched).get(run_date, 0))
+    stage("extract", lambda: land_responses(warehouse, responses, run_date)[run_date])
     stage("transform", lambda: transform_runs(warehouse, [run_date])[0].clean_rows)
     if before_load:
         before_load()

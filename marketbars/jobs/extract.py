@@ -10,39 +10,42 @@ from pyspark.sql import functions as F
 
 from marketbars.concurrency import together
 from marketbars.operators.bars import as_documents
+from marketbars.operators.keys import absent_from
 from marketbars.operators.responses import accepted_documents, verdicts, with_status
-from marketbars.operators.rows import distinct_dates
+from marketbars.operators.rows import RunCounts, distinct_dates
 from marketbars.schemas import REJECTED_RESPONSES
-from marketbars.sources.scratch import cached
+from marketbars.sources.json_files import LooseFiles
 from marketbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def land_responses(warehouse: Warehouse, responses: DataFrame) -> dict[dt.date, int]:
-    """Land each run's latest accepted response per symbol; return the symbols saved per run.
+def land_responses(
+    warehouse: Warehouse, responses: DataFrame, run_date: dt.date | None = None
+) -> dict[dt.date, int]:
+    """Land each symbol's latest accepted response of one run, or of all; return how many per run.
 
     A rerun replaces the documents of the symbols it fetched and keeps the run's others. A rejected
-    response replaces nothing and is recorded in `rejected_responses` with its top-level keys.
+    response replaces nothing and joins the earlier ones in `rejected_responses`, with its top-level
+    keys. The bodies are checked once for either table, which costs less than keeping them.
     """
-    with cached(with_status(responses)) as checked:
-        symbols = checked.groupBy("run_date", "symbol").agg(F.max("accepted").alias("saved"))
-        saved = {}
-        for run in symbols.groupBy("run_date").agg(F.count_if("saved"), F.count("*")).collect():
-            log.info("extract %s: %d of %d symbols saved", *run)
-            saved[run[0]] = run[1]
-        runs_with_documents = [run_date for run_date, count in saved.items() if count]
+    run_dates = [run_date] if run_date else distinct_dates(responses, "run_date")
+    if not run_dates:
+        return {}
+    checked = with_status(responses.where(F.col("run_date").isin(run_dates)))
+    saved, rejections = RunCounts(run_dates, symbols="true"), warehouse.table(REJECTED_RESPONSES)
 
-        def land() -> None:
-            if runs_with_documents:
-                warehouse.raw.land(accepted_documents(checked), runs_with_documents)
+    def report() -> None:
+        rejected = verdicts(checked.where("NOT accepted"))
+        new = absent_from(rejected, rejections.read(run_dates), ["response_id"])
+        rejections.append(new, "extract")
 
-        def report() -> None:
-            rejected = verdicts(checked.where("NOT accepted"))
-            warehouse.table(REJECTED_RESPONSES).rewrite(rejected, "extract", saved)
-
-        together(warehouse.spark, land, report)
-    return saved
+    documents = saved.watch(accepted_documents(checked))
+    together(warehouse.spark, lambda: warehouse.raw.land(documents, run_dates), report)
+    symbols = {run: counts["symbols"] for run, counts in saved.result().items()}
+    for run in symbols.items():
+        log.info("extract %s: %d symbols saved", *run)
+    return symbols
 
 
 def pack_files(warehouse: Warehouse, files: DataFrame) -> list[dt.date]:
@@ -62,13 +65,16 @@ def fingerprints(files: DataFrame) -> DataFrame:
     return files.withColumns({"body_bytes": size, "body_sha256": F.sha2("body", 256)}).drop("body")
 
 
-def verify_packed(warehouse: Warehouse, files: DataFrame) -> None:
+def verify_packed(warehouse: Warehouse, files: DataFrame, loose: LooseFiles | None = None) -> None:
     """Raise unless the raw zone holds every file exactly once and byte for byte.
 
-    Run it before the loose files are retired.
+    Run it before the `loose` files are retired. They are listed anew, so one that `files` lacks,
+    or that has arrived since, fails it too.
     """
     source = fingerprints(files)
     packed = warehouse.raw.table.read(distinct_dates(as_documents(files), "run_date"))
     copies = fingerprints(packed).groupBy(*source.columns).count()
-    if differing := source.join(copies.where("count = 1"), source.columns, "left_anti").count():
+    differing = source.join(copies.where("count = 1"), source.columns, "left_anti").count()
+    differing += len(loose.absent_from(files)) if loose else 0
+    if differing:
         raise OSError(f"{differing} files are missing from the raw zone, changed or doubled")

@@ -7,19 +7,19 @@ import enum
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketbars.concurrency import together
 from marketbars.errors import ConstraintError
 from marketbars.operators import facts
 from marketbars.operators.balance import join_back
-from marketbars.operators.keys import unstored_bars
+from marketbars.operators.keys import assign_ids, unstored_bars
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import REFUSED_FACTS
-from marketbars.sources.scratch import cached
+from marketbars.sources.scratch import materialized
 from marketbars.sources.warehouse import Warehouse
-from marketbars.sources.zones import stored_runs
+from marketbars.sources.zones import latest_writes
 
 log = logging.getLogger(__name__)
 
@@ -61,13 +61,17 @@ def load_run(
         MissingRunError: The processed zone does not hold the run.
         ConstraintError: A bar to be added repeats a key or has a value too large to store.
     """
-    return load_bars(warehouse, warehouse.processed.read([run_date]), run_date, rule)
+    writes, bars = latest_writes(warehouse.processed), warehouse.processed.read([run_date])
+    return load_bars(warehouse, bars, run_date, rule, writes[run_date].number)
 
 
 def load_bars(
-    warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars
+    warehouse: Warehouse, bars: DataFrame, run_date: dt.date, rule: NewBars, version: int = 0
 ) -> LoadReport:
-    """`load_run` for clean bars from any source."""
+    """`load_run` for clean bars from any source. `version` tells a run's deliveries apart.
+
+    The due bars are shuffled once, which both numbers them and brings repeated keys together.
+    """
     dates, companies = warehouse.dimensions()
     keyed = facts.look_up_keys(bars, dates, companies)
     if rule == NewBars.AFTER_MARK:
@@ -81,12 +85,13 @@ def load_bars(
         )
         due = unstored_bars(keyed, stored, "company_id")
 
-    with cached(due):
-        report = _check(due, run_date, marks.last_date)
+    tally = Observation()
+    numbered = assign_ids(due, "price_id", ["symbol", "sale_date"], F.lit(marks.last_id))
+    loadable = numbered.observe(tally, *_figures()).where(facts.HAS_KEYS)
+    with materialized(facts.as_stored(loadable.withColumn("source", F.lit(str(run_date))))) as new:
+        report = _check(run_date, marks.last_date, **tally.get)
         if report.loaded:
-            loadable = due.where(facts.HAS_KEYS).withColumn("source", F.lit(str(run_date)))
-            new_facts = facts.as_new_facts(loadable, F.lit(marks.last_id))
-            warehouse.facts.append(new_facts, _label(run_date))
+            warehouse.facts.append(new, _label(run_date, version, rule))
     log.log(logging.WARNING if report.dropped else logging.INFO, "%s", report)
     if report.loaded and report.loaded_up_to > run_date:
         log.warning(
@@ -98,7 +103,7 @@ def load_bars(
 
 
 def load_waiting_runs(warehouse: Warehouse, rule: NewBars = NewBars.AFTER_MARK) -> list[LoadReport]:
-    """Load, in order, the processed runs that the fact table has not taken.
+    """Load, in order, the processed runs that the fact table has not taken as they now are.
 
     Progress is read from storage alone, so this is also how a stopped load is resumed. A run that
     breaks a constraint is logged and passed over.
@@ -132,39 +137,54 @@ def append_batches(warehouse: Warehouse, pending: DataFrame) -> None:
     warehouse.facts.append(facts.as_new_facts(accepted, F.lit(marks.last_id)), "batches")
 
 
-def _label(run_date: dt.date) -> str:
-    return f"run-{run_date}"
+def _label(run_date: dt.date, version: int, rule: NewBars) -> str:
+    return f"run-{run_date}-of-{version}-{rule}"
 
 
 def _waiting_runs(warehouse: Warehouse, rule: NewBars) -> list[dt.date]:
-    """The runs that have added no facts. The mark has passed those that a later run overtook."""
+    """The runs whose present CSV has added no facts by this rule or a more thorough one.
+
+    The mark has passed those that a later run overtook.
+    """
     labels = {write.label for write in warehouse.facts.writes()}
     waiting = []
-    for run_date in stored_runs(warehouse.processed):
-        if _label(run_date) not in labels:
+    for run_date, write in latest_writes(warehouse.processed).items():
+        done = (_label(run_date, write.number, used) for used in (rule, NewBars.MISSING_KEYS))
+        if labels.isdisjoint(done):
             waiting.append(run_date)
         elif rule == NewBars.AFTER_MARK:
             waiting.clear()
     return waiting
 
 
-def _check(due: DataFrame, run_date: dt.date, mark: dt.date | None) -> LoadReport:
-    """Count the due bars and refuse them if they cannot all be stored.
+def _figures() -> list[Column]:
+    """What `_check` needs to know about the due bars."""
+    return [
+        F.expr(f"count_if(NOT ({facts.HAS_KEYS})) AS dropped"),
+        F.expr(f"count_if({facts.HAS_KEYS}) AS loadable"),
+        F.expr(f"count_if(repeats_key AND {facts.HAS_KEYS}) AS repeated"),
+        F.count_if(facts.is_oversized() & F.expr(facts.HAS_KEYS)).alias("oversized"),
+        F.expr(f"CAST(max(if({facts.HAS_KEYS}, sale_date, NULL)) AS string) AS last_day"),
+    ]
+
+
+def _check(
+    run_date: dt.date,
+    mark: dt.date | None,
+    dropped: int,
+    loadable: int,
+    repeated: int,
+    oversized: int,
+    last_day: str | None,
+) -> LoadReport:
+    """Refuse the due bars if they cannot all be stored.
 
     The lookups have settled the foreign keys, and either rule has excluded the stored keys.
     """
-    flagged = due.withColumn("oversized", facts.is_oversized())
-    tally = flagged.selectExpr(
-        f"count_if(NOT ({facts.HAS_KEYS})) AS dropped",
-        "count(date_id, company_id) AS loadable",
-        "count(DISTINCT date_id, company_id) AS distinct_keys",
-        f"count_if(oversized AND {facts.HAS_KEYS}) AS oversized",
-        f"max(if({facts.HAS_KEYS}, sale_date, NULL)) AS last_date",
-    ).first()
-    repeated = tally.loadable - tally.distinct_keys
-    if repeated or tally.oversized:
+    if repeated or oversized:
         raise ConstraintError(
-            f"run {run_date} adds nothing: {tally.oversized} bars have a value too large to store"
+            f"run {run_date} adds nothing: {oversized} bars have a value too large to store"
             f" and {repeated} repeat a date and company"
         )
-    return LoadReport(run_date, mark, tally.dropped, tally.loadable, tally.last_date)
+    loaded_up_to = dt.date.fromisoformat(last_day) if last_day else None
+    return LoadReport(run_date, mark, dropped, loadable, loaded_up_to)

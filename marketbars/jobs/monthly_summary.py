@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.calendar import quarter_start
+from marketbars.functions.calendar import Period
 from marketbars.functions.money import amount_sum
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import MONEY, TableSpec
@@ -37,7 +37,7 @@ def refresh_monthly_summary(warehouse: Warehouse, up_to: Write | None = None) ->
     """Bring `monthly_summary` up to the latest write to the fact table, or to a given one.
 
     Appended facts are summarised alone and added to their months, where `new_bars` counts them;
-    other months stay untouched. Quarters in which facts were corrected are summarised afresh. The
+    other months stay untouched. Partitions whose facts were corrected are summarised afresh. The
     summary's own write records how far it has come, so nothing is ever counted twice.
     """
     summary = warehouse.table(MONTHLY_SUMMARY)
@@ -48,20 +48,22 @@ def refresh_monthly_summary(warehouse: Warehouse, up_to: Write | None = None) ->
     label = f"{_COVERS}{unseen[-1].number}"
     parts = warehouse.facts.parts(up_to=unseen[-1])
     new_parts = [part for part in parts if part.write in unseen]
-    quarters = {part.partition for part in new_parts}
+    span = Period.QUARTER if warehouse.facts.period == Period.QUARTER else Period.MONTH
+    changed = {span.start(part.partition) for part in new_parts if part.partition}
+
+    def nearby(own: list[Part]) -> list[Part]:
+        return [part for part in own if part.partition and span.start(part.partition) in changed]
 
     if seen and all(write.mode == APPEND for write in unseen):
         added = _summarise(warehouse, new_parts, are_new=True)
-        nearby = summary.read_parts(
-            part for part in summary.parts() if quarter_start(part.partition) in quarters
-        )
+        stored = summary.read_parts(nearby(summary.parts()))
         months = broadcast_days(added.select("month_start").distinct())
-        summary.rewrite(_add_up(nearby.join(months, "month_start").unionByName(added)), label)
+        summary.rewrite(_add_up(stored.join(months, "month_start").unionByName(added)), label)
     elif new_parts == parts:
         summary.replace(_summarise(warehouse, parts).hint("rebalance", "month_start"), label)
     else:
-        corrected = [part for part in parts if part.partition in quarters]
-        summary.rewrite(_summarise(warehouse, corrected).hint("rebalance", "month_start"), label)
+        afresh = _summarise(warehouse, nearby(parts)).hint("rebalance", "month_start")
+        summary.rewrite(afresh, label, {part.partition for part in nearby(summary.parts())})
 
 
 def _summarise(warehouse: Warehouse, parts: list[Part], are_new: bool = False) -> DataFrame:

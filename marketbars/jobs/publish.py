@@ -6,7 +6,7 @@ A new version becomes visible at once and whole; until then readers see the one
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from marketbars.analytics import dashboard, reports
 from marketbars.concurrency import together
-from marketbars.operators.rows import union_all
+from marketbars.operators.rows import literal_rows, union_all
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MONEY, TableSpec
+from marketbars.sources.scratch import materialized
 from marketbars.sources.warehouse import Warehouse
 
 _TEXT, _MEAN, _MILLIONS = "string", "decimal(12,4)", "decimal(22,2)"
@@ -80,33 +81,32 @@ WIDE_PRICES = TableSpec(
 
 
 def publish_reports(warehouse: Warehouse, star: Star, today: dt.date) -> None:
-    """Store the five reports, all computed from the one state that `star` shows."""
-    results = (
-        (BEST_PERFORMERS, reports.best_performers(star, today)),
-        (MOST_VOLATILE, reports.most_volatile(star)),
-        (SECTOR_PERFORMANCE, reports.sector_performance(star, today)),
-        (QUARTERLY_VOLUME, reports.quarterly_volume(star)),
-        (TOP_CLOSES, reports.top_closes(star)),
-    )
-    # After a sort this id rises with the order, without bringing the rows into one task.
-    position = F.monotonically_increasing_id()
-    numbered = ((spec, rows.withColumn("position", position)) for spec, rows in results)
-    _replace_all(warehouse, numbered, today)
+    """Store the five reports, all computed from one pass over the state that `star` shows."""
+
+    def store(spec: TableSpec, make: Callable[[], DataFrame]) -> None:
+        # After a sort this id rises with the order, without bringing the rows into one task.
+        numbered = make().withColumn("position", F.monotonically_increasing_id())
+        warehouse.table(spec).replace(numbered, _label(today))
+
+    with materialized(reports.monthly_totals(star)) as months:
+        makers = zip(REPORTS, reports.from_monthly_totals(star, months, today))
+        together(warehouse.spark, *(partial(store, *report) for report in makers))
 
 
 def report_index(warehouse: Warehouse) -> DataFrame:
     """For each stored report: its number of rows and the symbol or sector that leads it."""
 
-    def summary(spec: TableSpec) -> DataFrame:
+    def labels(spec: TableSpec) -> DataFrame:
         label = "symbol" if "symbol" in spec.columns else "sector"
         stored = warehouse.table(spec).read()
-        return stored.selectExpr(
-            f"'{spec.name}' AS report",
-            "count(*) AS row_count",
-            f"min_by({label}, position) AS first_label",
-        )
+        return stored.selectExpr(f"'{spec.name}' AS report", f"{label} AS label", "position")
 
-    return union_all(map(summary, REPORTS))
+    names = literal_rows(warehouse.spark, ([spec.name] for spec in REPORTS), {"report": "string"})
+    return (
+        union_all([names, *map(labels, REPORTS)])
+        .groupBy("report")
+        .agg(F.count("position").alias("row_count"), F.expr("min_by(label, position) first_label"))
+    )
 
 
 def refresh_serving_tables(warehouse: Warehouse, star: Star, today: dt.date) -> None:
@@ -116,7 +116,8 @@ def refresh_serving_tables(warehouse: Warehouse, star: Star, today: dt.date) ->
         (SERVING_SECTORS, dashboard.sector_chart(star, today)),
         (SERVING_VOLATILITY, dashboard.volatility_table(star)),
     )
-    _replace_all(warehouse, results, today)
+    writes = (partial(warehouse.table(spec).replace, rows, _label(today)) for spec, rows in results)
+    together(warehouse.spark, *writes)
 
 
 def served_rows(warehouse: Warehouse) -> DataFrame:
@@ -136,9 +137,5 @@ def export_wide(warehouse: Warehouse, star: Star) -> str:
     return table.path_of(table.replace(wide, "export"))
 
 
-def _replace_all(
-    warehouse: Warehouse, results: Iterable[tuple[TableSpec, DataFrame]], today: dt.date
-) -> None:
-    label = f"as-of-{today}"
-    writes = (partial(warehouse.table(spec).replace, rows, label) for spec, rows in results)
-    together(warehouse.spark, *writes)
+def _label(today: dt.date) -> str:
+    return f"as-of-{today}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.concurrency import together
-from marketbars.functions.calendar import trade_quarter
+from marketbars.functions.calendar import Period
 from marketbars.jobs.companies import load_companies
 from marketbars.operators.dates import missing_dates
 from marketbars.operators.rows import union_all
@@ -19,6 +19,7 @@ from marketbars.sources.warehouse import Warehouse
 
 FIRST_DAY = dt.date(2020, 1, 1)
 LAST_DAY = dt.date(2030, 12, 31)
+IMPORT = "import"
 
 
 def create_star_schema(warehouse: Warehouse) -> None:
@@ -53,23 +54,27 @@ def import_dimensions(warehouse: Warehouse, star: Star) -> None:
     create_star_schema(warehouse)
     together(
         warehouse.spark,
-        lambda: warehouse.dates.replace(star.dates, "import"),
-        lambda: warehouse.companies.replace(star.companies, "import"),
+        lambda: warehouse.dates.replace(star.dates, IMPORT),
+        lambda: warehouse.companies.replace(star.companies, IMPORT),
     )
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:
     """Create the star schema with a copy of existing dimensions and facts.
 
-    The facts are not shuffled. Read in the order of their loads, each task meets few quarters.
+    Read in the order of their loads, the facts give each task few months. They are shuffled only
+    for partitions by day, of which every task would otherwise write a small piece.
     """
-    quarters = star.dates.select("date_id", trade_quarter("date").alias(FACTS.partition))
+    create_star_schema(warehouse)
+    days = broadcast_days(star.dates.selectExpr("date_id", "date AS sale_date"))
     rows = star.facts.selectExpr(*FACTS.columns, "CAST(NULL AS string) AS source")
-    facts = rows.join(broadcast_days(quarters), "date_id", "left")
+    facts = rows.join(days, "date_id", "left")
+    if warehouse.facts.period == Period.DAY:
+        facts = facts.hint("rebalance", "sale_date")
     together(
         warehouse.spark,
         lambda: import_dimensions(warehouse, star),
-        lambda: warehouse.facts.replace(facts, "import"),
+        lambda: warehouse.facts.replace(facts, IMPORT),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketbars.concurrency import together
 from marketbars.operators import bars
+from marketbars.operators.rows import RunCounts
 from marketbars.schemas import QUARANTINED_BARS, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
@@ -43,17 +44,22 @@ def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list
     Raises:
         MissingRunError: One of the runs has no raw documents.
     """
+    if not run_dates:
+        return []
+    raw_write = max((write.number for write in warehouse.raw.table.writes()), default=0)
     documents = warehouse.raw.read(run_dates)
+    found = RunCounts(run_dates, files="opens_file", parsed_rows="parsed")
+    kept = RunCounts(run_dates, clean_rows="true")
     with cached(bars.without_valid_texts(bars.judge_documents(documents))) as judged:
-        summary = bars.cleaning_summary(documents, judged).collect()
+        clean = kept.watch(bars.clean_bars(judged, "path"))
+        rejected = found.watch(judged).where("reason IS NOT NULL")
         together(
             warehouse.spark,
-            lambda: warehouse.processed.write(bars.clean_bars(judged, "path"), run_dates),
-            lambda: warehouse.table(REJECTED_ENTRIES).rewrite(
-                judged.where("reason IS NOT NULL"), "transform", run_dates
-            ),
+            lambda: warehouse.processed.write(clean, run_dates, raw_write),
+            lambda: warehouse.table(REJECTED_ENTRIES).rewrite(rejected, "transform", run_dates),
         )
-    reports = [TransformReport(*run) for run in sorted(summary)]
+    cleaned = kept.result()
+    reports = [TransformReport(run, **read, **cleaned[run]) for run, read in found.result().items()]
     for report in reports:
         log.info("%s", report)
     return reports

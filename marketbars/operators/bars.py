@@ -49,7 +49,8 @@ def as_documents(files: DataFrame) -> DataFrame:
 def flatten(documents: DataFrame) -> DataFrame:
     """One row per document and date key: the document's columns but `body`, and six texts.
 
-    A document without entries gives a single row instead, whose `file_fault` says why.
+    A document without entries gives a single row instead, whose `file_fault` says why. Exactly one
+    row of each document `opens_file`.
     """
     fault = f"""CASE WHEN size(entries) > 0 THEN NULL
                      WHEN entries IS NOT NULL THEN 'empty_series'
@@ -59,12 +60,13 @@ def flatten(documents: DataFrame) -> DataFrame:
     return (
         with_computed(spread_documents(documents), entries=series_entries("body"))
         .withColumn("file_fault", F.expr(fault))
-        .selectExpr(*kept, "file_fault", "inline_outer(entries)")
+        .selectExpr(*kept, "file_fault", "posexplode_outer(entries) AS (place, entry)")
         .selectExpr(
             *kept,
             "file_fault",
-            "key AS date_text",
-            *(f"value.`{field}` AS {text}" for field, text in zip(ENTRY_FIELDS, FIELD_TEXTS)),
+            "zeroifnull(place) = 0 AS opens_file",
+            "entry.key AS date_text",
+            *(f"entry.value.`{field}` AS {text}" for field, text in zip(ENTRY_FIELDS, FIELD_TEXTS)),
         )
     )
 
@@ -151,14 +153,16 @@ def dropped_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_summary(documents: DataFrame, judged: DataFrame) -> DataFrame:
+def cleaning_summary(judged: DataFrame) -> DataFrame:
     """Per run: the `files` found, their `parsed_rows` and the `clean_rows` left of those."""
-    files = documents.groupBy("run_date").agg(F.count("*").alias("files"))
     bar = [F.expr(f"if(reason IS NULL, {key}, NULL) AS {key}") for key in ("symbol", "sale_date")]
-    rows = (
-        judged.groupBy("run_date", *bar)
-        .agg(F.count_if("parsed").alias("parsed_rows"))
+    return (
+        judged.where("run_date IS NOT NULL")
+        .groupBy("run_date", *bar)
+        .agg(F.count_if("opens_file").alias("files"), F.count_if("parsed").alias("parsed_rows"))
         .groupBy("run_date")
-        .agg(F.sum("parsed_rows").alias("parsed_rows"), F.count("sale_date").alias("clean_rows"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("files", "parsed_rows")),
+            F.count("sale_date").alias("clean_rows"),
+        )
     )
-    return files.join(rows, "run_date")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.calendar import trade_quarter
 from marketbars.functions.money import exceeds_money, to_money
 from marketbars.operators.balance import join_back
 from marketbars.operators.constraints import check_columns, check_foreign_keys, check_unique
-from marketbars.operators.keys import assign_ids, near
+from marketbars.operators.keys import assign_ids, on_days_of
 from marketbars.operators.rows import last_per_key, union_all
 from marketbars.operators.star import Star, broadcast_days
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MEASURES, MONEY_MEASURES
@@ -22,7 +22,13 @@ PENDING_ROW = ("pending_id", "batch_id")
 
 
 def high_water_mark(star: Star) -> DataFrame:
-    """One row with `last_date`, the latest trading day stored for any company; null if none."""
+    """One row with `last_date`, the latest trading day stored for any company; null if none.
+
+    Of partitioned facts only the latest partition is read.
+    """
+    if period := star.period:
+        latest = star.facts.agg(F.max(period.column)).scalar()
+        star = replace(star, facts=star.facts.where(F.col(period.column) == latest))
     return star.dated_facts().agg(F.max("date").alias("last_date"))
 
 
@@ -50,8 +56,8 @@ def in_cents(bars: DataFrame) -> DataFrame:
 
 def as_stored(bars: DataFrame) -> DataFrame:
     """Bars that have a `price_id` as rows of the fact table, stamped with the time of the load."""
-    stamps = {"loaded_at": F.localtimestamp(), FACTS.partition: trade_quarter("sale_date")}
-    return in_cents(bars).withColumns(stamps).selectExpr(*FACTS.stored_columns)
+    stamped = in_cents(bars).withColumn("loaded_at", F.localtimestamp())
+    return stamped.selectExpr(*FACTS.columns, "source", "sale_date")
 
 
 def as_new_facts(bars: DataFrame, ids_above: Column) -> DataFrame:
@@ -78,7 +84,7 @@ def repeated_keys(pending: DataFrame, stored: DataFrame) -> DataFrame:
     """The date and company pairs that pending rows would put into the fact table twice."""
     return check_unique(
         pending,
-        near(stored, pending, "date_id"),
+        on_days_of(stored, pending),
         FACT_KEY,
         F.count_distinct("batch_id").alias("batches"),
         F.min("pending_id").alias("first_pending_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.balance import join_back
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import Successive, materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -55,9 +55,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     downward = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
     )
-    downward = materialize(downward.distinct())
+    passes = Successive()
+    downward = passes.materialize(downward.distinct())
     while not _only_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = passes.materialize(_small_star(_large_star(downward)))
     return downward.selectExpr("high AS node", "low AS root")
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LANES = 1 << 16
-_MOST_IDS_IN_A_FILTER = 5000
+_STRIPES = 4096
 
 
 def highest_id(stored: DataFrame, id_column: str) -> Column:
@@ -19,19 +20,20 @@ def highest_id(stored: DataFrame, id_column: str) -> Column:
 def assign_ids(
     rows: DataFrame, id_column: str, natural_key: Sequence[str], above: Column
 ) -> DataFrame:
-    """Give each row a distinct id greater than `above`.
+    """Give each row a distinct id greater than `above`, and tell whether it `repeats_key`.
 
     Rows are hashed into lanes by the first column of their natural key and numbered inside each
     lane, and the lanes' numbers are interleaved. The ids have gaps, but they need no global sort
     and depend on the keys alone, so a task that is run again assigns the same ones.
     """
     lane = F.expr(f"pmod(xxhash64({natural_key[0]}), {_LANES})")
-    place = F.row_number().over(Window.partitionBy("lane").orderBy(*natural_key))
+    in_lane = Window.partitionBy("lane").orderBy(*natural_key)
     return (
         rows.withColumn("lane", lane)
-        .withColumn("place", place)
+        .withColumns({"place": F.row_number().over(in_lane), "rank": F.rank().over(in_lane)})
         .withColumn(id_column, above + F.expr(f"(place - 1L) * {_LANES} + lane + 1"))
-        .drop("lane", "place")
+        .withColumn("repeats_key", F.expr("place > rank"))
+        .drop("lane", "place", "rank")
     )
 
 
@@ -66,11 +68,25 @@ def has_id(id_column: str, ids: Iterable[int]) -> Column:
     return F.expr(f"{id_column} IN ({listed})" if listed else "false")
 
 
-def near(stored: DataFrame, offered: DataFrame, id_column: str) -> DataFrame:
-    """At least the stored rows that share their `id_column` with an offered row.
+def is_on(date_column: str, days: Iterable[dt.date]) -> Column:
+    """The same for a date column."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{date_column} IN ({listed})" if listed else "false")
 
-    Offered rows with few different ids narrow the scan to those; with many, all is read.
+
+def on_days_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored facts that share their `date_id` with an offered row.
+
+    Only ids that are stored reach the filter, so the calendar bounds it whatever is offered.
+    """
+    known, asked = (rows.select("date_id").distinct() for rows in (stored, offered))
+    shared = known.join(asked, "date_id").collect()
+    return stored.where(has_id("date_id", (day.date_id for day in shared)))
+
+
+def stripe_of(key: str) -> Column:
+    """One of a few thousand numbers by which to sort a table whose keys are too many to list.
+
+    The stripes of a batch can be listed, and as a filter they skip the row groups of all others.
     """
-    ids = offered.select(id_column).dropna().distinct().limit(_MOST_IDS_IN_A_FILTER + 1)
-    (found,) = ids.agg(F.collect_list(id_column)).first()
-    return stored if len(found) > _MOST_IDS_IN_A_FILTER else stored.where(has_id(id_column, found))
+    return F.expr(f"pmod(xxhash64({key}), {_STRIPES})")

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
@@ -66,3 +66,26 @@ def literal_rows(
         return F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in fields))
 
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*map(typed, rows))))
+
+
+class RunCounts:
+    """Counts per run that are taken while an action runs, at no cost of a job or a shuffle."""
+
+    def __init__(self, run_dates: Iterable[dt.date], **conditions: str) -> None:
+        self._conditions = conditions
+        self._run_dates = sorted(run_dates)
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """`rows`, of which the next action counts those that meet each SQL condition."""
+        counts = [
+            f"count_if(run_date = DATE '{run_date}' AND ({condition}))"
+            for run_date in self._run_dates
+            for condition in self._conditions.values()
+        ]
+        return rows.observe(self._observation, F.expr(f"array({', '.join(counts)}) AS counts"))
+
+    def result(self) -> dict[dt.date, dict[str, int]]:
+        """The counts by run and name, once that action has ended."""
+        counts = iter(self._observation.get["counts"])
+        return {run: {name: next(counts) for name in self._conditions} for run in self._run_dates}

@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.calendar import quarter_start
+from marketbars.functions.calendar import Period
 from marketbars.operators.balance import partition_by, spread
 from marketbars.operators.keys import has_id
-from marketbars.schemas import COMPANY_ATTRIBUTES, DIM_DATE, FACTS, MEASURES
+from marketbars.schemas import COMPANY_ATTRIBUTES, DIM_DATE, MEASURES
 
 
 def broadcast_days(one_row_per_day: DataFrame) -> DataFrame:
@@ -37,6 +37,12 @@ class Star:
     companies: DataFrame
     dates: DataFrame
 
+    @property
+    def period(self) -> Period | None:
+        """By what the facts are partitioned, if they come from a warehouse."""
+        columns = self.facts.columns
+        return next((period for period in Period if period.column in columns), None)
+
     def between(self, first: dt.date, last: dt.date) -> Star:
         """The star with only the dates from `first` to `last`.
 
@@ -45,8 +51,8 @@ class Star:
         """
         dates = self.dates.where(F.col("date").between(first, last))
         facts = self.facts.where(_has_id_of(dates, "date_id"))
-        if FACTS.partition in facts.columns:
-            facts = facts.where(F.col(FACTS.partition).between(quarter_start(first), last))
+        if period := self.period:
+            facts = facts.where(F.col(period.column).between(period.start(first), last))
         return Star(facts, self.companies, dates)
 
     def in_month_of(self, day: dt.date) -> Star:

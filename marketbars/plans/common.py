@@ -7,29 +7,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.concurrency import together
-from marketbars.jobs.setup import import_star
+from marketbars.functions.calendar import Period
+from marketbars.jobs.setup import IMPORT, import_star
 from marketbars.operators.star import Star
 from marketbars.schemas import MEASURES, STAGED_BARS, TableSpec
 from marketbars.sources.inputs import read_input, read_star
 from marketbars.sources.scratch import new_folder
-from marketbars.sources.table import APPEND
 from marketbars.sources.warehouse import Warehouse
 
 # Plans describe a snapshot, so their dates are fixed unless given, and never taken from the clock.
 REPORT_DATE = dt.date(2026, 5, 15)
 FORECAST_CUTOFF = dt.date(2026, 4, 1)
+ROLLBACK_CUTOFF = dt.datetime(2026, 5, 8)
 
 SOURCE_RUN = "CAST(source AS date) AS run_date"
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, period: Period = Period.QUARTER) -> Warehouse:
     """A new warehouse in the session's shared working folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    return Warehouse(spark, new_folder(spark, "warehouse"), period)
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_copy(
+    spark: SparkSession, data_dir: str, period: Period = Period.QUARTER
+) -> Warehouse:
     """A new warehouse that holds a copy of the star schema in `data_dir`."""
-    warehouse = empty_warehouse(spark)
+    warehouse = empty_warehouse(spark, period)
     import_star(warehouse, read_star(spark, data_dir))
     return warehouse
 
@@ -50,14 +53,15 @@ def read_back(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.table(spec).read().selectExpr(*spec.columns)
 
 
-def appended_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that loads have added since the import."""
+def written_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts that jobs have added or changed since the import."""
     table = warehouse.facts
-    return table.read_parts(part for part in table.parts() if part.write.mode == APPEND)
+    later = table.read_parts(part for part in table.parts() if part.write.label != IMPORT)
+    return later.where("source IS NOT NULL")
 
 
 def appended_bars(warehouse: Warehouse, *leading_columns: str) -> DataFrame:
     """The same facts by `symbol` and `sale_date`: the given columns and the seven measures."""
-    star = Star(appended_facts(warehouse), warehouse.companies.read(), warehouse.dates.read())
+    star = Star(written_facts(warehouse), warehouse.companies.read(), warehouse.dates.read())
     named = star.with_company(star.dated_facts("date AS sale_date"), "symbol")
     return named.selectExpr(*leading_columns, *MEASURES)

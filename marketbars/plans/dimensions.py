@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.jobs import setup
+from marketbars.jobs import salvage, setup
 from marketbars.jobs.companies import (
     COMPANY_HISTORY,
     load_companies,
@@ -16,7 +16,7 @@ from marketbars.operators import companies
 from marketbars.operators.keys import highest_id
 from marketbars.plans.common import empty_warehouse, read_back, warehouse_copy
 from marketbars.schemas import COMPANY_RESPONSES, DIM_COMPANY, DIM_DATE, TableSpec
-from marketbars.sources.inputs import read_input
+from marketbars.sources.inputs import read_input, read_unchecked_star
 from marketbars.sources.warehouse import Warehouse
 
 
@@ -41,6 +41,14 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.union(listed).toDF("table_name", "natural_key", "label", "row_id")
 
 
+def import_star_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the unchecked star schema, twice over, and show what became of each of its rows."""
+    warehouse, unchecked = empty_warehouse(spark), read_unchecked_star(spark, data_dir)
+    salvage.salvage_star(warehouse, unchecked)
+    salvage.salvage_star(warehouse, unchecked)
+    return salvage.outcomes(warehouse, unchecked)
+
+
 def load_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the calendar from 2020 to 2030 and mark the days that were added."""
     warehouse, before = _with_copy_of(spark, data_dir, DIM_DATE)

@@ -129,3 +129,51 @@ SELECT former AS symbol, reached AS current_symbol, CAST(len(visited) AS INTEGER
        company_id, reached IS NULL AS in_ring
 FROM renames LEFT JOIN ends ON origin = former LEFT JOIN dim_company c ON c.symbol = reached
 """
+
+
+def _outcomes(table: str, record_id: str, other_key: str, *faults: str) -> str:
+    """CTE `<table>`: the unchecked rows with their `outcome`. `faults` are three SQL conditions."""
+    first = "row_id = min(row_id) OVER (PARTITION BY fault, {})".format
+    return f"""{table} AS (
+    SELECT 'unchecked_{table}' AS table_name, row_id, {record_id} AS record_id,
+           coalesce(fault, if({first(record_id)} AND {first(other_key)}, 'imported', 'unique'))
+               AS outcome
+    FROM (SELECT *, CASE WHEN {faults[0]} THEN 'required' WHEN {faults[1]} THEN 'length'
+                         WHEN {faults[2]} THEN 'foreign_key' END AS fault
+          FROM unchecked_{table})
+)"""
+
+
+_JUDGED_DATES = _outcomes(
+    "dates",
+    "date_id",
+    "date",
+    """date_id || date || year || month || month_name || quarter || quarter_name || day_of_week
+       || day_of_week_name || is_weekend IS NULL""",
+    "greatest(length(month_name), length(quarter_name), length(day_of_week_name)) > 20",
+    "false",
+)
+_JUDGED_COMPANIES = _outcomes(
+    "companies",
+    "company_id",
+    "symbol",
+    "company_id || symbol IS NULL",
+    """length(symbol) > 10 OR length(company_name) > 200 OR length(currency) > 10
+       OR greatest(length(sector), length(industry)) > 100
+       OR greatest(length(exchange), length(country)) > 50""",
+    "false",
+)
+_JUDGED_FACTS = _outcomes(
+    "facts",
+    "price_id",
+    "date_id, company_id",
+    "price_id || date_id || company_id IS NULL",
+    "false",
+    """date_id NOT IN (SELECT record_id FROM dates WHERE outcome = 'imported')
+       OR company_id NOT IN (SELECT record_id FROM companies WHERE outcome = 'imported')""",
+)
+
+IMPORT_OUTCOMES = f"""
+WITH {_JUDGED_DATES}, {_JUDGED_COMPANIES}, {_JUDGED_FACTS}
+FROM dates UNION ALL FROM companies UNION ALL FROM facts
+"""

@@ -46,7 +46,7 @@ def flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the raw files, the entries that parse and the bars that cleaning leaves."""
     documents = bars.as_documents(read_input(spark, data_dir, RAW_FILES))
-    return bars.cleaning_summary(documents, bars.judge_documents(documents))
+    return bars.cleaning_summary(bars.judge_documents(documents))
 
 
 def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from marketbars.analytics import audits
 from marketbars.concurrency import together
-from marketbars.jobs import daily, drill, load
+from marketbars.functions.calendar import Period
+from marketbars.functions.money import amount_sum
+from marketbars.jobs import daily, drill, load, rollback
 from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.extract import pack_files
@@ -20,13 +23,14 @@ from marketbars.jobs.transform import transform_runs
 from marketbars.operators.facts import is_oversized
 from marketbars.operators.rows import distinct_dates
 from marketbars.plans.common import (
+    ROLLBACK_CUTOFF,
     SOURCE_RUN,
     appended_bars,
-    appended_facts,
     empty_warehouse,
     read_back,
     warehouse_awaiting_load,
     warehouse_copy,
+    written_facts,
 )
 from marketbars.schemas import (
     FACT_KEY,
@@ -90,17 +94,46 @@ def append_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_copy(spark, data_dir)
     load.append_batches(warehouse, read_input(spark, data_dir, PENDING_FACTS))
     batch_id = "CAST(source AS bigint) AS batch_id"
-    return appended_facts(warehouse).selectExpr(batch_id, *_FACT, "loaded_at")
+    return written_facts(warehouse).selectExpr(batch_id, *_FACT, "loaded_at")
 
 
 def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged bars so that the latest run wins; show the facts inserted or updated."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = warehouse_copy(spark, data_dir, Period.DAY)
     actions = merge_corrections(warehouse, read_input(spark, data_dir, STAGED_BARS))
-    changed = warehouse.facts.read().where("source IS NOT NULL").join(actions, list(FACT_KEY))
+    changed = written_facts(warehouse).join(actions, list(FACT_KEY))
     return changed.selectExpr(*FACT_KEY, "action", SOURCE_RUN, "price_id", *MEASURES)
 
 
+def roll_back_loads(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = ROLLBACK_CUTOFF
+) -> DataFrame:
+    """Undo the loads since the cutoff, twice over; show what each company keeps and loses."""
+    warehouse = warehouse_copy(spark, data_dir)
+    rollback.roll_back(warehouse, cutoff)
+    mark = rollback.roll_back(warehouse, cutoff)
+    star = warehouse.star()
+    gone = replace(star, facts=warehouse.table(rollback.REMOVED_FACTS).read()).dated_facts()
+    removed = gone.groupBy("company_id").agg(F.count("*").alias("removed"))
+    kept = (
+        star.dated_facts()
+        .groupBy("company_id")
+        .agg(
+            F.count("*").alias("kept"),
+            F.max("date").alias("last_date"),
+            amount_sum("close_price").alias("total_close"),
+            F.sum("volume").alias("total_volume"),
+        )
+    )
+    return (
+        star.companies.join(kept, "company_id", "left")
+        .join(removed, "company_id", "left")
+        .fillna(0, ["kept", "removed"])
+        .select("symbol", "kept", "removed", "last_date", "total_close", "total_volume")
+        .withColumn("mark", F.lit(mark).cast("date"))
+    )
+
+
 def incremental_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the facts per company and month, then fold in each staged run's new bars."""
     warehouse = warehouse_copy(spark, data_dir)
@@ -128,7 +161,7 @@ def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_staged(spark: SparkSession, data_dir: str, rule: load.NewBars) -> DataFrame:
     warehouse = warehouse_awaiting_load(spark, data_dir)
     load.load_waiting_runs(warehouse, rule)
-    return appended_facts(warehouse).selectExpr(SOURCE_RUN, *_FACT)
+    return written_facts(warehouse).selectExpr(SOURCE_RUN, *_FACT)
 
 
 def _run_daily_backlog(spark: SparkSession, data_dir: str, retries: daily.Retries) -> Warehouse:

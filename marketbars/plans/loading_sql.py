@@ -131,6 +131,20 @@ FROM latest LEFT JOIN known USING (date_id, company_id)
 WHERE stored IS DISTINCT FROM [{MEASURES}]
 """
 
+FACTS_AFTER_ROLLBACK = f"""
+WITH {STAR},
+judged AS (
+    SELECT *, coalesce(loaded_at, CAST(date AS TIMESTAMP)) < TIMESTAMP '2026-05-08' AS stays
+    FROM star
+)
+SELECT symbol, count(*) FILTER (stays) AS kept, count(*) FILTER (NOT stays) AS removed,
+       max(date) FILTER (stays) AS last_date,
+       CAST(sum(close_price) FILTER (stays) AS DECIMAL(20,2)) AS total_close,
+       CAST(sum(volume) FILTER (stays) AS BIGINT) AS total_volume,
+       (SELECT max(date) FROM judged WHERE stays) AS mark
+FROM dim_company LEFT JOIN judged USING (symbol) GROUP BY symbol
+"""
+
 INCREMENTAL_MONTHLY_SUMMARY = f"""
 WITH {STAR}, {keyed("staged_bars")},
 everything AS (

@@ -133,3 +133,32 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
 FROM moves a JOIN moves b USING (date) WHERE a.symbol < b.symbol
 GROUP BY ALL HAVING similarity >= 0.85
 """
+
+MOMENTUM_BACKTEST = f"""
+WITH {STAR},
+closes AS (
+    SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month_start,
+           CAST(arg_max(close_price, date) * 100 AS HUGEINT) AS cents
+    FROM star WHERE close_price > 0 GROUP BY ALL
+),
+members AS (
+    SELECT latest.symbol, traded.month_start, coalesce(own.cents / latest.cents, 1) AS growth,
+           1 + 5 * (row_number() OVER (rivals ORDER BY
+               latest.cents * {10**21} // earlier.cents, latest.symbol) - 1) // count(*) OVER rivals
+               AS quintile
+    FROM (SELECT DISTINCT month_start FROM closes) traded
+    JOIN closes latest ON latest.month_start = traded.month_start - INTERVAL 1 MONTH
+    JOIN closes earlier ON earlier.month_start = traded.month_start - INTERVAL 4 MONTH
+                       AND earlier.symbol = latest.symbol
+    LEFT JOIN closes own ON own.month_start = traded.month_start AND own.symbol = latest.symbol
+    WINDOW rivals AS (PARTITION BY traded.month_start)
+    QUALIFY count(*) OVER rivals >= 5
+)
+SELECT m.month_start, CAST(m.quintile AS INTEGER) AS quintile, count(*) AS companies,
+       count(*) - count(stayed.symbol) AS entered, avg(m.growth) AS growth,
+       product(avg(m.growth)) OVER (PARTITION BY m.quintile ORDER BY m.month_start) AS wealth
+FROM members m
+LEFT JOIN members stayed ON stayed.month_start = m.month_start - INTERVAL 1 MONTH
+                        AND stayed.symbol = m.symbol AND stayed.quintile = m.quintile
+GROUP BY m.month_start, m.quintile
+"""

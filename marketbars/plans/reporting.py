@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.analytics import dashboard, reports
+from marketbars.errors import DataError, SettingError
 from marketbars.jobs import mirror, publish
-from marketbars.plans.common import REPORT_DATE, empty_warehouse, read_back
-from marketbars.schemas import DIM_COMPANY, SYMBOL_SELECTIONS
+from marketbars.jobs.corrections import merge_corrections
+from marketbars.plans.common import REPORT_DATE, empty_warehouse, read_back, warehouse_copy
+from marketbars.schemas import (
+    DIM_COMPANY,
+    FACT_KEY,
+    FACTS,
+    MEASURES,
+    STAGED_BARS,
+    SYMBOL_SELECTIONS,
+)
 from marketbars.sources.database import open_database
 from marketbars.sources.inputs import read_input, read_star
 from marketbars.sources.scratch import materialize
 
+_COMPANY_FIGURES = """
+    SELECT :state AS state, symbol, zeroifnull(facts) AS facts, last_date, total_close, total_volume
+    FROM dim_company LEFT JOIN (
+        SELECT company_id, count(*) AS facts, max(date) AS last_date,
+               sum(close_price) AS total_close, sum(volume) AS total_volume
+        FROM fact_stock_prices JOIN dim_date USING (date_id) GROUP BY company_id
+    ) USING (company_id)
+"""
+
 
 def best_performers_month(
     spark: SparkSession, data_dir: str, today: dt.date = REPORT_DATE
@@ -114,8 +133,36 @@ def export_star_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(warehouse, publish.WIDE_PRICES)
 
 
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second session sees of each company by table name, before and after corrections."""
+    warehouse, namespace = warehouse_copy(spark, data_dir), f"trial_{uuid.uuid4().hex}"
+    warehouse.publish(namespace)
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(namespace)
+    before = materialize(reader.sql(_COMPANY_FIGURES, args={"state": "before"}))
+    merge_corrections(warehouse, read_input(spark, data_dir, STAGED_BARS))
+    return before.union(reader.sql(_COMPANY_FIGURES, args={"state": "after"}))
+
+
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the facts into a relational database and read them back with their dates."""
+    """Write the facts to a relational database and read them back with their dates."""
+    with open_database(spark) as database:
+        return mirror.round_trip(database, read_star(spark, data_dir))
+
+
+def sync_database_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the star schema, correct it, sync the mirror and read every fact back from it."""
+    warehouse = warehouse_copy(spark, data_dir)
     with open_database(spark) as database:
-        mirror.mirror_facts(database, read_star(spark, data_dir))
-        return materialize(mirror.mirrored_facts(database))
+        if database.has_table(FACTS.name):
+            raise SettingError("a trial mirror needs an empty database, and this one holds facts")
+        mirror.sync_mirror(database, warehouse)
+        mirror.check_enforcement(database)
+        actions = merge_corrections(warehouse, read_input(spark, data_dir, STAGED_BARS))
+        mirror.sync_mirror(database, warehouse)
+        if any(mirror.sync_mirror(database, warehouse).values()):
+            raise DataError("the database does not return the values that it was given")
+        prices = materialize(mirror.mirrored_prices(database))
+    return prices.join(actions, list(FACT_KEY), "left").selectExpr(
+        "symbol", "company_name", "date", "nvl(action, 'keep') AS action", "price_id", *MEASURES
+    )

@@ -2,6 +2,7 @@
 
 from marketbars.plans.common import REPORT_DATE
 from marketbars.plans.common_sql import ATTRIBUTES, MEASURES, MILLIONS, STAR, mean
+from marketbars.plans.loading_sql import CORRECTED_FACTS
 
 _TODAY = f"DATE '{REPORT_DATE}'"
 _HISTORY = "date, symbol, close_price, volume, price_change, daily_range"
@@ -106,3 +107,31 @@ DATABASE_ROUND_TRIP = f"""
 SELECT price_id, date, company_id, {MEASURES}, loaded_at
 FROM fact_stock_prices JOIN dim_date USING (date_id)
 """
+
+_CORRECTED = f"""changes AS ({CORRECTED_FACTS}),
+corrected AS (
+    SELECT date_id, company_id, action, {MEASURES} FROM changes
+    UNION ALL
+    SELECT date_id, company_id, 'keep', {MEASURES}
+    FROM fact_stock_prices ANTI JOIN changes USING (date_id, company_id)
+)"""
+
+FIGURES_AROUND_CORRECTIONS = f"""
+WITH {_CORRECTED},
+states AS (
+    SELECT 'before' AS state, date_id, company_id, close_price, volume FROM fact_stock_prices
+    UNION ALL SELECT 'after', date_id, company_id, close_price, volume FROM corrected
+)
+SELECT state, symbol, count(date) AS facts, max(date) AS last_date,
+       CAST(sum(close_price) AS DECIMAL(20,2)) AS total_close,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM (SELECT unnest(['before', 'after']) AS state, * FROM dim_company)
+LEFT JOIN (FROM states JOIN dim_date USING (date_id)) USING (state, company_id)
+GROUP BY state, symbol
+"""
+
+MIRRORED_PRICES = f"""
+WITH {_CORRECTED}
+SELECT symbol, company_name, date, action, {MEASURES}
+FROM corrected JOIN dim_company USING (company_id) JOIN dim_date USING (date_id)
+"""

@@ -45,6 +45,11 @@ class TableSpec:
     def partition_columns(self) -> tuple[str, ...]:
         return (self.partition,) if self.partition else ()
 
+    @property
+    def id_column(self) -> str:
+        """The column of the first unique key."""
+        return self.unique[0][0]
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 
@@ -189,6 +194,12 @@ FACTS = TableSpec(
     sort_by=("company_id", "date_id"),
 )
 
+# A copy of the star schema on which no constraint was enforced. `row_id` is a row's place in it.
+
+UNCHECKED_DATES = TableSpec("unchecked_dates", {"row_id": "bigint", **DIM_DATE.columns})
+UNCHECKED_COMPANIES = TableSpec("unchecked_companies", {"row_id": "bigint", **DIM_COMPANY.columns})
+UNCHECKED_FACTS = TableSpec("unchecked_facts", {"row_id": "bigint", **FACTS.columns})
+
 # What the jobs turned down, and why.
 
 REJECTED_RESPONSES = TableSpec(

@@ -10,10 +10,13 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.errors import SettingError
 from marketbars.operators.keys import absent_from
-from marketbars.sources.scratch import runs_in_one_process
+from marketbars.schemas import TableSpec
+from marketbars.sources.dialects import CHANGES, Dialect, dialect_of, quoted
+from marketbars.sources.scratch import materialized, runs_in_one_process
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +24,9 @@ _SETTINGS = "spark.marketbars.jdbc"
 URL_SETTING = f"{_SETTINGS}.url"
 
 _BATCH_ROWS = 5000
-_SQL_TYPES = {"timestamp_ntz": "timestamp", "double": "double precision", "string": "varchar(4000)"}
-# Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
-_DERBY_TYPES = {**_SQL_TYPES, "string": "clob"}
 _DERBY_DATABASE_CLOSED = "08006"
+# The standard's classes of errors for a value that does not fit and for a broken constraint.
+_REFUSALS = ("22", "23")
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,86 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
 
+    @property
+    def _dialect(self) -> Dialect:
+        return dialect_of(self.url)
+
+    def has_table(self, name: str) -> bool:
+        with self._connect(self.url) as connection:
+            return connection.getMetaData().getTables(None, None, name, None).next()
+
+    def create(self, spec: TableSpec) -> None:
+        """Create the table with all its constraints, unless it exists."""
+        if not self.has_table(spec.name):
+            self.execute(*self._dialect.creation(spec))
+
+    @contextmanager
+    def table_of(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """The name of a new table that holds `rows` for the length of a block."""
+        name = f"marketbars_{uuid.uuid4().hex}"
+        self.create(_keyed(name, rows, key))
+        try:
+            self.append(rows, name, key)
+            yield name
+        finally:
+            self.execute(f'DROP TABLE "{name}"')
+
+    def sync(
+        self, rows: DataFrame, spec: TableSpec, scope: str = "1 = 1", prune: bool = False
+    ) -> dict[str, int]:
+        """Make the table's rows that meet the SQL condition `scope` equal `rows`.
+
+        Only the differences are sent, to a table of their own, from which one transaction merges
+        them. Stored rows that `rows` lack go if `prune`. Returns the count of each action taken.
+        """
+        self.create(spec)
+        key, whole = spec.id_column, f"struct({', '.join(spec.columns)})"
+        stored = self.read(spec, scope).selectExpr(key, f"{whole} AS stored")
+        action = "nvl2(offered, nvl2(stored, 'update', 'insert'), 'delete') AS action"
+        values = [name for name in spec.columns if name != key]
+        differences = (
+            rows.selectExpr(key, f"{whole} AS offered")
+            .join(stored, key, "full" if prune else "left")
+            .where("NOT offered <=> stored")
+            .selectExpr(key, *(f"offered.{name}" for name in values), action)
+        )
+        with materialized(differences) as changes:
+            counts = dict(changes.groupBy("action").count().collect())
+            if counts:
+                change = F.array_position(F.lit(CHANGES), F.col("action")) - 1
+                marked = changes.withColumn("change", change).drop("action")
+                with self.table_of(marked, key) as staged:
+                    self.execute(*self._dialect.merging(spec, staged))
+        return counts
+
+    def read(self, spec: TableSpec, scope: str = "1 = 1") -> DataFrame:
+        """The table's rows that meet the SQL condition `scope`."""
+        sql = f'SELECT {quoted(spec.columns)} FROM "{spec.name}" WHERE {scope}'
+        rows = self.query(sql, spec.name, split_on=spec.id_column)
+        return rows.select(*(rows[name].cast(kind) for name, kind in spec.columns.items()))
+
+    def execute(self, *statements: str, commit: bool = True) -> None:
+        """Run the statements in one transaction."""
+        with self._connect(self.url) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                if commit:
+                    connection.commit()
+            finally:
+                connection.rollback()
+
+    def refuses(self, statement: str) -> bool:
+        """Whether the statement breaks a constraint. It changes nothing either way."""
+        try:
+            self.execute(statement, commit=False)
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState().startswith(_REFUSALS):
+                return True
+            raise
+        return False
+
     def append(self, rows: DataFrame, table: str, key: str, attempts: int = 3) -> None:
         """Add, in batches of 5,000, the rows whose whole-number `key` the table does not hold.
 
@@ -43,9 +125,13 @@ class Database:
         Spark. The primary key then refuses its rows instead of doubling them, and the next attempt
         sends only what is still missing.
         """
-        self._create_if_absent(table, rows.dtypes, key)
+        self.create(_keyed(table, rows, key))
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return
+        nearby = f'SELECT "{key}" FROM "{table}" WHERE "{key}" BETWEEN {low} AND {high}'
         for attempt in range(1, attempts + 1):
-            stored = self.query(f'SELECT "{key}" FROM "{table}"', table, key)
+            stored = self.query(nearby, table, key)
             missing = absent_from(rows, stored, [key]).repartitionByRange(self.connections, key)
             writer = missing.sortWithinPartitions(key).write.option("batchsize", _BATCH_ROWS)
             try:
@@ -79,13 +165,9 @@ class Database:
             properties.setProperty(name, value)
         return closing(jvm.java.sql.DriverManager.getConnection(url, properties))
 
-    def _create_if_absent(self, table: str, columns: list[tuple[str, str]], key: str) -> None:
-        types = _DERBY_TYPES if self.url.startswith("jdbc:derby:") else _SQL_TYPES
-        declared = ", ".join(f'"{name}" {types.get(kind, kind)}' for name, kind in columns)
-        with self._connect(self.url) as connection:
-            if not connection.getMetaData().getTables(None, None, table, None).next():
-                statement = f'CREATE TABLE "{table}" ({declared}, PRIMARY KEY ("{key}"))'
-                connection.createStatement().execute(statement)
+
+def _keyed(name: str, rows: DataFrame, key: str) -> TableSpec:
+    return TableSpec(name, dict(rows.dtypes), required=(key,), unique=((key,),))
 
 
 def configured_database(spark: SparkSession) -> Database:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from marketbars.functions.calendar import quarter_start
+from marketbars.functions.calendar import Period
 from marketbars.operators.keys import has_id
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import FACTS
-from marketbars.sources.table import APPEND, Table
+from marketbars.sources.table import APPEND, Part, Table
 
 
 class Marks(NamedTuple):
@@ -22,31 +24,50 @@ class Marks(NamedTuple):
 
 
 class FactTable(Table):
-    """The facts, in one partition per quarter of the trading day."""
+    """The facts, in one partition per day, month or quarter of their trading day.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, FACTS)
+    `period` applies to a new table; an existing one keeps its own. Rows to be written need either
+    their `sale_date` or the partition column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period: Period = Period.QUARTER,
+        after_write: Callable[[Table], None] | None = None,
+    ) -> None:
+        super().__init__(spark, root, FACTS, after_write)
+        if stored := self.definition():
+            period = next(period for period in Period if period.column == stored.partition)
+        bookkeeping = {"source": "string", period.column: "date"}
+        self.spec = replace(FACTS, bookkeeping=bookkeeping, partition=period.column)
+        self.period = period
 
     def marks(self, dates: DataFrame) -> Marks:
         """Read both marks from the stored facts.
 
-        The latest day lies in the latest partition, and an append holds the highest id so far.
-        After any other write that id may lie anywhere, but the search for it passes over every row
-        group whose statistics show no id above the best one known.
+        The latest day lies in the latest partition that has rows, and an append holds the highest
+        id so far. After any other write that id may lie anywhere, but the search for it passes over
+        every row group whose statistics show no id above the best one known.
         """
         parts = self.parts()
-        if not parts:
-            return Marks(None, 0)
-        latest = max(part.partition or dt.date.min for part in parts)
-        append = parts[-1].write if parts[-1].write.mode == APPEND else None
-        likely = [part for part in parts if part.partition == latest or part.write == append]
-        days = broadcast_days(dates.selectExpr("date_id", "date"))
-        dated = self.read_parts(likely).join(days, "date_id", "left")
-        last_date, last_id = dated.selectExpr("max(date)", "greatest(max(price_id), 0L)").first()
+        append = parts[-1].write if parts and parts[-1].write.mode == APPEND else None
+        marks, likely = Marks(None, 0), []
+        for latest in sorted({part.partition for part in parts} - {None}, reverse=True):
+            likely = [part for part in parts if part.partition == latest or part.write == append]
+            marks = self._marks_of(likely, dates)
+            if marks.last_date and marks.last_date >= latest:
+                break
         if not append and likely != parts:
-            higher = self.read_parts(parts).where(f"price_id > {last_id}")
-            last_id = higher.selectExpr("max(price_id)").first()[0] or last_id
-        return Marks(last_date, last_id)
+            higher = self.read_parts(parts).where(f"price_id > {marks.last_id}")
+            highest = higher.select("price_id").orderBy("price_id", ascending=False).first()
+            return marks._replace(last_id=highest.price_id) if highest else marks
+        return marks
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the partition column in place of their `sale_date`."""
+        return rows.withColumn(self.period.column, self.period.of("sale_date")).drop("sale_date")
 
     def read_around(self, bars: DataFrame, dates: DataFrame) -> DataFrame:
         """The stored facts of the days on which `bars` fall, each with its `sale_date`.
@@ -55,6 +76,14 @@ class FactTable(Table):
         """
         calendar = broadcast_days(dates.selectExpr("date_id", "date AS sale_date"))
         days = bars.select("sale_date").distinct().join(calendar, "sale_date").collect()
-        facts = self.read({quarter_start(day.sale_date) for day in days})
+        facts = self.read({self.period.start(day.sale_date) for day in days})
         offered = has_id("date_id", (day.date_id for day in days))
         return facts.where(offered).join(calendar, "date_id")
+
+    def _marks_of(self, parts: list[Part], dates: DataFrame) -> Marks:
+        days = broadcast_days(dates.selectExpr("date_id", "date"))
+        dated = self.read_parts(parts).join(days, "date_id", "left")
+        return Marks(*dated.selectExpr("max(date)", "greatest(max(price_id), 0L)").first())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(self.with_partition(rows) if "sale_date" in rows.columns else rows)

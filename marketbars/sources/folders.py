@@ -18,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,9 +29,28 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, both relative to this folder."""
         found = self._files.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # Joined inside the JVM, any number of paths takes one call to fetch.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in found or ())
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return ["/".join(path.split("/")[-depth:]) for path in listed.mkString("\0").split("\0")]
+
+    def leaves(self) -> list[str]:
+        """The files and empty folders at any depth, whatever their names."""
+        leaves, pattern = set(), "*"
+        while level := self.glob(pattern):
+            leaves -= {name.rpartition("/")[0] for name in level}
+            leaves.update(level)
+            pattern += "/*"
+        return sorted(leaves)
+
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._child(name)).isFile()
+
+    def modified_millis(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
 
     def exists(self, name: str = ".") -> bool:
         """Whether this folder exists, or the given name inside it."""
@@ -40,17 +60,16 @@ class Folder:
         """Make this folder, or one inside it, unless it exists."""
         self._files.mkdirs(self._child(name))
 
-    def remove_at_exit(self) -> None:
-        """Have a working folder that this application has made removed when it ends."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
-
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears under its name only once it is whole."""
         draft = f"_{uuid.uuid4().hex}.draft"

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.errors import DataError
 from marketbars.operators.star import Star
-from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACTS, TableSpec, ddl
+from marketbars.schemas import (
+    DIM_COMPANY,
+    DIM_DATE,
+    FACTS,
+    UNCHECKED_COMPANIES,
+    UNCHECKED_DATES,
+    UNCHECKED_FACTS,
+    TableSpec,
+    ddl,
+)
 from marketbars.sources.folders import Folder, literal_glob
 
 
@@ -29,3 +38,9 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
         companies=read_input(spark, data_dir, DIM_COMPANY),
         dates=read_input(spark, data_dir, DIM_DATE),
     )
+
+
+def read_unchecked_star(spark: SparkSession, data_dir: str) -> Star:
+    """The three `unchecked_` tables found in `data_dir`."""
+    specs = (UNCHECKED_FACTS, UNCHECKED_COMPANIES, UNCHECKED_DATES)
+    return Star(*(read_input(spark, data_dir, spec) for spec in specs))

@@ -1,52 +1,99 @@
 """Loose price documents, one file each, laid out as `<folder>/<run date>/<symbol>.json`.
 
-Spark passes over files without content and files whose name starts with a dot or an underscore.
+Spark's readers overlook empty files and names that start with a dot or an underscore. The file
+system's own listing shows which those are, and they are copied to the shared folder to be read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.errors import MissingRunError
+from marketbars.operators.keys import absent_from
 from marketbars.sources.folders import Folder, literal_glob
+from marketbars.sources.scratch import new_folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_COPY = pa.schema(
+    {"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "content": pa.binary()}
+)
+_BYTES_AT_ONCE = 32 << 20
 
 
-def read_json_files(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
-    """`path`, `modified_at` and whole `body` of every file of one run, or of all runs."""
-    root = Folder(spark, folder)
-    below = str(run_date or ".")
-    if root.exists(below):
-        path = literal_glob(f"{root.path}/{below}")
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        if not files.isEmpty():
-            return _as_raw_files(files, root)
-    raise MissingRunError(f"{folder} holds no files for {run_date or 'any run'}")
-
-
-def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int = 50_000) -> DataFrame:
-    """The same columns as a stream, oldest file first."""
-    root = Folder(spark, folder)
-    files = spark.readStream.load(
-        literal_glob(root.path),
-        "binaryFile",
-        _BINARY_FILE,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # Files far older than the newest one are late, not obsolete.
-        maxFileAge="36500d",
-    )
-    return _as_raw_files(files, root)
-
-
-def _as_raw_files(files: DataFrame, root: Folder) -> DataFrame:
-    below_root = F.substr("path", F.length(F.lit(root.uri())) + 1)
-    return files.select(
-        F.concat(F.lit("raw"), below_root).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+class LooseFiles:
+    """The files of one run under `folder`, or of all runs."""
+
+    def __init__(self, spark: SparkSession, folder: str, run_date: dt.date | None = None) -> None:
+        self._spark = spark
+        self._prefix = f"raw/{run_date}" if run_date else "raw"
+        self._folder = Folder(spark, f"{folder.rstrip('/')}/{run_date or ''}")
+
+    def read(self) -> DataFrame:
+        """`path`, `modified_at` and whole `body` of every file.
+
+        Raises:
+            MissingRunError: There is no file.
+        """
+        if self._folder.exists():
+            files = self.seen_by_spark()
+            if overlooked := self.absent_from(files):
+                files = files.unionByName(self.read_named(overlooked))
+            if not files.isEmpty():
+                return files
+        raise MissingRunError(f"{self._folder.path} holds no files")
+
+    def seen_by_spark(self) -> DataFrame:
+        """The files that Spark's readers do not overlook."""
+        path = literal_glob(self._folder.path)
+        return self._as_raw(self._spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+    def stream(self, files_per_batch: int = 50_000) -> DataFrame:
+        """The same as a stream, oldest file first."""
+        files = self._spark.readStream.load(
+            literal_glob(self._folder.path),
+            "binaryFile",
+            _BINARY_FILE,
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
+            # Files far older than the newest one are late, not obsolete.
+            maxFileAge="36500d",
+        )
+        return self._as_raw(files)
+
+    def absent_from(self, known: DataFrame) -> list[str]:
+        """The names of the files that the file system lists and whose `path` is not `known`."""
+        names = pa.table({"name": pa.array(self._folder.leaves(), pa.string())})
+        path = F.concat(F.lit(f"{self._prefix}/"), "name")
+        listed = self._spark.createDataFrame(names).withColumn("path", path)
+        absent = absent_from(listed, known, ["path"])
+        return sorted(row.name for row in absent.collect() if self._folder.is_file(row.name))
+
+    def read_named(self, names: list[str]) -> DataFrame:
+        """The files of these names, whether or not Spark would overlook them."""
+        copies = new_folder(self._spark, "files")
+        for chunk in self._chunks(names):
+            self._spark.createDataFrame(chunk).write.parquet(copies, mode="append")
+        return self._as_raw(self._spark.read.schema(_BINARY_FILE).parquet(literal_glob(copies)))
+
+    def _chunks(self, names: list[str]) -> Iterator[pa.Table]:
+        root, rows, size = self._folder.uri(), [], 0
+        for name in names:
+            content = self._folder.read_bytes(name)
+            rows.append((f"{root}/{name}", 1000 * self._folder.modified_millis(name), content))
+            size += len(content) + len(name)
+            if size >= _BYTES_AT_ONCE or name == names[-1]:
+                yield pa.Table.from_struct_array(pa.array(rows, pa.struct(_COPY)))
+                rows, size = [], 0
+
+    def _as_raw(self, files: DataFrame) -> DataFrame:
+        below = F.substr("path", F.length(F.lit(self._folder.uri())) + 1)
+        return files.select(
+            F.concat(F.lit(self._prefix), below).alias("path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.col("content").cast("string").alias("body"),
+        )

@@ -35,12 +35,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+class _WorkingFolder(Folder):
+    """A new folder in the shared one. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, f"{shared_folder(spark)}/marketbars-{purpose}-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._child("."))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        path = f"{self.path}/data"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+
+    def remove(self) -> None:
+        self._files.delete(self._child("."), True)
+        self._files.cancelDeleteOnExit(self._child("."))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder in the shared one that nothing else uses. It goes when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/marketbars-{purpose}-{uuid.uuid4().hex}")
-    folder.make()
-    folder.remove_at_exit()
-    return folder.path
+    return _WorkingFolder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,10 +63,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Kept as Parquet, they are read back by column and Spark plans their joins by their true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_glob(path))
+    return _WorkingFolder(rows.sparkSession, "rows").keep(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block."""
+    folder = _WorkingFolder(rows.sparkSession, "rows")
+    try:
+        yield folder.keep(rows)
+    finally:
+        folder.remove()
+
+
+class Successive:
+    """The states of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: _WorkingFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the next state. The one before can no longer be read afterwards."""
+        folder = _WorkingFolder(rows.sparkSession, "state")
+        state = folder.keep(rows)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return state
 
 
 @contextmanager

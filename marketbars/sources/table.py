@@ -15,11 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from marketbars.errors import DataError
 from marketbars.schemas import TableSpec, ddl
 from marketbars.sources.folders import Folder, literal_glob
 
@@ -27,8 +28,9 @@ APPEND, REWRITE, REPLACE = "append", "rewrite", "replace"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _DEFINITION = "_definition.json"
+_SUCCESS = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NUMBERING = threading.Lock()
+_NUMBERING = threading.RLock()
 
 
 @dataclass(frozen=True, order=True)
@@ -65,26 +67,47 @@ class Part:
 
 
 class Table:
-    """The table described by `spec`, in a folder of its name under `root`."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    """The table described by `spec`, in a folder of its name under `root`.
+
+    `after_write` is told of the table whenever a write to it has finished.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        after_write: Callable[[Table], None] | None = None,
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
+        self._after_write = after_write
+        self._is_created = False
 
     def exists(self) -> bool:
         """Whether the table has been created, which its first write also does."""
         return self.folder.exists(_DEFINITION)
 
+    def definition(self) -> TableSpec | None:
+        """What the table was created as, if it exists."""
+        return TableSpec.from_json(self.folder.read_text(_DEFINITION)) if self.exists() else None
+
     def create(self) -> None:
-        """Record the table's columns and constraints, unless the table exists already."""
-        if not self.exists():
-            self.folder.create_text(_DEFINITION, self.spec.to_json())
+        """Record the table's columns and constraints, unless the table exists already.
+
+        Raises:
+            DataError: It exists with other columns, among which new rows would be misread.
+        """
+        with _NUMBERING:
+            if not self._is_created and not self._define():
+                if self.definition().stored_columns != self.spec.stored_columns:
+                    raise DataError(f"{self.folder.path} was created with other columns")
+            self._is_created = True
 
     def writes(self, up_to: Write | None = None) -> list[Write]:
         """The finished writes, all of them or up to a given one; oldest first."""
-        finished = (Write.from_path(path) for path in self.folder.glob("write=*/_SUCCESS"))
-        return sorted(write for write in finished if up_to is None or write <= up_to)
+        return list(self._finished_writes(up_to))
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -96,11 +119,9 @@ class Table:
 
     def parts(self, up_to: Write | None = None) -> list[Part]:
         """The folders that make up the table, now or just after a given write; oldest first."""
-        finished, written = self.writes(up_to), self._parts_by_write()
         parts: list[Part] = []
         rewritten: set[dt.date | None] = set()
-        for write in reversed(finished):
-            own = written[write]
+        for write, own in reversed(self._finished_writes(up_to).items()):
             parts[:0] = [part for part in own if part.partition not in rewritten]
             if write.mode == REPLACE:
                 break
@@ -149,16 +170,30 @@ class Table:
         """Make `rows` the whole content."""
         return self._write(rows, self._next_write(REPLACE, label))
 
-    def rewrite(self, rows: DataFrame, label: str, partitions: Iterable[dt.date] = ()) -> Write:
+    def rewrite(
+        self, rows: DataFrame, label: str, partitions: Iterable[dt.date | None] = ()
+    ) -> Write:
         """Make `rows` the content of the partitions they fall into and leave the others alone.
 
         The given `partitions` are rewritten even if that leaves them without rows.
         """
         write = self._next_write(REWRITE, label)
         for partition in partitions:
-            self.folder.make(f"{write.name}/{self.spec.partition}={partition}")
+            self.folder.make(f"{write.name}/{self.spec.partition}={partition or _NULL_PARTITION}")
         return self._write(rows, write)
 
+    def _define(self) -> bool:
+        """Store the definition; false if there is one, or another application was quicker."""
+        if self.exists():
+            return False
+        try:
+            self.folder.create_text(_DEFINITION, self.spec.to_json())
+        except OSError:
+            if self.exists():
+                return False
+            raise
+        return True
+
     def _started_writes(self) -> list[Write]:
         return sorted(Write.from_path(path) for path in self.folder.glob("write=*"))
 
@@ -171,12 +206,17 @@ class Table:
             self.folder.make(write.name)
         return write
 
-    def _parts_by_write(self) -> dict[Write, list[Part]]:
-        pattern = "/".join(f"{name}=*" for name in ("write", *self.spec.partition_columns))
-        written = defaultdict(list)
-        for part in map(Part.from_path, self.folder.glob(pattern)):
-            written[part.write].append(part)
-        return written
+    def _finished_writes(self, up_to: Write | None) -> dict[Write, list[Part]]:
+        """Each with its parts, from a single listing."""
+        finished, parts = [], defaultdict(list)
+        for path in self.folder.glob(f"write=*/{{{_SUCCESS},*=*}}"):
+            folder, _, name = path.partition("/")
+            if name == _SUCCESS:
+                finished.append(Write.from_path(folder))
+            if name != _SUCCESS or not self.spec.partition:
+                part = Part.from_path(path if self.spec.partition else folder)
+                parts[part.write].append(part)
+        return {write: parts[write] for write in sorted(finished) if not up_to or write <= up_to}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         spec = self.spec
@@ -190,6 +230,8 @@ class Table:
 
     def _write(self, rows: DataFrame, write: Write) -> Write:
         self._writer(rows).save(self.path_of(write))
+        if self._after_write:
+            self._after_write(self)
         return write
 
 

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Container
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.errors import DataError
+from marketbars.errors import DataError, SettingError
+from marketbars.functions.calendar import Period
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, TableSpec
+from marketbars.sources import catalog
 from marketbars.sources.fact_table import FactTable
+from marketbars.sources.folders import Folder
 from marketbars.sources.table import Table, stored_tables
 from marketbars.sources.zones import ProcessedZone, RawZone
 
 
 class Warehouse:
-    """All tables under one root folder, which every executor must be able to reach."""
+    """All tables under one root folder, which every executor must be able to reach.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A new warehouse partitions its facts by `period`, which is what one correction rewrites.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.QUARTER) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._period = period
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes. It reads as empty until it is first written."""
@@ -40,15 +48,15 @@ class Warehouse:
 
     @cached_property
     def dates(self) -> Table:
-        return self.table(DIM_DATE)
+        return Table(self.spark, self.root, DIM_DATE, self._publish_table)
 
     @cached_property
     def companies(self) -> Table:
-        return self.table(DIM_COMPANY)
+        return Table(self.spark, self.root, DIM_COMPANY, self._publish_table)
 
     @cached_property
     def facts(self) -> FactTable:
-        return FactTable(self.spark, self.root)
+        return FactTable(self.spark, self.root, self._period, self._publish_table)
 
     @property
     def star_tables(self) -> tuple[Table, Table, Table]:
@@ -60,9 +68,10 @@ class Warehouse:
         Raises:
             DataError: The warehouse has not been set up, so a load would drop every bar.
         """
-        if not self.facts.exists():
-            raise DataError(f"{self.root} holds no star schema; set it up first")
-        return self.dates.read(), self.companies.read()
+        dates, companies = self.dates.parts(), self.companies.parts()
+        if not (dates and companies and self.facts.exists()):
+            raise DataError(f"{self.root} holds no star schema with both dimensions; set it up")
+        return self.dates.read_parts(dates), self.companies.read_parts(companies)
 
     def star(self) -> Star:
         """The star schema as it is now. Later writes do not show in it."""
@@ -77,3 +86,29 @@ class Warehouse:
         for name, table in sorted(self.tables().items(), reverse=True):
             if names is None or name in names:
                 table.read().createOrReplaceTempView(name)
+
+    def publish(self, namespace: str) -> None:
+        """Show the star schema to every session that shares the catalog, as `namespace.<table>`.
+
+        The warehouse remembers the namespace, and each later write brings its names up to date.
+
+        Raises:
+            SettingError: The name is no plain one, or its namespace belongs to something else.
+        """
+        if not re.fullmatch("[a-z][a-z0-9_]*", namespace):
+            raise SettingError(f"{namespace!r} must be lower-case letters, digits and underscores")
+        if not self._namespaces.exists(namespace) and self.spark.catalog.databaseExists(namespace):
+            raise SettingError(f"the namespace {namespace} is in use")
+        for table in self.star_tables:
+            table.create()
+        self._namespaces.make(namespace)
+        for table in self.star_tables:
+            self._publish_table(table)
+
+    @cached_property
+    def _namespaces(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/_catalog")
+
+    def _publish_table(self, table: Table) -> None:
+        for namespace in self._namespaces.glob("*"):
+            catalog.register(table, namespace, f"{self._namespaces.uri()}/{namespace}")

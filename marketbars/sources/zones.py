@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from marketbars.errors import MissingRunError
 from marketbars.functions.money import nan_to_null
 from marketbars.schemas import MONEY_MEASURES, PROCESSED_ZONE, RAW_ZONE
-from marketbars.sources.table import Table
+from marketbars.sources.scratch import materialized
+from marketbars.sources.table import Table, Write
 
 # How a symbol's line breaks are written in CSV. The escape character itself comes first.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+_FROM_RAW = "bars-of-raw-"
 
 
 class RawZone:
@@ -34,10 +36,12 @@ class RawZone:
     def land(self, documents: DataFrame, run_dates: Collection[dt.date | None]) -> None:
         """Store documents of the given runs. Each replaces the one with its path and no other."""
         stored = [part for part in self.table.parts() if part.partition in run_dates]
-        if stored:
-            kept = self.table.read_parts(stored).join(documents, "path", "left_anti")
-            documents = documents.unionByName(kept)
-        self.table.rewrite(documents, "documents")
+        if not stored:
+            self.table.rewrite(documents, "documents")
+            return
+        with materialized(documents) as new:
+            kept = self.table.read_parts(stored).join(new, "path", "left_anti")
+            self.table.rewrite(new.unionByName(kept), "documents")
 
 
 class ProcessedZone:
@@ -60,18 +64,39 @@ class ProcessedZone:
             symbol = F.replace(symbol, F.lit(escape), F.lit(character))
         return _read_runs(self.table, run_dates).withColumn("symbol", symbol)
 
-    def write(self, bars: DataFrame, run_dates: Collection[dt.date] = ()) -> None:
-        """Replace the runs that `bars` belong to. The given runs exist even if they have no bar."""
+    def write(
+        self, bars: DataFrame, run_dates: Collection[dt.date] = (), raw_write: int = 0
+    ) -> None:
+        """Replace the runs that `bars` belong to. The given runs exist even if they have no bar.
+
+        `raw_write` is the number of the latest write to the raw zone that the bars reflect.
+        """
         symbol = F.col("symbol")
         for character, escape in _ESCAPES.items():
             symbol = F.replace(symbol, F.lit(character), F.lit(escape))
         measures = {name: nan_to_null(name) for name in MONEY_MEASURES}
-        self.table.rewrite(bars.withColumns({"symbol": symbol, **measures}), "bars", run_dates)
+        lines = bars.withColumns({"symbol": symbol, **measures})
+        self.table.rewrite(lines, f"{_FROM_RAW}{raw_write}", run_dates)
+
+    def outdated_runs(self, raw: RawZone) -> list[dt.date]:
+        """The runs whose raw documents have not been transformed since they last changed."""
+        seen = {
+            run_date: int(write.label.removeprefix(_FROM_RAW))
+            for run_date, write in latest_writes(self).items()
+            if write.label.startswith(_FROM_RAW)
+        }
+        return [run for run, write in latest_writes(raw).items() if write.number > seen.get(run, 0)]
+
+
+def latest_writes(zone: RawZone | ProcessedZone) -> dict[dt.date, Write]:
+    """The write that holds each run of a zone, oldest run first."""
+    writes = {part.partition: part.write for part in zone.table.parts() if part.partition}
+    return dict(sorted(writes.items()))
 
 
 def stored_runs(zone: RawZone | ProcessedZone) -> list[dt.date]:
     """The run dates a zone holds, oldest first."""
-    return sorted(zone.table.partitions() - {None})
+    return list(latest_writes(zone))
 
 
 def _read_runs(table: Table, run_dates: Collection[dt.date] | None) -> DataFrame:

@@ -21,7 +21,7 @@ from marketbars.operators.keys import absent_from
 from marketbars.operators.responses import with_status
 from marketbars.operators.rows import distinct_dates
 from marketbars.schemas import TableSpec
-from marketbars.sources.scratch import cached
+from marketbars.sources.scratch import cached, materialized
 from marketbars.sources.table import Table
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
@@ -80,7 +80,8 @@ def update_retry_sessions(table: Table, new: DataFrame, days: set[dt.date], labe
 
     A pause of more than five minutes ends a burst, and a late response may join two. Attempts are
     first added up per five minutes of the clock, so even the busiest symbol brings at most 288 rows
-    a day to its task. Bursts that ended before the eve of the first day are not touched.
+    a day to its task. Only the stored bursts within reach of a symbol's new attempts are formed
+    again, and only the days on which those end are rewritten.
     """
     attempts = new.selectExpr(
         "symbol",
@@ -92,8 +93,12 @@ def update_retry_sessions(table: Table, new: DataFrame, days: set[dt.date], labe
         "response_id AS last_id",
     )
     slots = _combine(attempts.withColumn("burst", F.window("first_at", _LONGEST_PAUSE)))
-    open_days = [day for day in table.partitions() if (min(days) - day).days <= 1]
-    table.rewrite(_join_bursts(slots.unionByName(table.read(open_days))), label, open_days)
+    later = table.read([day for day in table.partitions() if (min(days) - day).days <= 1])
+    begun = later.where(f"first_at < TIMESTAMP_NTZ '{max(days)}' + INTERVAL 2 DAYS")
+    with materialized(_within_reach(begun, new)) as reached:
+        touched = days.union(distinct_dates(reached, "last_day"))
+        others = absent_from(table.read(touched), reached, ["symbol", "first_at"])
+        table.rewrite(others.unionByName(_join_bursts(slots.unionByName(reached))), label, touched)
 
 
 class Monitor(NamedTuple):
@@ -143,6 +148,16 @@ def _log_new_responses(fetch_log: Table, responses: DataFrame, label: str) -> No
         fetch_log.append(new.hint("rebalance", "day"), label)
 
 
+def _within_reach(bursts: DataFrame, new: DataFrame) -> DataFrame:
+    """The bursts that come within the longest pause of the span of their symbol's new attempts."""
+    pause = F.expr(f"INTERVAL {_LONGEST_PAUSE}")
+    spans = new.groupBy("symbol").agg(
+        (F.min("fetched_at") - pause).alias("since"), (F.max("fetched_at") + pause).alias("until")
+    )
+    near = bursts.join(spans, "symbol").where("last_at >= since AND first_at <= until")
+    return near.drop("since", "until")
+
+
 def _join_bursts(bursts: DataFrame) -> DataFrame:
     """Merge a symbol's bursts that overlap or lie within the longest pause of each other."""
     in_order = Window.partitionBy("symbol").orderBy("first_at", "last_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 from functools import partial
 
@@ -13,12 +14,14 @@ from marketbars.concurrency import together
 from marketbars.operators import bars, facts
 from marketbars.operators.keys import unstored_bars
 from marketbars.operators.rows import first_per_key, union_all
-from marketbars.schemas import MEASURES, REJECTED_ENTRIES
+from marketbars.schemas import MEASURES, REJECTED_ENTRIES, TableSpec
+from marketbars.sources.json_files import LooseFiles
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
 
 SET_ASIDE_ENTRIES = replace(REJECTED_ENTRIES, name="set_aside_entries", partition=None)
+SWEPT_FILES = TableSpec("swept_files", {"path": "string"})
 
 
 def ingest_files(
@@ -32,6 +35,30 @@ def ingest_files(
     return start(warehouse, "ingest", files, partial(load_files, warehouse), every)
 
 
+def ingest_folder(
+    warehouse: Warehouse, loose: LooseFiles, every: str | None = None
+) -> StreamingQuery:
+    """`ingest_files` for a folder, with the files that Spark's stream overlooks.
+
+    Those are swept up at the start and after each batch, and noted in `swept_files`.
+    """
+    swept = warehouse.table(SWEPT_FILES)
+
+    def sweep() -> None:
+        if names := loose.absent_from(union_all([loose.seen_by_spark(), swept.read()])):
+            files = loose.read_named(names)
+            label = f"sweep-{hashlib.sha256(repr(names).encode()).hexdigest()[:32]}"
+            load_files(warehouse, files, label)
+            swept.append(files, label)
+
+    def store(files: DataFrame, label: str) -> None:
+        load_files(warehouse, files, label)
+        sweep()
+
+    sweep()
+    return start(warehouse, "ingest", loose.stream(), store, every)
+
+
 def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Load one batch of raw files. Doing so again under the same label changes nothing."""
     dates, companies = warehouse.dimensions()

@@ -1,7 +1,8 @@
 """Live views of a stream of raw entries.
 
 Their state is the stored table itself. An entry may be days late, so no event-time watermark could
-ever let state go, and a second copy of it in a state store would buy nothing.
+ever let state go, and a second copy of it in a state store would buy nothing. The tables are sorted
+by a stripe of the symbol, so a batch reads little more than the rows of its own symbols.
 """
 
 from __future__ import annotations
@@ -10,22 +11,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.functions.calendar import trade_quarter
+from marketbars.functions.calendar import Period
 from marketbars.operators.bars import judge_entries, valid_bars, with_measures
-from marketbars.operators.keys import unstored_bars
-from marketbars.operators.rows import distinct_dates, first_per_key, last_per_key
+from marketbars.operators.keys import has_id, is_on, stripe_of, unstored_bars
+from marketbars.operators.rows import first_per_key, last_per_key
 from marketbars.schemas import MEASURES, STAGED_BARS, TableSpec
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming.runner import start
 
 _BAR = {"symbol": "string", "sale_date": "date"}
+_QUARTER = Period.QUARTER
 
 FIRST_BARS = TableSpec(
     "first_valid_bars",
     {**_BAR, "entry_id": "bigint", **{name: STAGED_BARS.columns[name] for name in MEASURES}},
-    bookkeeping={"trade_quarter": "date"},
-    partition="trade_quarter",
+    bookkeeping={"stripe": "bigint", _QUARTER.column: "date"},
+    partition=_QUARTER.column,
+    sort_by=("stripe", *_BAR),
 )
 RECENT_QUOTES = TableSpec(
     "recent_quotes",
@@ -38,7 +41,8 @@ RECENT_QUOTES = TableSpec(
         "previous_close": "double",
     },
     # The day before the latest is kept as a row of its own, with recency 2, to take in revisions.
-    bookkeeping={"entry_id": "bigint", "recency": "int"},
+    bookkeeping={"entry_id": "bigint", "recency": "int", "version": "bigint", "stripe": "bigint"},
+    sort_by=("stripe", "symbol"),
 )
 
 
@@ -50,42 +54,69 @@ def keep_first_bars(
 
     def store(bars: DataFrame, label: str) -> None:
         firsts = first_per_key(bars, list(_BAR), ["entry_id"])
-        with cached(firsts.withColumn("trade_quarter", trade_quarter("sale_date"))) as offered:
-            passed_on = table.read(distinct_dates(offered, "trade_quarter"))
+        placed = {"stripe": stripe_of("symbol"), _QUARTER.column: _QUARTER.of("sale_date")}
+        with cached(firsts.withColumns(placed)) as offered:
+            days, stripes = offered.agg(F.collect_set("sale_date"), F.collect_set("stripe")).first()
+            nearby = table.read(set(map(_QUARTER.start, days))).where(has_id("stripe", stripes))
+            passed_on = nearby.where(is_on("sale_date", days))
             new_bars = with_measures(unstored_bars(offered, passed_on, "symbol"))
-            table.append(new_bars.hint("rebalance", "trade_quarter"), label)
+            table.append(new_bars.hint("rebalance", _QUARTER.column), label)
 
     stream = valid_bars(judge_entries(entries), "entry_id")
     return start(warehouse, FIRST_BARS.name, stream, store, every)
 
 
 def keep_quotes(
-    warehouse: Warehouse, entries: DataFrame, every: str | None = None
+    warehouse: Warehouse, entries: DataFrame, every: str | None = None, most_writes: int = 100
 ) -> StreamingQuery:
     """Keep each symbol's two latest days in `recent_quotes`, each as it was last fetched.
 
-    Entries dated after their own run cannot be real and are ignored.
+    A batch appends a new `version` of the symbols that it changes, and of no others. Outdated
+    versions are cleared away once the table consists of over `most_writes` writes. Entries dated
+    after their own run cannot be real and are ignored.
     """
     table = warehouse.table(RECENT_QUOTES)
     order = ["fetched_at", "entry_id"]
-    quote = [*_BAR, *order, "close_price", "volume"]
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("sale_date"))
+    quote = ["stripe", *_BAR, *order, "close_price", "volume"]
 
     def store(quotes: DataFrame, label: str) -> None:
-        days = last_per_key(quotes.unionByName(table.read().select(*quote)), list(_BAR), order)
-        recent = (
-            days.withColumn("recency", F.row_number().over(latest_first))
-            .where("recency <= 2")
-            .withColumn("previous_date", F.lead("sale_date").over(latest_first))
-            .withColumn("previous_close", F.lead("close_price").over(latest_first))
-        )
-        table.replace(recent, label)
-
-    bars = valid_bars(judge_entries(entries), "run_date", *order)
-    stream = bars.where("sale_date <= run_date").select(*quote)
+        parts = table.parts()
+        with cached(last_per_key(quotes, list(_BAR), order)) as offered:
+            (stripes,) = offered.agg(F.collect_set("stripe")).first()
+            known = table.read_parts(parts).where(has_id("stripe", stripes))
+            both = offered.withColumn("is_known", F.lit(False)).unionByName(
+                known.selectExpr(*quote, "true AS is_known")
+            )
+            changed = _changed_quotes(last_per_key(both, list(_BAR), [*order, "is_known"]))
+            version = parts[-1].write.number if parts else 0
+            table.append(changed.withColumn("version", F.lit(version)), label)
+        if len(parts) >= most_writes:
+            table.replace(_current(table.read()), "current-versions")
+
+    bars = valid_bars(judge_entries(entries), "run_date", *order).where("sale_date <= run_date")
+    stream = bars.withColumn("stripe", stripe_of("symbol")).select(*quote)
     return start(warehouse, RECENT_QUOTES.name, stream, store, every)
 
 
 def quote_board(warehouse: Warehouse) -> DataFrame:
     """One row per symbol: its latest close and the close before it."""
-    return warehouse.table(RECENT_QUOTES).read().where("recency = 1").select(*RECENT_QUOTES.columns)
+    latest = warehouse.table(RECENT_QUOTES).read().where("recency = 1")
+    return _current(latest).select(*RECENT_QUOTES.columns)
+
+
+def _changed_quotes(days: DataFrame) -> DataFrame:
+    """The two latest days of the symbols for which either of them is not known yet."""
+    symbol = Window.partitionBy("symbol")
+    latest_first = symbol.orderBy(F.desc("sale_date"))
+    return (
+        days.withColumn("recency", F.row_number().over(latest_first))
+        .where("recency <= 2")
+        .withColumn("previous_date", F.lead("sale_date").over(latest_first))
+        .withColumn("previous_close", F.lead("close_price").over(latest_first))
+        .withColumn("is_known", F.min("is_known").over(symbol))
+        .where("NOT is_known")
+    )
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["symbol", "recency"], ["version"])

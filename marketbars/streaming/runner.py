@@ -15,6 +15,8 @@ from marketbars.sources.scratch import new_folder
 from marketbars.sources.warehouse import Warehouse
 
 _WORTH_A_FILE = 50_000
+# Spark keeps this id with a stream's progress and sets it on the thread that runs the batches.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -33,12 +35,14 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch of `stream` to `store`, with a label that a replay of the batch repeats.
 
-    Progress is saved in the warehouse under `name`, so starting again resumes. The stream works off
-    what has arrived and ends, unless `every`, such as `1 minute`, tells it to keep looking.
+    Progress is saved in the warehouse under `name`, so starting again resumes. If that progress is
+    lost, the stream starts over under labels that no earlier batch had. It works off what has
+    arrived and ends, unless `every`, such as `1 minute`, tells it to keep looking.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        store(batch, f"{name}-{number}")
+        stream_id = warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)
+        store(batch, f"{name}-{stream_id}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

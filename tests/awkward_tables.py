@@ -58,6 +58,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         schemas.STAGED_BARS.name: _staged_bars(rng, star),
         schemas.PENDING_FACTS.name: _pending_facts(rng, star),
         schemas.SYMBOL_SELECTIONS.name: _selections(rng),
+        schemas.UNCHECKED_DATES.name: _unchecked(rng, star, schemas.DIM_DATE),
+        schemas.UNCHECKED_COMPANIES.name: _unchecked(rng, star, schemas.DIM_COMPANY),
+        schemas.UNCHECKED_FACTS.name: _unchecked(rng, star, schemas.FACTS),
     }
 
 
@@ -250,3 +253,13 @@ def _selections(rng: random.Random) -> list[dict]:
     lists = [[], [None], ["S00"], *([_symbol(rng), _symbol(rng), None] for _ in range(12))]
     lists += [["S02", "S02"]] * 250
     return [{"selection_id": 2**38 + at, "symbols": symbols} for at, symbols in enumerate(lists)]
+
+
+def _unchecked(rng: random.Random, star: dict[str, list], spec: schemas.TableSpec) -> list[dict]:
+    """The table with copies, nulls, over-long texts and keys taken from other rows."""
+    rows = list(map(dict, _with_copies(rng, star[spec.name])))
+    for row in rng.sample(rows, len(rows) // 3):
+        name = rng.choice([*spec.required, *spec.max_lengths])
+        too_long = [" " * (spec.max_lengths[name] + 1)] if name in spec.max_lengths else []
+        row[name] = rng.choice([None, rng.choice(rows).get(name), *too_long])
+    return [{"row_id": 2**39 - at, **row} for at, row in enumerate(rows)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import SparkSession
 from marketbars.jobs.setup import import_star
 from marketbars.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import day, history, make_star, write_inputs
+from tests.support import day, history, make_star, sample_folder, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +34,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

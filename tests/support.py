@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -30,6 +33,9 @@ INPUTS = (
     schemas.DIM_DATE,
     schemas.DIM_COMPANY,
     schemas.FACTS,
+    schemas.UNCHECKED_DATES,
+    schemas.UNCHECKED_COMPANIES,
+    schemas.UNCHECKED_FACTS,
 )
 
 _ARROW_TYPES = {
@@ -49,6 +55,30 @@ day = dt.date.fromisoformat
 moment = dt.datetime.fromisoformat
 
 
+def sample_folder(name: str) -> str:
+    """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: its `shuffles`, and the rows that it `read`, `shuffled` and `wrote`."""
+    context, work = spark._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    # Spark soon forgets the stages that it has skipped.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        shuffled = stage.shuffleWriteRecords()
+        work.update(read=stage.inputRecords(), shuffled=shuffled, wrote=stage.outputRecords())
+        work.update(shuffles=shuffled > 0)
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """A table of `spec`. Columns that a row leaves out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()})

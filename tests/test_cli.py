@@ -13,7 +13,7 @@ from marketbars.cli.views import INPUT_OF_QUESTION
 from marketbars.session import open_session, settings
 from marketbars.sources.database import URL_SETTING, open_database
 from marketbars.sources.warehouse import Warehouse
-from marketbars.streaming import feed_health, quotes, sector_totals
+from marketbars.streaming import feed_health, ingest, quotes, sector_totals
 from tests.support import (
     arrow_table,
     company_response,
@@ -109,6 +109,42 @@ def test_from_an_existing_star_schema_and_loose_files(warehouse, run, tmp_path):
     assert sources == [(None,), (MONDAY,), (f"raw/{TUESDAY}/AAA.json",)]
 
 
+def test_catch_up_loads_a_symbol_that_was_fetched_again_on_the_same_day(stocked, run, table):
+    for number, symbol in enumerate(["AAA", "BBB"]):
+        answer = response(number, symbol, MONDAY, document((MONDAY, entry())))
+        run("extract", "--responses", table(schemas.PRICE_RESPONSES, answer), "--run-date", MONDAY)
+        run("catch-up", "--rule", "missing-keys")
+    assert stocked.facts.read().where("loaded_at IS NOT NULL").count() == 2
+    writes = stocked.processed.table.writes(), stocked.facts.writes()
+    run("catch-up", "--rule", "missing-keys")
+    assert (stocked.processed.table.writes(), stocked.facts.writes()) == writes
+
+    run("register", "--namespace", "operators")
+    run("roll-back", "--cutoff", "2026-05-23 00:00")
+    assert "|5 " in run("sql", "SELECT count(*) FROM operators.fact_stock_prices")
+
+
+def test_watching_takes_in_hidden_and_empty_files_once(spark, warehouse, run, tmp_path):
+    run("adopt", "--tables", write_inputs(tmp_path, star_rows({"_B": {}, ".INX": {}})))
+    folder, body = tmp_path / "raw" / MONDAY, document((MONDAY, entry()))
+    folder.mkdir(parents=True)
+    for files in ({"_B.json": body, "E.json": ""}, {".INX.json": body}):
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        run("watch-files", "--raw-folder", folder.parent)
+    assert rows_of(warehouse.star().wide(), "symbol") == [(".INX",), ("_B",)]
+    set_aside = rows_of(warehouse.table(ingest.SET_ASIDE_ENTRIES).read(), "path", "reason")
+    assert set_aside == [(f"raw/{MONDAY}/E.json", "invalid_json")]
+
+
+def test_a_salvaged_star_schema_is_sound_and_never_replaces_a_live_one(warehouse, run, awkward_dir):
+    assert "foreign_key" in run("--period", "month", "salvage", "--unchecked", awkward_dir)
+    run("verify")
+    assert warehouse.facts.spec.partition == "trade_month"
+    run("roll-back", "--cutoff", "2026-05-01")
+    run("salvage", "--unchecked", awkward_dir, status=1)
+
+
 def test_a_warehouse_moves_through_a_database(spark, stocked, run, tmp_path):
     run("mirror", status=1)
     copy = Warehouse(spark, str(tmp_path / "copy"))

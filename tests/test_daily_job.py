@@ -11,7 +11,8 @@ from marketbars.jobs import daily
 from marketbars.jobs.extract import land_responses, pack_files, verify_packed
 from marketbars.jobs.transform import TransformReport, transform_runs
 from marketbars.schemas import PRICE_RESPONSES, RAW_FILES, REJECTED_ENTRIES, REJECTED_RESPONSES
-from tests.support import day, document, entry, frame, raw_file, response, rows_of
+from marketbars.sources.json_files import LooseFiles
+from tests.support import day, document, entry, frame, raw_file, response, rows_of, work_done
 
 MONDAY, TUESDAY = day("2026-05-25"), day("2026-05-26")
 AT_ONCE = daily.Retries(count=2, pause=dt.timedelta(0))
@@ -46,6 +47,35 @@ def test_a_rerun_replaces_only_the_symbols_it_fetched_successfully(spark, wareho
     ]
 
 
+def test_earlier_rejects_survive_a_rerun_and_none_is_doubled(spark, warehouse):
+    responses = fetched(spark, ("A", None), ("B", "{}"), ("B", closing_at("1")))
+    for symbols, saved in ((["A"], 0), (["B"], 1), (["A", "B"], 1)):
+        own = responses.where(responses.symbol.isin(symbols))
+        assert land_responses(warehouse, own) == {MONDAY: saved}
+    assert rows_of(warehouse.table(REJECTED_RESPONSES).read(), "symbol") == [("A",), ("B",)]
+
+
+def test_extract_and_transform_count_without_shuffling_for_it(spark, warehouse):
+    with work_done(spark) as extract:
+        land_responses(warehouse, fetched(spark, ("A", closing_at("1"))), MONDAY)
+    with work_done(spark) as transform:
+        assert transform_runs(warehouse, [MONDAY]) == [TransformReport(MONDAY, 1, 1, 1)]
+    assert extract["shuffles"] == transform["shuffles"] == 1
+
+
+def test_verification_fails_on_a_file_that_was_not_read(spark, warehouse, tmp_path):
+    (tmp_path / str(MONDAY)).mkdir()
+    for name, body in {"A.json": "{}", "_B.json": "{}", ".INX.json": "{}", "E.json": ""}.items():
+        (tmp_path / str(MONDAY) / name).write_text(body)
+    loose = LooseFiles(spark, str(tmp_path), MONDAY)
+    pack_files(warehouse, loose.seen_by_spark())
+    with pytest.raises(OSError, match="3 files"):
+        verify_packed(warehouse, loose.seen_by_spark(), loose)
+    pack_files(warehouse, files := loose.read())
+    verify_packed(warehouse, files, loose)
+    assert rows_of(warehouse.raw.read(), "symbol") == [(".INX",), ("A",), ("E",), ("_B",)]
+
+
 def test_packing_twice_doubles_nothing_and_a_changed_file_fails_verification(spark, warehouse):
     rows = [raw_file(f"raw/{MONDAY}/A.json", "{\r\n}"), raw_file("stray.json", "")]
     files = frame(spark, RAW_FILES, rows)

@@ -11,6 +11,7 @@ import pytest
 
 from marketbars.analytics import audits
 from marketbars.errors import ConstraintError, DataError, MissingRunError
+from marketbars.functions.calendar import Period
 from marketbars.jobs import drill
 from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
@@ -22,12 +23,24 @@ from marketbars.jobs.load import (
     load_waiting_runs,
 )
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
-from marketbars.jobs.setup import import_star
+from marketbars.jobs.rollback import REMOVED_FACTS, roll_back
+from marketbars.jobs.setup import create_star_schema, import_star
+from marketbars.operators.facts import high_water_mark
 from marketbars.schemas import OVERSIZED_BARS, PENDING_FACTS, REFUSED_FACTS, STAGED_BARS
 from marketbars.sources.inputs import read_input, read_star
 from marketbars.sources.warehouse import Warehouse
 from marketbars.sources.zones import stored_runs
-from tests.support import date_id, day, frame, rows_of, staged_bar
+from tests.support import (
+    date_id,
+    day,
+    frame,
+    history,
+    make_star,
+    moment,
+    rows_of,
+    staged_bar,
+    work_done,
+)
 
 FRIDAY, MONDAY, TUESDAY = "2026-05-22", "2026-05-25", "2026-05-26"
 
@@ -104,7 +117,10 @@ def test_a_run_that_was_not_transformed_cannot_be_loaded(warehouse):
         load_run(warehouse, day(MONDAY))
 
 
-def test_a_warehouse_that_was_not_set_up_refuses_a_load(warehouse):
+@pytest.mark.parametrize("is_created", [False, True])
+def test_a_warehouse_without_its_dimensions_refuses_a_load(warehouse, is_created):
+    if is_created:
+        create_star_schema(warehouse)
     stage(warehouse, staged_bar(MONDAY, "AAA", MONDAY))
     with pytest.raises(DataError, match="no star schema"):
         load_run(warehouse, day(MONDAY))
@@ -184,6 +200,52 @@ def test_corrections_keep_ids_stamp_only_what_changes_and_settle_at_once(spark,
     assert stocked.facts.writes() == writes
 
 
+@pytest.mark.parametrize(("period", "rewritten"), [(Period.DAY, 2), (Period.MONTH, 40)])
+def test_a_correction_rewrites_only_its_own_partition(spark, tmp_path, period, rewritten):
+    star = make_star(spark, dict.fromkeys("AB", history([10] * 60)))
+    import_star(Warehouse(spark, str(tmp_path), period), star)
+    reopened = Warehouse(spark, str(tmp_path))
+    refresh_monthly_summary(reopened)
+    revised_and_late = [staged_bar(MONDAY, "A", date) for date in ("2025-02-03", "2025-01-02")]
+    merge_corrections(reopened, frame(spark, STAGED_BARS, revised_and_late))
+
+    table = reopened.facts
+    changed = [part for part in table.parts() if part.write.label == "corrections"]
+    assert [table.read_parts([part]).count() for part in changed] == [rewritten, 1]
+    assert reopened.star().in_month_of(day("2025-02-10")).facts.count() == 40
+    refresh_monthly_summary(reopened)
+    months = reopened.table(MONTHLY_SUMMARY).read().where("symbol = 'A'")
+    assert rows_of(months, "month", "bars", "total_change") == [(1, 21, 1), (2, 20, 1), (3, 20, 0)]
+
+
+def test_a_rollback_empties_a_quarter_and_its_days_can_be_loaded_again(spark, warehouse):
+    bars = history([10, 11, 12, 13], day("2026-03-30"))
+    times = ["2026-04-01 18:00", "2026-04-01 17:59:59.999999", None, "2026-04-02 18:00"]
+    for bar, time in zip(bars.values(), times):
+        bar["loaded_at"] = time and moment(time)
+    import_star(warehouse, make_star(spark, {"AAA": bars}))
+    refresh_monthly_summary(warehouse)
+    before = rows_of(warehouse.facts.read().drop("trade_quarter"))
+
+    for _ in range(2):
+        assert roll_back(warehouse, moment("2026-04-01 18:00")) == day("2026-03-31")
+        assert rows_of(warehouse.facts.read().drop("trade_quarter")) == [before[1]]
+        assert rows_of(warehouse.table(REMOVED_FACTS).read()) == [before[0], *before[2:]]
+    assert rows_of(high_water_mark(warehouse.star())) == [(day("2026-03-31"),)]
+    refresh_monthly_summary(warehouse)
+    assert rows_of(warehouse.table(MONTHLY_SUMMARY).read(), "month", "bars") == [(3, 1)]
+    stage(warehouse, staged_bar(MONDAY, "AAA", "2026-04-01"))
+    assert load_run(warehouse, day(MONDAY)).loaded == 1
+
+
+def test_a_load_shuffles_its_bars_once(stocked):
+    dates = history([1] * 100, day(MONDAY))
+    stage(stocked, *(staged_bar("2026-12-01", "AAA", str(date)) for date in dates))
+    with work_done(stocked.spark) as work:
+        assert load_run(stocked, day("2026-12-01")).loaded == 100
+    assert 100 <= work["shuffled"] < 120
+
+
 def test_compaction_packs_scattered_quarters_and_changes_no_fact(stocked):
     stage(stocked, staged_bar(MONDAY, "AAA", MONDAY), staged_bar(TUESDAY, "AAA", "2025-02-03"))
     load_waiting_runs(stocked, NewBars.MISSING_KEYS)
@@ -202,7 +264,7 @@ def test_every_job_writes_its_files_in_company_order(spark, warehouse, sample_di
     load_run(warehouse, stored_runs(warehouse.processed)[-1])
     compact_table(warehouse.facts)
     merge_corrections(warehouse, warehouse.processed.read())
-    assert len(warehouse.facts.writes()) == 4
+    assert len(warehouse.facts.writes()) == 5
     for path in Path(warehouse.facts.folder.path).rglob("*.parquet"):
         ids = pq.ParquetFile(path).read(["company_id"])[0].to_pylist()
         assert ids == sorted(ids)

@@ -49,10 +49,18 @@ def test_a_bar_is_unstored_exactly_if_its_company_lacks_that_day(spark):
     assert rows_of(unstored) == [bar for bar in offered if bar not in stored]
 
 
-@pytest.mark.parametrize(("offered", "read"), [(0, 0), (3, 3), (6000, 9000)])
-def test_a_scan_is_narrowed_to_few_ids_and_left_whole_for_many(spark, offered, read):
-    ids = spark.range(-1, offered).selectExpr("nullif(id, -1) AS id")
-    assert keys.near(spark.range(9000), ids, "id").count() == read
+@pytest.mark.parametrize(("junk", "known"), [(0, 0), (0, 3), (60_000, 3)])
+def test_a_scan_is_narrowed_to_the_offered_days_among_any_number_of_junk_ids(spark, junk, known):
+    offered = spark.range(-1 - junk, known).selectExpr("nullif(id, -1) AS date_id")
+    assert keys.on_days_of(spark.range(9000).toDF("date_id"), offered).count() == known
+
+
+@pytest.mark.parametrize(("rows_in_scan", "is_dealt_out"), [(100_000, True), (10**9, False)])
+def test_only_a_small_scan_is_dealt_out_and_no_row_changes(spark, rows_in_scan, is_dealt_out):
+    scan = spark.range(0, rows_in_scan, 1, 1).where("id < 100")
+    spread, by_key = balance.spread(scan), balance.partition_by(scan, "id")
+    assert (spread is not scan) == is_dealt_out
+    assert rows_of(spread) == rows_of(by_key) == list(zip(range(100)))
 
 
 def test_a_large_group_is_split_into_blocks_and_loses_no_row(spark):

@@ -22,7 +22,7 @@ from marketbars.plans import (
     trends,
     trends_sql,
 )
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 ORDERED = {
     reporting.best_performers_month: reporting_sql.BEST_PERFORMERS_MONTH,
@@ -55,6 +55,8 @@ UNORDERED = {
     loading.daily_etl_run: loading_sql.DAILY_ETL_RUN,
     loading.daily_etl_stage_log: loading_sql.DAILY_ETL_STAGE_LOG,
     loading.incremental_monthly_summary: loading_sql.INCREMENTAL_MONTHLY_SUMMARY,
+    loading.roll_back_loads: loading_sql.FACTS_AFTER_ROLLBACK,
+    dimensions.import_star_copy: dimensions_sql.IMPORT_OUTCOMES,
     dimensions.create_star_schema: dimensions_sql.CREATE_STAR_SCHEMA,
     dimensions.company_attribute_history: dimensions_sql.COMPANY_ATTRIBUTE_HISTORY,
     dimensions.parse_company_overviews: dimensions_sql.PARSE_COMPANY_OVERVIEWS,
@@ -65,6 +67,7 @@ UNORDERED = {
     reporting.refresh_serving_tables: reporting_sql.REFRESH_SERVING_TABLES,
     reporting.export_star_table: reporting_sql.EXPORT_STAR_TABLE,
     reporting.database_round_trip: reporting_sql.DATABASE_ROUND_TRIP,
+    reporting.publish_warehouse_catalog: reporting_sql.FIGURES_AROUND_CORRECTIONS,
     quality.check_unique_keys: quality_sql.CHECK_UNIQUE_KEYS,
     quality.check_foreign_keys: quality_sql.CHECK_FOREIGN_KEYS,
     quality.check_fact_columns: quality_sql.CHECK_FACT_COLUMNS,
@@ -104,6 +107,7 @@ UNORDERED = {
     market.market_beta: market_sql.MARKET_BETA,
     market.correlated_peers: market_sql.CORRELATED_PEERS,
     market.comovement_groups: market_sql.COMOVEMENT_GROUPS,
+    market.momentum_backtest: market_sql.MOMENTUM_BACKTEST,
     streams.stream_ingest_raw_files: streams_sql.STREAM_INGEST_RAW_FILES,
     streams.stream_first_valid_bars: streams_sql.STREAM_FIRST_VALID_BARS,
     streams.stream_latest_quotes: streams_sql.STREAM_LATEST_QUOTES,
@@ -162,6 +166,13 @@ def test_same_companies_under_sound_ids(spark, data_dir, plan):
     assert_ids_are_kept_or_new(companies, data_dir, "dim_company", "company_id", "symbol")
 
 
+def test_same_mirrored_prices_under_distinct_ids(spark, data_dir):
+    prices = reporting.sync_database_mirror(spark, data_dir)
+    assert_matches_sql(prices.drop("price_id"), data_dir, reporting_sql.MIRRORED_PRICES)
+    stored = run_sql(data_dir, "SELECT price_id FROM fact_stock_prices ORDER BY ALL").fetchall()
+    assert rows_of(prices.where("action != 'insert'"), "price_id") == stored
+
+
 def test_same_calendar_under_sound_ids(spark, data_dir):
     days = dimensions.load_date_dimension(spark, data_dir)
     assert_matches_sql(days.drop("date_id"), data_dir, dimensions_sql.COMPLETED_CALENDAR)

@@ -5,16 +5,19 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from marketbars.analytics import dashboard, reports, trends
+from marketbars.jobs import publish
+from marketbars.models import sectors
 from marketbars.operators import balance, bars, facts, keys
 from marketbars.schemas import RAW_FILES, STAGED_BARS
 from marketbars.session import settings
 from marketbars.sources.inputs import read_input, read_star
-from tests.support import day, frame, staged_bar
+from tests.support import day, frame, staged_bar, work_done
 
 
 @pytest.fixture(autouse=True)
@@ -97,12 +100,37 @@ def test_documents_of_one_row_group_are_parsed_in_many_tasks_and_only_once(spark
     assert plan_of(valid).count("from_json") == plan_of(judged).count("from_json")
 
 
-def test_copies_of_a_popular_history_move_apart_even_if_selections_are_broadcast(spark, stocked):
+def test_a_popular_history_is_unpacked_in_every_task_and_never_shuffled_unpacked(spark, stocked):
     selections = spark.range(1000).selectExpr("id AS selection_id", "array('AAA') AS symbols")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        histories = dashboard.selection_histories(stocked.star(), selections)
-        assert re.search(r"hashpartitioning\(symbol#\d+, block#.*REPARTITION", plan_of(histories))
-        assert histories.count() == 3000
+    histories = dashboard.selection_histories(stocked.star(), selections)
+    with work_done(spark) as work:
+        tasks = Counter(task for (task,) in histories.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 3000 and max(tasks.values()) < 600
+    assert work["shuffles"] <= 4 and work["shuffled"] < 50
+
+
+def test_the_five_reports_together_scan_all_facts_once(spark, warehouse, sample_dir):
+    star = read_star(spark, sample_dir)
+    with work_done(spark) as work:
+        publish.publish_reports(warehouse, star, day("2026-05-15"))
+    # The leaders' scan cannot skip any row of a file with a single row group.
+    calendars = 2 * star.dates.count()
+    assert work["read"] - calendars < 3 * star.facts.count()
+
+
+def test_the_join_on_a_word_that_all_descriptions_share_is_split(spark):
+    body = """to_json(struct(concat('S', id) AS Symbol, concat('sector', id % 3) AS Sector,
+                             concat('the word', id % 500) AS Description)) AS body"""
+    times = ("current_date() AS run_date", "localtimestamp() AS fetched_at")
+    responses = spark.range(20_000).selectExpr("id AS response_id", "'' AS symbol", *times, body)
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, as_if_large):
+        suggested = sectors.suggest_sectors(responses)
+        assert len(suggested.collect()) == 20_000
+    assert len(re.findall(r"SortMergeJoin\(skew=true\) \[word", plan_of(suggested))) == 2
 
 
 def test_the_partition_of_a_busy_key_is_split_when_its_total_is_joined_back(spark):

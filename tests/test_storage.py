@@ -1,25 +1,24 @@
-"""Tables, zones, working space and databases."""
+"""Tables, zones, loose files and working space."""
 
 from __future__ import annotations
 
 import math
 import shutil
+import threading
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 
-from marketbars.errors import MissingRunError, SettingError
-from marketbars.jobs import mirror
+from marketbars.concurrency import together
+from marketbars.errors import DataError, MissingRunError, SettingError
 from marketbars.jobs.compaction import compact_table
 from marketbars.schemas import STAGED_BARS, TableSpec
 from marketbars.session import settings
 from marketbars.sources import database, scratch
-from marketbars.sources.inputs import read_star
-from marketbars.sources.json_files import read_json_files
+from marketbars.sources.json_files import LooseFiles
 from marketbars.sources.table import Table
 from tests.support import day, frame, rows_of, staged_bar
 
@@ -49,6 +48,25 @@ def test_writes_append_rewrite_their_own_partitions_or_replace_everything(spark,
     assert rows_of(table.read()) == [(FIRST, "f")]
 
 
+def test_a_table_can_be_created_while_its_first_write_starts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "_write", lambda table, rows, write: write)
+    start = threading.Barrier(2)
+    for attempt in range(60):
+        one, other = (Table(spark, str(tmp_path / str(attempt)), NOTES) for _ in range(2))
+        together(
+            spark,
+            lambda: (start.wait(), one.create()),
+            lambda: (start.wait(), other.append(None, "first")),
+        )
+        assert one.definition() == NOTES
+
+
+def test_a_table_that_was_created_with_other_columns_takes_no_rows(spark, warehouse, table):
+    warehouse.table(replace(NOTES, columns={"day": "date"})).create()
+    with pytest.raises(DataError, match="other columns"):
+        table.append(notes(spark, (FIRST, "a")), "one")
+
+
 def test_a_reader_keeps_the_state_it_started_from(spark, table):
     table.append(notes(spark, (FIRST, "a")), "one")
     before = table.read()
@@ -114,16 +132,24 @@ def test_a_missing_run_or_an_unreadable_line_fails_the_read(spark, warehouse):
         warehouse.processed.read([FIRST]).collect()
 
 
-def test_loose_files_are_read_whole_under_their_own_paths(spark, tmp_path):
-    bodies = {"2026-06-01/BRK.B.json": "{\r\n}\n", "2026-06-01/retry/A b%20#.json": "é"}
-    for path, body in {**bodies, "2026-06-03/C.json": "{}"}.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(body.encode())
-    files = read_json_files(spark, str(tmp_path), FIRST)
-    assert rows_of(files, "path", "body") == [(f"raw/{path}", bodies[path]) for path in bodies]
-    assert read_json_files(spark, str(tmp_path)).count() == 3
-    with pytest.raises(MissingRunError):
-        read_json_files(spark, str(tmp_path), SECOND)
+def test_loose_files_are_read_whole_under_their_own_paths_whatever_those_are(spark, tmp_path):
+    bodies = {"BRK.B.json": "{\r\n}\n", "retry/A b%20#.json": "é", "_B.json": "b", ".INX.json": "i"}
+    bodies |= {"E.json": "", "_late/deep/C.json": "c"}
+    folder = tmp_path / "loose [files]"
+    for name, body in {**bodies, "../2026-06-03/_C.json": "{}"}.items():
+        (folder / str(FIRST) / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / str(FIRST) / name).write_bytes(body.encode())
+    (folder / str(SECOND) / "empty").mkdir(parents=True)
+
+    files = LooseFiles(spark, str(folder), FIRST).read()
+    expected = sorted((f"raw/{FIRST}/{name}", body) for name, body in bodies.items())
+    assert rows_of(files, "path", "body") == expected
+    assert files.selectExpr("max(modified_at) - min(modified_at)").first()[0].seconds < 60
+    assert LooseFiles(spark, str(folder), day("2026-06-03")).read().count() == 1
+    assert LooseFiles(spark, str(folder)).read().count() == 7
+    for run_date in (SECOND, day("2026-06-04")):
+        with pytest.raises(MissingRunError):
+            LooseFiles(spark, str(folder), run_date).read()
 
 
 def test_intermediate_rows_are_kept_in_the_folder_that_the_session_names(spark):
@@ -132,6 +158,18 @@ def test_intermediate_rows_are_kept_in_the_folder_that_the_session_names(spark):
     assert all(scratch.shared_folder(spark) in path for path in kept.inputFiles())
 
 
+def test_rows_of_a_block_and_earlier_states_of_an_iteration_are_not_kept(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    states = scratch.Successive()
+    with scratch.materialized(spark.range(3)) as first:
+        second = states.materialize(first)
+    third = states.materialize(second.where("id > 0"))
+    assert list(map(exists, (first, second, third))) == [False, False, True]
+    assert third.count() == 2
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -140,33 +178,3 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, m
         scratch.shared_folder(spark)
     with pytest.raises(SettingError, match=database.URL_SETTING), database.open_database(spark):
         pass
-
-
-def test_a_star_comes_back_from_the_database_unchanged_however_often_it_is_sent(spark, awkward_dir):
-    star = read_star(spark, awkward_dir)
-    with database.open_database(spark) as embedded:
-        mirror.mirror_star(embedded, star)
-        with settings(spark, {database.URL_SETTING: embedded.url}):
-            mirror.mirror_star(database.configured_database(spark), star)
-        copy = mirror.database_star(embedded)
-        for name in ("facts", "companies", "dates"):
-            assert getattr(copy, name).dtypes == getattr(star, name).dtypes
-            assert rows_of(getattr(copy, name)) == rows_of(getattr(star, name))
-
-
-def test_rows_committed_by_a_lost_task_are_not_doubled(spark, monkeypatch):
-    write, attempts = DataFrameWriter.jdbc, []
-
-    def with_a_task_that_runs_twice(writer, *target):
-        attempts.append(target)
-        if len(attempts) == 1:
-            write(spark.range(10).coalesce(1).write, *target)
-            write(spark.range(10).coalesce(1).write, *target)
-        write(writer, *target)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", with_a_task_that_runs_twice)
-    with database.open_database(spark) as embedded:
-        embedded.append(spark.range(100), "numbers", key="id")
-        stored = embedded.query('SELECT * FROM "numbers"', "numbers", split_on="id")
-        assert rows_of(stored) == list(zip(range(100)))
-    assert len(attempts) == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +23,7 @@ from tests.support import (
     raw_file,
     response,
     rows_of,
+    work_done,
 )
 
 GOOD = document()
@@ -154,3 +157,49 @@ def test_a_late_response_joins_two_sessions_across_midnight(warehouse, deliver):
         (moment("2026-06-03 23:56"), 3, 1, True),
         (moment("2026-06-04 00:11:00.000001"), 1, 0, False),
     ]
+
+
+def test_a_stream_that_lost_its_progress_neither_loses_nor_doubles_a_response(warehouse, deliver):
+    job = (feed_health.watch_feed, warehouse, PRICE_RESPONSES)
+    deliver(*job, response(1, "A", "2026-06-03 18:15", GOOD))
+    Path(warehouse.root, "_streams").rename(Path(warehouse.root, "_lost"))
+    deliver(*job, response(2, "A", "2026-06-03 18:16", GOOD))
+    assert rows_of(warehouse.table(feed_health.FETCH_LOG).read(), "response_id") == [(1,), (2,)]
+    assert rows_of(warehouse.table(feed_health.FETCH_HEALTH).read(), "responses") == [(2,)]
+    assert rows_of(warehouse.table(feed_health.RETRY_SESSIONS).read(), "attempts") == [(2,)]
+
+
+@pytest.mark.parametrize("deliver", ["once"], indirect=True)
+@pytest.mark.parametrize(("job", "written"), [(quotes.keep_first_bars, 1), (quotes.keep_quotes, 2)])
+def test_a_batch_of_one_entry_moves_only_the_rows_of_its_symbol(warehouse, deliver, job, written):
+    market = (raw_entry(number, f"S{number}", "2026-06-03", "2026-06-02") for number in range(2000))
+    deliver(job, warehouse, RAW_BARS, *market)
+    late = [raw_entry(2000 + n, "S7", "2026-06-03", f"2026-06-0{n}") for n in (2, 3)]
+    with work_done(warehouse.spark) as work:
+        deliver(job, warehouse, RAW_BARS, *late)
+    assert work["wrote"] == written and work["shuffled"] < 40
+
+
+@pytest.mark.parametrize("deliver", ["once"], indirect=True)
+def test_outdated_quotes_are_cleared_away(warehouse, deliver):
+    def job(warehouse: Warehouse, entries):
+        return quotes.keep_quotes(warehouse, entries, most_writes=2)
+
+    for n in (1, 2, 3):
+        deliver(job, warehouse, RAW_BARS, raw_entry(n, "A", "2026-06-03", f"2026-06-0{n}"))
+        assert rows_of(quotes.quote_board(warehouse), "day(sale_date)") == [(n,)]
+    assert warehouse.table(quotes.RECENT_QUOTES).read().count() == 2
+
+
+@pytest.mark.parametrize("deliver", ["once"], indirect=True)
+def test_a_late_response_rewrites_only_its_own_day_of_sessions(warehouse, deliver):
+    def job(warehouse: Warehouse, responses):
+        return feed_health.watch_feed(warehouse, responses, monitors=[feed_health.SESSIONS])
+
+    week = (response(n, f"S{n // 5}", f"2026-06-0{1 + n % 5} 18:00", None) for n in range(2000))
+    deliver(job, warehouse, PRICE_RESPONSES, *week)
+    with work_done(warehouse.spark) as work:
+        deliver(job, warehouse, PRICE_RESPONSES, response(2000, "S7", "2026-06-02 18:05", GOOD))
+    assert work["wrote"] < 410 and work["shuffled"] < 40
+    sessions = warehouse.table(feed_health.RETRY_SESSIONS).read()
+    assert rows_of(sessions.groupBy("attempts", "ended_ok").count()) == [(1, 0, 1999), (2, 1, 1)]
