@@ -12,7 +12,7 @@ from marketbars.concurrency import together
 from marketbars.operators.bars import as_documents
 from marketbars.operators.keys import absent_from
 from marketbars.operators.responses import accepted_documents, verdicts, with_status
-from marketbars.operators.rows import RunCounts, distinct_dates
+from marketbars.operators.rows import RunCounts, distinct_dates, few_at_a_time
 from marketbars.schemas import REJECTED_RESPONSES
 from marketbars.sources.json_files import LooseFiles
 from marketbars.sources.warehouse import Warehouse
@@ -29,23 +29,12 @@ def land_responses(
     response replaces nothing and joins the earlier ones in `rejected_responses`, with its top-level
     keys. The bodies are checked once for either table, which costs less than keeping them.
     """
-    run_dates = [run_date] if run_date else distinct_dates(responses, "run_date")
-    if not run_dates:
-        return {}
-    checked = with_status(responses.where(F.col("run_date").isin(run_dates)))
-    saved, rejections = RunCounts(run_dates, symbols="true"), warehouse.table(REJECTED_RESPONSES)
-
-    def report() -> None:
-        rejected = verdicts(checked.where("NOT accepted"))
-        new = absent_from(rejected, rejections.read(run_dates), ["response_id"])
-        rejections.append(new, "extract")
-
-    documents = saved.watch(accepted_documents(checked))
-    together(warehouse.spark, lambda: warehouse.raw.land(documents, run_dates), report)
-    symbols = {run: counts["symbols"] for run, counts in saved.result().items()}
-    for run in symbols.items():
+    saved: dict[dt.date, int] = {}
+    for runs in few_at_a_time([run_date] if run_date else distinct_dates(responses, "run_date")):
+        saved |= _land_runs(warehouse, responses, runs)
+    for run in saved.items():
         log.info("extract %s: %d symbols saved", *run)
-    return symbols
+    return saved
 
 
 def pack_files(warehouse: Warehouse, files: DataFrame) -> list[dt.date]:
@@ -78,3 +67,19 @@ def verify_packed(warehouse: Warehouse, files: DataFrame, loose: LooseFiles | No
     differing += len(loose.absent_from(files)) if loose else 0
     if differing:
         raise OSError(f"{differing} files are missing from the raw zone, changed or doubled")
+
+
+def _land_runs(
+    warehouse: Warehouse, responses: DataFrame, run_dates: list[dt.date]
+) -> dict[dt.date, int]:
+    checked = with_status(responses.where(F.col("run_date").isin(run_dates)))
+    saved, rejections = RunCounts(run_dates, symbols="true"), warehouse.table(REJECTED_RESPONSES)
+
+    def report() -> None:
+        rejected = verdicts(checked.where("NOT accepted"))
+        new = absent_from(rejected, rejections.read(run_dates), ["response_id"])
+        rejections.append(new, "extract")
+
+    documents = saved.watch(accepted_documents(checked))
+    together(warehouse.spark, lambda: warehouse.raw.land(documents, run_dates), report)
+    return {run: counts["symbols"] for run, counts in saved.result().items()}

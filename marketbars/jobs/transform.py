@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketbars.concurrency import together
 from marketbars.operators import bars
-from marketbars.operators.rows import RunCounts
+from marketbars.operators.rows import RunCounts, few_at_a_time
 from marketbars.schemas import QUARANTINED_BARS, REJECTED_ENTRIES
 from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
@@ -44,8 +44,19 @@ def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list
     Raises:
         MissingRunError: One of the runs has no raw documents.
     """
-    if not run_dates:
-        return []
+    reports = [report for runs in few_at_a_time(run_dates) for report in _clean(warehouse, runs)]
+    for report in reports:
+        log.info("%s", report)
+    return reports
+
+
+def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Store every archived entry that cleaning drops, with its original texts and the reason."""
+    dropped = bars.dropped_entries(entries)
+    warehouse.table(QUARANTINED_BARS).replace(dropped, "quarantine")
+
+
+def _clean(warehouse: Warehouse, run_dates: list[dt.date]) -> list[TransformReport]:
     raw_write = max((write.number for write in warehouse.raw.table.writes()), default=0)
     documents = warehouse.raw.read(run_dates)
     found = RunCounts(run_dates, files="opens_file", parsed_rows="parsed")
@@ -59,13 +70,4 @@ def transform_runs(warehouse: Warehouse, run_dates: Collection[dt.date]) -> list
             lambda: warehouse.table(REJECTED_ENTRIES).rewrite(rejected, "transform", run_dates),
         )
     cleaned = kept.result()
-    reports = [TransformReport(run, **read, **cleaned[run]) for run, read in found.result().items()]
-    for report in reports:
-        log.info("%s", report)
-    return reports
-
-
-def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Store every archived entry that cleaning drops, with its original texts and the reason."""
-    dropped = bars.dropped_entries(entries)
-    warehouse.table(QUARANTINED_BARS).replace(dropped, "quarantine")
+    return [TransformReport(run, **read, **cleaned[run]) for run, read in found.result().items()]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+_RUNS_AT_ONCE = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -68,8 +69,17 @@ def literal_rows(
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*map(typed, rows))))
 
 
+def few_at_a_time(run_dates: Iterable[dt.date]) -> list[list[dt.date]]:
+    """The runs in order, in groups that suit `RunCounts`."""
+    runs = sorted(run_dates)
+    return [runs[first : first + _RUNS_AT_ONCE] for first in range(0, len(runs), _RUNS_AT_ONCE)]
+
+
 class RunCounts:
-    """Counts per run that are taken while an action runs, at no cost of a job or a shuffle."""
+    """Counts per run that are taken while an action runs, at no cost of a job or a shuffle.
+
+    Every row is tested against every run, so the runs should be few.
+    """
 
     def __init__(self, run_dates: Iterable[dt.date], **conditions: str) -> None:
         self._conditions = conditions
