@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -15,17 +16,22 @@ _WORDS_AT_ONCE = 1 << 15
 
 # The bytes with which the UTF-8 form of a white-space character can start.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+WORD_ENDS = "\n,."
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that something visible follows, and each text's offset.
+    """The texts cut into words, and each text's offset among those.
 
-    No pre-token of a byte-level tokenizer spans such a cut, so the words tokenize as the text does.
+    A cut lies before a space that something visible follows, or between a letter and one of
+    `WORD_ENDS`. No pre-token spans such a cut, so the words tokenize as the text does.
     """
     data, offsets = ragged.utf8(texts)
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+    ends = np.flatnonzero(np.isin(data[1:], list(WORD_ENDS.encode()), kind="sort"))
+    cut[ends[_LETTER[data[ends]]] + 1] = True
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     return ragged.binaries(data, edges), np.searchsorted(edges, offsets)

@@ -59,16 +59,24 @@ def sequence_lengths(pieces) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
-def test_counts_equal_the_library_on_a_jumble_of_odd_characters(monkeypatch, name):
+def test_counts_and_ids_equal_the_library_on_a_jumble_of_odd_characters(monkeypatch, name):
     monkeypatch.setattr(words, "SLICE_BYTES", 5000)
     monkeypatch.setattr(words, "_MEMO_BYTES", 20_000)
     draw = random.Random(0)
     parts = [*"aaab  \n\t'sltd1.É́ \u0085 ᠎ ​　﻿\x1cΣİ€😀"]
-    parts += ["<|endoftext|>", "'ll", "</w>"]
+    parts += ["<|endoftext|>", "'ll", "</w>", ",", "\0", " !"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(6000)]
     texts += [f"a  {chr(point)} x{chr(point)}  b" for point in range(0x3100)]
-    counted = merging.count_batches([pa.array(texts)], Path(tokenizer_path(name)).read_text())
-    assert pa.chunked_array(counted).to_pylist() == [len(library_ids(t, name)) for t in texts]
+    definition = Path(tokenizer_path(name)).read_text()
+    expected = [library_ids(text, name) for text in texts]
+    counted = merging.count_batches([pa.array(texts)], definition)
+    assert pa.chunked_array(counted).to_pylist() == list(map(len, expected))
+
+    numbers = range(len(texts))
+    rows = pa.record_batch({"doc_id": numbers, "text": texts, "first_sequence": numbers})
+    pieces = pa.Table.from_batches(bin_slack.pack_partition([rows], definition, 256, 7, 256))
+    packed = [np.frombuffer(ids, "<u4") for ids in pieces.sort_by("doc_id")["ids"].to_pylist()]
+    assert [ids.tolist() for ids in packed] == [[*ids, 7] for ids in expected]
 
 
 def test_counts_of_odd_long_and_repeated_rows(spark):
