@@ -38,12 +38,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The JSON definition of the byte-level BPE tokenizer at `path`, on any Hadoop file system.
+    """The JSON definition of the byte-level BPE tokenizer at a local or Hadoop `path`.
 
     Texts are tokenized word by word, so a definition under which that could differ from tokenizing
     them whole is refused.
     """
-    folder, _, name = path.rpartition("/")
+    place = f"file:{os.path.abspath(path)}" if os.path.isfile(path) else path
+    folder, _, name = place.rpartition("/")
     definition = Folder(spark, folder or ".").read_text(name)
     if not _works_by_word(json.loads(definition)):
         raise SettingError(f"{path} is not a byte-level BPE tokenizer that splits at spaces")
