@@ -3,7 +3,7 @@
 Batches of documents arrive one after the other. Each counts its lines, merge-anti-joins the stored
 runs to shed the lines that are known to be common, and adds the rest as a run of its own. When a
 level holds enough runs they are compacted into one of the next level. All runs are bucketed and
-sorted by hash alike, so neither step shuffles them. Only built-in functions are used.
+sorted by hash alike, so the joins leave them where they are. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class Run(NamedTuple):
-    """A sorted run: the line counts of the batches from `first` to `last`."""
+    """A sorted run: the line counts of the batches from `first` to `last`.
+
+    Its `serial` number keeps it out of the folder that a stopped attempt has left.
+    """
 
     level: int
     first: int
     last: int
     buckets: int
+    serial: int = 0
 
     @property
     def name(self) -> str:
@@ -43,6 +47,9 @@ class LineIndex:
     The runs live under `path`, where a later application finds them again. A run counts once it is
     whole, and until a compacted one covers it. `buckets` applies to a new index only and defaults
     to the number of shuffle partitions. One application writes at a time.
+
+    Runs in use have entries in Spark's catalog. As a context manager the index drops those at the
+    end, which leaves the files.
     """
 
     def __init__(
@@ -59,6 +66,14 @@ class LineIndex:
         # Counting stops at the threshold, so runs made for another one cannot be used.
         self._folder = Folder(spark, f"{path}/from-{min_documents}-documents")
         self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._entries: set[str] = set()
+
+    def __enter__(self) -> LineIndex:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._entries:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._entries.pop()}")
 
     def runs(self) -> list[Run]:
         """The runs that count, oldest first."""
@@ -112,8 +127,9 @@ class LineIndex:
         return reduce(_add_counts, map(self._read, reversed(runs)))
 
     def _write(self, run: Run, counts: DataFrame) -> None:
+        run = run._replace(serial=len(self._folder.glob("run-*")))
         writer = counts.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(self._table(run), "parquet", "overwrite", path=self._path(run))
+        writer.saveAsTable(self._table(run), "parquet", path=self._path(run))
 
     def _read(self, run: Run) -> DataFrame:
         """Spark knows that files are bucketed only through its catalog."""
@@ -129,7 +145,9 @@ class LineIndex:
         return f"{self._folder.uri()}/{run.name}"
 
     def _table(self, run: Run) -> str:
-        return f"line_run_{hashlib.sha256(self._path(run).encode()).hexdigest()[:32]}"
+        name = f"line_run_{hashlib.sha256(self._path(run).encode()).hexdigest()[:32]}"
+        self._entries.add(name)
+        return name
 
 
 def hash_lines(documents: DataFrame) -> DataFrame:
@@ -192,12 +210,15 @@ def drop_common_lines(
     row counts as a document, also under a null or repeated `doc_id`, and counts once for a line it
     repeats. An empty table stays empty.
     """
+    if batches < 1:
+        raise ValueError("the corpus must enter in at least one batch")
     spark = documents.sparkSession
     hashed = materialize(hash_lines(documents))
-    index = LineIndex(spark, new_folder(spark, "lines"), min_documents, fanout)
-    for batch in range(batches):
-        index.add(batch, hashed.where(F.pmod(F.xxhash64("key"), F.lit(batches)) == batch))
-    return remove_lines(documents, hashed, materialize(index.common_lines()))
+    with LineIndex(spark, new_folder(spark, "lines"), min_documents, fanout) as index:
+        for batch in range(batches):
+            index.add(batch, hashed.where(F.pmod(F.xxhash64("key"), F.lit(batches)) == batch))
+        common = materialize(index.common_lines())
+    return remove_lines(documents, hashed, common)
 
 
 def _add_counts(newer: DataFrame, older: DataFrame) -> DataFrame:

@@ -67,23 +67,25 @@ def test_runs_are_compacted_by_level_and_count_across_batches(spark, tmp_path):
         levels.append([run.level for run in index.runs()])
         assert rows_of(index.common_lines()) == hashes(*(k for k, n in seen.items() if n >= 4))
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
-    assert index.runs() == [Run(2, 0, 3, 2), Run(0, 4, 4, 2)]
+    assert index.runs() == [Run(2, 0, 3, 2, serial=6), Run(0, 4, 4, 2, serial=7)]
     assert "Exchange" not in final_plan(index.common_lines())
 
 
 def test_a_batch_counts_once_and_adds_only_lines_not_known_to_be_common(spark, tmp_path):
-    index = LineIndex(spark, str(tmp_path), min_documents=2, buckets=2)
-    assert index.common_lines().isEmpty()
-    index.add(0, batch(spark, "common\nrare", "common"))
-    unfinished = tmp_path / "from-2-documents" / Run(0, 1, 1, 2).name
+    entries = spark.catalog.listTables()
+    with LineIndex(spark, str(tmp_path), min_documents=2, buckets=2) as earlier:
+        assert earlier.common_lines().isEmpty()
+        earlier.add(0, batch(spark, "common\nrare", "common"))
+    assert spark.catalog.listTables() == entries
+
+    index = LineIndex(spark, str(tmp_path), min_documents=2)
+    unfinished = tmp_path / "from-2-documents" / Run(0, 1, 1, 2, serial=1).name
     unfinished.mkdir()
     (unfinished / "part-0_00000.parquet").write_text("what a stopped write leaves; made up")
     for _ in range(2):
         index.add(1, batch(spark, "common\nnew"))
-    assert rows_of(spark.read.parquet(str(unfinished)), "line_hash") == hashes("new")
+    newest = unfinished.with_name(index.runs()[-1].name)
+    assert rows_of(spark.read.parquet(str(newest)), "line_hash") == hashes("new")
+    assert rows_of(index.common_lines()) == hashes("common")
     with pytest.raises(DataError, match="batch 2"):
         index.add(3, batch(spark, "new"))
-
-    for known in spark.catalog.listTables(pattern="line_run_*"):
-        spark.sql(f"DROP TABLE {known.name}")
-    assert rows_of(LineIndex(spark, str(tmp_path), 2).common_lines()) == hashes("common")
