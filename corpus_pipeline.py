@@ -15,7 +15,7 @@ from marketbars.llm import decontamination, language, line_dedup, packing, plans
 from marketbars.llm.frames import spare_name
 from marketbars.llm.vocabulary import tokenizer_path
 from marketbars.operators.balance import spread
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import Successive
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents in `sf_dir` that pass every stage."""
-    docs = tables.read(spark, sf_dir, "documents")
+    docs, outputs = tables.read(spark, sf_dir, "documents"), Successive()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = outputs.materialize(stage(spark, docs, sf_dir))
     return docs
 
 
