@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -14,6 +15,7 @@ from marketbars.llm.vocabulary import tokenizer_path
 from marketbars.sources.scratch import materialize
 from tests.llm.support import assert_extras_kept, prose, table, with_extras
 from tests.support import rows_of
+from tests.test_executor_loss import lose_executor
 
 EXTRAS = ("key", "others", "found", "score", "n_lines", "n_dropped", "fingerprint", "ids")
 
@@ -60,3 +62,14 @@ def test_the_whole_pipeline_packs_each_survivor_once(spark, corpus_dir):
     n_rows = tables.read(spark, corpus_dir, "documents").count()
     assert all(doc_tokens == packed for _, doc_tokens, packed in totals)
     assert n_rows / 3 <= len({doc_id for doc_id, _, _ in totals}) == len(totals) <= n_rows
+
+
+def test_losing_the_executor_before_every_write_changes_nothing(spark, sample_dir, monkeypatch):
+    def lose_and_write(*arguments, write=DataFrameWriter.parquet, **options):
+        lose_executor(spark)
+        return write(*arguments, **options)
+
+    undisturbed = rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id", "doc_tokens")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+    disturbed = rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id", "doc_tokens")
+    assert set(disturbed) == set(undisturbed)
