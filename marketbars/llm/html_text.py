@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.frames import spare_name, through_kernel
 from marketbars.llm.kernels import boilerplate
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import materialize, materialized
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # In a part of very few pages every phrase would be proposed.
 _LEAST_PAGES_PER_PART = 16
+# Parts reach tasks by their hash, which evens out only over several of them.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,10 @@ def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 def _distinct_streams(pages: DataFrame, rule: TemplateRule) -> DataFrame:
     """Each `stream` of a `host` once, partitioned by host and by which `part` of its `parts`."""
     hosted = pages.select(_host().alias("host"), "html").where("host != ''")
-    by_size = F.sum(F.octet_length("html")) / rule.part_bytes
-    parts = F.ceil(F.least(by_size, F.count("html") / _LEAST_PAGES_PER_PART))
-    large = materialize(hosted.groupBy("host").agg(parts.alias("parts")).where("parts > 1"))
     return (
         hosted.withColumn("html", F.make_valid_utf8("html"))
         .mapInArrow(boilerplate.token_streams, "host string, stream string")
-        .join(large, "host", "left")
+        .join(_large_hosts(hosted, rule), "host", "left")
         .withColumn("parts", F.expr("coalesce(parts, 1)"))
         .withColumn("part", F.expr("pmod(xxhash64(stream), parts)"))
         .repartition("host", "part")
@@ -121,6 +120,17 @@ def _distinct_streams(pages: DataFrame, rule: TemplateRule) -> DataFrame:
     )
 
 
+def _large_hosts(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `parts` of each `host` that is too large for one suffix array or one task."""
+    figures = F.sum(F.octet_length("html")).alias("size"), F.count("html").alias("n_pages")
+    tasks = int(hosted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with materialized(hosted.groupBy("host").agg(*figures)) as hosts:
+        fair_share = hosts.agg(F.sum("size")).scalar() / (_PARTS_PER_TASK * tasks)
+        by_size = F.try_divide("size", F.least(fair_share, F.lit(rule.part_bytes)))
+        parts = F.ceil(F.least(by_size, F.col("n_pages") / _LEAST_PAGES_PER_PART))
+        return materialize(hosts.select("host", parts.alias("parts")).where("parts > 1"))
+
+
 def _candidates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
     """For every `part` of a `host`, the `candidates` that any part of the host proposes."""
     proposed = streams.sortWithinPartitions("host", "part").mapInArrow(

@@ -93,15 +93,16 @@ def test_any_soup_of_tags_can_be_read(parts):
     assert all(line == line.strip() != "" for line in alone("".join(parts)).splitlines())
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 500])
-def test_a_host_loses_its_own_template_however_it_is_split(spark, part_bytes):
+@pytest.mark.parametrize("part_pages", [1000, 16, 1])
+def test_a_host_loses_its_own_template_however_it_is_split(spark, monkeypatch, part_pages):
+    monkeypatch.setattr(html_text, "_LEAST_PAGES_PER_PART", part_pages)
     quote, copied = prose(1, 25), [prose(2, 40)]
     own = [[prose(n, 30), quote] if n % 4 == 0 else [prose(n, 30)] for n in range(10, 90)]
     articles = [*own, *[copied] * 120, []]
     pages = [(f"https://ONE.example:80/{n}", plain_page(1, a)) for n, a in enumerate(articles)]
     elsewhere = [[prose(-1, 30, "uvw"), prose(3, 9)], [prose(4, 9)], [prose(5, 9)]]
     pages += [("two.example/a", plain_page(2, lines)) for lines in elsewhere]
-    texts = extracted(spark, pages, TemplateRule(part_bytes=part_bytes))
+    texts = extracted(spark, pages, TemplateRule(part_bytes=500))
     assert texts == ["\n".join(lines) for lines in [*articles, *elsewhere]]
 
 
