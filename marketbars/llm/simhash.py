@@ -27,6 +27,7 @@ from marketbars.sources.scratch import materialize
 
 _BITS = 64
 _SEED = 42
+_SIDES = ("left", "right")
 # Each tile is shipped once per neighbour; beyond this, finer segments cost more than they save.
 _MOST_NEIGHBOURS = 600
 
@@ -54,8 +55,11 @@ def near_duplicate_groups(
     their row; a null id links but names no group, so a group of null ids alone has a null one.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    grouped = _with_leaders(documents, shingle_words, radius, tile_size)
-    return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")
+    rows = _fingerprinted(documents, shingle_words)
+    classes = _linked_classes(rows, radius, tile_size)
+    led = join_back(classes, _leaders(classes), ["root"], "inner")
+    components = led.selectExpr("fingerprint", "leader.doc_id AS component_id")
+    return rows.join(components, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -67,10 +71,10 @@ def drop_near_duplicates(
     between equal ids, and of rows equal in id and text any one stays.
     """
     key = spare_name(documents, "key")
-    grouped = _with_leaders(documents, shingle_words, radius, tile_size)
-    leaders = grouped.where("key = leader").select(F.col("key").alias(key))
+    classes = _linked_classes(_fingerprinted(documents, shingle_words), radius, tile_size)
+    leaders = _leaders(classes).select(F.col("leader").alias(key))
     distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders.distinct(), key, "left_semi").drop(key)
+    return distinct.join(leaders, key, "left_semi").drop(key)
 
 
 def links(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
@@ -82,45 +86,54 @@ def links(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
         raise ValueError("the radius must not be negative and a tile must hold something")
     segments = _segments_for(prints.count(), radius, tile_size)
     counted = prints.select("fingerprint", _population_counts(segments).alias("counts"))
-    tiles = (
+    # Comparing costs far more than a tile's bytes suggest, so Spark must not merge tasks by size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = materialize(
         split_groups(counted, ["counts"], "fingerprint", tile_size)
         .groupBy("counts", "block")
-        .agg(F.collect_list("fingerprint").alias("tile"))
+        .agg(F.min("fingerprint").alias("tile_id"), F.collect_list("fingerprint").alias("tile"))
+    )
+    left, right = (tiles.selectExpr(f"tile_id AS {side}_id", f"tile AS {side}") for side in _SIDES)
+    return (
+        _tile_pairs(tiles, segments, radius)
+        .join(left, "left_id")
+        .repartition(tasks, "right_id")
+        .join(right, "right_id")
+        .select(*_SIDES)
+        .mapInArrow(partial(fingerprints.link_tiles, radius=radius), "one bigint, other bigint")
     )
+
+
+def _tile_pairs(tiles: DataFrame, segments: int, radius: int) -> DataFrame:
+    """`left_id` and `right_id` of each pair of tiles whose counts lie within the radius, once."""
     stay = (0,) * segments
     onward = ", ".join(_array(step) for step in _steps(segments, radius) if step >= stay)
     visitors = tiles.withColumn("step", F.expr(f"explode(array({onward}))")).selectExpr(
         "zip_with(counts, step, (count, by) -> count + by) AS counts",
         f"if(step = {_array(stay)}, block, 0) AS first_block",
-        "tile AS left",
-    )
-    pairs = visitors.join(tiles, "counts").where("block >= first_block")
-    # Comparing costs far more than a tile's bytes suggest, so the pairs are dealt out by number.
-    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        pairs.selectExpr("left", "tile AS right")
-        .repartition(tasks, F.array_min("left"), F.array_min("right"))
-        .mapInArrow(partial(fingerprints.link_tiles, radius=radius), "one bigint, other bigint")
+        "tile_id AS left_id",
     )
+    met = visitors.join(tiles, "counts").where("block >= first_block")
+    return met.selectExpr("left_id", "tile_id AS right_id")
 
 
-def _with_leaders(
-    documents: DataFrame, shingle_words: int, radius: int, tile_size: int
-) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and the key of its group's first document as `leader`."""
-    rows = materialize(
-        documents.select(
-            document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
-        )
-    )
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    value = fingerprint("text", shingle_words).alias("fingerprint")
+    return materialize(documents.select(document_key().alias("key"), value))
+
+
+def _linked_classes(rows: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `first` document and the `root` of its component."""
     first = F.expr("min(struct(key.doc_id IS NULL AS unnamed, key)) AS first")
     classes = materialize(rows.groupBy("fingerprint").agg(first))
     roots = connected_components(links(classes, radius, tile_size), "one", "other")
     linked = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = linked.groupBy("root").agg(F.expr("min(first).key AS leader"))
-    led = join_back(linked, leaders, ["root"], "inner").select("fingerprint", "leader")
-    return rows.join(led, "fingerprint")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(classes: DataFrame) -> DataFrame:
+    """Per `root`, the key of its component's first document as `leader`."""
+    return classes.groupBy("root").agg(F.expr("min(first).key AS leader"))
 
 
 def _segment_edges(segments: int) -> list[tuple[int, int]]:
