@@ -16,6 +16,7 @@ from marketbars.llm.kernels import markup, ragged, suffixes
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A block goes as a whole, if phrases of the template cover this share of its words.
 _MOSTLY_COVERED = 0.6
+_GOOD_SHARE = 0.25
 
 
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,29 +95,31 @@ def _uncovered(page: markup.Page, template: np.ndarray, width: int) -> list[mark
 def _around_headline(blocks: list[markup.Block]) -> list[markup.Block]:
     """Comments and teasers are unique too, but lie outside what holds the headline and the body.
 
-    The body is the container with the most text, and continues in containers of the same path.
+    The body is the container with the most text. It continues in containers of the same path, and
+    in later ones beside it that hold a good share as much.
     """
     sizes: Counter[markup.Element] = Counter()
     for block in blocks:
         sizes[block.element.container] += 0 if block.element.heading else len(block.text)
     if not sizes.total():
         return blocks
-    [(body, _)] = sizes.most_common(1)
+    [(body, size)] = sizes.most_common(1)
     last = max(n for n, block in enumerate(blocks) if block.element.container is body)
-    headlines = [n for n in range(last) if blocks[n].element.heading == 1]
-    if not headlines:
+    ranks = [block.element.heading for block in blocks[:last]]
+    if 1 not in ranks and not any(ranks[:1]):
         return blocks
-    first = headlines[0]
+    first = ranks.index(1) if 1 in ranks else 0
     depth = min(body.depth, *(block.shared_depth for block in blocks[first + 1 : last + 1]))
     while first and blocks[first].shared_depth >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
         last += 1
-    return [
-        block
-        for n, block in enumerate(blocks)
-        if first <= n <= last or block.element.container.path == body.path
-    ]
+
+    def belongs(n: int, container: markup.Element) -> bool:
+        continues = container.parent is body.parent and sizes[container] >= _GOOD_SHARE * size
+        return container.path == body.path or (first <= n and (n <= last or continues))
+
+    return [block for n, block in enumerate(blocks) if belongs(n, block.element.container)]
 
 
 def _stream(page: markup.Page) -> str:

@@ -70,10 +70,12 @@ _SHORTEST_WRAPPED_ARTICLE = 200
 class Element:
     """An open element, with what it inherits from those around it."""
 
-    __slots__ = "name depth block container path zone heading link code aside suspect".split()
+    __slots__ = (
+        "name parent depth block container path zone heading link code in_story aside suspect"
+    ).split()
 
     def __init__(self, name: str, label: str, parent: Element | None) -> None:
-        self.name = name
+        self.name, self.parent = name, parent
         self.depth = parent.depth + 1 if parent else 0
         self.block = self if name in _BLOCKS else parent.block
         self.container = self if name in _CONTAINERS else parent.container
@@ -82,6 +84,7 @@ class Element:
         self.heading = _HEADINGS.get(name) or (parent.heading if parent else 0)
         self.link = name == "a" or (parent and parent.link)
         self.code = name in ("code", "pre") or (parent and parent.code)
+        self.in_story = parent and parent.in_story
         self.aside = parent and parent.aside
         # The nearest element that is named like something aside but may wrap the whole article.
         self.suspect = parent and parent.suspect
@@ -179,24 +182,26 @@ class _Scan:
 
     def _judge(self, element: Element, values: dict[str, str]) -> None:
         name, role = element.name, values.get("role", "").lower()
+        words = _name_words(element, values) if values else set()
+        element.in_story = element.in_story or not _ARTICLE_WORDS.isdisjoint(words)
+        heads_page = element.zone == PAGE and not element.in_story
         if (
             name in _ASIDE_ELEMENTS
-            or (name == "header" and element.zone == PAGE)
+            or (name == "header" and heads_page)
             or (values and (role in _ASIDE_ROLES or _is_hidden(values)))
         ):
             element.aside = True
         elif "main" in (name, role):
-            element.zone = max(element.zone, MAIN)
+            # Whatever seems to set the main part aside is a wrapper, or was never closed.
+            element.zone, element.aside = max(element.zone, MAIN), False
             self._wrappers.add(element.suspect)
-        elif name == "form" or (values and _is_named_aside(element, values)):
+        elif name == "form" or words & _ASIDE_WORDS or ("header" in words and heads_page):
             if name in _CONTAINERS:
                 element.suspect = element
             else:
                 element.aside = True
         if "article" in (name, role) or values.get("itemprop") == "articleBody":
             element.zone = ARTICLE
-        if name == "h1" and element.zone == ARTICLE:
-            self._wrappers.add(element.suspect)
 
     def _close(self, element: Element) -> None:
         while len(self._open) > element.depth:
@@ -213,13 +218,15 @@ class _Scan:
             self._pieces, self._linked = [], 0
 
     def _without_suspects(self) -> list[Block]:
-        """A suspect that holds a headline and most of the text is a wrapper after all."""
-        sizes: Counter[Element | None] = Counter()
-        for block in self._blocks:
-            sizes[block.element.suspect] += len(block.text)
-        least = max(sizes.total() / 2, _SHORTEST_WRAPPED_ARTICLE)
-        headed = (block.element.suspect for block in self._blocks if block.element.heading == 1)
-        wrappers = self._wrappers | {suspect for suspect in headed if sizes[suspect] > least}
+        """A suspect that holds the only headline and most of the text is a wrapper after all."""
+        headed = {block.element.suspect for block in self._blocks if block.element.heading == 1}
+        wrappers = self._wrappers
+        if headed and headed.isdisjoint(wrappers):
+            sizes: Counter[Element | None] = Counter()
+            for block in self._blocks:
+                sizes[block.element.suspect] += len(block.text)
+            least = max(sizes.total() / 2, _SHORTEST_WRAPPED_ARTICLE)
+            wrappers = wrappers | {suspect for suspect in headed if sizes[suspect] > least}
         return keep(self._blocks, [block.element.suspect in wrappers for block in self._blocks])
 
 
@@ -256,14 +263,13 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return styled_away or "hidden" in values or values.get("aria-hidden") == "true"
 
 
-def _is_named_aside(element: Element, values: dict[str, str]) -> bool:
-    """A heading's id repeats its words, and a code listing has comments of its own."""
+def _name_words(element: Element, values: dict[str, str]) -> set[str]:
+    """The words of its classes and id that say what an element is.
+
+    A heading's id only repeats its text, and a code listing has comments of its own.
+    """
     if element.code or element.name in ("body", "html"):
-        return False
-    for name in [*values.get("class", "").split(), "" if element.heading else values.get("id", "")]:
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _MODIFIERS:
-            heads_page = element.zone == PAGE and _ARTICLE_WORDS.isdisjoint(words)
-            if not _ASIDE_WORDS.isdisjoint(words) or ("header" in words and heads_page):
-                return True
-    return False
+        return set()
+    names = [*values.get("class", "").split(), "" if element.heading else values.get("id", "")]
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return {word for words in split for word in words if words[0] not in _MODIFIERS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,6 +20,15 @@ from tests.support import rows_of
 
 STREAMS = st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1, max_size=5)
 BODY = prose(0, 60)
+LAYOUTS = {
+    "semantic": """<header><h1>{site}</h1></header><nav>{menu}</nav><div>{notice}</div><main>
+        <article>{article}</article><section>{comments}</section></main><aside>{teaser}</aside>""",
+    "named": """<div id="top-menu">{menu}</div><div class="cookie">{notice}</div><div class="text">
+        {article}<div class="advert">{teaser}</div></div><div class="comments">{comments}</div>""",
+    "nameless": """<div><h1>{site}</h1>{menu}</div><div><div>{article}<p>{site}</p></div><div>
+        {comments}</div></div><div><p>{teaser}</p></div><div><p>{notice}</p></div>""",
+    "table": """<table><tr><td>{site}<td>{notice}<tr><td>{menu}<td>{article}<tr><td>{comments}""",
+}
 
 
 def alone(source: str) -> str:
@@ -71,6 +81,10 @@ def test_suffix_array_and_shared_substrings(streams, width, min_streams):
         ('<div class="sidebar-layout"><main><p>a</p></main><div class="sidebar">b</div>', "a"),
         (f"<form><h1>T</h1><p>{BODY}</form>", f"T\n{BODY}"),
         (f"<p>{BODY}</p><ul><li><a>one</a> | <a>two</a></ul>", BODY),
+        ("<nav><a>never closed</a><main><p>a", "a"),
+        ('<div class="post"><header><h1>T</h1></header><p>a</div>', "T\na"),
+        (f'<article><h1>T</h1><p>a<div id="comments"><h1>Comments</h1><p>{BODY}', "T\na"),
+        (f"<div class=a><h2>T</h2>{BODY}</div><div>ad</div><div>{BODY}", f"T\n{BODY}\n{BODY}"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         (
             f"<div class=a><h1>T</h1><div class=b><p>{BODY}</div><p>end</div>"
@@ -106,6 +120,25 @@ def test_a_host_loses_its_own_template_however_it_is_split(spark, monkeypatch, p
     assert texts == ["\n".join(lines) for lines in [*articles, *elsewhere]]
 
 
+def test_sites_of_every_layout_give_exactly_their_articles(spark):
+    pages, expected = [], []
+    for number, (layout, size) in enumerate(product(LAYOUTS, range(6)), start=1):
+        head, *lines = (prose(99 * number + n, 5 + 40 * (n % 2)) for n in range(5 + size))
+        paragraphs = "".join(f"<p>{line} <a href=/>more</a></p>" for line in lines[2:])
+        parts = {
+            "site": prose(-1, 3),
+            "notice": prose(-2, 50),
+            "menu": "".join(f"<a href=/{n}>{prose(number + n, 1)}</a> " for n in range(8)),
+            "teaser": prose(-9 * number, 20),
+            "comments": "<h3>Readers say</h3>"
+            + "".join(f"<div><p>{prose(-99 * number - n, 25)}</div>" for n in range(size)),
+            "article": f"<h1>{head}</h1><ul><li>{lines[0]}<li>{lines[1]}</ul>{paragraphs}",
+        }
+        pages.append((f"http://{layout}.example/", LAYOUTS[layout].format(**parts)))
+        expected.append("\n".join([head, *lines[:2], *(f"{line} more" for line in lines[2:])]))
+    assert extracted(spark, pages) == expected
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     notice, quote = prose(1, 12), prose(2, 20)
     articles = [[prose(n, 30), quote] if n % 3 else [prose(n, 30)] for n in range(10, 22)]
