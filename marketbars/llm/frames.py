@@ -33,4 +33,6 @@ def document_key() -> Column:
 
     Copies of a text under different ids get different keys, so they do not meet in one task.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # A hash that may be null keeps its type in Parquet. A cast on the key would cost a shuffle.
+    text_hash = F.expr("nvl2(text, xxhash64(text), NULL)")
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))

@@ -12,7 +12,16 @@ import xxhash
 
 from marketbars.llm import simhash, tables
 from marketbars.llm.kernels import fingerprints
-from tests.llm.support import ODD_TEXTS, assert_extras_kept, documents, prose, table, with_extras
+from marketbars.session import settings
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_extras_kept,
+    documents,
+    final_plan,
+    prose,
+    table,
+    with_extras,
+)
 from tests.support import rows_of
 
 
@@ -88,3 +97,10 @@ def test_null_and_repeated_ids(spark):
     assert kept.columns == given.columns
     assert rows_of(kept, "doc_id", "text") == [(None, third), (5, one), (7, other), (8, " ")]
     assert_extras_kept(kept, "key", "fingerprint")
+
+
+def test_the_texts_are_shuffled_once_to_keep_the_leaders(spark, odd_corpus_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(tables.read(spark, odd_corpus_dir, "documents"))
+        # One for the documents and one for the leaders.
+        assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", final_plan(kept))) == 2
