@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from marketbars.analytics import reports
 from marketbars.operators.star import Star
-from marketbars.sources.scratch import materialize
 
 _HISTORY = ("date", "symbol", "close_price", "volume", "price_change", "daily_range")
 
+# Up to so many selected companies filter the facts before their shuffle, and more only after it.
+_MOST_IDS_TO_BROADCAST = 2_000_000
+
 
 def company_directory(companies: DataFrame) -> DataFrame:
     """All companies by symbol, with or without prices: the content of the symbol selector."""
@@ -65,21 +67,19 @@ def selection_histories(star: Star, selections: DataFrame) -> DataFrame:
     symbol burdens all tasks alike and the result is never shuffled.
     """
     ranges = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The ranges are chosen by sampling, so they are pinned. Spark then also knows whether the
-    # selected companies are few enough to filter the facts before their shuffle.
-    wanted = materialize(
-        _picks(selections)
-        .repartitionByRange(ranges, "selection_id")
+    picks, ids = _picks(selections), star.companies.select("symbol", "company_id")
+    selected = ids.join(picks, "symbol", "left_semi").select("company_id")
+    if picks.count() <= _MOST_IDS_TO_BROADCAST:
+        selected = F.broadcast(selected)
+    bars = replace(star, facts=star.facts.join(selected, "company_id", "left_semi")).dated_facts()
+    bar = F.struct(*(name for name in _HISTORY if name != "symbol"))
+    return (
+        picks.repartitionByRange(ranges, "selection_id")
         .withColumn("range", F.spark_partition_id())
         .groupBy("symbol", "range")
         .agg(F.collect_list("selection_id").alias("selection_ids"))
-        .join(star.companies.select("symbol", "company_id"), "symbol")
-    )
-    selected = replace(star, facts=star.facts.join(wanted, "company_id", "left_semi"))
-    bar = F.struct(*(name for name in _HISTORY if name != "symbol"))
-    histories = selected.dated_facts().groupBy("company_id").agg(F.collect_list(bar).alias("bars"))
-    return (
-        wanted.join(histories, "company_id")
+        .join(ids, "symbol")
+        .join(bars.groupBy("company_id").agg(F.collect_list(bar).alias("bars")), "company_id")
         .repartitionById(ranges, "range")
         .selectExpr("selection_ids", "symbol", "inline(bars)")
         .selectExpr("explode(selection_ids) AS selection_id", *_HISTORY)

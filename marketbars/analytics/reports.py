@@ -8,7 +8,7 @@ report's key.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,23 +50,25 @@ def top_closes(star: Star, count: int = 5) -> DataFrame:
 
 
 def monthly_totals(star: Star) -> DataFrame:
-    """The totals per company and month, from one scan. Facts without a date have a null month."""
+    """The totals per company and month, from one scan. Facts without a date have a null month.
+
+    They are partitioned by company, so that adding them up further takes no shuffle.
+    """
     months = broadcast_days(star.dates.select("date_id", *_QUARTER, "month"))
-    return _named_totals(star, star.facts.join(months, "date_id", "left"), (*_QUARTER, "month"))
+    totals = company_totals(star.facts.join(months, "date_id", "left"), (*_QUARTER, "month"))
+    return star.with_company(totals.repartition("company_id"), *_NAMES)
 
 
-def from_monthly_totals(
-    star: Star, months: DataFrame, today: dt.date
-) -> list[Callable[[], DataFrame]]:
-    """What makes each of the five reports from `monthly_totals`, with no further full scan."""
+def from_monthly_totals(star: Star, months: DataFrame, today: dt.date) -> list[DataFrame]:
+    """The five reports in the order above from `monthly_totals`, with no further full scan."""
     this_year = months.where(F.col("year") == today.year)
     dated = months.where("year IS NOT NULL")
     return [
-        lambda: _best_performers(this_year.where(F.col("month") == today.month)),
-        lambda: _most_volatile(_added_up(months)),
-        lambda: _sector_performance(this_year),
-        lambda: _quarterly_volume(_added_up(dated, _QUARTER)),
-        lambda: _top_closes(star, _added_up(dated), 5),
+        _best_performers(this_year.where(F.col("month") == today.month)),
+        _most_volatile(_added_up(months)),
+        _sector_performance(this_year),
+        _quarterly_volume(_added_up(dated, _QUARTER)),
+        _top_closes(star, _added_up(dated), 5),
     ]
 
 

@@ -102,14 +102,15 @@ def run_backlog(
     rule: NewBars = NewBars.AFTER_MARK,
     retries: Retries = Retries(),
     runs_at_once: int = 4,
+    before_loads: Callable[[], object] | None = None,
 ) -> dict[dt.date, list[StageOutcome]]:
     """`run_day` for every run in `responses`. Bad data in one run stops no other.
 
     Runs are extracted and transformed side by side. Their loads depend on each other through the
-    stored facts, so each waits for the run before it to end.
+    stored facts, so each waits for the run before it to end, and the first for `before_loads`.
     """
     days: dict[dt.date, Future] = {}
-    await_previous = None
+    await_previous = before_loads
     with ThreadPoolExecutor(runs_at_once) as pool:
         for run_date in distinct_dates(responses, "run_date"):
             day = partial(run_day, warehouse, responses, run_date, rule, retries, await_previous)

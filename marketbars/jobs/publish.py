@@ -6,7 +6,6 @@ A new version becomes visible at once and whole; until then readers see the one
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from marketbars.concurrency import together
 from marketbars.operators.rows import literal_rows, union_all
 from marketbars.operators.star import Star
 from marketbars.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, FACTS, MONEY, TableSpec
-from marketbars.sources.scratch import materialized
+from marketbars.sources.scratch import cached
 from marketbars.sources.warehouse import Warehouse
 
 _TEXT, _MEAN, _MILLIONS = "string", "decimal(12,4)", "decimal(22,2)"
@@ -83,14 +82,14 @@ WIDE_PRICES = TableSpec(
 def publish_reports(warehouse: Warehouse, star: Star, today: dt.date) -> None:
     """Store the five reports, all computed from one pass over the state that `star` shows."""
 
-    def store(spec: TableSpec, make: Callable[[], DataFrame]) -> None:
+    def store(spec: TableSpec, report: DataFrame) -> None:
         # After a sort this id rises with the order, without bringing the rows into one task.
-        numbered = make().withColumn("position", F.monotonically_increasing_id())
+        numbered = report.withColumn("position", F.monotonically_increasing_id())
         warehouse.table(spec).replace(numbered, _label(today))
 
-    with materialized(reports.monthly_totals(star)) as months:
-        makers = zip(REPORTS, reports.from_monthly_totals(star, months, today))
-        together(warehouse.spark, *(partial(store, *report) for report in makers))
+    with cached(reports.monthly_totals(star)) as months:
+        results = zip(REPORTS, reports.from_monthly_totals(star, months, today))
+        together(warehouse.spark, *(partial(store, *report) for report in results))
 
 
 def report_index(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.analytics import audits
-from marketbars.concurrency import together
+from marketbars.concurrency import submit, together
 from marketbars.functions.calendar import Period
 from marketbars.functions.money import amount_sum
 from marketbars.jobs import daily, drill, load, rollback
@@ -18,7 +19,7 @@ from marketbars.jobs.compaction import compact_table
 from marketbars.jobs.corrections import merge_corrections
 from marketbars.jobs.extract import pack_files
 from marketbars.jobs.monthly_summary import MONTHLY_SUMMARY, refresh_monthly_summary
-from marketbars.jobs.setup import import_dimensions
+from marketbars.jobs.setup import import_dimensions, import_star
 from marketbars.jobs.transform import transform_runs
 from marketbars.operators.facts import is_oversized
 from marketbars.operators.rows import distinct_dates
@@ -165,6 +166,9 @@ def _load_staged(spark: SparkSession, data_dir: str, rule: load.NewBars) -> Data
 
 
 def _run_daily_backlog(spark: SparkSession, data_dir: str, retries: daily.Retries) -> Warehouse:
-    warehouse = warehouse_copy(spark, data_dir)
-    daily.run_backlog(warehouse, read_input(spark, data_dir, PRICE_RESPONSES), retries=retries)
+    warehouse, responses = empty_warehouse(spark), read_input(spark, data_dir, PRICE_RESPONSES)
+    with ThreadPoolExecutor(1) as pool:
+        copy = submit(spark, pool, partial(import_star, warehouse, read_star(spark, data_dir)))
+        daily.run_backlog(warehouse, responses, retries=retries, before_loads=copy.result)
+    copy.result()
     return warehouse

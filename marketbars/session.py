@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge the small partitions of a cached shuffle too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # List a table's many partition folders in a few tasks rather than in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
