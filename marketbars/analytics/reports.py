@@ -8,7 +8,7 @@ report's key.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,26 +49,33 @@ def top_closes(star: Star, count: int = 5) -> DataFrame:
     return _top_closes(star, _named_totals(star, star.dated_facts()), count)
 
 
-def monthly_totals(star: Star) -> DataFrame:
-    """The totals per company and month, from one scan. Facts without a date have a null month.
+def shared_totals(star: Star, today: dt.date) -> DataFrame:
+    """From one scan, the totals per company and quarter, with those of `this_month` kept apart.
 
-    They are partitioned by company, so that adding them up further takes no shuffle.
+    Facts without a date have a null year. Price changes count in the year of `today` only.
     """
-    months = broadcast_days(star.dates.select("date_id", *_QUARTER, "month"))
-    totals = company_totals(star.facts.join(months, "date_id", "left"), (*_QUARTER, "month"))
-    return star.with_company(totals.repartition("company_id"), *_NAMES)
+    this_month = f"year = {today.year} AND month = {today.month} AS this_month"
+    days = broadcast_days(star.dates.selectExpr("date_id", *_QUARTER, this_month))
+    change = F.when(F.col("year") == today.year, F.col("price_change"))
+    facts = star.facts.join(days, "date_id", "left").withColumn("price_change", change)
+    return company_totals(facts, (*_QUARTER, "this_month"))
 
 
-def from_monthly_totals(star: Star, months: DataFrame, today: dt.date) -> list[DataFrame]:
-    """The five reports in the order above from `monthly_totals`, with no further full scan."""
-    this_year = months.where(F.col("year") == today.year)
-    dated = months.where("year IS NOT NULL")
+def from_shared_totals(
+    star: Star, totals: DataFrame, today: dt.date
+) -> list[Callable[[], DataFrame]]:
+    """What makes each of the five reports from `shared_totals`, with no further full scan."""
+
+    def named(rows: DataFrame) -> DataFrame:
+        return star.with_company(rows, *_NAMES)
+
+    dated = totals.where("year IS NOT NULL")
     return [
-        _best_performers(this_year.where(F.col("month") == today.month)),
-        _most_volatile(_added_up(months)),
-        _sector_performance(this_year),
-        _quarterly_volume(_added_up(dated, _QUARTER)),
-        _top_closes(star, _added_up(dated), 5),
+        lambda: _best_performers(named(totals.where("this_month"))),
+        lambda: _most_volatile(named(_added_up(totals))),
+        lambda: _sector_performance(named(totals.where(F.col("year") == today.year))),
+        lambda: _quarterly_volume(named(_added_up(dated, _QUARTER))),
+        lambda: _top_closes(star, named(_added_up(dated)), 5),
     ]
 
 
@@ -106,7 +113,7 @@ def _named_totals(star: Star, facts: DataFrame, per: Sequence[str] = ()) -> Data
 
 def _added_up(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     counts = ("bars", "volume_sum", "range_count", "close_count")
-    return totals.groupBy("company_id", *_NAMES, *per).agg(
+    return totals.groupBy("company_id", *per).agg(
         *(F.sum(name).alias(name) for name in counts),
         *(F.max(name).alias(name) for name in ("max_range", "max_close")),
         F.sum("range_sum").cast("decimal(20,2)").alias("range_sum"),

@@ -6,6 +6,7 @@ A new version becomes visible at once and whole; until then readers see the one
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -82,13 +83,13 @@ WIDE_PRICES = TableSpec(
 def publish_reports(warehouse: Warehouse, star: Star, today: dt.date) -> None:
     """Store the five reports, all computed from one pass over the state that `star` shows."""
 
-    def store(spec: TableSpec, report: DataFrame) -> None:
+    def store(spec: TableSpec, make: Callable[[], DataFrame]) -> None:
         # After a sort this id rises with the order, without bringing the rows into one task.
-        numbered = report.withColumn("position", F.monotonically_increasing_id())
+        numbered = make().withColumn("position", F.monotonically_increasing_id())
         warehouse.table(spec).replace(numbered, _label(today))
 
-    with cached(reports.monthly_totals(star)) as months:
-        results = zip(REPORTS, reports.from_monthly_totals(star, months, today))
+    with cached(reports.shared_totals(star, today)) as totals:
+        results = zip(REPORTS, reports.from_shared_totals(star, totals, today))
         together(warehouse.spark, *(partial(store, *report) for report in results))
 
 
