@@ -43,8 +43,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS number, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
-          UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id::VARCHAR AS id, text FROM documents
+          UNION ALL SELECT true, item_id::VARCHAR, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), ahead AS (
@@ -58,13 +58,13 @@ WITH texts AS MATERIALIZED (
     WHERE NOT is_item OR width = least(n_words, 10)
 ), hits AS (
     SELECT number, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT own.number, item.id::VARCHAR AS item,
+    FROM (SELECT own.number, item.id AS item,
                  unnest(range(own.place, own.place + own.width)) AS hit
           FROM windows AS own JOIN windows AS item USING (phrase)
           WHERE item.is_item AND NOT own.is_item)
     GROUP BY number
 )
-SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+SELECT id::BIGINT AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
        n_hit IS NOT NULL AS contaminated

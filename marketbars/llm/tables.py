@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketbars.operators.balance import spread
 from marketbars.sources.folders import literal_glob
@@ -11,14 +12,16 @@ COLUMNS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table of that name in `data_dir`, with its declared columns."""
-    return spark.read.schema(COLUMNS[table]).parquet(literal_glob(f"{data_dir}/{table}.parquet"))
+    """The table of that name in `data_dir`, with only its declared columns, cast to their types."""
+    stored = spark.read.parquet(literal_glob(f"{data_dir}/{table}.parquet"))
+    fields = StructType.fromDDL(COLUMNS[table])
+    return stored.select(*(stored[field.name].cast(field.dataType) for field in fields))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

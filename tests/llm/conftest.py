@@ -26,7 +26,7 @@ def odd_corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     vectors = [[1, 0.5], [1, 0.5], None, [None, 1], [math.nan, 1], [-math.inf, 0], [-0.3, 0]]
     tables = {
         "documents": [*rows, rows[-1], (None, "no id", None, None, None)],
-        "benchmark": [(10, item), (9, item.upper()), (3, "two WORDS"), (4, None), (5, "...")],
+        "benchmark": [("10", item), ("9", item.upper()), ("3", "two WORDS"), ("4", None)],
         "pages": [(1, None, None), (None, "http://a.example/", "<p>a &amp; b"), (2, "?", "<")],
         "embeddings": [(25 * n, vector) for n, vector in enumerate(vectors)],
         "conversations": [

@@ -22,6 +22,8 @@ from tests.llm.support import (
 )
 from tests.support import rows_of
 
+ITEMS = "item_id bigint, text string"
+
 
 def plain_words(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -53,7 +55,7 @@ def test_overlaps_equal_a_plain_search_however_the_benchmark_is_split(spark, bro
     items += [(None, "a a a"), (20, None), (21, "!?"), items[0]]
     rows = list(enumerate([*ODD_TEXTS, *(jumble(draw, draw.randrange(40)) for _ in range(200))]))
     result = decontamination.with_overlaps(
-        documents(spark, rows), table(spark, "benchmark", items), 4, broadcast_text_bytes
+        documents(spark, rows), table(spark, ITEMS, items), 4, broadcast_text_bytes
     )
     found = rows_of(result, "doc_id", "n_words", "n_hit", "item_ids", "text", "spans")
     assert [row[:4] for row in found] == [(n, *plain_overlap(text, items, 4)) for n, text in rows]
@@ -74,7 +76,7 @@ def test_removing_spans_or_documents(spark):
     nine_words = " ".join(item.split()[:9])
     rows = [(1, f"Été 😀: {item.upper()}! End"), (2, nine_words), (3, f"{long} {item}")]
     given = with_extras(documents(spark, [*rows, rows[1], (None, None)]), "found", "spans")
-    benchmark = table(spark, "benchmark", [(1, item)])
+    benchmark = table(spark, ITEMS, [(1, item)])
 
     cut = decontamination.cut_contaminated_spans(given, benchmark)
     clean = [(None, None), (2, nine_words), (2, nine_words)]
