@@ -109,21 +109,22 @@ def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 def _distinct_streams(pages: DataFrame, rule: TemplateRule) -> DataFrame:
     """Each `stream` of a `host` once, partitioned by host and by which `part` of its `parts`."""
     hosted = pages.select(_host().alias("host"), "html").where("host != ''")
+    # A suffix array is much work for its bytes, so it gets smaller tasks than other shuffles.
+    tasks = 2 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         hosted.withColumn("html", F.make_valid_utf8("html"))
         .mapInArrow(boilerplate.token_streams, "host string, stream string")
-        .join(_large_hosts(hosted, rule), "host", "left")
+        .join(_large_hosts(hosted, rule, tasks), "host", "left")
         .withColumn("parts", F.expr("coalesce(parts, 1)"))
         .withColumn("part", F.expr("pmod(xxhash64(stream), parts)"))
-        .repartition("host", "part")
+        .repartition(tasks, "host", "part")
         .distinct()
     )
 
 
-def _large_hosts(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
+def _large_hosts(hosted: DataFrame, rule: TemplateRule, tasks: int) -> DataFrame:
     """The `parts` of each `host` that is too large for one suffix array or one task."""
     figures = F.sum(F.octet_length("html")).alias("size"), F.count("html").alias("n_pages")
-    tasks = int(hosted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with materialized(hosted.groupBy("host").agg(*figures)) as hosts:
         fair_share = hosts.agg(F.sum("size")).scalar() / (_PARTS_PER_TASK * tasks)
         by_size = F.try_divide("size", F.least(fair_share, F.lit(rule.part_bytes)))
