@@ -96,6 +96,7 @@ def links(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     left, right = (tiles.selectExpr(f"tile_id AS {side}_id", f"tile AS {side}") for side in _SIDES)
     return (
         _tile_pairs(tiles, segments, radius)
+        .repartition(tasks, "left_id")
         .join(left, "left_id")
         .repartition(tasks, "right_id")
         .join(right, "right_id")
