@@ -28,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--period",
         type=Period,
         choices=Period,
-        default=Period.QUARTER,
+        default=Period.MONTH,
         help="by what a new warehouse partitions its facts (default: %(default)s)",
     )
     subcommands = parser.add_subparsers(required=True, metavar="command")

@@ -107,18 +107,19 @@ def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
 
 def _distinct_streams(pages: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each `stream` of a `host` once, partitioned by host and by which `part` of its `parts`."""
+    """The `stream` of each distinct page of a `host`, partitioned by `part` of its `parts`."""
     hosted = pages.select(_host().alias("host"), "html").where("host != ''")
     # A suffix array is much work for its bytes, so it gets smaller tasks than other shuffles.
     tasks = 2 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         hosted.withColumn("html", F.make_valid_utf8("html"))
-        .mapInArrow(boilerplate.token_streams, "host string, stream string")
+        .mapInArrow(boilerplate.token_streams, "host string, digest binary, stream string")
         .join(_large_hosts(hosted, rule, tasks), "host", "left")
         .withColumn("parts", F.expr("coalesce(parts, 1)"))
-        .withColumn("part", F.expr("pmod(xxhash64(stream), parts)"))
+        .withColumn("part", F.expr("pmod(xxhash64(digest), parts)"))
         .repartition(tasks, "host", "part")
-        .distinct()
+        .groupBy("host", "part", "parts", "digest")
+        .agg(F.min("stream").alias("stream"))
     )
 
 

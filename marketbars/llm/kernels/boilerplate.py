@@ -22,14 +22,19 @@ _GOOD_SHARE = 0.25
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of `host` and `html` with the page's `stream` of tags and words instead.
 
-    Copies within a batch are left out, so that they do not crowd the task they are all sent to.
+    Pages with the same `digest` of their words are copies. A batch keeps only their least stream,
+    so that they do not crowd the task they are all sent to.
     """
-    fields = pa.struct({"host": pa.string(), "stream": pa.string()})
+    fields = pa.struct({"host": pa.string(), "digest": pa.binary(), "stream": pa.string()})
     for batch in batches:
-        pages = (markup.parse(source.as_py() or "") for source in batch["html"])
-        rows = zip(batch["host"].to_pylist(), pages)
-        distinct = dict.fromkeys((host, _stream(page)) for host, page in rows if page.blocks)
-        yield pa.RecordBatch.from_struct_array(pa.array(list(distinct), fields))
+        least: dict[tuple[str, bytes], str] = {}
+        for host, source in zip(batch["host"].to_pylist(), batch["html"]):
+            page = markup.parse(source.as_py() or "")
+            if page.blocks:
+                key, stream = (host, xxhash.xxh3_128_digest(_text(page.blocks))), _stream(page)
+                least[key] = min(stream, least.get(key, stream))
+        rows = [(*key, stream) for key, stream in least.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
 def repeated_phrases(
@@ -69,14 +74,14 @@ def main_texts(batches: Iterator[pa.StructArray], width: int) -> Iterator[pa.Arr
 
 
 def main_text(source: str, usual: np.ndarray, constant: np.ndarray, width: int) -> str:
-    """The page's unique blocks. Where the usual phrases cover all, it is a much-copied article."""
+    """The page's unique blocks. If it has none, it may be a much-copied article, and loses less."""
     page = markup.parse(source)
     if page.is_marked:
-        blocks = _uncovered(page, constant, width)
+        blocks = _uncovered(page, constant, width) or page.blocks
     else:
         unique = _uncovered(page, usual, width) or _uncovered(page, constant, width)
         blocks = _around_headline(unique)
-    return "\n".join(block.text for block in blocks)
+    return _text(blocks)
 
 
 def _uncovered(page: markup.Page, template: np.ndarray, width: int) -> list[markup.Block]:
@@ -122,6 +127,10 @@ def _around_headline(blocks: list[markup.Block]) -> list[markup.Block]:
     return [block for n, block in enumerate(blocks) if belongs(n, block.element.container)]
 
 
+def _text(blocks: list[markup.Block]) -> str:
+    return "\n".join(block.text for block in blocks)
+
+
 def _stream(page: markup.Page) -> str:
     return " ".join(chain(*((*block.tags, block.text) for block in page.blocks), page.tags))
 

@@ -24,7 +24,7 @@ SOURCE_RUN = "CAST(source AS date) AS run_date"
 
 
 def empty_warehouse(spark: SparkSession, period: Period = Period.QUARTER) -> Warehouse:
-    """A new warehouse in the session's shared working folder."""
+    """A new warehouse in the session's shared working folder. Few partitions make a quick copy."""
     return Warehouse(spark, new_folder(spark, "warehouse"), period)
 
 

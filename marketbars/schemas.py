@@ -185,12 +185,13 @@ FACTS = TableSpec(
         **_STORED_MEASURES,
         "loaded_at": "timestamp_ntz",
     },
-    # `source` names the run, batch or file that supplied a fact's values.
-    bookkeeping={"source": "string", "trade_quarter": "date"},
+    # `source` names the run, batch or file that supplied a fact's values. A warehouse may be
+    # partitioned by another period than the month.
+    bookkeeping={"source": "string", "trade_month": "date"},
     required=("price_id", *FACT_KEY),
     unique=(("price_id",), FACT_KEY),
     foreign_keys={"date_id": DIM_DATE.name, "company_id": DIM_COMPANY.name},
-    partition="trade_quarter",
+    partition="trade_month",
     sort_by=("company_id", "date_id"),
 )
 

@@ -34,7 +34,7 @@ class FactTable(Table):
         self,
         spark: SparkSession,
         root: str,
-        period: Period = Period.QUARTER,
+        period: Period,
         after_write: Callable[[Table], None] | None = None,
     ) -> None:
         super().__init__(spark, root, FACTS, after_write)

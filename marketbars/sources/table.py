@@ -1,8 +1,8 @@
 """A table kept as a series of ordinary Spark outputs, one new folder per write.
 
     fact_stock_prices/
-        write=000001-replace-import/trade_quarter=2026-04-01/part-...parquet
-        write=000002-append-run-2026-05-25/trade_quarter=2026-04-01/part-...parquet
+        write=000001-replace-import/trade_month=2026-05-01/part-...parquet
+        write=000002-append-batches/trade_month=2026-05-01/part-...parquet
 
 Readers take only the folders in which Spark has left its `_SUCCESS` marker, so a write counts
 whole or not at all, also on object stores. No file is ever changed or removed, so a DataFrame keeps

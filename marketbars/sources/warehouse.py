@@ -25,7 +25,7 @@ class Warehouse:
     A new warehouse partitions its facts by `period`, which is what one correction rewrites.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = Period.QUARTER) -> None:
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.MONTH) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._period = period

@@ -147,6 +147,11 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     assert texts == ["\n".join(lines) for lines in articles]
 
 
+def test_one_article_in_many_wrappers_is_no_template(spark):
+    sources = [f"{'<div>' * depth}<p>{BODY}" for depth in range(8)]
+    assert extracted(spark, [("http://a.example/", source) for source in sources]) == [BODY] * 8
+
+
 def test_odd_rows(spark):
     page, unhosted = f"<p>{BODY}", [f"<p>{BODY}<p>{n}" for n in range(6)]
     rows = [(None, "//a.example", None), (None, None, ""), *[(1, "//a.example", page)] * 6]

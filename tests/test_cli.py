@@ -138,9 +138,9 @@ def test_watching_takes_in_hidden_and_empty_files_once(spark, warehouse, run, tm
 
 
 def test_a_salvaged_star_schema_is_sound_and_never_replaces_a_live_one(warehouse, run, awkward_dir):
-    assert "foreign_key" in run("--period", "month", "salvage", "--unchecked", awkward_dir)
+    assert "foreign_key" in run("--period", "quarter", "salvage", "--unchecked", awkward_dir)
     run("verify")
-    assert warehouse.facts.spec.partition == "trade_month"
+    assert warehouse.facts.spec.partition == "trade_quarter"
     run("roll-back", "--cutoff", "2026-05-01")
     run("salvage", "--unchecked", awkward_dir, status=1)
 

@@ -127,7 +127,7 @@ def test_a_warehouse_without_its_dimensions_refuses_a_load(warehouse, is_created
 
 
 @pytest.mark.parametrize("by_correction", [False, True])
-def test_new_ids_exceed_a_highest_one_that_lies_in_an_old_quarter(stocked, by_correction):
+def test_new_ids_exceed_a_highest_one_that_lies_in_an_old_partition(stocked, by_correction):
     stage(stocked, staged_bar(MONDAY, "AAA", "2025-02-03"), staged_bar(TUESDAY, "AAA", TUESDAY))
     if by_correction:
         merge_corrections(stocked, stocked.processed.read([day(MONDAY)]))
@@ -218,18 +218,18 @@ def test_a_correction_rewrites_only_its_own_partition(spark, tmp_path, period, r
     assert rows_of(months, "month", "bars", "total_change") == [(1, 21, 1), (2, 20, 1), (3, 20, 0)]
 
 
-def test_a_rollback_empties_a_quarter_and_its_days_can_be_loaded_again(spark, warehouse):
+def test_a_rollback_empties_a_month_and_its_days_can_be_loaded_again(spark, warehouse):
     bars = history([10, 11, 12, 13], day("2026-03-30"))
     times = ["2026-04-01 18:00", "2026-04-01 17:59:59.999999", None, "2026-04-02 18:00"]
     for bar, time in zip(bars.values(), times):
         bar["loaded_at"] = time and moment(time)
     import_star(warehouse, make_star(spark, {"AAA": bars}))
     refresh_monthly_summary(warehouse)
-    before = rows_of(warehouse.facts.read().drop("trade_quarter"))
+    before = rows_of(warehouse.facts.read().drop("trade_month"))
 
     for _ in range(2):
         assert roll_back(warehouse, moment("2026-04-01 18:00")) == day("2026-03-31")
-        assert rows_of(warehouse.facts.read().drop("trade_quarter")) == [before[1]]
+        assert rows_of(warehouse.facts.read().drop("trade_month")) == [before[1]]
         assert rows_of(warehouse.table(REMOVED_FACTS).read()) == [before[0], *before[2:]]
     assert rows_of(high_water_mark(warehouse.star())) == [(day("2026-03-31"),)]
     refresh_monthly_summary(warehouse)
@@ -246,12 +246,12 @@ def test_a_load_shuffles_its_bars_once(stocked):
     assert 100 <= work["shuffled"] < 120
 
 
-def test_compaction_packs_scattered_quarters_and_changes_no_fact(stocked):
+def test_compaction_packs_scattered_months_and_changes_no_fact(stocked):
     stage(stocked, staged_bar(MONDAY, "AAA", MONDAY), staged_bar(TUESDAY, "AAA", "2025-02-03"))
     load_waiting_runs(stocked, NewBars.MISSING_KEYS)
     before, marks = rows_of(stocked.facts.read()), stocked.facts.marks(stocked.dates.read())
 
-    assert compact_table(stocked.facts) == {day("2026-04-01")}
+    assert compact_table(stocked.facts) == {day("2026-05-01")}
     assert rows_of(stocked.facts.read()) == before
     assert stocked.facts.marks(stocked.dates.read()) == marks
     assert len(stocked.facts.parts()) == len(stocked.facts.obsolete_folders()) == 2

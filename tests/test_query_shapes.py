@@ -67,7 +67,7 @@ def test_a_trend_view_shuffles_the_facts_and_the_companies_once_each(stocked, vi
 
 def test_a_report_reads_only_its_partitions_days_and_columns(stocked):
     scan = fact_scan(reports.best_performers(stocked.star(), day("2026-05-15")))
-    assert re.search(r"PartitionFilters: \[.*trade_quarter#\d+ >= 2026-04-01", scan)
+    assert re.search(r"PartitionFilters: \[.*trade_month#\d+ >= 2026-05-01", scan)
     assert re.search(r"PushedFilters: \[.*In\(date_id", scan)
     assert scan.endswith("struct<date_id:bigint,company_id:bigint,price_change:decimal(10,2)>")
 
@@ -77,7 +77,7 @@ def test_a_choice_of_symbols_reaches_the_scan(stocked):
     assert re.search(r"PushedFilters: \[.*In\(company_id", scan)
 
 
-def test_a_load_opens_no_file_of_another_quarter(spark, stocked):
+def test_a_load_opens_no_file_of_another_partition(spark, stocked):
     late_bar = frame(spark, STAGED_BARS, [staged_bar("2026-05-25", "AAA", "2025-02-03")])
     assert stocked.facts.read_around(late_bar, stocked.dates.read()).inputFiles() == []
 
