@@ -48,4 +48,4 @@ class _StoppingFactTable(FactTable):
 class _StoppingWarehouse(Warehouse):
     @cached_property
     def facts(self) -> FactTable:
-        return _StoppingFactTable(self.spark, self.root)
+        return _StoppingFactTable(self.spark, self.root, self._period)
