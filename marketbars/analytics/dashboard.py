@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.analytics import reports
@@ -14,8 +14,9 @@ from marketbars.operators.star import Star
 
 _HISTORY = ("date", "symbol", "close_price", "volume", "price_change", "daily_range")
 
-# Up to so many selected companies filter the facts before their shuffle, and more only after it.
-_MOST_IDS_TO_BROADCAST = 2_000_000
+_BROADCAST_BYTES = 64 << 20
+# What a broadcast pick takes beside its symbol: two ids and its place in a hash table.
+_BYTES_PER_PICK = 64
 
 
 def company_directory(companies: DataFrame) -> DataFrame:
@@ -59,27 +60,39 @@ def volatility_table(star: Star) -> DataFrame:
     return reports.most_volatile(star).withColumnRenamed("max_single_day_range", "max_daily_range")
 
 
-def selection_histories(star: Star, selections: DataFrame) -> DataFrame:
+def selection_histories(
+    star: Star, selections: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES
+) -> DataFrame:
     """The price history behind every selection, by selection, date and symbol.
 
     The selections are cut into ranges of their ids, one per task. Each selected history is packed
     into one row, sent once to every range that wants it and unpacked only there, so a popular
     symbol burdens all tasks alike and the result is never shuffled.
+
+    Selections of up to `broadcast_bytes` filter the facts before their shuffle, larger ones after.
     """
     ranges = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     picks, ids = _picks(selections), star.companies.select("symbol", "company_id")
-    selected = ids.join(picks, "symbol", "left_semi").select("company_id")
-    if picks.count() <= _MOST_IDS_TO_BROADCAST:
-        selected = F.broadcast(selected)
+    size, ends = picks.agg(
+        F.sum(F.octet_length("symbol") + _BYTES_PER_PICK),
+        F.percentile_approx("selection_id", [n / ranges for n in range(1, ranges + 1)]),
+    ).first()
+
+    def lookup(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if (size or 0) <= broadcast_bytes else rows
+
+    selected = lookup(ids.join(lookup(picks), "symbol", "left_semi"))
     bars = replace(star, facts=star.facts.join(selected, "company_id", "left_semi")).dated_facts()
     bar = F.struct(*(name for name in _HISTORY if name != "symbol"))
-    return (
-        picks.repartitionByRange(ranges, "selection_id")
-        .withColumn("range", F.spark_partition_id())
+    wishes = (
+        picks.withColumn("range", _range_of(F.col("selection_id"), ends or [0]))
         .groupBy("symbol", "range")
         .agg(F.collect_list("selection_id").alias("selection_ids"))
-        .join(ids, "symbol")
-        .join(bars.groupBy("company_id").agg(F.collect_list(bar).alias("bars")), "company_id")
+    )
+    return (
+        bars.groupBy("company_id")
+        .agg(F.collect_list(bar).alias("bars"))
+        .join(lookup(ids.join(lookup(wishes), "symbol")), "company_id")
         .repartitionById(ranges, "range")
         .selectExpr("selection_ids", "symbol", "inline(bars)")
         .selectExpr("explode(selection_ids) AS selection_id", *_HISTORY)
@@ -123,6 +136,17 @@ def _history(star: Star) -> DataFrame:
     return bars.select(*_HISTORY).orderBy("date", "symbol")
 
 
+def _range_of(number: Column, ends: Sequence[int]) -> Column:
+    """How many of the ascending `ends` lie below `number`, by binary search."""
+    listed = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ends).bit_length()))])
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(listed, below + step - 1) < number, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _picks(selections: DataFrame) -> DataFrame:
     """One row per selection and distinct symbol in it."""
     listed = selections.selectExpr("selection_id", "explode(array_distinct(symbols)) AS symbol")

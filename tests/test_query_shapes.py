@@ -14,7 +14,7 @@ from marketbars.analytics import dashboard, reports, trends
 from marketbars.jobs import publish
 from marketbars.models import sectors
 from marketbars.operators import balance, bars, facts, keys
-from marketbars.schemas import RAW_FILES, STAGED_BARS
+from marketbars.schemas import RAW_FILES, STAGED_BARS, SYMBOL_SELECTIONS
 from marketbars.session import settings
 from marketbars.sources.inputs import read_input, read_star
 from tests.support import day, frame, staged_bar, work_done
@@ -109,6 +109,14 @@ def test_a_popular_history_is_unpacked_in_every_task_and_never_shuffled_unpacked
     assert work["shuffles"] <= 4 and work["shuffled"] < 50
 
 
+def test_selections_too_large_to_broadcast_get_the_same_histories(spark, awkward_dir):
+    star = read_star(spark, awkward_dir)
+    selections = read_input(spark, awkward_dir, SYMBOL_SELECTIONS)
+    shuffled = dashboard.selection_histories(star, selections, broadcast_bytes=0)
+    assert plan_of(shuffled).count("BroadcastExchange") == 1
+    assert shuffled.collect() == dashboard.selection_histories(star, selections).collect() != []
+
+
 def test_the_five_reports_together_scan_all_facts_once(spark, warehouse, sample_dir):
     star = read_star(spark, sample_dir)
     with work_done(spark) as work:
