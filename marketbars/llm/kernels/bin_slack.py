@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
-from marketbars.llm.kernels import ragged, words
+from marketbars.llm.kernels import encoding, ragged, words
 
 _POOL_PIECES = 4096
-_WORDS_PER_TEXT = 256
-# No word holds this, since a space before something visible would have cut it.
-_WORD_BREAK = "\0 !"
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -130,13 +124,7 @@ def pack_partition(
 def _tokenized(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[list[Piece]]:
-    # Spark gives a task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([_WORD_BREAK])
-    memo, end = words.WordMemo(partial(_encode, tokenizer)), np.array([end_id], np.uint32)
+    memo, end = words.WordMemo(encoding.WordEncoder(definition)), np.array([end_id], np.uint32)
     for batch in batches:
         texts = batch["text"].fill_null("")
         for run in ragged.runs_of_size(pc.binary_length(texts).to_numpy(), words.SLICE_BYTES):
@@ -149,19 +137,6 @@ def _tokenized(
             ]
 
 
-def _encode(tokenizer: Tokenizer, new: list[str]) -> pa.Array:
-    """The ids of each word. The library is much faster on a few long texts than on many words."""
-    texts = [
-        _WORD_BREAK.join([*new[first : first + _WORDS_PER_TEXT], ""])
-        for first in range(0, len(new), _WORDS_PER_TEXT)
-    ]
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-    breaks = np.flatnonzero(ids == tokenizer.token_to_id(_WORD_BREAK))
-    offsets = np.append(0, breaks - np.arange(len(breaks))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))
-
-
 def _placed(windows: list[list[Piece]], sequence_ids: Iterator[int]) -> pa.RecordBatch:
     rows = []
     for window, sequence_id in zip(windows, sequence_ids):

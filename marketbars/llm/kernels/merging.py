@@ -13,6 +13,11 @@ from tokenizers import Tokenizer
 from marketbars.llm.kernels import ragged, words
 
 _NO_MERGE = np.iinfo(np.int32).max
+_SLOT_BITS = 19
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A byte-level model spells a visible byte as itself, and the others as the letters after 255.
+_VISIBLE = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
+_BYTE_LETTERS = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE))
 
 
 class MergeTable:
@@ -26,6 +31,10 @@ class MergeTable:
         self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        # Most pairs are found by their hash at once. Only those that share one are searched for.
+        slots = _slots_of(pairs[order])
+        self._places = np.full(1 << _SLOT_BITS, len(pairs), np.int32)
+        self._places[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(pairs)))
 
         letters = [token for token in ids if len(token) == 1]
         points = [ord(letter) for letter in letters]
@@ -34,42 +43,59 @@ class MergeTable:
         self._final[points] = [ids[letter + word_end] for letter in letters]
 
     def count_symbols(self, pre_tokens: list[str]) -> np.ndarray:
-        """How many symbols of each pre-token survive all merges.
+        """How many symbols survive of each pre-token, given in the model's letters."""
+        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+        points = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
+        return self._survivors(points, lengths).value_lengths().to_numpy()
+
+    def encode(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, given as its bytes."""
+        data, offsets = ragged.utf8(pre_tokens)
+        return self._survivors(_BYTE_LETTERS[data], np.diff(offsets))
+
+    def _survivors(self, points: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The symbols that are left of each sequence of letters.
 
         In every round each sequence merges its own lowest-ranked pair wherever that occurs, and
         the sequences that have no pair left to merge leave the arrays.
         """
-        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
-        points = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
-        counts, waiting = lengths.copy(), np.arange(len(lengths))
-        ends = np.cumsum(lengths) - 1
+        waiting, ends = np.arange(len(lengths)), np.cumsum(lengths) - 1
         symbols = self._inner[points]
         symbols[ends] = self._final[points[ends]]
         ranks = self._ranks_at(symbols, np.arange(len(symbols)))
+        finished = [(waiting[:0], lengths[:0], symbols[:0])]
         while len(waiting):
             offsets = ragged.offsets_of(lengths)
             ranks[offsets[1:] - 1] = _NO_MERGE
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
             merging = lowest != _NO_MERGE
             stays = np.repeat(merging, lengths)
+            finished.append((waiting[~merging], lengths[~merging], symbols[~stays]))
             at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
             symbols[at] = self._merged[ranks[at]]
             ranks[at] = ranks[at - 1] = -1
             stays[at + 1] = False
             lengths = lengths - np.diff(np.searchsorted(at, offsets))
-            counts[waiting] = lengths
             symbols, ranks = symbols[stays], ranks[stays]
             waiting, lengths = waiting[merging], lengths[merging]
             stale = np.flatnonzero(ranks < 0)
             ranks[stale] = self._ranks_at(symbols, stale)
-        return counts
+        rows, lengths, symbols = map(np.concatenate, zip(*finished))
+        offsets = ragged.offsets_of(lengths).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, symbols.view(np.uint32)).take(np.argsort(rows))
 
     def _ranks_at(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         pairs = symbols[at].astype(np.int64) << 32 | symbols.take(at + 1, mode="clip")
-        found = np.searchsorted(self._pairs, pairs)
+        found = self._places[_slots_of(pairs)]
+        shared = np.flatnonzero(found < 0)
+        found[shared] = np.searchsorted(self._pairs, pairs[shared])
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
 
 
+def _slots_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * _MULTIPLIER >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _without_overlaps(at: np.ndarray) -> np.ndarray:
     """Every other position of each run of neighbours: in `aaa` only the first pair merges."""
     run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
@@ -87,9 +113,9 @@ class TokenCounter:
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
 
-    def __call__(self, texts: list[str]) -> pa.Array:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         pre_tokens, ends, n_added = [], [0], []
-        for text in texts:
+        for text in texts.to_pylist():
             parts = self._added.split(text)
             for part in parts:
                 pre_tokens += [token for token, _ in self._pre_tokenize(self._normalize(part))]

@@ -14,22 +14,28 @@ SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 16 << 20
 _WORDS_AT_ONCE = 1 << 15
 
-# The bytes with which the UTF-8 form of a white-space character can start.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 WORD_ENDS = "\n,."
+ADDED_TOKEN_STARTS = "<["
+# The bytes with which a white-space character in UTF-8 can start, or an added token.
+_MAY_START_NO_WORD = np.isin(
+    np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *ADDED_TOKEN_STARTS.encode()]
+)
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into words, and each text's offset among those.
 
-    A cut lies before a space that something visible follows, or between a letter and one of
-    `WORD_ENDS`. No pre-token spans such a cut, so the words tokenize as the text does.
+    A cut lies before a space and around a line break that something visible follows, and between a
+    letter and one of `WORD_ENDS`. No pre-token spans a cut, so the words tokenize as the text does.
     """
     data, offsets = ragged.utf8(texts)
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+    cut[spaces[~_MAY_START_NO_WORD[data[spaces + 1]]]] = True
+    breaks = np.flatnonzero(data[:-1] == ord("\n"))
+    breaks = breaks[~_MAY_START_NO_WORD[data[breaks + 1]]]
+    cut[breaks] = cut[breaks + 1] = True
     ends = np.flatnonzero(np.isin(data[1:], list(WORD_ENDS.encode()), kind="sort"))
     cut[ends[_LETTER[data[ends]]] + 1] = True
     cut[offsets] = True
@@ -40,10 +46,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """The results of `compute` for the words seen so far. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
         self._words = pa.array([], pa.large_binary())
-        self._results = compute([])
+        self._results = compute(pa.array([], pa.large_string()))
 
     def look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _MEMO_BYTES:
@@ -53,7 +59,7 @@ class WordMemo:
         self._words = encoded.dictionary
         new = self._words[known:].cast(pa.large_string())
         computed = [
-            self._compute(new[first : first + _WORDS_AT_ONCE].to_pylist())
+            self._compute(new[first : first + _WORDS_AT_ONCE])
             for first in range(0, len(new), _WORDS_AT_ONCE)
         ]
         self._results = pa.concat_arrays([self._results, *computed])

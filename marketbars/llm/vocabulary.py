@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from marketbars.errors import SettingError
-from marketbars.llm.kernels.words import WORD_ENDS
+from marketbars.llm.kernels.words import ADDED_TOKEN_STARTS, WORD_ENDS
 from marketbars.sources.folders import Folder
 
 _FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -63,6 +63,7 @@ def _works_by_word(settings: dict) -> bool:
         and splits == ([] if last.get("use_regex", True) else [_WORDWISE_SPLIT])
         and not any(
             set(token["content"]) & set(f" {WORD_ENDS}")
+            or token["content"][:1] not in ADDED_TOKEN_STARTS
             or any(map(token.get, ("lstrip", "rstrip", "single_word")))
             or (token["normalized"] and settings["normalizer"])
             for token in settings["added_tokens"]

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from marketbars.errors import SettingError
 from marketbars.llm import packing, plans, tables, token_counts
-from marketbars.llm.kernels import bin_slack, merging, words
+from marketbars.llm.kernels import bin_slack, encoding, merging, words
 from marketbars.llm.plans import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from marketbars.llm.vocabulary import tokenizer_path
 from tests.llm.support import (
@@ -66,7 +66,7 @@ def test_counts_and_ids_equal_the_library_on_a_jumble_of_odd_characters(monkeypa
     parts = [*"aaab  \n\t'sltd1.É́ \u0085 ᠎ ​　﻿\x1cΣİ€😀"]
     parts += ["<|endoftext|>", "'ll", "</w>", ",", "\0", " !"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(6000)]
-    texts += [f"a  {chr(point)} x{chr(point)}  b" for point in range(0x3100)]
+    texts += ["a  {0} x{0}  b\n\n{0}".format(chr(point)) for point in range(0x3100)]
     definition = Path(tokenizer_path(name)).read_text()
     expected = [library_ids(text, name) for text in texts]
     counted = merging.count_batches([pa.array(texts)], definition)
@@ -79,6 +79,16 @@ def test_counts_and_ids_equal_the_library_on_a_jumble_of_odd_characters(monkeypa
     assert [ids.tolist() for ids in packed] == [[*ids, 7] for ids in expected]
 
 
+def test_words_that_bypass_the_library_get_its_ids():
+    draw, tokenizer = random.Random(0), library(PACKING_TOKENIZER)
+    spelled = [tokenizer.decode([number]) for number in range(tokenizer.get_vocab_size())]
+    endings = [text for text in spelled if text.isalpha()]
+    stems = [text for text in spelled if text.removeprefix(" ").isalpha()]
+    texts = [*stems, *(stem + draw.choice(endings) for stem in stems), "a" * 32, " a1", "é×é"]
+    encode = encoding.WordEncoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())
+    assert encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_counts_of_odd_long_and_repeated_rows(spark):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT, LONG_TEXT[:30_000].replace(" ", "")]), (4, "one")]
     given = with_extras(documents(spark, rows), "n_tokens", "other")
