@@ -31,14 +31,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = ragged.utf8(texts)
     cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cut[spaces[~_MAY_START_NO_WORD[data[spaces + 1]]]] = True
-    breaks = np.flatnonzero(data[:-1] == ord("\n"))
-    breaks = breaks[~_MAY_START_NO_WORD[data[breaks + 1]]]
-    cut[breaks] = cut[breaks + 1] = True
+    cut[offsets] = True
+    blanks = (np.flatnonzero(data[:-1] == blank) for blank in b" \n")
+    spaces, breaks = (at[~(_MAY_START_NO_WORD[data[at + 1]] | cut[at + 1])] for at in blanks)
+    cut[spaces] = cut[breaks] = cut[breaks + 1] = True
     ends = np.flatnonzero(np.isin(data[1:], list(WORD_ENDS.encode()), kind="sort"))
     cut[ends[_LETTER[data[ends]]] + 1] = True
-    cut[offsets] = True
     edges = np.flatnonzero(cut)
     return ragged.binaries(data, edges), np.searchsorted(edges, offsets)
 

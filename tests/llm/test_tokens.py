@@ -64,9 +64,10 @@ def test_counts_and_ids_equal_the_library_on_a_jumble_of_odd_characters(monkeypa
     monkeypatch.setattr(words, "_MEMO_BYTES", 20_000)
     draw = random.Random(0)
     parts = [*"aaab  \n\t'sltd1.É́ \u0085 ᠎ ​　﻿\x1cΣİ€😀"]
-    parts += ["<|endoftext|>", "'ll", "</w>", ",", "\0", " !"]
+    parts += ["<|endoftext|>", "'ll", "</w>", ",", "\0", " !", "\n\n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(6000)]
     texts += ["a  {0} x{0}  b\n\n{0}".format(chr(point)) for point in range(0x3100)]
+    texts += [f"\n\n{chr(point)}a\n\n" for point in range(0x3100)] + ["a\n\n", "b"]
     definition = Path(tokenizer_path(name)).read_text()
     expected = [library_ids(text, name) for text in texts]
     counted = merging.count_batches([pa.array(texts)], definition)
