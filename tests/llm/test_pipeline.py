@@ -28,7 +28,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     texts |= {1: None, 2: "12345 !!!", 3: footer, 51: clean[11].upper(), 53: clean[41] + " more"}
     texts |= {55: f"{prose(55, 50)} {item}."}
     rows = [(n, text, "ab"[n % 2], "web", len(text or "")) for n, text in texts.items()]
-    table(spark, "benchmark", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    table(spark, "benchmark", [("1", item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
 
     docs, gone = table(spark, "documents", [*rows, rows[5]]), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
