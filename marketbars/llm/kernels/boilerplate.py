@@ -18,6 +18,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MOSTLY_COVERED = 0.6
 _GOOD_SHARE = 0.25
 
+# The containers that open with a block of the template, and whether that block is their title.
+Boxes = dict[markup.Element, bool]
+
 
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of `host` and `html` with the page's `stream` of tags and words instead.
@@ -80,7 +83,7 @@ def main_text(source: str, usual: np.ndarray, constant: np.ndarray, width: int)
         blocks = _uncovered(page, constant, width) or page.blocks
     else:
         unique = _uncovered(page, usual, width) or _uncovered(page, constant, width)
-        blocks = _around_headline(unique)
+        blocks = _around_headline(unique, _boxes(page.blocks, unique))
     return _text(blocks)
 
 
@@ -97,34 +100,53 @@ def _uncovered(page: markup.Page, template: np.ndarray, width: int) -> list[mark
     return markup.keep(page.blocks, unique.tolist())
 
 
-def _around_headline(blocks: list[markup.Block]) -> list[markup.Block]:
+def _boxes(blocks: list[markup.Block], unique: list[markup.Block]) -> Boxes:
+    before, after = ({b.element.container: b for b in own[::-1]} for own in (blocks, unique))
+    opened = (box for box, first in after.items() if first.text != before[box].text)
+    return {box: before[box].element.heading > 1 for box in opened}
+
+
+def _around_headline(blocks: list[markup.Block], boxes: Boxes) -> list[markup.Block]:
     """Comments and teasers are unique too, but lie outside what holds the headline and the body.
 
-    The body is the container with the most text. It continues in containers of the same path, and
-    in later ones beside it that hold a good share as much.
+    The body is the container with the most text, unless that is a titled box and the headline's
+    has text too. It continues in later containers that are no boxes and hold their text as it does,
+    bare or in blocks: those of its own path, and those beside it with a good share as much.
     """
     sizes: Counter[markup.Element] = Counter()
     for block in blocks:
         sizes[block.element.container] += 0 if block.element.heading else len(block.text)
     if not sizes.total():
         return blocks
-    [(body, size)] = sizes.most_common(1)
+    [(body, _)] = sizes.most_common(1)
+    headed = next((block.element.container for block in blocks if block.element.heading == 1), body)
+    if boxes.get(body) and sizes[headed] >= markup.SHORTEST_ARTICLE:
+        body = headed
+    forms = {(b.element.container, b.element is b.element.container) for b in blocks}
+    alike = {other for other, bare in forms if (body, bare) in forms and other not in boxes}
+    sequels = {
+        other
+        for other in alike
+        if other.path == body.path
+        or (other.parent is body.parent and sizes[other] >= _GOOD_SHARE * sizes[body])
+    }
+    core = _from_headline(blocks, body)
+    return blocks[core] + [b for b in blocks[core.stop :] if b.element.container in sequels]
+
+
+def _from_headline(blocks: list[markup.Block], body: markup.Element) -> slice:
+    """The blocks of the smallest element around headline and body; all, without a headline."""
     last = max(n for n, block in enumerate(blocks) if block.element.container is body)
     ranks = [block.element.heading for block in blocks[:last]]
     if 1 not in ranks and not any(ranks[:1]):
-        return blocks
+        return slice(0, len(blocks))
     first = ranks.index(1) if 1 in ranks else 0
     depth = min(body.depth, *(block.shared_depth for block in blocks[first + 1 : last + 1]))
     while first and blocks[first].shared_depth >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
         last += 1
-
-    def belongs(n: int, container: markup.Element) -> bool:
-        continues = container.parent is body.parent and sizes[container] >= _GOOD_SHARE * size
-        return container.path == body.path or (first <= n and (n <= last or continues))
-
-    return [block for n, block in enumerate(blocks) if belongs(n, block.element.container)]
+    return slice(first, last + 1)
 
 
 def _text(blocks: list[markup.Block]) -> str:

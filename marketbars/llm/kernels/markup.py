@@ -64,7 +64,8 @@ _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MODIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 
 _MOSTLY_LINKS = 2 / 3
-_SHORTEST_WRAPPED_ARTICLE = 200
+# Characters from which a container is taken for the article against other signs.
+SHORTEST_ARTICLE = 200
 
 
 class Element:
@@ -74,12 +75,12 @@ class Element:
         "name parent depth block container path zone heading link code in_story aside suspect"
     ).split()
 
-    def __init__(self, name: str, label: str, parent: Element | None) -> None:
+    def __init__(self, name: str, classes: str, parent: Element | None) -> None:
         self.name, self.parent = name, parent
         self.depth = parent.depth + 1 if parent else 0
         self.block = self if name in _BLOCKS else parent.block
         self.container = self if name in _CONTAINERS else parent.container
-        self.path = hash((parent.path, label)) if parent else 0
+        self.path = hash((parent.path, name, classes)) if parent else 0
         self.zone = parent.zone if parent else PAGE
         self.heading = _HEADINGS.get(name) or (parent.heading if parent else 0)
         self.link = name == "a" or (parent and parent.link)
@@ -146,11 +147,12 @@ class _Scan:
             while (block := self._open[-1].block).name in _ENDS_OPEN.get(name, ("p",)):
                 self._close(block)
         parent, values = self._open[-1], _telling_attributes(attributes)
-        label = ".".join([name, *_NAME_WORD.findall(values.get("class", ""))]) if values else name
+        classes = values.get("class", "")
         if not parent.aside:
+            label = ".".join([name, *_NAME_WORD.findall(classes)]) if classes else name
             self._tags.append(TAG_MARK + label)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            element = Element(name, label, parent)
+            element = Element(name, classes, parent)
             self._judge(element, values)
             self._open.append(element)
             self._open_by_name[name].append(element)
@@ -225,7 +227,7 @@ class _Scan:
             sizes: Counter[Element | None] = Counter()
             for block in self._blocks:
                 sizes[block.element.suspect] += len(block.text)
-            least = max(sizes.total() / 2, _SHORTEST_WRAPPED_ARTICLE)
+            least = max(sizes.total() / 2, SHORTEST_ARTICLE)
             wrappers = wrappers | {suspect for suspect in headed if sizes[suspect] > least}
         return keep(self._blocks, [block.element.suspect in wrappers for block in self._blocks])
 

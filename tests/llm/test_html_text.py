@@ -6,11 +6,13 @@ import html
 import re
 from collections import Counter
 from itertools import product
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketbars.llm import html_text, plans, tables
 from marketbars.llm.html_text import TemplateRule
@@ -27,6 +29,10 @@ LAYOUTS = {
         {article}<div class="advert">{teaser}</div></div><div class="comments">{comments}</div>""",
     "nameless": """<div><h1>{site}</h1>{menu}</div><div><div>{article}<p>{site}</p></div><div>
         {comments}</div></div><div><p>{teaser}</p></div><div><p>{notice}</p></div>""",
+    "numbered": """<div class=c1><p>{notice}</div><div class=c2>{article}</div><div class=c3>
+        <p>{advert}</div><div class=c4>{flat_comments}</div><div class=c5><p>{site}</div>""",
+    "flat": """<div><p>{teaser}</div><div>{article}</div><div>{advert}</div><div>{flat_comments}
+        </div><div><p>{notice}<p>{teaser}</div>""",
     "table": """<table><tr><td>{site}<td>{notice}<tr><td>{menu}<td>{article}<tr><td>{comments}""",
 }
 
@@ -125,13 +131,16 @@ def test_sites_of_every_layout_give_exactly_their_articles(spark):
     for number, (layout, size) in enumerate(product(LAYOUTS, range(6)), start=1):
         head, *lines = (prose(99 * number + n, 5 + 40 * (n % 2)) for n in range(5 + size))
         paragraphs = "".join(f"<p>{line} <a href=/>more</a></p>" for line in lines[2:])
+        comments = [prose(-99 * number - n, 60) for n in range(2 * size)]
         parts = {
             "site": prose(-1, 3),
             "notice": prose(-2, 50),
             "menu": "".join(f"<a href=/{n}>{prose(number + n, 1)}</a> " for n in range(8)),
             "teaser": prose(-9 * number, 20),
+            "advert": prose(-7 * number, 5),
             "comments": "<h3>Readers say</h3>"
             + "".join(f"<div><p>{prose(-99 * number - n, 25)}</div>" for n in range(size)),
+            "flat_comments": "<p>".join(["<h3>Readers say</h3>", *comments]),
             "article": f"<h1>{head}</h1><ul><li>{lines[0]}<li>{lines[1]}</ul>{paragraphs}",
         }
         pages.append((f"http://{layout}.example/", LAYOUTS[layout].format(**parts)))
@@ -166,13 +175,29 @@ def test_odd_rows(spark):
     assert_extras_kept(result, "host", "template", "stream", "usual")
 
 
-def test_the_sample_pages_give_their_articles(spark, sample_dir):
+def marked_articles(pages) -> list[tuple[int, str]]:
     def article(source):
         blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", source, re.S)[1])
         lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
+    return [(n, article(source)) for n, source in rows_of(pages, "page_id", "html")]
+
+
+def test_the_sample_pages_give_their_articles(spark, sample_dir):
     pages = tables.read(spark, sample_dir, "pages")
-    expected = [(n, article(source)) for n, source in rows_of(pages, "page_id", "html")]
-    assert rows_of(plans.page_main_texts(spark, sample_dir), "page_id", "text") == expected
+    result = plans.page_main_texts(spark, sample_dir)
+    assert rows_of(result, "page_id", "text") == marked_articles(pages)
     assert "ReusedExchange" in final_plan(html_text.host_templates(pages))
+
+
+def test_the_sample_pages_need_no_telling_tags_or_classes(spark, sample_dir):
+    pages = tables.read(spark, sample_dir, "pages")
+    nameless = F.regexp_replace("html", "<(/?)(article|div|footer|nav)[^>]*>", "<$1div>")
+    result = html_text.with_main_text(pages.withColumn("html", nameless))
+    found, articles = result.collect(), dict(marked_articles(pages))
+    assert sum(page.text == articles[page.page_id] for page in found) > 0.95 * len(found)
+    for page in found:
+        host = [it.html for it in found if urlsplit(it.url).hostname == urlsplit(page.url).hostname]
+        for lost in set(articles[page.page_id].split("\n")) - set(page.text.split("\n")):
+            assert sum(lost in html.unescape(source) for source in host) >= max(2, len(host) / 2)
