@@ -52,30 +52,28 @@ def top_closes(star: Star, count: int = 5) -> DataFrame:
 def shared_totals(star: Star, today: dt.date) -> DataFrame:
     """From one scan, the totals per company and quarter, with those of `this_month` kept apart.
 
-    Facts without a date have a null year. Price changes count in the year of `today` only.
+    Facts without a date have a null year. Price changes count in the year of `today` only. The
+    totals are partitioned by company and bear its names, so no report joins or regroups them.
     """
     this_month = f"year = {today.year} AND month = {today.month} AS this_month"
     days = broadcast_days(star.dates.selectExpr("date_id", *_QUARTER, this_month))
     change = F.when(F.col("year") == today.year, F.col("price_change"))
     facts = star.facts.join(days, "date_id", "left").withColumn("price_change", change)
-    return company_totals(facts, (*_QUARTER, "this_month"))
+    totals = company_totals(facts, (*_QUARTER, "this_month"))
+    return star.with_company(totals.repartition("company_id"), *_NAMES)
 
 
 def from_shared_totals(
     star: Star, totals: DataFrame, today: dt.date
 ) -> list[Callable[[], DataFrame]]:
     """What makes each of the five reports from `shared_totals`, with no further full scan."""
-
-    def named(rows: DataFrame) -> DataFrame:
-        return star.with_company(rows, *_NAMES)
-
     dated = totals.where("year IS NOT NULL")
     return [
-        lambda: _best_performers(named(totals.where("this_month"))),
-        lambda: _most_volatile(named(_added_up(totals))),
-        lambda: _sector_performance(named(totals.where(F.col("year") == today.year))),
-        lambda: _quarterly_volume(named(_added_up(dated, _QUARTER))),
-        lambda: _top_closes(star, named(_added_up(dated)), 5),
+        lambda: _best_performers(totals.where("this_month")),
+        lambda: _most_volatile(_added_up(totals)),
+        lambda: _sector_performance(totals.where(F.col("year") == today.year)),
+        lambda: _quarterly_volume(_added_up(dated, _QUARTER)),
+        lambda: _top_closes(star, _added_up(dated), 5),
     ]
 
 
@@ -113,7 +111,7 @@ def _named_totals(star: Star, facts: DataFrame, per: Sequence[str] = ()) -> Data
 
 def _added_up(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     counts = ("bars", "volume_sum", "range_count", "close_count")
-    return totals.groupBy("company_id", *per).agg(
+    return totals.groupBy("company_id", *_NAMES, *per).agg(
         *(F.sum(name).alias(name) for name in counts),
         *(F.max(name).alias(name) for name in ("max_range", "max_close")),
         F.sum("range_sum").cast("decimal(20,2)").alias("range_sum"),
