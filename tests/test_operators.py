@@ -31,7 +31,8 @@ def test_first_and_last_rows_are_kept_whole_with_their_nulls(spark, value_type):
 def test_new_ids_are_distinct_and_do_not_depend_on_the_partitioning(spark):
     def ids(partitions: int) -> dict[int, int]:
         table = spark.range(0, 20_000, 1, partitions)
-        return dict(keys.assign_ids(table, "new_id", ["id"], F.lit(2**40)).collect())
+        numbered = keys.assign_ids(table, "new_id", ["id"], F.lit(2**40))
+        return dict(numbered.where("NOT repeats_key").select("id", "new_id").collect())
 
     assigned = ids(1)
     assert assigned == ids(7)
