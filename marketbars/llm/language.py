@@ -67,7 +67,7 @@ def train(documents: DataFrame, sample_per_language: int = 4000) -> LanguageMode
     size = F.get(F.lit([sizes[label] for label in labels]).cast("array<bigint>"), number)
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < sample_per_language)
     lettered = drawn.where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(lettered.select(number.alias("language"), "text").distinct())
+    sample = materialize(lettered.select(number.alias("language"), _valid_text()).distinct())
 
     counts = _ngram_counts(sample, len(labels))
     learned = np.flatnonzero(counts.any(axis=1))
@@ -103,7 +103,7 @@ def _judgement(documents: DataFrame, model: LanguageModel, min_score: float) ->
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((model.weights, model.codewords, model.trust))
     found = through_kernel(
-        "text",
+        _valid_text(),
         lambda batches: ngrams.identify_batches(batches, *shared.value),
         "struct<language: int, score: double>",
     )
@@ -146,5 +146,9 @@ def _as_matrix(cells: DataFrame, n_rows: int, n_columns: int) -> np.ndarray:
     return matrix
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _strings(values: Sequence[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -56,6 +57,16 @@ def test_a_filtering_stage_takes_odd_rows_and_keeps_other_columns(spark, odd_cor
     assert_extras_kept(kept, *EXTRAS)
 
 
+def test_bytes_that_are_no_valid_text_stop_no_stage(spark, odd_corpus_dir):
+    rows = [(1, prose(21, 40), "a", None, None), (2, prose(22, 40, "bcfgkm"), "b", None, None)]
+    # Corrupted on purpose: a byte that UTF-8 never uses, and a character that is cut off.
+    corrupted = F.expr("concat(text, CAST(X'20FF20C3' AS string))")
+    docs = table(spark, "documents", rows).withColumn("text", corrupted)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, odd_corpus_dir))
+    assert rows_of(docs, "doc_id") == [(1,), (2,)]
+
+
 def test_the_whole_pipeline_packs_each_survivor_once(spark, corpus_dir):
     pieces = corpus_pipeline.run(spark, corpus_dir)
     totals = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
