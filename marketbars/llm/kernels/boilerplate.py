@@ -53,7 +53,8 @@ def repeated_phrases(
         # Only a part of a host must propose what a single page has.
         needed = max(math.ceil(min_share * len(streams) - 1e-9), 1 if parts > 1 else 2)
         if needed <= len(streams):
-            phrases = _phrase_hashes(suffixes.shared_substrings(streams, width, needed))
+            shared = suffixes.shared_substrings(streams, width, needed)
+            phrases = (shared @ _weights(width)).view(np.int64)
             yield pa.record_batch({"host": [host], "parts": [parts], "phrases": [phrases]})
 
 
@@ -61,7 +62,8 @@ def phrases_present(batches: Iterator[pa.StructArray], width: int) -> Iterator[p
     """Per `stream`, those of its `candidates` that it holds."""
     for batch in batches:
         phrases = (_phrases(stream.as_py(), width) for stream in batch.field("stream"))
-        present = map(np.intersect1d, phrases, map(_values, batch.field("candidates")))
+        candidates = map(_values, batch.field("candidates"))
+        present = (wanted[_among(wanted, own)] for wanted, own in zip(candidates, phrases))
         yield pa.array(present, pa.list_(pa.int64()))
 
 
@@ -90,7 +92,7 @@ def main_text(source: str, usual: np.ndarray, constant: np.ndarray, width: int)
 def _uncovered(page: markup.Page, template: np.ndarray, width: int) -> list[markup.Block]:
     if not len(template) or not page.blocks:
         return page.blocks
-    matches = np.isin(_phrases(_stream(page), width), template)
+    matches = _among(_phrases(_stream(page), width), template)
     if not matches.any():
         return page.blocks
     covered = ragged.offsets_of(np.convolve(matches, np.ones(width, bool)))
@@ -166,11 +168,18 @@ def _phrases(stream: str, width: int) -> np.ndarray:
     tokens = _token_hashes(stream)
     if len(tokens) < width:
         return np.empty(0, np.int64)
-    return _phrase_hashes(np.lib.stride_tricks.sliding_window_view(tokens, width))
+    return np.correlate(tokens, _weights(width)).view(np.int64)
 
 
-def _phrase_hashes(rows: np.ndarray) -> np.ndarray:
-    return (rows @ _MULTIPLIER ** np.arange(rows.shape[1], dtype=np.uint64)).view(np.int64)
+def _weights(width: int) -> np.ndarray:
+    """A phrase's hash is the sum of its tokens' hashes times these."""
+    return _MULTIPLIER ** np.arange(width, dtype=np.uint64)
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """`np.isin`, which takes several times as long on arrays of a page's size."""
+    known = np.sort(known)
+    return known.searchsorted(values) < known.searchsorted(values, "right")
 
 
 def _values(phrases: pa.ListScalar) -> np.ndarray:

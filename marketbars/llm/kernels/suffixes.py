@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from marketbars.llm.kernels import ragged
 
@@ -31,7 +32,8 @@ def shared_substrings(streams: list[np.ndarray], width: int, min_streams: int) -
     Together they cover exactly the substrings of that or a greater length which so many share.
     Each is an interval of the suffix array in which neighbours have `width` tokens in common.
     """
-    values, numbers = np.unique(np.concatenate(streams), return_inverse=True)
+    encoded = pa.array(np.concatenate(streams)).dictionary_encode()
+    values, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     ends = ragged.offsets_of([len(stream) for stream in streams])[1:]
     # Every stream ends with a token of its own, so no common prefix runs on into the next.
     tokens = np.insert(numbers, ends, len(values) + np.arange(len(streams)))
