@@ -137,14 +137,17 @@ def _history(star: Star) -> DataFrame:
 
 
 def _range_of(number: Column, ends: Sequence[int]) -> Column:
-    """How many of the ascending `ends` lie below `number`, by binary search."""
+    """The place of the first of the ascending `ends` that is not below `number`, by binary search.
+
+    Estimated ends are rounded to doubles, so the last range also takes whatever lies beyond it.
+    """
     listed = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
     steps = F.lit([1 << bit for bit in reversed(range(len(ends).bit_length()))])
 
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(listed, below + step - 1) < number, below + step).otherwise(below)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return F.least(F.aggregate(steps, F.lit(0), advance), F.lit(len(ends) - 1))
 
 
 def _picks(selections: DataFrame) -> DataFrame:

@@ -117,6 +117,14 @@ def test_selections_too_large_to_broadcast_get_the_same_histories(spark, awkward
     assert shuffled.collect() == dashboard.selection_histories(star, selections).collect() != []
 
 
+def test_selections_stay_in_order_under_ids_that_no_double_can_hold(spark, stocked):
+    ids = range(2**62 - 4000, 2**62 + 400, 100)
+    numbered = spark.range(ids.start, ids.stop, ids.step)
+    selections = numbered.selectExpr("id AS selection_id", "array('BBB') AS symbols")
+    histories = dashboard.selection_histories(stocked.star(), selections).collect()
+    assert [row.selection_id for row in histories] == sorted([*ids, *ids])
+
+
 def test_the_five_reports_together_scan_all_facts_once(spark, warehouse, sample_dir):
     star = read_star(spark, sample_dir)
     with work_done(spark) as work:
