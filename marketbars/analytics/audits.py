Shuffle ordinary bars once when counting revisions

Symptom: bar_revisions wrote 313 MB and read 404 MB of shuffle for a 35 MB archive.
Evidence: Every valid entry was shuffled three times, to drop copies (91 MB, read twice), to cut histories into ranges (90 MB) and for the window (107 MB), although only a very long history needs cutting.
Fix: Count symbols and dates in 4,096 hash stripes first and cut only the bars that would overfill a partition; all others go through one window, in which copies share a rank.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 439 s, shuffle 3.25 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.74 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1973 -> 1432 s, shuffle 19.96 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 4.43 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 560 -> 468 s, shuffle 3.22 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.80 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators import facts
+from marketbars.operators.balance import has_busy_key
 from marketbars.operators.bars import BAR_VALUES, judge_entries, valid_bars
 from marketbars.operators.changes import count_changes
 from marketbars.operators.constraints import count_violations
@@ -94,9 +95,11 @@ def lost_bars(staged: DataFrame, star: Star) -> DataFrame:
 def revised_bars(entries: DataFrame) -> DataFrame:
     """The bars whose values the feed changed between fetches, with the first and the last ones."""
     order = ["fetched_at", "entry_id"]
-    fetched = valid_bars(judge_entries(entries), *order)
+    fetched = valid_bars(judge_entries(entries), "date_text", *order)
+    # A valid date has a single spelling, so the busy bars are found without parsing anything.
+    busy = has_busy_key(entries, ["symbol", "date_text"])
     return (
-        count_changes(fetched, ["symbol", "sale_date"], order, BAR_VALUES)
+        count_changes(fetched, ["symbol", "sale_date"], order, BAR_VALUES, busy)
         .where("changes > 0")
         .selectExpr(
             "symbol",

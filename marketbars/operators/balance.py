@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.keys import STRIPES, stripe_of
 from marketbars.sources.scratch import materialize
 
 # All sizes are compressed bytes on storage.
@@ -49,6 +50,20 @@ def _tasks_if_small(scan: DataFrame, row_group_bytes: int) -> int | None:
     return tasks if tasks > 1 and size < cores * row_group_bytes else None
 
 
+def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter for the keys that would fill more than a shuffle partition by themselves.
+
+    Rows are counted at once and by the stripe of their key, so the counts are few at any size. The
+    quiet keys in a busy one's stripe pass too.
+    """
+    stripe = stripe_of(", ".join(keys))
+    sizes = dict(rows.groupBy(stripe).count().collect())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = sum(sizes.values()) * (1 / STRIPES + 1 / partitions)
+    busy = [number for number, size in sizes.items() if size > limit]
+    return stripe.isin(busy) if busy else F.lit(False)
+
+
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `rows`, among which one key may dominate, to an aggregate with a row per key.
 

@@ -4,28 +4,46 @@ A window over the key would put a busy key's whole history into one task. Here t
 into slices of similar size along (key, order), so a busy key spans many slices and a quiet one
 lies in one. Changes are found inside the slices, and only one summary row per slice meets in a
 window over the key, which settles the changes that fall on a cut.
+
+Cutting takes three shuffles of the rows, so `count_changes` does it only for the busy keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.balance import has_busy_key
 from marketbars.sources.scratch import materialize
 
 
 def count_changes(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    busy: Column | None = None,
 ) -> DataFrame:
     """Per key: its distinct `observations` and the `changes` from one to the next.
 
     Structs `first` and `last` hold the values at both ends, and `last_changed_at` is the leading
-    `order` column of the last change.
+    `order` column of the last change. `busy` is `has_busy_key`, for a caller that can count the
+    keys more cheaply than by computing `rows`. It must be the same for all rows of a key.
     """
-    slices = _summarise_slices(_mark_changes(rows, keys, order, values), keys)
-    return slices.groupBy(*keys).agg(
+    if busy is None:
+        busy = has_busy_key(rows, keys)
+    quiet = _summarise(_mark_changes(rows.where(~busy), keys, order, values), keys).selectExpr(
+        *keys,
+        "observations",
+        "inner_changes AS changes",
+        "first",
+        "last",
+        "last_inner_at AS last_changed_at",
+    )
+    slices = _summarise_slices(_mark_in_slices(rows.where(busy), keys, order, values), keys)
+    added_up = slices.groupBy(*keys).agg(
         F.sum("observations").alias("observations"),
         F.expr("sum(inner_changes) + count_if(changed_at_cut) AS changes"),
         F.min_by("first", "slice").alias("first"),
@@ -34,6 +52,7 @@ def count_changes(
             "last_changed_at"
         ),
     )
+    return quiet.unionByName(added_up)
 
 
 def versions(
@@ -44,7 +63,7 @@ def versions(
     Both bounds come from the leading `order` column. A key's last version has no `valid_to`.
     """
     # The cuts are chosen by sampling, so they are pinned before two branches rely on them.
-    starts = materialize(_mark_changes(rows, keys, order, values).where("place = 1 OR changed"))
+    starts = materialize(_mark_in_slices(rows, keys, order, values).where("place = 1 OR changed"))
 
     across = Window.partitionBy(*keys).orderBy("slice")
     backwards = Window.partitionBy(*keys).orderBy(F.desc("slice"))
@@ -77,33 +96,40 @@ def versions(
     )
 
 
-def _mark_changes(
+def _mark_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The distinct rows with their `slice`, their `place` in it and whether they `changed`."""
-    inside = Window.partitionBy(*keys, "slice").orderBy(*order)
-    return (
+    sliced = (
         rows.selectExpr(*keys, *order, *values)
         .distinct()
         .repartitionByRange(*keys, *order)
-        .select(*keys, *order, F.struct(*values).alias("value"))
         .withColumn("slice", F.spark_partition_id())
-        .select(
-            *keys,
-            "slice",
-            F.row_number().over(inside).alias("place"),
-            F.col(order[0]).alias("at"),
-            "value",
-            # Inside structs null equals null and NaN equals NaN.
-            (F.col("value") != F.lag("value").over(inside)).alias("changed"),
-        )
     )
+    return _mark_changes(sliced, [*keys, "slice"], order, values)
 
 
-def _summarise_slices(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and slice. `changed_at_cut` is null for a key's first slice."""
-    slices = marked.groupBy(*keys, "slice").agg(
-        F.count("*").alias("observations"),
+def _mark_changes(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The rows with their `place` in the group, which copies share, and whether they `changed`."""
+    inside = Window.partitionBy(*group).orderBy(*order, *values)
+    value = F.struct(*values)
+    previous = F.struct(*(F.lag(name).over(inside).alias(name) for name in values))
+    return rows.withColumns({"place": F.dense_rank().over(inside), "previous": previous}).select(
+        *group,
+        "place",
+        F.col(order[0]).alias("at"),
+        value.alias("value"),
+        # Inside structs null equals null and NaN equals NaN.
+        F.when(F.col("place") > 1, value != F.col("previous")).alias("changed"),
+    )
+
+
+def _summarise(marked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per group, with the changes inside it and the values at its ends."""
+    return marked.groupBy(*group).agg(
+        F.max("place").cast("bigint").alias("observations"),
         F.count_if("changed").alias("inner_changes"),
         F.min_by("value", "place").alias("first"),
         F.max_by("value", "place").alias("last"),
@@ -111,5 +137,10 @@ def _summarise_slices(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("min(if(changed, at, NULL)) AS first_inner_at"),
         F.expr("max(if(changed, at, NULL)) AS last_inner_at"),
     )
+
+
+def _summarise_slices(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and slice. `changed_at_cut` is null for a key's first slice."""
+    slices = _summarise(marked, [*keys, "slice"])
     value_before = F.lag("last").over(Window.partitionBy(*keys).orderBy("slice"))
     return slices.withColumn("changed_at_cut", F.col("first") != value_before)

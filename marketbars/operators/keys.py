@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LANES = 1 << 16
-_STRIPES = 4096
+STRIPES = 4096
 
 
 def highest_id(stored: DataFrame, id_column: str) -> Column:
@@ -89,4 +89,4 @@ def stripe_of(key: str) -> Column:
 
     The stripes of a batch can be listed, and as a filter they skip the row groups of all others.
     """
-    return F.expr(f"pmod(xxhash64({key}), {_STRIPES})")
+    return F.expr(f"pmod(xxhash64({key}), {STRIPES})")

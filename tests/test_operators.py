@@ -95,6 +95,33 @@ def test_changes_are_found_across_the_cuts_of_a_long_history(spark, chance_of_ch
         assert rows_of(counted, *figures) == counts
 
 
+@pytest.mark.parametrize("busy", ["false", "true", "key IS NULL"])
+def test_quiet_and_busy_keys_treat_nulls_nan_and_copies_alike(spark, busy):
+    nan = float("nan")
+    observed = [
+        *((None, None, 1.0), (None, 1, None), (None, 2, None), (None, 3, 2.0)),
+        *(("same", 1, nan), ("same", 2, nan), ("same", 3, 0.0), ("same", 4, -0.0)),
+        *(("tied", 1, 1.0), ("tied", 2, 2.0), ("tied", 2, 3.0), ("tied", 3, 4.0)),
+        ("", None, None),
+    ]
+    table = spark.createDataFrame(observed * 2, "key string, seen int, reading double")
+    counted = changes.count_changes(table, ["key"], ["seen"], ["reading"], F.expr(busy))
+    figures = ("key", "observations", "changes", "last.reading", "last_changed_at")
+    assert rows_of(counted, *figures) == [
+        (None, 4, 2, 2.0, 3),
+        ("", 1, 0, None, None),
+        ("same", 4, 1, 0.0, 3),
+        ("tied", 4, 3, 4.0, 3),
+    ]
+
+
+@pytest.mark.parametrize(("size", "null_keys"), [(0, 0), (5000, 0), (5000, 1000)])
+def test_only_a_key_that_overfills_a_partition_is_busy(spark, size, null_keys):
+    table = spark.range(size).selectExpr(f"if(id < {null_keys}, NULL, id) AS key")
+    busy = rows_of(table.where(balance.has_busy_key(table, ["key"])))
+    assert busy.count((None,)) == null_keys and len(busy) <= 1.01 * null_keys
+
+
 def test_chains_are_followed_to_their_end_and_rings_are_not(spark):
     chain = [(node, node + 1) for node in range(70)]
     rings = [(100, 101), (101, 102), (102, 100), (99, 100), (200, 201), (201, 200)]

@@ -10,14 +10,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from marketbars.analytics import dashboard, reports, trends
+from marketbars.analytics import audits, dashboard, reports, trends
 from marketbars.jobs import publish
 from marketbars.models import sectors
 from marketbars.operators import balance, bars, facts, keys
-from marketbars.schemas import RAW_FILES, STAGED_BARS, SYMBOL_SELECTIONS
+from marketbars.schemas import RAW_BARS, RAW_FILES, STAGED_BARS, SYMBOL_SELECTIONS
 from marketbars.session import settings
 from marketbars.sources.inputs import read_input, read_star
-from tests.support import day, frame, staged_bar, work_done
+from tests.support import day, frame, raw_entry, rows_of, staged_bar, work_done
 
 
 @pytest.fixture(autouse=True)
@@ -100,6 +100,31 @@ def test_documents_of_one_row_group_are_parsed_in_many_tasks_and_only_once(spark
     assert plan_of(valid).count("from_json") == plan_of(judged).count("from_json")
 
 
+def test_the_fetches_of_quiet_bars_are_shuffled_once(spark):
+    fetches = [
+        raw_entry(n, f"S{n // 40}", "2026-06-03", "2026-06-02", close_text=str(1 + n % 40 // 20))
+        for n in range(4000)
+    ]
+    with work_done(spark) as work:
+        revised = audits.revised_bars(frame(spark, RAW_BARS, fetches))
+        assert rows_of(revised, "fetches", "revisions") == [(40, 1)] * 100
+    dealt_out = len(fetches) * ("RoundRobinPartitioning" in plan_of(revised))
+    assert work["shuffled"] - dealt_out < 1.1 * len(fetches)
+
+
+@pytest.mark.parametrize("different", [1, 1000])
+def test_a_bar_with_a_fifth_of_the_rows_is_cut_even_if_they_are_copies(spark, different):
+    busy = [("busy", n % different) for n in range(1000)]
+    fetches = [
+        raw_entry(n, symbol, "2026-06-03", "2026-06-02", close_text=str(1 + n % 2))
+        for symbol, n in [*busy, *((f"S{n // 2}", n) for n in range(1000, 5000))]
+    ]
+    revised = audits.revised_bars(frame(spark, RAW_BARS, fetches))
+    assert "rangepartitioning(symbol" in plan_of(revised)
+    expected = [(2, 1)] * 2000 + [(1000, 999)] * (different > 1)
+    assert rows_of(revised, "fetches", "revisions") == expected
+
+
 def test_a_popular_history_is_unpacked_in_every_task_and_never_shuffled_unpacked(spark, stocked):
     selections = spark.range(1000).selectExpr("id AS selection_id", "array('AAA') AS symbols")
     histories = dashboard.selection_histories(stocked.star(), selections)
