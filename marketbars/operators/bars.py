@@ -120,7 +120,7 @@ def with_measures(bars: DataFrame) -> DataFrame:
 def clean_bars(judged: DataFrame, order: str) -> DataFrame:
     """One bar per run, symbol and date: the valid entry with the lowest value in column `order`."""
     bars = valid_bars(judged, "run_date", order)
-    return with_measures(first_per_key(bars, RUN_BAR_KEY, [order]))
+    return with_measures(first_per_key(bars, RUN_BAR_KEY, [order], few_repeats=True))
 
 
 def typed_series(files: DataFrame) -> DataFrame:

@@ -6,16 +6,21 @@ import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 _RUNS_AT_ONCE = 16
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that comes first in `order` for each key. Only copies of a row may tie."""
-    return _one_per_key(rows, keys, order, "min_by")
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], few_repeats: bool = False
+) -> DataFrame:
+    """The row that comes first in `order` for each key. Only copies of a row may tie.
+
+    `few_repeats` says that most keys have a single row. It affects the cost and never the result.
+    """
+    return _one_per_key(rows, keys, order, "min_by", few_repeats)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,18 +29,36 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    choose: str,
+    few_repeats: bool = False,
 ) -> DataFrame:
-    """An aggregate rather than a window: each task sends one row per key to the shuffle."""
+    """However the row is chosen, each task sends one row per key to the shuffle."""
     values = {name: kind for name, kind in rows.dtypes if name not in keys}
     groups = rows.groupBy(*keys)
     if len(order) == 1 and _FIXED_WIDTH.issuperset(values.values()):
+        if few_repeats:
+            # Nearly every row is shuffled, and the aggregate would add `order` to each value.
+            return _top_ranked(rows, keys, order[0], ascending=choose == "min_by")
         # Column by column, fixed-width values fit a hash aggregate; a struct would force a sort.
         return groups.agg(*(F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in values))
     chosen = f"{choose}(struct({', '.join(values)}), struct({', '.join(order)})) AS chosen"
     return groups.agg(F.expr(chosen)).selectExpr(*keys, "chosen.*")
 
 
+def _top_ranked(rows: DataFrame, keys: Sequence[str], order: str, ascending: bool) -> DataFrame:
+    """The top row of each key. Spark applies a limit on the row number before the shuffle too.
+
+    As with `min_by`, a key whose `order` is always null gets null values.
+    """
+    ranking = F.asc_nulls_last(order) if ascending else F.desc_nulls_last(order)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(ranking))
+    values = (f"nvl2({order}, {name}, NULL) AS {name}" for name in rows.columns if name not in keys)
+    return rows.withColumn("_place", place).where("_place = 1").selectExpr(*keys, *values)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """`rows` with costly new columns that are computed exactly once per row.
 

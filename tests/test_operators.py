@@ -28,6 +28,16 @@ def test_first_and_last_rows_are_kept_whole_with_their_nulls(spark, value_type):
     assert rows_of(last, *columns) == [(None, 4, None), ("a", 2, 5)]
 
 
+@pytest.mark.parametrize("few_repeats", [False, True])
+def test_the_first_row_is_the_same_whether_or_not_repeats_are_expected(spark, few_repeats):
+    given = [("a", None, 4), ("a", 2, 5), ("a", 1, None), (None, 3, 7), (None, 4, 8), ("", None, 9)]
+    table = spark.createDataFrame(given * 2, "key string, at int, value int")
+    first = rows.first_per_key(table.select("value", "key", "at"), ["key"], ["at"], few_repeats)
+    assert first.dtypes == [("key", "string"), ("value", "int"), ("at", "int")]
+    assert rows_of(first) == [(None, 7, 3), ("", None, None), ("a", None, 1)]
+    assert rows.first_per_key(table.limit(0), ["key"], ["at"], few_repeats).isEmpty()
+
+
 def test_new_ids_are_distinct_and_do_not_depend_on_the_partitioning(spark):
     def ids(partitions: int) -> dict[int, int]:
         table = spark.range(0, 20_000, 1, partitions)

@@ -100,6 +100,16 @@ def test_documents_of_one_row_group_are_parsed_in_many_tasks_and_only_once(spark
     assert plan_of(valid).count("from_json") == plan_of(judged).count("from_json")
 
 
+def test_cleaning_shuffles_one_plain_row_per_bar_and_task(spark):
+    fetches = [raw_entry(n, "A", "2026-06-03", "2026-06-02") for n in range(1000)]
+    entries = frame(spark, RAW_BARS, fetches).coalesce(4)
+    clean = bars.clean_bars(bars.judge_entries(entries), "entry_id")
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(clean))
+    with work_done(spark) as work:
+        assert rows_of(clean, "entry_id", "close_price") == [(0, 11)]
+    assert work["shuffles"] == 1 and work["shuffled"] <= 4
+
+
 def test_the_fetches_of_quiet_bars_are_shuffled_once(spark):
     fetches = [
         raw_entry(n, f"S{n // 40}", "2026-06-03", "2026-06-02", close_text=str(1 + n % 40 // 20))
