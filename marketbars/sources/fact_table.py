@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from marketbars.functions.calendar import Period
-from marketbars.operators.keys import has_id
+from marketbars.operators.keys import day_bits, has_id
 from marketbars.operators.star import broadcast_days
 from marketbars.schemas import FACTS
+from marketbars.sources.packed_days import PackedDays
 from marketbars.sources.table import APPEND, Part, Table
 
 
@@ -44,8 +46,8 @@ class FactTable(Table):
         self.spec = replace(FACTS, bookkeeping=bookkeeping, partition=period.column)
         self.period = period
 
-    def marks(self, dates: DataFrame) -> Marks:
-        """Read both marks from the stored facts.
+    def marks(self, dates: DataFrame, needs_date: bool = True) -> Marks:
+        """Read both marks from the stored facts. Without `needs_date`, the day may be left out.
 
         The latest day lies in the latest partition that has rows, and an append holds the highest
         id so far. After any other write that id may lie anywhere, but the search for it passes over
@@ -53,6 +55,8 @@ class FactTable(Table):
         """
         parts = self.parts()
         append = parts[-1].write if parts and parts[-1].write.mode == APPEND else None
+        if append and not needs_date:
+            return Marks(None, self._last_id([part for part in parts if part.write == append], 0))
         marks, likely = Marks(None, 0), []
         for latest in sorted({part.partition for part in parts} - {None}, reverse=True):
             likely = [part for part in parts if part.partition == latest or part.write == append]
@@ -60,25 +64,41 @@ class FactTable(Table):
             if marks.last_date and marks.last_date >= latest:
                 break
         if not append and likely != parts:
-            higher = self.read_parts(parts).where(f"price_id > {marks.last_id}")
-            highest = higher.select("price_id").orderBy("price_id", ascending=False).first()
-            return marks._replace(last_id=highest.price_id) if highest else marks
+            return marks._replace(last_id=self._last_id(parts, marks.last_id))
         return marks
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """`rows` with the partition column in place of their `sale_date`."""
         return rows.withColumn(self.period.column, self.period.of("sale_date")).drop("sale_date")
 
-    def read_around(self, bars: DataFrame, dates: DataFrame) -> DataFrame:
+    def read_around(self, bars: DataFrame, dates: DataFrame, packed: bool = False) -> DataFrame:
         """The stored facts of the days on which `bars` fall, each with its `sale_date`.
 
-        Other partitions are not read.
+        Other partitions are not read. `packed` is for a caller that passes the result to
+        `unstored_bars` batch after batch. It gets the companies' `day_bits` instead, for which each
+        partition is read only once, unless partitions are single days and leave nothing to pack.
         """
         calendar = broadcast_days(dates.selectExpr("date_id", "date AS sale_date"))
-        days = bars.select("sale_date").distinct().join(calendar, "sale_date").collect()
-        facts = self.read({self.period.start(day.sale_date) for day in days})
+        if "date_id" in bars.columns:
+            days = bars.select("sale_date", "date_id").dropna().distinct().collect()
+        else:
+            days = bars.select("sale_date").distinct().join(calendar, "sale_date").collect()
+        partitions = {self.period.start(day.sale_date) for day in days}
         offered = has_id("date_id", (day.date_id for day in days))
-        return facts.where(offered).join(calendar, "date_id")
+        if not packed or self.period == Period.DAY:
+            return self.read(partitions).where(offered).join(calendar, "date_id")
+        earlier, appended = self._packed_days.read(partitions, calendar)
+        later = self.read_parts(appended).where(offered).join(calendar, "date_id")
+        return earlier.unionByName(day_bits(later, "company_id"))
+
+    @cached_property
+    def _packed_days(self) -> PackedDays:
+        return PackedDays(self)
+
+    def _last_id(self, parts: list[Part], at_least: int) -> int:
+        higher = self.read_parts(parts).where(f"price_id > {at_least}")
+        highest = higher.select("price_id").orderBy("price_id", ascending=False).first()
+        return highest.price_id if highest else at_least
 
     def _marks_of(self, parts: list[Part], dates: DataFrame) -> Marks:
         days = broadcast_days(dates.selectExpr("date_id", "date"))

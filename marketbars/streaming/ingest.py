@@ -75,8 +75,8 @@ def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
         loadable = keyed.where(facts.HAS_KEYS).withColumnRenamed("path", "source")
         stored, marks = together(
             warehouse.spark,
-            lambda: warehouse.facts.read_around(loadable, dates),
-            lambda: warehouse.facts.marks(dates),
+            lambda: warehouse.facts.read_around(loadable, dates, packed=True),
+            lambda: warehouse.facts.marks(dates, needs_date=False),
         )
         new_bars = unstored_bars(loadable, stored, "company_id")
         new_facts = facts.as_new_facts(new_bars, F.lit(marks.last_id))

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketbars.functions.calendar import Period
+from marketbars.jobs.setup import import_star
 from marketbars.schemas import PRICE_RESPONSES, RAW_BARS, RAW_FILES, TableSpec
 from marketbars.sources.warehouse import Warehouse
 from marketbars.streaming import feed_health, ingest, quotes
@@ -18,6 +20,9 @@ from tests.support import (
     day,
     document,
     entry,
+    frame,
+    history,
+    make_star,
     moment,
     raw_entry,
     raw_file,
@@ -83,6 +88,51 @@ def test_files_load_each_bar_once_however_late_and_bad_ones_are_set_aside(stocke
     assert reasons == [("invalid_json",), ("out_of_range",), ("unknown_symbol",)]
 
 
+def _load_file(warehouse: Warehouse, label: str, symbol: str, *dates: str) -> None:
+    file = raw_file(f"raw/{label}/{symbol}.json", document(*((date, entry()) for date in dates)))
+    ingest.load_files(warehouse, frame(warehouse.spark, RAW_FILES, [file]), label)
+
+
+def test_a_later_batch_does_not_read_the_stored_history_again(spark, warehouse):
+    market = dict.fromkeys((f"S{number}" for number in range(200)), history([10] * 250))
+    import_star(warehouse, make_star(spark, market))
+    stored = [str(date) for date in market["S0"]]
+    _load_file(warehouse, "a", "S1", *stored, "2026-06-01")
+    with work_done(spark) as work:
+        _load_file(warehouse, "b", "S1", *stored, "2026-06-01", "2026-06-02")
+    assert work["read"] < 0.15 * len(market) * len(stored)
+    added = warehouse.facts.read().where("source IS NOT NULL")
+    assert rows_of(added, "source") == [("raw/a/S1.json",), ("raw/b/S1.json",)]
+
+
+@pytest.mark.parametrize("removal", ["source IS NOT NULL", "true"])
+@pytest.mark.parametrize("period", [Period.DAY, Period.MONTH])
+def test_a_fact_removed_between_batches_is_loaded_again(spark, tmp_path, period, removal):
+    warehouse = Warehouse(spark, str(tmp_path), period)
+    import_star(warehouse, make_star(spark, {"A": history([10], day("2026-06-01"))}))
+    _load_file(Warehouse(spark, warehouse.root), "a", "A", "2026-06-02")
+    _load_file(warehouse, "b", "A", "2026-06-01", "2026-06-02")
+    warehouse.facts.replace(warehouse.facts.read().where(f"NOT ({removal})"), "removal")
+    _load_file(warehouse, "c", "A", "2026-06-01", "2026-06-02")
+    _load_file(warehouse, "d", "A", "2026-06-01", "2026-06-02", "2026-06-03")
+    first = "c" if removal == "true" else None
+    stored = warehouse.facts.read().join(warehouse.dates.read(), "date_id")
+    sources = rows_of(stored, "day(date)", "split_part(source, '/', 2)")
+    assert sources == [(1, first), (2, "c"), (3, "d")]
+    assert len(set(rows_of(stored, "price_id"))) == 3
+
+
+def test_empty_batches_and_null_or_repeated_files_add_no_fact_twice(spark, stocked):
+    body = document(("2026-05-22", entry()), ("2026-05-25", entry()), ("2031-01-06", entry()))
+    good = raw_file("raw/a/AAA.json", body)
+    odd = [good, good, {**good, "path": None}, {**good, "path": "raw/a/BBB.json", "body": None}]
+    for label, files in {"none": [], "odd": odd, "again": odd}.items():
+        ingest.load_files(stocked, frame(spark, RAW_FILES, files), label)
+    assert rows_of(stocked.facts.read(), "source") == [(None,)] * 5 + [("raw/a/AAA.json",)]
+    reasons = set(rows_of(stocked.table(ingest.SET_ASIDE_ENTRIES).read(), "reason"))
+    assert reasons == {("invalid_json",), ("unknown_date",), ("unknown_symbol",)}
+
+
 def test_only_the_first_valid_bar_of_a_day_is_passed_on(warehouse, deliver):
     def closing(entry_id: int, date: str, close: str) -> dict:
         return raw_entry(entry_id, "A", "2026-06-03", date, close_text=close)
